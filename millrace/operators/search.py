@@ -1,59 +1,111 @@
-"""A space-filling search over model settings."""
+"""A local search over model settings that starts cheap and only moves where the error falls.
+
+It follows the randomized direct search of Wu, Wang and Huang, "Frugal Optimization for
+Cost-related Hyperparameters" (AAAI 2021): try a step each way along a random direction from the
+best settings so far, move if either is better, and take shorter steps if neither is.
+"""
 
 import math
-import random
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import Any
 
+import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Settings = dict[str, float]
+
+# Steps are measured in the unit cube that the ranges span.
+_FIRST_STEP = 0.5
+_STEP_DECAY = 0.8
+_LEAST_STEP = 0.05
+_MOST_DRAWS = 100
+
 
 @dataclass(frozen=True)
 class Range:
     """The values from ``low`` to ``high``, both included; whole numbers if both ends are.
 
-    A ``logarithmic`` range spends more trials near its low end.
+    A ``costly`` setting makes trials slower as it grows. Its search starts at the low end and
+    moves on a logarithmic scale; that of any other starts in the middle.
     """
 
     low: float
     high: float
-    logarithmic: bool = False
+    costly: bool = False
 
     def at(self, share: float) -> float:
-        """The value that lies ``share`` (from 0, below 1) of the way through the range."""
+        """The value that lies ``share``, from 0 to 1, of the way through the range."""
         is_whole = isinstance(self.low, int) and isinstance(self.high, int)
         end = self.high + 1 if is_whole else self.high
-        if self.logarithmic:
+        if self.costly:
             value = self.low * (end / self.low) ** share
         else:
             value = self.low + (end - self.low) * share
-        return math.floor(value) if is_whole else round(value, 6)
+        return min(math.floor(value) if is_whole else round(value, 6), self.high)
 
 
-def latin_hypercube(ranges: Mapping[str, Range], trials: int, seed: int) -> list[dict[str, float]]:
-    """Settings for ``trials`` trials that visit each of as many equal parts of every range once.
+@dataclass(frozen=True)
+class Trial:
+    """The settings that were tried, the model they gave and its error."""
 
-    With few trials this covers the ranges far more evenly than independent draws.
-    """
-    draws = random.Random(seed)
-    parts = {name: draws.sample(range(trials), trials) for name in ranges}
-    return [
-        {name: span.at((parts[name][trial] + 0.5) / trials) for name, span in ranges.items()}
-        for trial in range(trials)
-    ]
+    settings: Settings
+    model: Any
+    error: float
 
 
-def run_trials[Settings, Result](
+def minimize(
     spark: SparkSession,
-    trial: Callable[[Settings], Result],
-    candidates: Sequence[Settings],
-    parallel: int,
-) -> list[Result]:
-    """Run a trial per candidate, ``parallel`` at a time. Each one uses the whole cluster."""
-    with ThreadPoolExecutor(parallel) as pool:
-        started = [
-            pool.submit(inheritable_thread_target(spark)(trial), settings) for settings in candidates
-        ]
-        return [future.result() for future in started]
+    fit: Callable[[Settings], tuple[Any, float]],
+    ranges: Mapping[str, Range],
+    trial_count: int,
+    seed: int,
+) -> list[Trial]:
+    """Run trials with different settings, two at a time, and return them in the order they ran.
+
+    ``fit`` gives a model and its error. Each call runs its own Spark jobs on the whole cluster.
+    """
+    draws = np.random.default_rng(seed)
+    trials: list[Trial] = []
+    centre = np.array([0.0 if span.costly else 0.5 for span in ranges.values()])
+    step = _FIRST_STEP
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        while len(trials) < trial_count:
+            pair = _untried_pair(ranges, centre, step, draws, [trial.settings for trial in trials])
+            points = pair[: trial_count - len(trials)]
+            candidates = [_settings_at(ranges, point) for point in points]
+            running = [pool.submit(inheritable_thread_target(spark)(fit), one) for one in candidates]
+            finished = [Trial(one, *future.result()) for one, future in zip(candidates, running)]
+
+            errors = [trial.error for trial in finished]
+            if min(errors) < min((trial.error for trial in trials), default=math.inf):
+                centre = points[errors.index(min(errors))]
+            else:
+                step = max(step * _STEP_DECAY, _LEAST_STEP)
+            trials += finished
+    return trials
+
+
+def _untried_pair(
+    ranges: Mapping[str, Range],
+    centre: np.ndarray,
+    step: float,
+    draws: np.random.Generator,
+    tried: list[Settings],
+) -> list[np.ndarray]:
+    """Two points on opposite sides of the centre whose settings are new and differ."""
+    for _ in range(_MOST_DRAWS):
+        direction = draws.normal(size=len(ranges))
+        offset = step * direction / np.linalg.norm(direction)
+        points = [np.clip(centre + offset, 0, 1), np.clip(centre - offset, 0, 1)]
+        one, other = (_settings_at(ranges, point) for point in points)
+        if one != other and one not in tried and other not in tried:
+            return points
+    raise ValueError("the ranges hold too few different settings for this many trials")
+
+
+def _settings_at(ranges: Mapping[str, Range], point: np.ndarray) -> Settings:
+    return {name: span.at(share) for (name, span), share in zip(ranges.items(), point.tolist())}

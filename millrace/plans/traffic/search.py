@@ -1,87 +1,77 @@
 """The search for the volume regressor's settings, and the registration of the best model."""
 
-from dataclasses import dataclass
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.boosting import BoostingSettings
 from millrace.operators.layout import small_frame
-from millrace.operators.search import Range, latin_hypercube, run_trials
-from millrace.plans.traffic.regressor import Cells, VolumeEncoding, VolumeModel
+from millrace.operators.search import Range, Settings, minimize
+from millrace.plans.traffic.regressor import DEFAULT_SETTINGS, Cells, VolumeEncoding, VolumeModel
 from millrace.plans.traffic.training_sets import read_median_speed
 from millrace.sinks.registry import ModelRegistry
 from millrace.sources import files
 
 MODEL_NAME = "traffic-volume"
+TRIAL_COUNT = 10
 
-# The ranges that are searched. A level of depth matters most, and costs least, in shallow trees.
+# The settings that are searched, and their ranges.
 SEARCH_RANGES = {
-    "max_depth": Range(3, 10, logarithmic=True),
+    "max_depth": Range(3, 10, costly=True),
     "learning_rate": Range(0.01, 0.2),
     "min_child_weight": Range(1, 10),
     "subsample": Range(0.5, 1.0),
     "colsample": Range(0.5, 1.0),
 }
 
-_TRIAL_SCHEMA = (
+_REPORT_SCHEMA = (
     "trial_no int, max_depth int, learning_rate double, min_child_weight int, subsample double, "
     "colsample double, train_rows bigint, validation_rows bigint, validation_rmse double, "
     "baseline_rmse double, is_best boolean"
 )
 
 
-@dataclass(frozen=True)
-class SearchBudget:
-    """How many trials run, how many of them at a time, and how many trees each one boosts."""
-
-    trials: int = 10
-    parallel: int = 2
-    trees: int = 100
-    seed: int = 42
-
-
 def tune_and_register(
     spark: SparkSession,
     train_path: str,
     validation_path: str,
     model_path: str,
     registry_path: str,
-    budget: SearchBudget = SearchBudget(),
+    trial_count: int = TRIAL_COUNT,
+    fixed: BoostingSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Run the trials, then save and register the one of least validation error. Returns them all.
 
-    Both sets are reduced to cells once and shared by every trial.
+    ``fixed`` gives the settings that are not searched. Both sets are reduced to cells once, and
+    every trial shares these.
     """
     train_rows = spark.read.parquet(train_path)
     encoding = VolumeEncoding.fit(train_rows, read_median_speed(spark, train_path))
     train = Cells.of(train_rows, encoding)
     validation = Cells.of(spark.read.parquet(validation_path), encoding)
 
-    def trial(settings: dict) -> tuple[VolumeModel, float]:
-        boosting = BoostingSettings(**settings, trees=budget.trees, seed=budget.seed)
-        model = VolumeModel.train(train, encoding, boosting)
+    def fit(settings: Settings) -> tuple[VolumeModel, float]:
+        model = VolumeModel.train(train, encoding, replace(fixed, **settings))
         return model, validation.rmse_by_trees(model.trees)[-1]
 
-    # Starting with the slowest trials leaves no long one running alone at the end.
-    candidates = latin_hypercube(SEARCH_RANGES, budget.trials, budget.seed)
-    candidates.sort(key=lambda settings: settings["max_depth"], reverse=True)
-    models, errors = zip(*run_trials(spark, trial, candidates, budget.parallel))
-
-    best = errors.index(min(errors))
+    trials = minimize(spark, fit, SEARCH_RANGES, trial_count, fixed.seed)
+    best = min(trials, key=lambda trial: trial.error)
     baseline_rmse = validation.rmse_of_constant(train.mean_volume)
-    trials = [
+    report = [
         {
-            "trial_no": at + 1,
-            **settings,
+            "trial_no": trial_no,
+            **trial.settings,
             "train_rows": train.row_count,
             "validation_rows": validation.row_count,
-            "validation_rmse": error,
+            "validation_rmse": trial.error,
             "baseline_rmse": baseline_rmse,
-            "is_best": at == best,
+            "is_best": trial is best,
         }
-        for at, (settings, error) in enumerate(zip(candidates, errors))
+        for trial_no, trial in enumerate(trials, start=1)
     ]
-    models[best].save(spark, model_path)
-    files.write_json(spark, f"{model_path}/metrics.json", trials[best])
-    ModelRegistry(spark, registry_path).register(MODEL_NAME, model_path, trials[best])
-    return small_frame(spark, [list(row.values()) for row in trials], _TRIAL_SCHEMA)
+
+    metrics = next(row for row in report if row["is_best"])
+    best.model.save(spark, model_path)
+    files.write_json(spark, f"{model_path}/metrics.json", metrics)
+    ModelRegistry(spark, registry_path).register(MODEL_NAME, model_path, metrics)
+    return small_frame(spark, [list(row.values()) for row in report], _REPORT_SCHEMA)
