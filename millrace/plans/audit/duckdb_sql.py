@@ -83,67 +83,56 @@ judged AS (
     FROM derived)"""
 
 
-_WITH = f"WITH {_judged('audit_records')}"
+WITH_JUDGED = f"WITH {_judged('audit_records')}"
 
-EVENT_FIELDS = f"""{_WITH}
+EVENT_FIELDS = f"""{WITH_JUDGED}
 SELECT receipt_id, envelope, event_name, event_time_text, user_agent, principal_id, arn, issuer_name
 FROM judged
 """
 
-CALLER_IDENTITIES = f"""{_WITH}
+CALLER_IDENTITIES = f"""{WITH_JUDGED}
 SELECT receipt_id, user_id, email, principal_has_email, arn_has_email
 FROM judged WHERE event IS NOT NULL
 """
 
-EVENT_FLAGS = f"""{_WITH}
+EVENT_FLAGS = f"""{WITH_JUDGED}
 SELECT receipt_id, is_console, is_readonly, is_replay, is_manual_change
 FROM judged WHERE event IS NOT NULL
 """
 
-FIRST_PARAMETER = f"""{_WITH}
+FIRST_PARAMETER = f"""{WITH_JUDGED}
 SELECT receipt_id, parameter_name, parameter_value, resource_info, is_denylisted
 FROM judged WHERE event IS NOT NULL AND parameters_type = 'OBJECT'
 """
 
-RECORD_STATUS = f"{_WITH} SELECT receipt_id, status, error_reason FROM judged"
+RECORD_STATUS = f"{WITH_JUDGED} SELECT receipt_id, status, error_reason FROM judged"
 
-ALERTS = f"""{_WITH}
+ALERTS = f"""{WITH_JUDGED}
 SELECT receipt_id, user_id, event_name, event_time, message FROM judged WHERE status = 'alert'
 """
 
-QUARANTINE = f"""{_WITH}
+QUARANTINE = f"""{WITH_JUDGED}
 SELECT receipt_id, message_id, received_at, error_reason, body FROM judged WHERE status = 'error'
 """
 
-CONSOLE_CHANGE_ALERTS = f"""{_WITH}
+CONSOLE_CHANGE_ALERTS = f"""{WITH_JUDGED}
 SELECT receipt_id, user_id, event_name, event_time, is_manual_change, message
 FROM judged WHERE status = 'alert' AND is_console AND NOT is_readonly AND NOT is_replay
 """
 
-ALERTS_PER_MESSAGE = f"""{_WITH}
-SELECT message_id, receipt_id, received_at, count(*) OVER (PARTITION BY message_id) AS deliveries,
-    message
-FROM judged WHERE status = 'alert'
-QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY received_at, receipt_id) = 1
-"""
-
-STATUS_COUNTS = f"""{_WITH}
+STATUS_COUNTS = f"""{WITH_JUDGED}
 SELECT outcome, status, count(*) AS record_count, count(DISTINCT message_id) AS message_count
 FROM judged GROUP BY ALL
 """
 
-DAILY_COUNTS = f"""{_WITH}
-SELECT received_at::DATE AS received_date, status, count(*) AS record_count FROM judged GROUP BY ALL
-"""
-
-MANUAL_CHANGES = f"""{_WITH}
+MANUAL_CHANGES = f"""{WITH_JUDGED}
 SELECT email, event_name, count(*) AS record_count, count(DISTINCT message_id) AS change_count,
     count(DISTINCT message_id) FILTER (is_console) AS console_count,
     min(event_time) AS first_time, max(event_time) AS last_time
 FROM judged WHERE is_manual_change AND status <> 'error' GROUP BY ALL
 """
 
-RULE_COVERAGE = f"""{_WITH}
+RULE_COVERAGE = f"""{WITH_JUDGED}
 SELECT status, is_console, is_readonly, is_replay, is_manual_change, count(*) AS record_count,
     count(DISTINCT arn) AS caller_count
 FROM judged WHERE event IS NOT NULL GROUP BY ALL

@@ -12,7 +12,7 @@ from millrace.plans.duckdb_sql import (
 )
 from millrace.plans.fraud.transactions import ANONYMOUS_FEATURES, EXPORT_FEATURES, FEATURES
 
-_TYPED = f"""
+TYPED = f"""
 typed AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, txn_id,
         if({id_bucket("txn_id")} < 80, 'train', 'test') AS split,
@@ -23,12 +23,12 @@ stacked AS (
     SELECT row_no, unnest({FEATURES}) AS column_name, unnest([{", ".join(FEATURES)}]) AS value
     FROM typed)"""
 
-_FITTED = f"""
+FITTED = f"""
     [{", ".join(f"median({name})" for name in FEATURES)}] AS medians,
     min(amount) AS low, max(amount) AS high"""
 
 
-def _scaled(amount: str) -> str:
+def scaled(amount: str) -> str:
     low, high = "(SELECT low FROM fitted)", "(SELECT high FROM fitted)"
     return f"if({low} = {high}, 0 * {amount} + 0.5, ({amount} - {low}) / ({high} - {low}))"
 
@@ -37,28 +37,17 @@ def _filled(value: str, name: str) -> str:
     return f"coalesce({value}, (SELECT medians[{FEATURES.index(name) + 1}] FROM fitted))"
 
 
-SCALED_TRANSACTIONS = f"""
-WITH {_TYPED}, fitted AS (SELECT {_FITTED} FROM typed)
-SELECT txn_id, {_scaled("amount")} AS normalized_amount, {", ".join(ANONYMOUS_FEATURES)}, label
-FROM typed
-"""
-
-_FILLED_FEATURES = f"""
-    {_scaled(_filled("amount", "amount"))} AS normalized_amount,
+FILLED_FEATURES = f"""
+    {scaled(_filled("amount", "amount"))} AS normalized_amount,
     {", ".join(f"{_filled(name, name)} AS {name}" for name in ANONYMOUS_FEATURES)}"""
 
-FILLED_TRANSACTIONS = f"""
-WITH {_TYPED}, fitted AS MATERIALIZED (SELECT {_FITTED} FROM typed)
-SELECT txn_id, {_FILLED_FEATURES}, label FROM typed
-"""
-
 SETS_FITTED_ON_TRAIN = f"""
-WITH {_TYPED}, fitted AS MATERIALIZED (SELECT {_FITTED} FROM typed WHERE split = 'train')
-SELECT txn_id, split, {_FILLED_FEATURES}, label FROM typed
+WITH {TYPED}, fitted AS MATERIALIZED (SELECT {FITTED} FROM typed WHERE split = 'train')
+SELECT txn_id, split, {FILLED_FEATURES}, label FROM typed
 """
 
 PREPARED_REQUESTS = f"""
-WITH {_TYPED}, fitted AS MATERIALIZED (SELECT {_FITTED} FROM typed),
+WITH {TYPED}, fitted AS MATERIALIZED (SELECT {FITTED} FROM typed),
 entries AS (
     SELECT request_id, coalesce(len(features) = 29, false) AS is_ok,
         [{finite("entry")} FOR entry IN features] AS known,
@@ -67,7 +56,7 @@ entries AS (
 SELECT request_id, if(is_ok, 'ok', 'rejected') AS status,
     if(is_ok, 29 - list_count(known), NULL)::INTEGER AS missing_count,
     if(is_ok, [normalized_amount, {", ".join(ANONYMOUS_FEATURES)}], NULL) AS prepared
-FROM (SELECT request_id, is_ok, known, {_FILLED_FEATURES} FROM entries)
+FROM (SELECT request_id, is_ok, known, {FILLED_FEATURES} FROM entries)
 """
 
 SPLIT_ASSIGNMENTS = f"""
@@ -77,7 +66,7 @@ FROM card_transactions GROUP BY txn_id
 """
 
 FEATURE_VECTORS = f"""
-WITH {_TYPED}
+WITH {TYPED}
 SELECT txn_id,
     CASE WHEN list_count(entries) < 29 THEN 'missing_feature'
          WHEN label IN (0, 1) THEN 'ok' ELSE 'bad_label' END AS status,
@@ -87,14 +76,14 @@ FROM (SELECT txn_id, label, [{", ".join(FEATURES)}] AS entries FROM typed)
 """
 
 MEDIANS = f"""
-WITH {_TYPED}
+WITH {TYPED}
 SELECT column_name, count(value) AS value_count, count(*) - count(value) AS missing_count,
     median(value) AS median
 FROM stacked GROUP BY ALL
 """
 
 FEATURE_PROFILE = f"""
-WITH {_TYPED}
+WITH {TYPED}
 SELECT column_name, count(value) AS value_count, count(DISTINCT value) AS distinct_count,
     avg(value) AS mean, stddev_samp(value) AS stddev, min(value) AS min_value,
     max(value) AS max_value
@@ -102,7 +91,7 @@ FROM stacked GROUP BY ALL
 """
 
 FEATURE_VERDICTS = f"""
-WITH {_TYPED},
+WITH {TYPED},
 filled AS (
     SELECT row_no, column_name, list_position({FEATURES}, column_name) AS place,
         coalesce(value, median(value) OVER (PARTITION BY column_name)) AS value
@@ -121,7 +110,7 @@ QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY place) = 1
 """
 
 _MARGINS = f"""
-WITH RECURSIVE {_TYPED},
+WITH RECURSIVE {TYPED},
 inputs AS (SELECT row_no, [{", ".join(FEATURES)}] AS features FROM typed),
 {tree_margins("fraud", "inputs", FEATURES)}"""
 

@@ -59,7 +59,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return checked.selectExpr("line_id", "file_id", "status", *values, "label", "line_text")
 
 
-def ingest(lines: DataFrame, output_path: str, quarantine_path: str) -> DataFrame:
+def ingest_lines(lines: DataFrame, output_path: str, quarantine_path: str) -> DataFrame:
     """Write the ok lines to a typed table and quarantine the others; return every line's result."""
     return write_with_quarantine(parse_lines(lines), "line_text", output_path, quarantine_path)
 

@@ -15,7 +15,7 @@ def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the card CSV lines into a typed table; return each line's status and values."""
     folder = scratch_folder(spark, "card-ingest")
     lines = read_table(spark, data_dir, "card_csv_lines")
-    return ingest.ingest(lines, f"{folder}/transactions", f"{folder}/quarantine")
+    return ingest.ingest_lines(lines, f"{folder}/transactions", f"{folder}/quarantine")
 
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.operators.layout import small_frame
 from millrace.plans.orders import feed
 from millrace.plans.orders.progress import JobProgress
-from millrace.plans.orders.reconcile import reconcile
+from millrace.plans.orders.reconcile import reconcile_feed
 from millrace.sinks.folders import write_parquet
 from millrace.sinks.topics import FolderTopic
 from millrace.sources.catalog import register_parquet_tables
@@ -46,7 +46,7 @@ def feed_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer, the orders that the feed drops or publishes more than once."""
     customers = read_table(spark, data_dir, "catalog_customers")
-    return reconcile(feed.FeedTables(customers, read_table(spark, data_dir, "catalog_orders")))
+    return reconcile_feed(feed.FeedTables(customers, read_table(spark, data_dir, "catalog_orders")))
 
 
 def _catalog_tables(spark: SparkSession, data_dir: str, folder: str) -> feed.FeedTables:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millrace.plans.orders.feed import FeedTables
 
 
-def reconcile(tables: FeedTables) -> DataFrame:
+def reconcile_feed(tables: FeedTables) -> DataFrame:
     """Rows, orders, totals and messages per customer id, with all null ids as one row.
 
     Orders are first reduced per order id, which spreads a customer with very many of them. The

@@ -193,7 +193,7 @@ STANDARDIZED_VECTORS = _road_vectors(
     "features_standardized", "(x - avg(x) OVER feature) / stddev_samp(x) OVER feature", 0.0
 )
 
-_CORRELATIONS = f"""
+WITH_CORRELATIONS = f"""
 WITH {_cleaning(MEASURED_FIELDS)},
 usable AS MATERIALIZED (
     SELECT * FROM enriched WHERE reading_time IS NOT NULL AND traffic_volume > -1 AND speed > -1),
@@ -207,19 +207,7 @@ pairs AS MATERIALIZED (
         coalesce(a.place < b.place AND abs(correlation) > 0.9, false) AS drops_b
     FROM stacked a JOIN stacked b USING (reading_id) GROUP BY a.name, b.name, a.place, b.place)"""
 
-CORRELATION_MATRIX = f"{_CORRELATIONS} SELECT * FROM pairs"
-
-_SCALED_COLUMNS = ", ".join(
-    f"""CASE WHEN '{name}' IN (SELECT feature_b FROM pairs WHERE drops_b) THEN NULL
-        WHEN min({name}) OVER () = max({name}) OVER () THEN 0.5
-        ELSE ({name} - min({name}) OVER ()) / (max({name}) OVER () - min({name}) OVER ())
-        END AS {name}"""
-    for name in SCALED_FEATURES
-)
-
-SCREENED_SCALED_FEATURES = f"""{_CORRELATIONS}
-SELECT reading_id, {_SCALED_COLUMNS}, traffic_volume FROM usable
-"""
+CORRELATION_MATRIX = f"{WITH_CORRELATIONS} SELECT * FROM pairs"
 
 TRAINING_SETS = f"""{_WITH}
 SELECT reading_id, if({id_bucket("reading_id")} < 80, 'train', 'validation') AS split, speed,

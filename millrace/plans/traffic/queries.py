@@ -23,7 +23,7 @@ def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the counter CSV lines into a typed table; return each line's status and values."""
     folder = scratch_folder(spark, "traffic-ingest")
     lines = spread(read_table(spark, data_dir, "traffic_csv_lines"))
-    return readings.ingest(lines, f"{folder}/readings", f"{folder}/quarantine")
+    return readings.ingest_lines(lines, f"{folder}/readings", f"{folder}/quarantine")
 
 
 def typed_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,6 +101,6 @@ def accepted_lines(lines: DataFrame) -> DataFrame:
     return accepted.select("line_id", F.inline(F.array(F.struct(*FIELDS))))
 
 
-def ingest(lines: DataFrame, output_path: str, quarantine_path: str) -> DataFrame:
+def ingest_lines(lines: DataFrame, output_path: str, quarantine_path: str) -> DataFrame:
     """Write the ok lines to a typed table and quarantine the others; return every line's result."""
     return write_with_quarantine(parse_lines(lines), "line_text", output_path, quarantine_path)

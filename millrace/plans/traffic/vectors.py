@@ -78,6 +78,11 @@ class PcaFeatures(Fitted):
         return small_frame(spark, rows if any(shares) else [], schema)
 
 
+def fitted_path(output_path: str) -> str:
+    """Where a folder of features keeps what was fitted. Its readers skip a file of this name."""
+    return f"{output_path}/_fitted.json"
+
+
 def write_pca_features(raw: DataFrame, output_path: str, quarantine_path: str) -> DataFrame:
     """Store the vector ``pca_features`` and the volume of every usable reading.
 
@@ -87,9 +92,11 @@ def write_pca_features(raw: DataFrame, output_path: str, quarantine_path: str) -
     undefined = clean.rows.where(~_has_road_features())
     write_parquet(undefined.withColumn("reason", F.lit("undefined_features")), quarantine_path)
 
-    projected = PcaFeatures.fit(clean).apply(clean.distinct, "reading_id")
+    fitted = PcaFeatures.fit(clean)
+    projected = fitted.apply(clean.distinct, "reading_id")
     vector = array_to_vector(F.array(*COMPONENTS)).alias("pca_features")
     write_parquet(projected.select(vector, "traffic_volume"), output_path)
+    fitted.save(raw.sparkSession, fitted_path(output_path))
     return projected
 
 

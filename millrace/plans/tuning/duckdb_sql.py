@@ -20,10 +20,3 @@ SELECT model_name, run_id, count(*) AS trial_count, count(final_rmse) AS scored_
     min(final_rmse) AS best_rmse, max(finished_at) AS finished_at
 FROM trials GROUP BY ALL
 """
-
-CURRENT_VERSIONS = f"""
-SELECT model_name, count(*) OVER (PARTITION BY model_name) AS version_count, run_id,
-    best_trial_no AS trial_no, best_rmse AS validation_rmse, finished_at
-FROM ({BEST_TRIALS}) WHERE best_trial_no IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY finished_at DESC, run_id DESC) = 1
-"""

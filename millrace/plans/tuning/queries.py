@@ -14,7 +14,7 @@ def trial_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best trial of every tuning run."""
-    return trials.best_trials(_logs(spark, data_dir))
+    return trials.best_trials(trials.trial_metrics(_logs(spark, data_dir)))
 
 
 def _logs(spark: SparkSession, data_dir: str) -> DataFrame:

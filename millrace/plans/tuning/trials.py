@@ -34,17 +34,13 @@ def trial_metrics(logs: DataFrame) -> DataFrame:
     )
 
 
-def best_trials(logs: DataFrame) -> DataFrame:
-    """Per run, the trial of least final error, the lower trial number winning a tie."""
+def best_trials(metrics: DataFrame) -> DataFrame:
+    """Per run in ``trial_metrics``, the trial of least final error; the lower number wins a tie."""
     ranking = F.when(F.isnotnull("final_rmse"), F.struct("final_rmse", "trial_no"))
-    return (
-        trial_metrics(logs)
-        .groupBy(*RUN_KEY)
-        .agg(
-            F.count("*").alias("trial_count"),
-            F.count("final_rmse").alias("scored_trials"),
-            F.min_by("trial_no", ranking).alias("best_trial_no"),
-            F.min("final_rmse").alias("best_rmse"),
-            F.max("finished_at").alias("finished_at"),
-        )
+    return metrics.groupBy(*RUN_KEY).agg(
+        F.count("*").alias("trial_count"),
+        F.count("final_rmse").alias("scored_trials"),
+        F.min_by("trial_no", ranking).alias("best_trial_no"),
+        F.min("final_rmse").alias("best_rmse"),
+        F.max("finished_at").alias("finished_at"),
     )

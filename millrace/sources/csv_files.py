@@ -34,6 +34,18 @@ def read_headerless_csv(spark: SparkSession, path: str, names: Sequence[str]) ->
     return spark.read.options(**DIALECT).csv(path, schema=schema)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read files unparsed, as ``line_id``, ``file_id`` (a hash of the path) and ``line_text``.
+
+    Ids rise through each file, because a scan takes the splits of a file in order.
+    """
+    return spark.read.text(path).select(
+        scan_position().alias("line_id"),
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("value").alias("line_text"),
+    )
+
+
 def scan_position() -> Column:
     """An id for rows that have none: their place in a file scan, which a retried task repeats."""
     return F.monotonically_increasing_id()
