@@ -28,7 +28,20 @@ def accuracy(label: Column, prediction: Column) -> Column:
     return F.try_divide(F.count_if(label == prediction), F.count(label))
 
 
-def rmse(target: Column, prediction: Column) -> Column:
-    """The root mean squared error; null without rows."""
-    error = prediction - target
-    return F.sqrt(F.avg(error * error))
+def target_summary(target: str) -> list[Column]:
+    """All that squared errors need of a group: its mean ``label``, ``weight`` and ``variance``."""
+    return [
+        F.avg(target).alias("label"),
+        F.count(target).alias("weight"),
+        F.var_pop(target).alias("variance"),
+    ]
+
+
+def pooled_rmse(prediction: Column) -> Column:
+    """The root mean squared error of the rows behind ``target_summary`` groups, if there are any.
+
+    It is exact when all rows of a group share the prediction.
+    """
+    error = prediction - F.col("label")
+    squares = F.sum(F.col("weight") * (error * error + F.col("variance")))
+    return F.sqrt(F.try_divide(squares, F.sum("weight")))

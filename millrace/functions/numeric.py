@@ -16,6 +16,20 @@ def finite(number: Column) -> Column:
     return F.when(number - number == 0, number)
 
 
+def finite_or(column: str, fallback: float | None) -> Column:
+    """The named column, or ``fallback`` where it is null, NaN or infinite.
+
+    The JVM does not compile a generated method of more than 8,000 bytes. This form is short
+    enough for a stage of thirty columns to fit, where ``replace`` and ``fillna`` are not.
+    """
+    return F.expr(f"if(abs(`{column}`) < double('inf'), `{column}`, {_sql_double(fallback)})")
+
+
+def count_gaps(numbers: Column) -> Column:
+    """How many entries of an array are null, NaN or infinite."""
+    return F.array_size(F.filter(numbers, lambda number: finite(number).isNull()))
+
+
 def as_doubles(columns: Sequence[str]) -> Column:
     """The named numeric columns as one array of doubles."""
     entries = ", ".join(f"double(`{name}`)" for name in columns)
@@ -24,8 +38,11 @@ def as_doubles(columns: Sequence[str]) -> Column:
 
 def double_array(values: Iterable[float | None]) -> Column:
     """A constant array of doubles, built in one call however long it is."""
-    entries = ", ".join("NULL" if value is None else f"'{float(value)!r}'" for value in values)
-    return F.expr(f"CAST(array({entries}) AS array<double>)")
+    return F.expr(f"CAST(array({', '.join(map(_sql_double, values))}) AS array<double>)")
+
+
+def _sql_double(value: float | None) -> str:
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
 def scale_to_unit(number: Column, low: float | None, high: float | None) -> Column:

@@ -11,7 +11,7 @@ from millrace.functions.numeric import as_doubles
 from millrace.workspace import checkpoint
 
 # Boosting runs hundreds of short jobs, so a task should have enough rows to be worth starting.
-_LEAST_ROWS_PER_TASK = 10_000
+_LEAST_ROWS_PER_TASK = 20_000
 _MOST_ROWS_PER_TASK = 1_000_000
 
 

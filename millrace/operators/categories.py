@@ -19,7 +19,7 @@ def find_categories(frame: DataFrame, column: str) -> list[str]:
 def collect_per_category(summary: DataFrame, rows_each: int = 1) -> list[Row]:
     """Fetch a summary that has ``rows_each`` rows per category, unless there are too many."""
     most = MAX_CATEGORIES * rows_each
-    rows = summary.coalesce(1).head(most + 1)
+    rows = summary.head(most + 1)
     if len(rows) > most:
         raise ValueError(f"cannot encode a column with more than {MAX_CATEGORIES} categories")
     return rows

@@ -66,7 +66,9 @@ class SavedModels:
 
         return tree_margins("features")
 
-    def score(self, rows: DataFrame, names: Sequence[str], limit: int = BROADCAST_NODES) -> DataFrame:
+    def score(
+        self, rows: DataFrame, names: Sequence[str], limit: int = BROADCAST_NODES
+    ) -> DataFrame:
         """One row per model and input row, with ``model_id`` and ``margin`` for ``features``.
 
         All models that fit into one broadcast share a scan of the rows; more take further scans.

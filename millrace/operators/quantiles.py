@@ -46,6 +46,17 @@ class RankedValues:
         return self.value_count + self.missing_count
 
 
+@dataclass(frozen=True)
+class MedianAndRange:
+    """A column's counts, and its median, least and greatest value, or None without values."""
+
+    value_count: int
+    missing_count: int
+    median: float | None
+    low: float | None
+    high: float | None
+
+
 @dataclass(frozen=True)
 class _Bracket:
     """``size`` values from ``low`` to ``high``, of which the ``rank``-th is wanted."""
@@ -78,8 +89,8 @@ class _Histogram:
 
     def bracket(self, rank: int) -> _Bracket:
         at = int(np.searchsorted(self.sizes.cumsum(), rank))
-        rank_within = rank - int(self.sizes[:at].sum())
-        return _Bracket(float(self.lows[at]), float(self.highs[at]), int(self.sizes[at]), rank_within)
+        low, high, size = float(self.lows[at]), float(self.highs[at]), int(self.sizes[at])
+        return _Bracket(low, high, size, rank - int(self.sizes[:at].sum()))
 
 
 def percentile_rank(percent: float, count: int) -> int:
@@ -98,14 +109,18 @@ def percentiles(
     return values_at_ranks(frame, dict.fromkeys(columns, ranks), rank_error)
 
 
-def middle_ranks(count: int) -> tuple[int, int]:
-    """The ranks of the two middle values, which are the same for an odd count."""
-    return (count + 1) // 2, count // 2 + 1
+def medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, MedianAndRange]:
+    """The exact median of each column, which for an even count is the mean of the middle two."""
 
-
-def midpoint(lower: float | None, upper: float | None) -> float | None:
-    """The median, given the two middle values."""
-    return lower if lower == upper else lower / 2 + upper / 2
+    def ranks(count: int, _missing: int) -> list[int]:
+        return [1, (count + 1) // 2, count // 2 + 1, count]
+
+    found = {}
+    for name, column in values_at_ranks(frame, dict.fromkeys(columns, ranks)).items():
+        low, lower, upper, high = column.values
+        median = lower if lower == upper else lower / 2 + upper / 2
+        found[name] = MedianAndRange(column.value_count, column.missing_count, median, low, high)
+    return found
 
 
 def values_at_ranks(

@@ -77,7 +77,9 @@ def minimize(
             pair = _untried_pair(ranges, centre, step, draws, [trial.settings for trial in trials])
             points = pair[: trial_count - len(trials)]
             candidates = [_settings_at(ranges, point) for point in points]
-            running = [pool.submit(inheritable_thread_target(spark)(fit), one) for one in candidates]
+            running = [
+                pool.submit(inheritable_thread_target(spark)(fit), one) for one in candidates
+            ]
             finished = [Trial(one, *future.result()) for one, future in zip(candidates, running)]
 
             errors = [trial.error for trial in finished]

@@ -1,10 +1,18 @@
-"""Screening of features that add nothing: constant ones, and near-copies of earlier ones."""
+"""Screening of features that add nothing: constant ones, and near-copies of earlier ones.
 
+A correlation matrix here is NaN throughout the row and column of a feature that does not vary.
+"""
+
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation
+from pyspark.sql import DataFrame
 
-from millrace.operators.moments import Moments
+from millrace.functions.numeric import as_doubles
 
 CORRELATION_LIMIT = 0.9
 
@@ -21,23 +29,43 @@ class Verdict(NamedTuple):
     correlation: float | None = None
 
 
-def screen(moments: Moments, limit: float = CORRELATION_LIMIT) -> list[Verdict]:
+def correlate(frame: DataFrame, columns: Sequence[str], spans: Mapping[str, float]) -> np.ndarray:
+    """The Pearson correlations of many columns without gaps, given the width of their ranges.
+
+    Spark ML takes any variance below a fixed bound for zero, so the columns are first brought to
+    the same width. One whose span is 0 or not given is constant.
+    """
+    matrix = np.full((len(columns), len(columns)), np.nan)
+    varying = [name for name in columns if spans.get(name)]
+    if varying:
+        vectors = frame.select(array_to_vector(as_doubles(varying)).alias("raw"))
+        factors = [1 / spans[name] for name in varying]
+        scaler = ElementwiseProduct(scalingVec=factors, inputCol="raw", outputCol="scaled")
+        measured = Correlation.corr(scaler.transform(vectors), "scaled").first()[0]
+        places = [columns.index(name) for name in varying]
+        matrix[np.ix_(places, places)] = measured.toArray().clip(-1, 1)
+    return matrix
+
+
+def screen(
+    names: Sequence[str], matrix: np.ndarray, limit: float = CORRELATION_LIMIT
+) -> list[Verdict]:
     """A verdict per feature. An earlier feature makes a later one redundant even if dropped too."""
-    names, matrix = moments.space.names, moments.correlation()
     redundant = _redundant_pairs(matrix, limit)
     verdicts = []
-    for at, (name, varies) in enumerate(zip(names, moments.varies)):
+    for at, name in enumerate(names):
         if redundant[:, at].any():
             partner = redundant[:, at].argmax()
             verdicts.append(Verdict(name, "correlated", names[partner], float(matrix[partner, at])))
         else:
-            verdicts.append(Verdict(name, "kept" if varies else "constant"))
+            verdicts.append(Verdict(name, "constant" if np.isnan(matrix[at, at]) else "kept"))
     return verdicts
 
 
-def correlation_pairs(moments: Moments, limit: float = CORRELATION_LIMIT) -> list[tuple]:
-    """The correlation matrix as rows of ``PAIR_SCHEMA``, with None where it is undefined."""
-    names, matrix = moments.space.names, moments.correlation()
+def correlation_pairs(
+    names: Sequence[str], matrix: np.ndarray, limit: float = CORRELATION_LIMIT
+) -> list[tuple]:
+    """The matrix as rows of ``PAIR_SCHEMA``, with None where it is undefined."""
     redundant = _redundant_pairs(matrix, limit)
     return [
         (names[a], names[b], None if np.isnan(value) else float(value), bool(redundant[a, b]))

@@ -19,7 +19,8 @@ def unpack(batches: DataFrame, keep_empty: bool = False) -> DataFrame:
     """
     parsed, payload = parse_strictly(batches, "payload")
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    records = parsed.select("batch_id", explode(payload["Records"].elements()).alias("at", "record"))
+    elements = payload["Records"].elements()
+    records = parsed.select("batch_id", explode(elements).alias("at", "record"))
     record = Json(F.col("record"))
     return records.select(
         "batch_id",

@@ -48,7 +48,8 @@ derived AS MATERIALIZED (
         {_matches("arn", rules.EMAIL_PATTERN)} AS arn_has_email,
         coalesce(user_agent IN {rules.CONSOLE_AGENTS}, false)
             OR {_matches("user_agent", *rules.CONSOLE_AGENT_PATTERNS)} AS is_console,
-        {_matches("event_name", *("^" + start for start in rules.READONLY_PREFIXES))} AS is_readonly,
+        {_matches("event_name", *("^" + start for start in rules.READONLY_PREFIXES))}
+            AS is_readonly,
         {_matches("issuer_name", rules.REPLAY_ROLE)} AS is_replay,
         coalesce(event_name IN {rules.MANUAL_CHANGE_EVENTS}, false)
             AND NOT is_replay AND email IS NOT NULL AS is_manual_change,

@@ -11,6 +11,7 @@ from millrace.functions.splits import TRAIN
 from millrace.operators import quantiles
 from millrace.operators.boosting import BoostingSettings, feature_vector, lay_out_for_training
 from millrace.operators.fitted import Fitted
+from millrace.operators.gaps import fill_gaps
 from millrace.plans.fraud.preparation import (
     PREPARED_FEATURES,
     TEST,
@@ -35,7 +36,7 @@ SCORE_COLUMNS = ("fraud_probability", "prediction")
 
 @dataclass(frozen=True)
 class ModelInputs(Fitted):
-    """How raw rows become the model's input: the preparation, then a value for each gap left."""
+    """How raw rows become the model's input: the amount's scaling, and what fills each gap."""
 
     preparation: Preparation
     gap_values: dict[str, float]
@@ -56,12 +57,18 @@ class FraudModel:
         preparation: Preparation,
         settings: BoostingSettings = DEFAULT_SETTINGS,
     ) -> "FraudModel":
-        """Learn from the labelled prepared rows. A gap takes its feature's estimated median."""
+        """Learn from the labelled rows, whose amount is scaled already.
+
+        A gap takes the preparation's median or, where that has none, one estimated from the rows.
+        """
         rows = labelled(prepared)
-        medians = quantiles.percentiles(rows, PREPARED_FEATURES, [50], rank_error=0.01)
-        gap_values = {name: column.values[0] or 0.0 for name, column in medians.items()}
-        row_count = medians["normalized_amount"].row_count
-        examples = rows.fillna(gap_values).select(feature_vector(PREPARED_FEATURES), "label")
+        gap_values = {name: preparation.medians.get(name) for name in PREPARED_FEATURES}
+        lacking = [name for name, value in gap_values.items() if value is None]
+        estimates = quantiles.percentiles(rows, lacking, [50], rank_error=0.01)
+        gap_values |= {name: column.values[0] or 0.0 for name, column in estimates.items()}
+        row_count = estimates["normalized_amount"].row_count
+        filled = fill_gaps(rows, PREPARED_FEATURES, gap_values)
+        examples = filled.select(feature_vector(PREPARED_FEATURES), "label")
         classifier = GBTClassifier(
             lossType="logistic",
             minInstancesPerNode=settings.min_child_weight,
@@ -84,16 +91,19 @@ class FraudModel:
     def score(self, prepared: DataFrame) -> DataFrame:
         """Put ``fraud_probability`` and the 0/1 ``prediction`` in place of prepared features."""
         others = [name for name in prepared.columns if name not in PREPARED_FEATURES]
-        filled = prepared.fillna(self.inputs.gap_values)
+        filled = fill_gaps(prepared, PREPARED_FEATURES, self.inputs.gap_values)
         scored = self.trees.transform(filled.select(*others, feature_vector(PREPARED_FEATURES)))
         probability = vector_to_array(F.col("probability"))[1].alias("fraud_probability")
         is_fraud = F.col("fraud_probability") > 0.5
         return scored.select(*others, probability).withColumn("prediction", is_fraud.cast("int"))
 
+    def score_raw(self, rows: DataFrame) -> DataFrame:
+        """Score typed rows, scaling their amount as that of the training rows was scaled."""
+        return self.score(self.inputs.preparation.scale_amount(rows))
+
     def score_requests(self, requests: DataFrame) -> DataFrame:
         """Score raw requests, in batch or as a stream; reject lists of the wrong length."""
-        scored = self.score(self.inputs.preparation.apply(typed_requests(requests)))
-        return answer_requests(scored)
+        return answer_requests(self.score_raw(typed_requests(requests)))
 
 
 def answer_requests(scored: DataFrame) -> DataFrame:
@@ -127,7 +137,7 @@ def predict_held_out(
 ) -> DataFrame:
     """Train and save a model that no test row has influenced, and write its test predictions."""
     rows, preparation = split_and_fit(transactions)
-    prepared = labelled(preparation.apply(rows))
+    prepared = labelled(preparation.scale_amount(rows))
     model = FraudModel.train(prepared.where(F.col("split") == TRAIN), preparation, settings)
     model.save(transactions.sparkSession, model_path)
     held_out = prepared.where(F.col("split") == TEST).drop("split")

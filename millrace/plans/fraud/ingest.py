@@ -24,7 +24,7 @@ _INT, _BIGINT, _DOUBLE, _TIMESTAMP, _STRING = range(len(_TYPES))
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line below a header, with its ``status`` and, if that is ok, its typed values."""
     required, names = F.lit([*EXPORT_FEATURES, EXPORT_LABEL]), F.col("names")
-    is_usable = F.forall(required, lambda name: F.size(names) - F.size(F.array_remove(names, name)) == 1)
+    is_usable = F.forall(required, lambda name: _occurrences(names, name) == 1)
     positions = F.transform(required, lambda name: F.array_position(names, name).cast("int"))
     layouts = _headers(lines).select(
         "file_id", "header_id", "width", F.when(is_usable, positions).alias("positions")
@@ -107,6 +107,10 @@ def _not_blank(lines: DataFrame) -> DataFrame:
     return lines.where(~casts.is_blank(F.col("line_text")))
 
 
+def _occurrences(entries: Column, value: Column) -> Column:
+    return F.array_size(entries) - F.array_size(F.array_remove(entries, value))
+
+
 def _name_text(field: Column) -> Column:
     return F.trim(unescape(field))
 
@@ -126,9 +130,10 @@ def _all_numbers(texts: Column) -> Column:
 def _kind(text: Column) -> Column:
     """The position in ``_TYPES`` of the first type that fits a value."""
     whole = casts.to_integer(text, "bigint")
+    whole_kind = F.when(whole.between(-(2**31), 2**31 - 1), _INT).otherwise(_BIGINT)
     is_plain_time = casts.has_form(text, f"{casts.DATE_FORM} {casts.CLOCK_FORM}")
     return F.coalesce(
-        F.when(whole.isNotNull(), F.when(whole.between(-(2**31), 2**31 - 1), _INT).otherwise(_BIGINT)),
+        F.when(whole.isNotNull(), whole_kind),
         F.when(casts.is_finite_number(text), _DOUBLE),
         F.when(is_plain_time & casts.to_utc_time(text).isNotNull(), _TIMESTAMP),
         F.lit(_STRING),

@@ -6,10 +6,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.numeric import NOT_FINITE, as_doubles, scale_to_unit
+from millrace.functions.numeric import as_doubles, count_gaps, finite, finite_or, scale_to_unit
 from millrace.functions.splits import TRAIN, id_bucket, random_split, split_by_bucket, stable_split
 from millrace.operators import quantiles
 from millrace.operators.fitted import Fitted
+from millrace.operators.gaps import fill_gaps
 from millrace.plans.fraud.transactions import (
     ANONYMOUS_FEATURES,
     EXPORT_FEATURES,
@@ -43,28 +44,25 @@ class Preparation(Fitted):
     @classmethod
     def fit(cls, rows: DataFrame) -> "Preparation":
         """Find exact medians and the amount range of typed rows, all in the same scans."""
-
-        def ranks(count: int, _missing: int) -> tuple[int, ...]:
-            return (*quantiles.middle_ranks(count), 1, count)
-
-        found = quantiles.values_at_ranks(rows, dict.fromkeys(FEATURES, ranks))
-        medians = {
-            name: quantiles.midpoint(*column.values[:2])
-            for name, column in found.items()
-            if column.value_count
-        }
-        return cls(medians, *found["amount"].values[2:])
+        found = quantiles.medians(rows, FEATURES)
+        medians = {name: column.median for name, column in found.items() if column.value_count}
+        return cls(medians, found["amount"].low, found["amount"].high)
 
     @classmethod
     def fit_scaling(cls, rows: DataFrame) -> "Preparation":
         """Find only the amount range of typed rows. Gaps will stay gaps."""
-        return cls({}, *rows.agg(F.min("amount"), F.max("amount")).first())
+        amount = finite(F.col("amount"))
+        return cls({}, *rows.agg(F.min(amount), F.max(amount)).first())
+
+    def scale_amount(self, rows: DataFrame) -> DataFrame:
+        """Put the filled and scaled ``normalized_amount`` in place of the amount."""
+        filled = finite_or("amount", self.medians.get("amount"))
+        scaled = rows.withColumn("amount", scale_to_unit(filled, self.amount_low, self.amount_high))
+        return scaled.withColumnRenamed("amount", "normalized_amount")
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Fill the gaps of typed rows, and put ``normalized_amount`` in place of the amount."""
-        scaled = scale_to_unit(F.col("amount"), self.amount_low, self.amount_high)
-        filled = rows.fillna(self.medians).withColumn("amount", scaled)
-        return filled.withColumnRenamed("amount", "normalized_amount")
+        """Scale the amount of typed rows and fill their gaps, with null for want of a median."""
+        return fill_gaps(self.scale_amount(rows), ANONYMOUS_FEATURES, self.medians)
 
 
 def prepare(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
@@ -81,7 +79,9 @@ def scale_and_write(transactions: DataFrame, output_path: str) -> DataFrame:
     return prepared
 
 
-def prepare_split(spark: SparkSession, input_path: str, train_path: str, test_path: str) -> DataFrame:
+def prepare_split(
+    spark: SparkSession, input_path: str, train_path: str, test_path: str
+) -> DataFrame:
     """Fill and scale a raw card export as a whole, then write random train and test files.
 
     The text is parsed once. Storing the parsed rows with their draw also means that every row
@@ -114,10 +114,10 @@ def split_assignments(transactions: DataFrame) -> DataFrame:
 def prepare_requests(requests: DataFrame, preparation: Preparation) -> DataFrame:
     """Fill and scale scoring requests as the history was; reject lists of the wrong length."""
     is_valid = F.col("is_valid")
-    return preparation.apply(_with_missing_count(typed_requests(requests))).select(
+    return preparation.apply(typed_requests(requests)).select(
         "request_id",
         F.when(is_valid, "ok").otherwise("rejected").alias("status"),
-        F.when(is_valid, F.col("missing_count")).alias("missing_count"),
+        F.when(is_valid, count_gaps(F.col("features"))).alias("missing_count"),
         F.when(is_valid, as_doubles(PREPARED_FEATURES)).alias("prepared"),
     )
 
@@ -129,10 +129,11 @@ def assemble_vectors(transactions: DataFrame, output_path: str, quarantine_path:
         .when(F.col("label").isin(0, 1), "ok")
         .otherwise("bad_label")
     )
-    rows = _with_missing_count(typed(transactions)).withColumn("status", status)
     is_ok, features = F.col("status") == "ok", as_doubles(FEATURES)
-    vectors = rows.where(is_ok).select("txn_id", array_to_vector(features).alias("features"), "label")
-    write_parquet(vectors, output_path)
+    counted = typed(transactions).withColumn("missing_count", count_gaps(features))
+    rows = counted.withColumn("status", status)
+    vector = array_to_vector(features).alias("features")
+    write_parquet(rows.where(is_ok).select("txn_id", vector, "label"), output_path)
     write_parquet(rows.where(~is_ok), quarantine_path)
     return rows.select(
         "txn_id", "status", "missing_count", F.when(is_ok, features).alias("features"), "label"
@@ -141,15 +142,15 @@ def assemble_vectors(transactions: DataFrame, output_path: str, quarantine_path:
 
 def write_training_file(prepared: DataFrame, preparation: Preparation, path: str) -> None:
     """Overwrite a CSV folder with prepared rows, and keep how they were prepared beside them."""
-    write_csv(prepared.select(*PREPARED_FEATURES, "label").toDF(*_FILE_FEATURES, EXPORT_LABEL), path)
+    rows = prepared.select(*PREPARED_FEATURES, "label")
+    write_csv(rows.toDF(*_FILE_FEATURES, EXPORT_LABEL), path)
     preparation.save(prepared.sparkSession, f"{path}/{_PREPARATION_FILE}")
 
 
 def read_training_file(spark: SparkSession, path: str) -> DataFrame:
     """The prepared features and the ``label`` in a training file."""
     schema = ", ".join([*(f"{name} double" for name in _FILE_FEATURES), f"{EXPORT_LABEL} int"])
-    rows = read_csv_with_header(spark, path, schema).toDF(*PREPARED_FEATURES, "label")
-    return rows.replace(NOT_FINITE, None, PREPARED_FEATURES)
+    return read_csv_with_header(spark, path, schema).toDF(*PREPARED_FEATURES, "label")
 
 
 def read_preparation(spark: SparkSession, path: str) -> Preparation:
@@ -164,8 +165,3 @@ def _write_sets(rows: DataFrame, fitted: Preparation, train_path: str, test_path
     for split, path in ((TRAIN, train_path), (TEST, test_path)):
         write_training_file(prepared.where(F.col("split") == split), fitted, path)
     return prepared
-
-
-def _with_missing_count(rows: DataFrame) -> DataFrame:
-    gaps = " + ".join(f"int({name} IS NULL)" for name in FEATURES)
-    return rows.withColumn("missing_count", F.expr(gaps))

@@ -78,15 +78,14 @@ def requests_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare a training file and train on it; return the saved model's scores for its rows."""
-    prepared, model_path = _prepare_and_train(spark, data_dir)
-    return FraudModel.load(spark, model_path).score(labelled(prepared))
+    model = FraudModel.load(spark, _prepare_and_train(spark, data_dir))
+    return model.score_raw(labelled(typed(_transactions(spark, data_dir))))
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the model, then load it to answer the scoring requests."""
-    _, model_path = _prepare_and_train(spark, data_dir)
-    requests = spread(read_table(spark, data_dir, "score_requests"))
-    return FraudModel.load(spark, model_path).score_requests(requests)
+    model = FraudModel.load(spark, _prepare_and_train(spark, data_dir))
+    return model.score_requests(spread(read_table(spark, data_dir, "score_requests")))
 
 
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,8 +112,9 @@ def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "card_transactions"))
 
 
-def _prepare_and_train(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+def _prepare_and_train(spark: SparkSession, data_dir: str) -> str:
+    """Write a training file, train on it, and return where the model is saved."""
     folder = scratch_folder(spark, "fraud-model")
-    prepared = preparation.scale_and_write(_transactions(spark, data_dir), f"{folder}/training")
+    preparation.scale_and_write(_transactions(spark, data_dir), f"{folder}/training")
     classifier.train_from_file(spark, f"{folder}/training", f"{folder}/model")
-    return prepared, f"{folder}/model"
+    return f"{folder}/model"

@@ -3,21 +3,17 @@
 from pyspark.sql import DataFrame
 
 from millrace.operators import profile, quantiles, selection
+from millrace.operators.gaps import fill_gaps
 from millrace.operators.layout import small_frame
-from millrace.operators.moments import measure_moments
-from millrace.plans.fraud.preparation import Preparation
 from millrace.plans.fraud.transactions import FEATURES, typed
 from millrace.sinks.folders import write_parquet
 
 
 def medians(transactions: DataFrame) -> DataFrame:
     """The exact median of every feature, and how many gaps it would fill."""
-    found = quantiles.values_at_ranks(
-        transactions, dict.fromkeys(FEATURES, lambda count, _: quantiles.middle_ranks(count))
-    )
     rows = [
-        (name, column.value_count, column.missing_count, quantiles.midpoint(*column.values))
-        for name, column in found.items()
+        (name, column.value_count, column.missing_count, column.median)
+        for name, column in quantiles.medians(transactions, FEATURES).items()
     ]
     schema = "column_name string, value_count bigint, missing_count bigint, median double"
     return small_frame(transactions.sparkSession, rows, schema)
@@ -50,10 +46,11 @@ def estimated_distinct_counts(transactions: DataFrame) -> DataFrame:
 
 def screen_features(transactions: DataFrame, output_path: str) -> DataFrame:
     """Write the median-filled table without constant or redundant features; return the verdicts."""
-    rows = typed(transactions)
-    filled = rows.fillna(Preparation.fit(rows).medians)
-    # What is still null is a feature without any value, which is as constant as a column of zeros.
-    verdicts = selection.screen(measure_moments(filled.fillna(0.0, FEATURES), FEATURES))
+    found = quantiles.medians(transactions, FEATURES)
+    fills = {name: column.median for name, column in found.items() if column.value_count}
+    spans = {name: found[name].high - found[name].low for name in fills}
+    filled = fill_gaps(typed(transactions), FEATURES, fills)
+    verdicts = selection.screen(FEATURES, selection.correlate(filled, FEATURES, spans))
     kept = [entry.feature_name for entry in verdicts if entry.verdict == "kept"]
     write_parquet(filled.select(*kept, "label"), output_path)
     return small_frame(transactions.sparkSession, verdicts, selection.VERDICT_SCHEMA)

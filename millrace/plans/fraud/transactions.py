@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.casts import to_integer
-from millrace.functions.numeric import NOT_FINITE
+from millrace.functions.numeric import count_gaps
 from millrace.sources.csv_files import header_names, read_csv_with_header, scan_position
 
 ANONYMOUS_FEATURES = [f"v{number}" for number in range(1, 29)]
@@ -27,14 +27,14 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     types = {**dict.fromkeys(EXPORT_FEATURES, "double"), EXPORT_ID: "bigint"}
     schema = ", ".join(f"`{name}` {types.get(name, 'string')}" for name in names)
     txn_id = F.col(EXPORT_ID) if EXPORT_ID in names else scan_position()
-    export = read_csv_with_header(spark, path, schema).select(txn_id, *EXPORT_FEATURES, EXPORT_LABEL)
-    return export.toDF("txn_id", *FEATURES, "fraud_class")
+    rows = read_csv_with_header(spark, path, schema).select(txn_id, *EXPORT_FEATURES, EXPORT_LABEL)
+    return rows.toDF("txn_id", *FEATURES, "fraud_class")
 
 
 def typed(transactions: DataFrame) -> DataFrame:
-    """``txn_id``, the features with null for all that is missing, and the integer ``label``."""
+    """``txn_id``, the raw features and the integer ``label``."""
     label = to_integer(F.col("fraud_class")).alias("label")
-    return transactions.select("txn_id", *FEATURES, label).replace(NOT_FINITE, None, FEATURES)
+    return transactions.select("txn_id", *FEATURES, label)
 
 
 def labelled(rows: DataFrame) -> DataFrame:
@@ -43,7 +43,11 @@ def labelled(rows: DataFrame) -> DataFrame:
 
 
 def typed_requests(requests: DataFrame) -> DataFrame:
-    """``request_id``, ``is_valid`` (the list has one entry per feature) and the features."""
-    is_valid = f"coalesce(size(features) = {len(FEATURES)}, false) AS is_valid"
-    entries = [f"get(features, {at}) AS {name}" for at, name in enumerate(FEATURES)]
-    return requests.selectExpr("request_id", is_valid, *entries).replace(NOT_FINITE, None, FEATURES)
+    """Requests with a column per feature. One ``is_valid`` if its list has just those entries."""
+    entries = F.col("features")
+    return requests.select(
+        "request_id",
+        F.array_size(entries).eqNullSafe(len(FEATURES)).alias("is_valid"),
+        count_gaps(entries).alias("missing_count"),
+        *(F.get(entries, at).alias(name) for at, name in enumerate(FEATURES)),
+    )

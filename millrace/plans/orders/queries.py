@@ -1,6 +1,6 @@
 """The orders jobs run on a data folder, with their outputs in a scratch folder."""
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,7 @@ from millrace.sinks.folders import write_parquet
 from millrace.sinks.topics import FolderTopic
 from millrace.sources.catalog import register_parquet_tables
 from millrace.sources.tables import read_table, table_path
-from millrace.workspace import scratch_folder
+from millrace.workspace import scratch_folder, shared_folder
 
 _BACKFILL_RUNS = 3
 
@@ -20,7 +20,7 @@ _BACKFILL_RUNS = 3
 def customer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed table of customers and their orders, and return it."""
     folder = scratch_folder(spark, "orders-merge")
-    return write_parquet(feed.merge(_catalog_tables(spark, data_dir, folder)), f"{folder}/merged")
+    return write_parquet(feed.merge(_catalog_tables(spark, data_dir)), f"{folder}/merged")
 
 
 def feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "orders-feed")
     topic = FolderTopic(f"{folder}/{feed.TOPIC}")
     progress = JobProgress(spark, f"{folder}/progress", "orders-feed")
-    feed.publish_all(_catalog_tables(spark, data_dir, folder), topic, progress)
+    feed.publish_all(_catalog_tables(spark, data_dir), topic, progress)
     return topic.read(spark).select("value")
 
 
@@ -37,7 +37,7 @@ def feed_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "orders-increments")
     topic = FolderTopic(f"{folder}/{feed.TOPIC}")
     progress = JobProgress(spark, f"{folder}/progress", "orders-increments")
-    feed.backfill(_catalog_tables(spark, data_dir, folder), topic, progress, _BACKFILL_RUNS)
+    feed.backfill(_catalog_tables(spark, data_dir), topic, progress, _BACKFILL_RUNS)
     if progress.last_committed().run_no == 0:
         return small_frame(spark, [], "run_no int, loaded_at timestamp_ntz, value string")
     return topic.read(spark).select("run_no", "loaded_at", "value")
@@ -49,9 +49,9 @@ def feed_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_feed(feed.FeedTables(customers, read_table(spark, data_dir, "catalog_orders")))
 
 
-def _catalog_tables(spark: SparkSession, data_dir: str, folder: str) -> feed.FeedTables:
-    """Enter the folder's two exports in a new catalog database and read them by name."""
-    database = f"sales_{uuid.uuid4().hex}"
+def _catalog_tables(spark: SparkSession, data_dir: str) -> feed.FeedTables:
+    """Enter the folder's two exports in a catalog database of its own and read them by name."""
+    database = f"sales_{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
     paths = {name: table_path(data_dir, f"catalog_{name}") for name in ("customers", "orders")}
-    register_parquet_tables(spark, database, f"{folder}/catalog", paths)
+    register_parquet_tables(spark, database, f"{shared_folder(spark)}/{database}.db", paths)
     return feed.FeedTables.from_catalog(spark, database)

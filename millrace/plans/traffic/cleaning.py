@@ -95,6 +95,7 @@ class CleanReadings:
     def report(self) -> DataFrame:
         """One row that accounts for every raw reading and shows the fitted values."""
         volume = F.coalesce("traffic_volume", "median_volume")
+        speed = F.coalesce("speed", "median_speed")
         low, high = F.col("low_volume"), F.col("high_volume")
         input_rows = F.coalesce(F.sum("copies"), F.lit(0))
         fitted = self.cleaning.columns()
@@ -102,7 +103,7 @@ class CleanReadings:
             input_rows.alias("input_rows"),
             (input_rows - F.count("*")).alias("duplicate_rows"),
             (F.count(volume) - F.count("traffic_volume")).alias("filled_volumes"),
-            (F.count(F.coalesce("speed", "median_speed")) - F.count("speed")).alias("filled_speeds"),
+            (F.count(speed) - F.count("speed")).alias("filled_speeds"),
             *(value.alias(name) for name, value in fitted.items()),
             F.count_if(volume < low).alias("trimmed_low"),
             F.count_if(volume > high).alias("trimmed_high"),

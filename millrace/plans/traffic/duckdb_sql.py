@@ -187,7 +187,9 @@ SELECT reading_id, list(entry ORDER BY place) AS {name}, traffic_volume FROM ent
 
 
 MIN_MAX_VECTORS = _road_vectors(
-    "features_scaled", "(x - min(x) OVER feature) / (max(x) OVER feature - min(x) OVER feature)", 0.5
+    "features_scaled",
+    "(x - min(x) OVER feature) / (max(x) OVER feature - min(x) OVER feature)",
+    0.5,
 )
 STANDARDIZED_VECTORS = _road_vectors(
     "features_standardized", "(x - avg(x) OVER feature) / stddev_samp(x) OVER feature", 0.0

@@ -29,7 +29,7 @@ def read_counter_files(
 ) -> DataFrame:
     """Read headerless counter files as text, with a ``reading_id`` for every line.
 
-    ``numbered`` files carry that id behind the fields. Otherwise it is the line's place in the scan.
+    ``numbered`` files carry that id behind the fields. Otherwise it is the place in the scan.
     """
     lines = read_headerless_csv(spark, path, [*fields, "reading_id"] if numbered else fields)
     reading_id = F.col("reading_id").cast("bigint") if numbered else scan_position()
@@ -56,8 +56,8 @@ def cast_report(raw: DataFrame) -> DataFrame:
     entries = []
     for column_no, name in enumerate(MEASURED_FIELDS):
         text = F.col(name)
-        is_readable = _CONVERSIONS[name](text).isNotNull()
-        entries.append(F.struct(F.lit(column_no), text.alias("text"), is_readable.alias("readable")))
+        is_readable = _CONVERSIONS[name](text).isNotNull().alias("is_readable")
+        entries.append(F.struct(F.lit(column_no), text.alias("text"), is_readable))
     cells = raw.select(F.inline(F.array(*entries)).alias("column_no", "text", "is_readable"))
     is_absent = casts.is_blank(F.col("text"))
     classified = cells.select(

@@ -13,6 +13,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.metrics import target_summary
 from millrace.operators import quantiles
 from millrace.operators.boosting import BoostingSettings, feature_vector, lay_out_for_training
 from millrace.operators.categories import category_index, find_categories
@@ -57,9 +58,8 @@ class VolumeEncoding(Fitted):
         speed = f"coalesce(double(speed), double('{self.median_speed!r}'))"
         band = " + ".join(f"int({speed} > double('{edge!r}'))" for edge in self.speed_edges)
         index = category_index(F.col("road_type"), self.road_types)
-        return rows.withColumns(
-            {"speed_band": F.expr(band), "road_index": F.coalesce(index, F.lit(len(self.road_types)))}
-        )
+        road_index = F.coalesce(index, F.lit(len(self.road_types)))
+        return rows.withColumns({"speed_band": F.expr(band), "road_index": road_index})
 
 
 @dataclass(frozen=True)
@@ -78,11 +78,7 @@ class Cells:
     @classmethod
     def of(cls, rows: DataFrame, encoding: VolumeEncoding) -> "Cells":
         """Reduce readings that have the six features and a volume."""
-        grouped = encoding.apply(rows).groupBy(*_ENCODED_FEATURES).agg(
-            F.avg(TARGET).alias("label"),
-            F.count("*").alias("weight"),
-            F.var_pop(TARGET).alias("variance"),
-        )
+        grouped = encoding.apply(rows).groupBy(*_ENCODED_FEATURES).agg(*target_summary(TARGET))
         with cached(grouped):
             cell_count, row_count, mean_volume, variance = grouped.selectExpr(
                 "count(*)",

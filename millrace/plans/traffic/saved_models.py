@@ -6,23 +6,26 @@ from pyspark.sql import functions as F
 from millrace.functions import metrics
 from millrace.functions.numeric import as_doubles
 from millrace.operators.ensembles import SavedModels
-from millrace.operators.layout import small_frame
 from millrace.plans.traffic.features import with_calendar
+from millrace.workspace import materialize
 
 TASK = "traffic"
 FEATURES = ("speed", "hour", "day_of_week", "rush_hour")
 
 
 def compare(clean_rows: DataFrame, model_trees: DataFrame) -> DataFrame:
-    """Each model's root mean squared error, with the least one marked; the lower id wins a tie."""
+    """Each model's root mean squared error, with the least one marked; the lower id wins a tie.
+
+    Readings with equal features get equal predictions, so each such group walks the trees once.
+    """
+    readings = with_calendar(clean_rows)
+    groups = readings.groupBy(*FEATURES).agg(*metrics.target_summary("traffic_volume"))
     models = SavedModels.for_task(model_trees, TASK)
-    rows = with_calendar(clean_rows).select("traffic_volume", as_doubles(FEATURES).alias("features"))
-    errors = models.summarize(
-        models.score(rows, FEATURES),
-        F.count("margin").alias("scored_rows"),
-        metrics.rmse(F.col("traffic_volume"), F.col("margin")).alias("rmse"),
+    measured = models.summarize(
+        models.score(groups.withColumn("features", as_doubles(FEATURES)), FEATURES),
+        F.coalesce(F.sum("weight"), F.lit(0)).alias("scored_rows"),
+        metrics.pooled_rmse(F.col("margin")).alias("rmse"),
     )
-    ranking = errors.orderBy(F.asc_nulls_last("rmse"), "model_id").head(len(models.node_counts))
-    report = [(*row, at == 0 and row.rmse is not None) for at, row in enumerate(ranking)]
-    schema = "model_id bigint, scored_rows bigint, rmse double, is_best boolean"
-    return small_frame(clean_rows.sparkSession, report, schema)
+    errors = materialize(measured, "model-errors")
+    best = errors.dropna(subset="rmse").orderBy("rmse", "model_id").first()
+    return errors.withColumn("is_best", F.col("model_id").eqNullSafe(best and best.model_id))

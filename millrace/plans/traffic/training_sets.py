@@ -19,10 +19,14 @@ _CLEANING_FILE = "_cleaning.json"
 
 def split_sets(clean: CleanReadings) -> tuple[DataFrame, DataFrame]:
     """The clean readings with a time and a speed, split by id into train and validation."""
-    split = stable_split(F.col("reading_id"), VALIDATION).alias("split")
+    split = stable_split(F.col("reading_id"), VALIDATION)
     usable = with_calendar(clean.rows.dropna(subset=["reading_time", "speed"]))
-    examples = usable.select("reading_id", split, *FEATURES, TARGET)
-    return examples.where(F.col("split") == TRAIN), examples.where(F.col("split") == VALIDATION)
+
+    def one_set(name: str) -> DataFrame:
+        rows = usable.where(split == name)
+        return rows.select("reading_id", F.lit(name).alias("split"), *FEATURES, TARGET)
+
+    return one_set(TRAIN), one_set(VALIDATION)
 
 
 def write_sets(

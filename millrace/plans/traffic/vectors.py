@@ -59,9 +59,9 @@ class PcaFeatures(Fitted):
 
     def apply(self, readings: DataFrame, key: str) -> DataFrame:
         """``key``, components and volume of the typed readings that the cleaning keeps."""
-        coordinates = [value.alias(name) for name, value in zip(COMPONENTS, self.principal.project())]
-        rows = road_feature_rows(self.cleaning.apply(readings))
-        return rows.select(key, *coordinates, "traffic_volume")
+        coordinates = dict(zip(COMPONENTS, self.principal.project()))
+        rows = road_feature_rows(self.cleaning.apply(readings)).withColumns(coordinates)
+        return rows.select(key, *COMPONENTS, "traffic_volume")
 
     def loadings(self, spark: SparkSession) -> DataFrame:
         """A row per component and feature, both from 1; none at all if no feature varies."""
@@ -109,7 +109,8 @@ def write_scaled_features(raw: DataFrame, output_path: str, quarantine_path: str
     write_parquet(unusable, quarantine_path)
 
     moments = measure_moments(usable, SCALED_FEATURES)
-    kept = [entry.feature_name for entry in selection.screen(moments) if entry.partner is None]
+    verdicts = selection.screen(SCALED_FEATURES, moments.correlation())
+    kept = [entry.feature_name for entry in verdicts if entry.partner is None]
     columns = [
         (value if name in kept else F.lit(None).cast("double")).alias(name)
         for name, value in Scaler.min_max(moments).numeric_columns().items()
@@ -123,12 +124,13 @@ def write_scaled_features(raw: DataFrame, output_path: str, quarantine_path: str
 def correlation_matrix(raw: DataFrame) -> DataFrame:
     """The correlations behind the choice of scaled features, a row per ordered pair."""
     usable, _ = _scaled_feature_rows(raw)
-    pairs = selection.correlation_pairs(measure_moments(usable, SCALED_FEATURES))
+    matrix = measure_moments(usable, SCALED_FEATURES).correlation()
+    pairs = selection.correlation_pairs(SCALED_FEATURES, matrix)
     return small_frame(raw.sparkSession, pairs, selection.PAIR_SCHEMA)
 
 
 def _scaled_feature_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Clean without road types. Gives the rows with all five features, and the rest with a reason."""
+    """Clean without road types: the rows with all five features, and the rest with a reason."""
     has_logarithms = (F.col("traffic_volume") > -1) & (F.col("speed") > -1)
     reason = (
         F.when(F.isnull("reading_time"), "bad_time")

@@ -10,6 +10,9 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM only interprets longer methods. Such a stage is faster operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every Column dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,8 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millrace.operators.layout import small_frame
 from millrace.sources import files
 
+_FINISHED = "_SUCCESS"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -15,11 +18,15 @@ class KeyedTable:
 
     An upsert stores only the rows that changed, as a numbered revision, so its cost follows the
     batch and not the table. Readers take each key from its latest finished revision.
+
+    Every ``snapshot_interval``-th revision holds all rows. Readers never look further back than
+    that, so older revisions can be left to the storage's retention policy.
     """
 
     path: str
     keys: Sequence[str]
     schema: str
+    snapshot_interval: int = 100
 
     def upsert(self, rows: DataFrame, revision: int | None = None) -> None:
         """Insert or update ``rows``, which hold each key once.
@@ -27,23 +34,37 @@ class KeyedTable:
         A stream passes its batch number as ``revision``, so that a replayed batch takes the place
         of its first attempt. Otherwise the next number is used.
         """
+        spark = rows.sparkSession
         if revision is None:
-            revision = self._latest_revision(rows.sparkSession) + 1
-        rows.write.parquet(f"{self.path}/revision={revision}", mode="overwrite")
+            revision = max(self._revisions(spark), default=-1) + 1
+        elif files.exists(spark, f"{self._folder(revision + 1)}/{_FINISHED}"):
+            raise ValueError(f"{self.path} is past revision {revision}; was a checkpoint lost?")
+
+        if revision > 0 and revision % self.snapshot_interval == 0:
+            earlier = self._stored(spark, [old for old in self._revisions(spark) if old < revision])
+            rows = self._newest(earlier.unionByName(rows.withColumn("revision", F.lit(revision))))
+        rows.write.parquet(self._folder(revision), mode="overwrite")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row of every key."""
-        latest = self._latest_revision(spark)
-        if latest < 0:
-            return spark.createDataFrame([], self.schema).limit(0)
-        stored = spark.read.schema(f"{self.schema}, revision bigint").parquet(self.path)
+        return self._newest(self._stored(spark, self._revisions(spark)))
+
+    def _stored(self, spark: SparkSession, revisions: Sequence[int]) -> DataFrame:
+        """The rows of the last snapshot among ``revisions`` and of those after it."""
+        schema = f"{self.schema}, revision bigint"
+        first = max((one for one in revisions if one % self.snapshot_interval == 0), default=0)
+        folders = [self._folder(one) for one in revisions if one >= first]
+        if not folders:
+            return small_frame(spark, [], schema)
+        return spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
+    def _newest(self, stored: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("revision"))
-        return (
-            stored.where(F.col("revision") <= latest)
-            .withColumn("age", F.row_number().over(newest_first))
-            .where("age = 1")
-            .drop("age", "revision")
-        )
-
-    def _latest_revision(self, spark: SparkSession) -> int:
-        return max(files.numbered_folders(spark, self.path, "revision", "_SUCCESS"), default=-1)
+        ranked = stored.withColumn("age", F.row_number().over(newest_first))
+        return ranked.where("age = 1").drop("age", "revision")
+
+    def _revisions(self, spark: SparkSession) -> list[int]:
+        return files.numbered_folders(spark, self.path, "revision", _FINISHED)
+
+    def _folder(self, revision: int) -> str:
+        return f"{self.path}/revision={revision}"

@@ -36,10 +36,9 @@ def alerts_once_table(path: str) -> KeyedTable:
 def stream_alerts_once(records: DataFrame, path: str, runner: StreamRunner) -> StreamingQuery:
     """Keep one alert per message: that of its earliest delivery, with the number of deliveries."""
     earliest = F.min(F.struct("received_at", "receipt_id", "message")).alias("earliest")
-    per_message = alerting(records).groupBy("message_id").agg(earliest, F.count("*").alias("deliveries"))
-    alerts = per_message.select(
-        "message_id", "earliest.receipt_id", "earliest.received_at", "deliveries", "earliest.message"
-    )
+    deliveries = F.count("*").alias("deliveries")
+    per_message = alerting(records).groupBy("message_id").agg(earliest, deliveries)
+    alerts = per_message.select("message_id", "deliveries", "earliest.*")
     return runner.upsert(alerts, alerts_once_table(path))
 
 

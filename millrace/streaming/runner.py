@@ -34,7 +34,8 @@ class StreamRunner:
 
     def append(self, rows: DataFrame, path: str) -> StreamingQuery:
         """Append to a Parquet table, whose log hides the files of unfinished batches."""
-        return self._start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path))
+        writer = rows.writeStream.format("parquet").option("path", path)
+        return self._start(rows.sparkSession, writer)
 
     def upsert(self, aggregates: DataFrame, table: KeyedTable) -> StreamingQuery:
         """Keep a table up to date with the groups that each batch changes."""
