@@ -23,6 +23,9 @@ from millrace.streaming.runner import StreamRunner
 
 Records = Annotated[str, "Parquet folder of queue records"]
 AlertTable = Annotated[str, "Parquet table of alerts"]
+Destination = Annotated[str, "HTTP address of the chat service, or a folder as an outbox"]
+ChannelName = Annotated[str, "channel to post to"]
+Senders = Annotated[int | None, "number of tasks that post at the same time"]
 
 
 def alert(
@@ -52,10 +55,10 @@ def deliver(
     spark: SparkSession,
     *,
     alerts: AlertTable,
-    destination: Annotated[str, "HTTP address of the chat service, or a folder as an outbox"],
-    channel: Annotated[str, "channel to post to"],
+    destination: Destination,
+    channel: ChannelName,
     ledger: Annotated[str, "folder of the table that records each post's outcome"],
-    senders: Annotated[int | None, "number of tasks that post at the same time"] = None,
+    senders: Senders = None,
 ) -> None:
     """Post the alerts that have not been delivered yet to a chat channel."""
     stored = spark.read.schema(ALERT_SCHEMA).parquet(alerts)
@@ -86,6 +89,24 @@ def stream_alerts(
     streams.stream_alerts(records, alerts, quarantine, runner).awaitTermination()
 
 
+def stream_deliveries(
+    spark: SparkSession,
+    *,
+    source: Records,
+    destination: Destination,
+    channel: ChannelName,
+    output: StreamOutput,
+    checkpoint: Checkpoint,
+    senders: Senders = None,
+    interval: Interval = None,
+    files_per_batch: FilesPerBatch = None,
+) -> None:
+    """Post alerts to a chat channel as records arrive, and record each post's outcome."""
+    records = read_stream(spark, source, "audit_records", files_per_batch)
+    chat, runner = open_channel(destination, channel), StreamRunner(checkpoint, interval)
+    streams.stream_deliveries(records, chat, output, runner, senders).awaitTermination()
+
+
 def stream_alerts_once(
     spark: SparkSession,
     *,
@@ -123,6 +144,7 @@ JOBS = (
     deliver,
     report,
     stream_alerts,
+    stream_deliveries,
     stream_alerts_once,
     stream_counts,
 )

@@ -18,6 +18,7 @@ from millrace.cli.options import (
 )
 from millrace.plans.fraud import classifier, preparation, saved_models, statistics
 from millrace.plans.fraud.classifier import ACCURACY_THRESHOLD, FraudModel
+from millrace.plans.fraud.drift import request_drift
 from millrace.plans.fraud.ingest import infer_schemas, ingest_lines
 from millrace.sinks.folders import write_parquet
 from millrace.sources.csv_files import read_lines
@@ -82,6 +83,14 @@ def split_by_id(
     preparation.prepare_fit_on_train(read_parquet(spark, source, "card_transactions"), train, test)
 
 
+def assemble(
+    spark: SparkSession, *, source: Transactions, output: Output, quarantine: Quarantine
+) -> None:
+    """Write complete, labelled transactions as vectors for Spark ML."""
+    transactions = read_parquet(spark, source, "card_transactions")
+    preparation.assemble_vectors(transactions, output, quarantine)
+
+
 def train(spark: SparkSession, *, source: TrainFile, model: Model) -> None:
     """Train the classifier on a training file and save it."""
     classifier.train_from_file(spark, source, model)
@@ -110,6 +119,31 @@ def score(spark: SparkSession, *, source: Requests, model: Model, output: Output
     write_parquet(FraudModel.load(spark, model).score_requests(requests), output)
 
 
+def drift(spark: SparkSession, *, source: Requests, history: Transactions, output: Output) -> None:
+    """Write how far each feature of the requests has moved from the transaction history."""
+    transactions = read_parquet(spark, history, "card_transactions")
+    requests = read_parquet(spark, source, "score_requests")
+    write_parquet(request_drift(transactions, requests), output)
+
+
+def score_imported(
+    spark: SparkSession, *, source: Transactions, trees: ModelTrees, output: Output
+) -> None:
+    """Score every transaction with every model trained elsewhere."""
+    transactions = read_parquet(spark, source, "card_transactions")
+    model_trees = read_parquet(spark, trees, "model_trees")
+    write_parquet(saved_models.score_transactions(transactions, model_trees), output)
+
+
+def compare_cut_offs(
+    spark: SparkSession, *, source: Transactions, trees: ModelTrees, output: Output
+) -> None:
+    """Write the precision and recall of the models trained elsewhere at each cut-off."""
+    transactions = read_parquet(spark, source, "card_transactions")
+    model_trees = read_parquet(spark, trees, "model_trees")
+    write_parquet(saved_models.compare_cut_offs(transactions, model_trees), output)
+
+
 def gate_imported(
     spark: SparkSession,
     *,
@@ -168,10 +202,14 @@ JOBS = (
     prepare,
     split,
     split_by_id,
+    assemble,
     train,
     holdout,
     train_and_register,
     score,
+    drift,
+    score_imported,
+    compare_cut_offs,
     gate_imported,
     stream_scores,
     stream_imported_scores,

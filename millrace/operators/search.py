@@ -98,14 +98,20 @@ def _untried_pair(
     draws: np.random.Generator,
     tried: list[Settings],
 ) -> list[np.ndarray]:
-    """Two points on opposite sides of the centre whose settings are new and differ."""
+    """Two points on opposite sides of the centre whose settings are new and differ.
+
+    At the edge of the ranges one side may have nothing new, and another direction stands in.
+    """
+    points, taken = [], list(tried)
     for _ in range(_MOST_DRAWS):
         direction = draws.normal(size=len(ranges))
         offset = step * direction / np.linalg.norm(direction)
-        points = [np.clip(centre + offset, 0, 1), np.clip(centre - offset, 0, 1)]
-        one, other = (_settings_at(ranges, point) for point in points)
-        if one != other and one not in tried and other not in tried:
-            return points
+        for point in np.clip([centre + offset, centre - offset], 0, 1):
+            if (settings := _settings_at(ranges, point)) not in taken:
+                taken.append(settings)
+                points.append(point)
+        if len(points) >= 2:
+            return points[:2]
     raise ValueError("the ranges hold too few different settings for this many trials")
 
 

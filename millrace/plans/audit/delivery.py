@@ -6,6 +6,19 @@ from millrace.sinks.chat import OUTCOME_SCHEMA, Channel, Retries, post_messages
 from millrace.sinks.keyed_table import KeyedTable
 
 
+def post(
+    alerts: DataFrame, channel: Channel, senders: int | None = None, retries: Retries = Retries()
+) -> DataFrame:
+    """The outcome of posting each alert, which happens as the result is written.
+
+    ``senders`` is the number of tasks that post, for services with a rate limit, and defaults to
+    one per core. A task lost halfway posts its share again, so an alert may arrive twice but is
+    never skipped.
+    """
+    senders = senders or alerts.sparkSession.sparkContext.defaultParallelism
+    return post_messages(alerts.repartition(senders, "receipt_id"), "receipt_id", channel, retries)
+
+
 def deliver(
     alerts: DataFrame,
     channel: Channel,
@@ -15,13 +28,10 @@ def deliver(
 ) -> DataFrame:
     """Post the alerts that the ledger does not show as delivered, and return the updated ledger.
 
-    A failed post is recorded and stops nothing; the next run tries it again. ``senders`` is the
-    number of tasks that post, for services with a rate limit, and defaults to one per core. A
-    task lost halfway posts its share again, so an alert may arrive twice but is never skipped.
+    A failed post is recorded and stops nothing; the next run tries it again.
     """
     spark = alerts.sparkSession
     ledger = KeyedTable(ledger_path, ["receipt_id"], f"receipt_id bigint, {OUTCOME_SCHEMA}")
     pending = alerts.join(ledger.read(spark).where("delivered"), "receipt_id", "left_anti")
-    shares = pending.repartition(senders or spark.sparkContext.defaultParallelism, "receipt_id")
-    ledger.upsert(post_messages(shares, "receipt_id", channel, retries))
+    ledger.upsert(post(pending, channel, senders, retries))
     return ledger.read(spark)

@@ -131,6 +131,46 @@ SELECT model_id,
 FROM margins JOIN typed USING (row_no) GROUP BY model_id
 """
 
+CUT_OFF_COMPARISON = f"""{_MARGINS}
+SELECT model_id, cut_off_percent::INTEGER AS cut_off_percent,
+    count(*) FILTER (label IN (0, 1) AND probability > cut_off_percent / 100) AS flagged_rows,
+    count(*) FILTER (label = 1 AND probability > cut_off_percent / 100) AS caught_frauds,
+    caught_frauds / nullif(flagged_rows, 0) AS "precision",
+    caught_frauds / nullif(count(*) FILTER (label = 1), 0) AS recall
+FROM (SELECT model_id, label, 1 / (1 + exp(-margin)) AS probability,
+          unnest(range(5, 100, 5)) AS cut_off_percent
+      FROM margins JOIN typed USING (row_no))
+GROUP BY model_id, cut_off_percent
+"""
+
+REQUEST_DRIFT = f"""
+WITH {TYPED},
+ordered AS (
+    SELECT column_name, coalesce(list(value ORDER BY value) FILTER (value IS NOT NULL), []) AS known
+    FROM stacked GROUP BY ALL),
+deciles AS MATERIALIZED (
+    SELECT column_name, [known[(tenth * len(known) + 9) // 10] FOR tenth IN range(1, 10)] AS edges
+    FROM ordered),
+cells AS (
+    SELECT column_name, value, false AS is_request FROM stacked
+    UNION ALL
+    SELECT unnest({FEATURES}), unnest([{finite("entry")} FOR entry IN features]), true
+    FROM score_requests WHERE len(features) = 29),
+bands AS (
+    SELECT column_name,
+        if(value IS NULL, NULL, len([edge FOR edge IN edges IF edge < value])) AS band,
+        count(*) FILTER (NOT is_request) AS old_rows, count(*) FILTER (is_request) AS new_rows
+    FROM cells JOIN deciles USING (column_name) GROUP BY ALL),
+shares AS (
+    SELECT *, greatest(old_rows, 0.5) / nullif(sum(old_rows) OVER feature, 0) AS expected,
+        greatest(new_rows, 0.5) / nullif(sum(new_rows) OVER feature, 0) AS actual
+    FROM bands WINDOW feature AS (PARTITION BY column_name))
+SELECT column_name, sum(old_rows)::BIGINT AS history_rows, sum(new_rows)::BIGINT AS request_rows,
+    sum((actual - expected) * ln(actual / expected)) AS stability_index,
+    coalesce(stability_index > 0.25, false) AS has_drifted
+FROM shares GROUP BY column_name
+"""
+
 _FILES = f"""
 lines AS (
     SELECT line_id, file_id,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.layout import spread
-from millrace.plans.fraud import classifier, ingest, preparation, saved_models, statistics
+from millrace.plans.fraud import classifier, drift, ingest, preparation, saved_models, statistics
 from millrace.plans.fraud.classifier import FraudModel
 from millrace.plans.fraud.preparation import Preparation
 from millrace.plans.fraud.transactions import labelled, typed
@@ -108,6 +108,18 @@ def saved_model_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_models.gate(_transactions(spark, data_dir), model_trees, registry_path)
 
 
+def saved_model_cut_offs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The precision and recall of every saved fraud model at each cut-off of its probability."""
+    model_trees = read_table(spark, data_dir, "model_trees")
+    return saved_models.compare_cut_offs(_transactions(spark, data_dir), model_trees)
+
+
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the scoring requests has moved from the transaction history."""
+    requests = read_table(spark, data_dir, "score_requests")
+    return drift.request_drift(_transactions(spark, data_dir), requests)
+
+
 def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "card_transactions"))
 

@@ -1,6 +1,6 @@
 """Fraud models trained elsewhere. They read the raw features and route gaps by themselves."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions import metrics
@@ -12,6 +12,9 @@ from millrace.workspace import materialize
 
 TASK = "fraud"
 
+# The probabilities, in percent, above which a transaction might be flagged.
+CUT_OFFS = range(5, 100, 5)
+
 
 def score_transactions(transactions: DataFrame, model_trees: DataFrame) -> DataFrame:
     """The margin, probability and prediction of every model for every transaction."""
@@ -52,10 +55,9 @@ def gate(
     Models that the registry already holds stay there.
     """
     models = SavedModels.for_task(model_trees, TASK)
-    rows = labelled(typed(transactions)).select("label", as_doubles(FEATURES).alias("features"))
     label, prediction = F.col("label"), F.col("prediction")
     measured = models.summarize(
-        _with_scores(models.score(rows, FEATURES)),
+        _labelled_scores(transactions, models),
         *metrics.confusion_counts(label, prediction),
         metrics.accuracy(label, prediction).alias("accuracy"),
     )
@@ -68,6 +70,43 @@ def gate(
     return report
 
 
+def compare_cut_offs(transactions: DataFrame, model_trees: DataFrame) -> DataFrame:
+    """How many transactions each model flags above each cut-off, with precision and recall.
+
+    Fraud is so rare that a model which flags nothing passes the accuracy gate. This shows what
+    a model catches and at what price in false alarms. Scores are counted once per band between
+    two cut-offs, so the running totals only see a few rows per model.
+    """
+    models = SavedModels.for_task(model_trees, TASK)
+    step = CUT_OFFS.step
+    highest_exceeded = (F.ceil(F.col("fraud_probability") * (100 // step)) - 1) * step
+    scores = _labelled_scores(transactions, models).select(
+        "model_id", highest_exceeded.cast("int").alias("cut_off_percent"), "label"
+    )
+    every_band = F.explode(F.lit(list(CUT_OFFS))).alias("cut_off_percent")
+    bands = (
+        scores.unionByName(models.trees.select("model_id", every_band), allowMissingColumns=True)
+        .groupBy("model_id", "cut_off_percent")
+        .agg(F.count("label").alias("rows"), F.count_if(F.col("label") == 1).alias("frauds"))
+    )
+    model = Window.partitionBy("model_id")
+    from_the_top = model.orderBy(F.desc("cut_off_percent"))
+    flagged, caught = F.sum("rows").over(from_the_top), F.sum("frauds").over(from_the_top)
+    return bands.select(
+        "model_id",
+        "cut_off_percent",
+        flagged.alias("flagged_rows"),
+        caught.alias("caught_frauds"),
+        F.try_divide(caught, flagged).alias("precision"),
+        F.try_divide(caught, F.sum("frauds").over(model)).alias("recall"),
+    ).where(F.col("cut_off_percent") >= CUT_OFFS.start)
+
+
+def _labelled_scores(transactions: DataFrame, models: SavedModels) -> DataFrame:
+    rows = labelled(typed(transactions)).select("label", as_doubles(FEATURES).alias("features"))
+    return _with_scores(models.score(rows, FEATURES))
+
+
 def _with_scores(margins: DataFrame) -> DataFrame:
     margin = F.col("margin")
     return margins.withColumns(

@@ -1,8 +1,9 @@
 """CSV and Parquet folders."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.sources import files
 from millrace.sources.csv_files import DIALECT
 from millrace.workspace import cached
 
@@ -28,6 +29,11 @@ def append_batch(frame: DataFrame, path: str, batch: str) -> None:
     frame.write.parquet(f"{path}/batch={batch}", mode="overwrite")
 
 
+def has_batch(spark: SparkSession, path: str, batch: str) -> bool:
+    """Whether ``append_batch`` has finished adding the named batch."""
+    return files.exists(spark, f"{path}/batch={batch}/_SUCCESS")
+
+
 def write_with_quarantine(
     parsed: DataFrame, raw_column: str, output_path: str, quarantine_path: str
 ) -> DataFrame:

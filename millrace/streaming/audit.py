@@ -1,4 +1,4 @@
-"""Audit records as they arrive: alerts, alerts once per message, and running counts."""
+"""Audit records as they arrive: alerts, their delivery, alerts once per message, and counts."""
 
 from functools import partial
 
@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.plans.audit import delivery
 from millrace.plans.audit.alerts import alerting, raise_alerts
 from millrace.plans.audit.events import judge
-from millrace.sinks.folders import append_batch
+from millrace.sinks.chat import Channel
+from millrace.sinks.folders import append_batch, has_batch
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.streaming.runner import StreamRunner
 
@@ -24,6 +26,25 @@ def stream_alerts(
     return runner.each_batch(records, handle)
 
 
+def stream_deliveries(
+    records: DataFrame,
+    channel: Channel,
+    outcomes_path: str,
+    runner: StreamRunner,
+    senders: int | None = None,
+) -> StreamingQuery:
+    """Post every alert to a chat channel as its record arrives, and append the post's outcome.
+
+    A batch that is replayed after its outcomes were stored is not posted again.
+    """
+
+    def handle(batch: DataFrame, name: str) -> None:
+        if not has_batch(batch.sparkSession, outcomes_path, name):
+            append_batch(delivery.post(alerting(batch), channel, senders), outcomes_path, name)
+
+    return runner.each_batch(records, handle)
+
+
 def alerts_once_table(path: str) -> KeyedTable:
     """The table that ``stream_alerts_once`` keeps."""
     schema = (

@@ -12,7 +12,7 @@ from millrace.plans.traffic import duckdb_sql as traffic_sql
 from millrace.plans.traffic import queries as traffic
 from millrace.plans.tuning import duckdb_sql as tuning_sql
 from millrace.plans.tuning import queries as tuning
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, query_name
 
 STATEMENTS = {
     orders.customer_merge: orders_sql.CUSTOMER_MERGE,
@@ -44,6 +44,8 @@ STATEMENTS = {
     fraud.requests_prepare: fraud_sql.PREPARED_REQUESTS,
     fraud.saved_model_scores: fraud_sql.SAVED_MODEL_SCORES,
     fraud.saved_model_gate: fraud_sql.SAVED_MODEL_ACCURACY,
+    fraud.saved_model_cut_offs: fraud_sql.CUT_OFF_COMPARISON,
+    fraud.request_drift: fraud_sql.REQUEST_DRIFT,
     traffic.csv_ingest: traffic_sql.PARSED_LINES,
     traffic.typed_readings: traffic_sql.TYPED_READINGS,
     traffic.cast_report: traffic_sql.CAST_REPORT,
@@ -66,10 +68,6 @@ STATEMENTS = {
 }
 
 
-def _name(query) -> str:
-    return f"{query.__module__.split('.')[-2]}.{query.__name__}"
-
-
-@pytest.mark.parametrize("query", STATEMENTS, ids=_name)
+@pytest.mark.parametrize("query", STATEMENTS, ids=query_name)
 def test_query_matches_sql(spark, any_data_dir, query):
     assert_matches_sql(query(spark, any_data_dir), any_data_dir, STATEMENTS[query])

@@ -1,11 +1,17 @@
 """Helpers for building small frames and comparing results."""
 
+import csv
+import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millrace.operators.layout import small_frame
@@ -19,6 +25,54 @@ def table(spark: SparkSession, name: str, records: Iterable[dict]) -> DataFrame:
     return small_frame(spark, rows, SCHEMAS[name]).repartition(3)
 
 
+def write_table(path: Path | str, name: str, records: Iterable[dict]) -> None:
+    """Write rows of an input table as one Parquet file."""
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    pyarrow.parquet.write_table(pa.Table.from_pylist(list(records), schema), path)
+
+
+def write_data_dir(folder: Path, tables: Mapping[str, Iterable[dict]]) -> str:
+    """Write a data folder. The tables that are not given are empty."""
+    for name in SCHEMAS:
+        write_table(table_path(str(folder), name), name, tables.get(name, []))
+    return str(folder)
+
+
+def write_csv_file(path: Path, rows: Iterable[Sequence]) -> str:
+    """Write one CSV file without Spark."""
+    with path.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows(rows)
+    return str(path)
+
+
+def posted_texts(outbox: Path) -> list[str]:
+    """The texts that were posted to a folder channel."""
+    lines = (line for file in outbox.glob("*.jsonl") for line in file.read_text().splitlines())
+    return [json.loads(line)["text"] for line in lines]
+
+
+def area_under_roc(scores: Iterable) -> float:
+    """The chance that a fraud gets a higher probability than another row, ties counting half."""
+    frauds, others = [], []
+    for row in scores:
+        (frauds if row.label else others).append(row.fraud_probability)
+    return float((np.sign(np.subtract.outer(frauds, others)).mean() + 1) / 2)
+
+
+def rmse(pairs: Iterable[tuple[float, float]]) -> float:
+    """The root mean squared difference within the pairs."""
+    return math.sqrt(np.mean([(first - second) ** 2 for first, second in pairs]))
+
+
+def by_key(frame: DataFrame) -> dict:
+    """The rows of a frame by their first column, which must be unique."""
+    rows = frame.collect()
+    keyed = {row[0]: row for row in rows}
+    assert len(keyed) == len(rows)
+    return keyed
+
+
 def evaluate(spark: SparkSession, expression: Column, values: Sequence, data_type="string") -> list:
     """The expression for each value of the column ``x``, computed by generated code."""
     frame = small_frame(spark, enumerate(values), f"place int, x {data_type}").repartition(2)
@@ -52,6 +106,11 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
         assert _close(found, wanted), f"{found} != {wanted}"
 
 
+def query_name(query) -> str:
+    """A query's flow and name, to label a test with."""
+    return f"{query.__module__.split('.')[-2]}.{query.__name__}"
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The text of the plan that Spark would run."""
     return frame._jdf.queryExecution().executedPlan().toString()
