@@ -1,47 +1,21 @@
-"""Strict, type-aware access to schemaless JSON.
+"""Type-aware access to the members of schemaless JSON.
 
-Documents are parsed once into VARIANT values. Unlike ``from_json`` and ``get_json_object``, these
-tell an absent member from a null one, and the string "1" from the number 1.
+Members are VARIANT values. Unlike the results of ``from_json`` and ``get_json_object``, these tell
+the string "1" from the number 1, and JSON null from an absent member, which alone is SQL null.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-@dataclass(frozen=True, eq=False)
-class Json:
-    """A place in a parsed document. Indexing by a member's exact name leads further in."""
-
-    document: Column
-    path: str = "$"
-
-    def __getitem__(self, name: str) -> "Json":
-        return Json(self.document, f"{self.path}.{name}")
-
-    def is_present(self) -> Column:
-        """Whether there is a value. JSON null counts as one."""
-        return self._as("variant").isNotNull()
-
-    def is_object(self) -> Column:
-        """Whether the value is an object."""
-        return self._as("struct<>").isNotNull()
-
-    def is_other_than_object(self) -> Column:
-        """Whether there is a value, but no object."""
-        return ~self.is_object() & self.is_present()
-
-    def string(self) -> Column:
-        """The decoded string; null if the value is absent or of another type."""
-        return F.when(F.schema_of_variant(self._as("variant")) == "STRING", self._as("string"))
+def string_value(member: Column) -> Column:
+    """The decoded string; null if the member is absent or of another type."""
+    return F.when(F.schema_of_variant(member) == "STRING", member.try_cast("string"))
 
-    def elements(self) -> Column:
-        """The elements as an array of documents; null if the value is absent or no array."""
-        return self._as("array<variant>")
 
-    def _as(self, data_type: str) -> Column:
-        return F.try_variant_get(self.document, self.path, data_type)
+def is_other_than_object(member: Column) -> Column:
+    """Whether the member is present, if only as JSON null, but is no object."""
+    return member.isNotNull() & member.try_cast("struct<>").isNull()
 
 
 def first_member(text: Column, name: str) -> Column:

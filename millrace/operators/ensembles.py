@@ -138,17 +138,18 @@ def _flatten(nodes: Sequence[dict | None], names: Sequence[str]) -> FlatTree:
 def _sum_leaves(models: Sequence[Sequence[FlatTree]], rows: np.ndarray) -> np.ndarray:
     """The margin of each row (first axis) under each model (second axis).
 
-    The inputs are laid out twice, with missing values below and then above every threshold.
+    The inputs are laid out twice, with missing values below and then above every threshold. They
+    lie column by column, so that the few columns which a tree reads stay in the processor's cache.
     """
-    known = np.isfinite(rows)
-    both_ways = np.hstack([np.where(known, rows, -np.inf), np.where(known, rows, np.inf)])
-    values, row_starts = both_ways.ravel(), np.arange(len(rows)) * both_ways.shape[1]
+    columns, row_nos = rows.T.ravel(), np.arange(len(rows))
+    known = np.isfinite(columns)
+    values = np.concatenate([np.where(known, columns, -np.inf), np.where(known, columns, np.inf)])
     sums = np.zeros((len(models), len(rows)))
     for total, trees in zip(sums, models):
         for inputs, thresholds, children, leaves, depth in trees:
-            at = np.zeros(len(rows), np.intp)
+            at, column_starts = 0, inputs * len(rows)
             for _ in range(depth):
-                goes_right = values.take(row_starts + inputs.take(at)) >= thresholds.take(at)
+                goes_right = values.take(column_starts.take(at) + row_nos) >= thresholds.take(at)
                 at = children.take(2 * at + goes_right)
             total += leaves.take(at)
     return sums.T

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from millrace.operators.layout import estimated_bytes
 
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+_ROW_OVERHEAD_BYTES = 32
 
 # Hot keys are found in a sample of the key column. It steers the layout only, never the result.
 _SAMPLE_FRACTION = 0.01
@@ -21,23 +22,34 @@ def balanced_join(
 ) -> DataFrame:
     """Join on ``key``. Null keys match nothing, and repeated keys multiply the rows.
 
-    A lookup of at most ``broadcast_limit`` bytes is broadcast, so the facts are not shuffled.
+    A side of at most ``broadcast_limit`` bytes is broadcast, so the other is not shuffled.
     Beyond that both sides are shuffled. The rows of a key that is too large for one partition
     are then dealt into slices, and their partners on the other side are copied to each slice.
     """
     facts, lookup = facts.dropna(subset=[key]), lookup.dropna(subset=[key])
-    if estimated_bytes(lookup) <= broadcast_limit:
+    if _is_within(lookup, broadcast_limit):
         return facts.join(F.broadcast(lookup), key)
+    if _is_within(facts, broadcast_limit):
+        return F.broadcast(facts).join(lookup, key)
 
     fact_slices, lookup_slices = _slice_count(facts, key), _slice_count(lookup, key)
     sliced_facts = _deal(facts, "_fact_slice", fact_slices)
     sliced_lookup = _deal(lookup, "_lookup_slice", lookup_slices)
     joined = _copy(sliced_facts, "_lookup_slice", lookup_slices).join(
-        _copy(sliced_lookup, "_fact_slice", fact_slices), [key, "_fact_slice", "_lookup_slice"]
+        _copy(sliced_lookup, "_fact_slice", fact_slices).hint("merge"),
+        [key, "_fact_slice", "_lookup_slice"],
     )
     return joined.drop("_fact_slice", "_lookup_slice")
 
 
+def _is_within(frame: DataFrame, limit: int) -> bool:
+    """Rows can be far larger than their files, so a side that looks small is measured."""
+    if estimated_bytes(frame) > limit:
+        return False
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
 def _slice_count(frame: DataFrame, key: str) -> Column:
     """Into how many slices a row's key is dealt, so that none exceeds a quarter of a partition.
 

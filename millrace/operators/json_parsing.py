@@ -1,26 +1,25 @@
-"""Parsing of a text column as strict JSON."""
+"""Parsing of text as strict JSON."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.json_text import Json
 from millrace.operators.layout import evaluate_once
 
 
-def parse_strictly(frame: DataFrame, text_column: str) -> tuple[DataFrame, Json]:
-    """Parse each text once. Returns the frame with working columns added, and the documents.
+def with_json_object(frame: DataFrame, name: str, text: Column, members: str) -> DataFrame:
+    """Add the struct ``name``, which is null unless the whole text is exactly one JSON object.
 
-    A document is absent unless its whole text is exactly one JSON value. Spark's parser stops
-    after the first value and ignores what follows, so the text is parsed as ``[text, seal]``. The
-    seal is a hash of the text, which the text cannot itself contain: finding it in second place
-    shows that the parser got through the whole text and met one value.
+    ``members`` declares the struct's fields. Their case matters, and one that is absent or does
+    not fit its type is null.
+
+    Spark's parser stops after the first value and ignores what follows, so the text is parsed as
+    ``[text, seal]``. The seal is a hash of the text, which the text cannot itself contain: finding
+    it in second place shows that the parser got through the whole text and met one value.
     """
-    text, sealed = F.col(text_column), f"{text_column}_sealed"
-    seal = F.xxhash64(text).cast("string")
-    sealed_text = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    parsed = evaluate_once(frame, **{sealed: F.try_parse_json(sealed_text)})
+    seal = F.xxhash64(text)
+    sealed_text = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    parsed = evaluate_once(frame, sealed=F.try_parse_json(sealed_text))
 
-    is_whole = F.try_variant_get(sealed, "$[1]", "string") == seal
-    document = f"{text_column}_document"
-    checked = evaluate_once(parsed, **{document: F.when(is_whole, F.col(sealed))})
-    return checked.drop(sealed), Json(F.col(document), "$[0]")
+    is_whole = F.try_variant_get("sealed", "$[1]", "bigint") == seal
+    value = F.when(is_whole, F.try_variant_get("sealed", "$[0]", f"struct<{members}>"))
+    return evaluate_once(parsed, **{name: value}).drop("sealed")

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.json_text import Json
-from millrace.operators.json_parsing import parse_strictly
+from millrace.functions.json_text import string_value
+from millrace.operators.json_parsing import with_json_object
 from millrace.plans.audit.alerts import alert_message
 from millrace.plans.audit.events import ALERT, ERROR, judge
 from millrace.workspace import materialize
 
+_MEMBERS = "Records: array<struct<messageId: variant, body: variant>>"
 _RECORD_COLUMNS = ("batch_id", "record_no", "message_id")
 
 
@@ -17,16 +18,14 @@ def unpack(batches: DataFrame, keep_empty: bool = False) -> DataFrame:
 
     With ``keep_empty``, a batch without records gives one row whose ``record_no`` is null.
     """
-    parsed, payload = parse_strictly(batches, "payload")
+    parsed = with_json_object(batches, "bundle", F.col("payload"), _MEMBERS)
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    elements = payload["Records"].elements()
-    records = parsed.select("batch_id", explode(elements).alias("at", "record"))
-    record = Json(F.col("record"))
+    records = parsed.select("batch_id", explode("bundle.Records").alias("at", "record"))
     return records.select(
         "batch_id",
         (F.col("at") + 1).alias("record_no"),
-        record["messageId"].string().alias("message_id"),
-        record["body"].string().alias("body"),
+        string_value(F.col("record.messageId")).alias("message_id"),
+        string_value(F.col("record.body")).alias("body"),
     )
 
 

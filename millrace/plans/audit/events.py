@@ -8,14 +8,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.casts import to_zulu_time
-from millrace.functions.json_text import Json, first_member
-from millrace.operators.json_parsing import parse_strictly
+from millrace.functions.json_text import first_member, is_other_than_object, string_value
+from millrace.operators.json_parsing import with_json_object
 from millrace.operators.layout import evaluate_once
 from millrace.plans.audit import rules
 
 ALERT, ERROR = "alert", "error"
 FLAGS = ("is_console", "is_readonly", "is_replay", "is_manual_change")
 
+# The members that are read from an envelope or an event.
+_SESSION = "struct<sessionIssuer: struct<userName: variant>>"
+_MEMBERS = f"""
+    Message: variant,
+    eventName: variant,
+    eventTime: variant,
+    userAgent: variant,
+    userIdentity: struct<principalId: variant, arn: variant, sessionContext: {_SESSION}>,
+    sessionContext: variant,
+    requestParameters: variant
+"""
+
 
 def examine(records: DataFrame) -> DataFrame:
     """Add the event's fields, caller, flags and first parameter to records with a ``body``."""
@@ -54,32 +66,32 @@ def judge(records: DataFrame) -> DataFrame:
 
 def _with_event_fields(records: DataFrame) -> DataFrame:
     """The event is the body itself, or the JSON text in the ``Message`` of an envelope."""
-    frame, outer = parse_strictly(records, "body")
-    frame = evaluate_once(
-        frame, is_wrapped=outer["Message"].is_present(), inner_text=outer["Message"].string()
-    )
-    frame, inner = parse_strictly(frame, "inner_text")
+    message, is_wrapped = F.col("outer.Message"), F.isnotnull("outer.Message")
 
     def by_envelope(wrapped: Column | str, plain: Column | str) -> Column:
-        return F.when(F.col("is_wrapped"), wrapped).otherwise(plain)
+        return F.when(is_wrapped, wrapped).otherwise(plain)
+
+    frame = with_json_object(records, "outer", F.col("body"), _MEMBERS)
+    frame = frame.withColumn("inner_text", string_value(message))
+    frame = with_json_object(frame, "inner", F.col("inner_text"), _MEMBERS)
+    frame = frame.withColumn("event", by_envelope(F.col("inner"), F.col("outer")))
 
-    frame = evaluate_once(frame, event=by_envelope(inner.document, outer.document))
-    event = Json(F.col("event"), outer.path)
-    identity = event["userIdentity"]
-    issuers = [owner["sessionContext"]["sessionIssuer"]["userName"] for owner in (identity, event)]
+    event, identity = F.col("event"), F.col("event.userIdentity")
+    sessions = identity["sessionContext"], event["sessionContext"].try_cast(_SESSION)
+    issuers = [string_value(session["sessionIssuer"]["userName"]) for session in sessions]
     fields = {
-        "has_event": event.is_object(),
-        "envelope": F.when(event.is_object(), by_envelope("wrapped", "plain")).otherwise("invalid"),
+        "has_event": event.isNotNull(),
+        "envelope": F.when(event.isNull(), "invalid").otherwise(by_envelope("wrapped", "plain")),
         "event_text": by_envelope(F.col("inner_text"), F.col("body")),
-        "event_name": event["eventName"].string(),
-        "event_time_text": event["eventTime"].string(),
-        "user_agent": event["userAgent"].string(),
-        "principal_id": identity["principalId"].string(),
-        "arn": identity["arn"].string(),
-        "issuer_name": F.coalesce(*(issuer.string() for issuer in issuers)),
-        "names_principal": identity["principalId"].is_present(),
-        "has_bad_session": event["sessionContext"].is_other_than_object(),
-        "has_bad_parameters": event["requestParameters"].is_other_than_object(),
+        "event_name": string_value(event["eventName"]),
+        "event_time_text": string_value(event["eventTime"]),
+        "user_agent": string_value(event["userAgent"]),
+        "principal_id": string_value(identity["principalId"]),
+        "arn": string_value(identity["arn"]),
+        "issuer_name": F.coalesce(*issuers),
+        "names_principal": identity["principalId"].isNotNull(),
+        "has_bad_session": is_other_than_object(event["sessionContext"]),
+        "has_bad_parameters": is_other_than_object(event["requestParameters"]),
     }
     return frame.withColumns(fields).select(*records.columns, *fields)
 

@@ -23,7 +23,8 @@ from millrace.plans.traffic.cleaning import CleanReadings
 from millrace.plans.traffic.training_sets import TARGET, split_sets
 from millrace.workspace import cached
 
-DEFAULT_SETTINGS = BoostingSettings(max_depth=3, learning_rate=0.1)
+# Each level of each tree is a Spark job, so the untuned model takes long steps with shallow trees.
+DEFAULT_SETTINGS = BoostingSettings(max_depth=2, learning_rate=0.4)
 
 _SPEED_BANDS = 32
 _ENCODED_FEATURES = ("speed_band", "road_index", "month", "day_of_week", "hour", "rush_hour")

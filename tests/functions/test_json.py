@@ -2,40 +2,41 @@
 
 from pyspark.sql import functions as F
 
-from millrace.functions.json_text import first_member
-from millrace.operators.json_parsing import parse_strictly
+from millrace.functions.json_text import first_member, is_other_than_object, string_value
+from millrace.operators.json_parsing import with_json_object
 from millrace.operators.layout import small_frame
 from tests.support import evaluate
 
 
 def parse(spark, texts):
-    return parse_strictly(small_frame(spark, zip(texts), "text string").repartition(2), "text")
+    frame = small_frame(spark, zip(texts), "text string").repartition(2)
+    return with_json_object(frame, "document", F.col("text"), "a: variant")
 
 
-def test_only_one_whole_strict_value_is_a_document(spark):
-    whole = ["{}", ' {"a": [1, 2]}\r\n', "null", "0", '"x"']
+def test_only_one_whole_strict_object_is_a_document(spark):
+    whole = ["{}", ' {"a": [1, 2]}\r\n']
+    others = ["null", "0", '"{}"', "[{}]", None]
     broken = ["", " ", "{}x", "{} {}", "{},1", "{}]", "1,2]", '{"a":1,}', "{'a':1}", "{a:1}"]
-    lenient = ['{"a":NaN}', '{"a":01}', '{"a":"\t"}', '{"a":"\\x"}', "{} // note", "﻿{}"]
-    frame, document = parse(spark, [*whole, *broken, *lenient, None])
-    found = frame.where(document.is_present()).select("text").collect()
-    assert sorted(text for text, in found) == sorted(whole)
+    lenient = ['{"a":NaN}', '{"a":01}', '{"a":"\t"}', '{"a":"\\x"}', "{} // note", "\ufeff{}"]
+    documents = parse(spark, whole + others + broken + lenient).where("document IS NOT NULL")
+    assert sorted(row.text for row in documents.select("text").collect()) == sorted(whole)
 
 
 def test_members_keep_their_types(spark):
     expected = {
-        '{"a": "\\u00e9\\n"}': (True, False, "é\n"),
-        '{"a": ""}': (True, False, ""),
-        '{"a": "{}"}': (True, False, "{}"),
-        '{"a": 1}': (True, False, None),
-        '{"a": null}': (True, False, None),
-        '{"a": []}': (True, False, None),
-        '{"a": {}}': (True, True, None),
+        '{"a": "\\u00e9\\n"}': (True, True, "é\n"),
+        '{"a": ""}': (True, True, ""),
+        '{"a": "{}"}': (True, True, "{}"),
+        '{"a": 1}': (True, True, None),
+        '{"a": null}': (True, True, None),
+        '{"a": []}': (True, True, None),
+        '{"a": {}}': (True, False, None),
         '{"A": "x"}': (False, False, None),
         '[{"a": "x"}]': (False, False, None),
     }
-    frame, document = parse(spark, expected)
-    member = document["a"]
-    rows = frame.select("text", member.is_present(), member.is_object(), member.string()).collect()
+    member = F.col("document.a")
+    tests = member.isNotNull(), is_other_than_object(member), string_value(member)
+    rows = parse(spark, expected).select("text", *tests).collect()
     assert {row[0]: row[1:] for row in rows} == expected
 
 

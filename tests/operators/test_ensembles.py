@@ -21,8 +21,8 @@ def random_node(draws: random.Random) -> dict | None:
     return draws.choice([None, leaf(None), *(leaf(draws.gauss(0, 1)) for _ in range(6))])
 
 
-def walk(nodes: list, row: dict) -> float:
-    at = 0
+def walk(nodes: list, features: list) -> float:
+    row, at = dict(zip(NAMES, features)), 0
     while at < len(nodes) and nodes[at] is not None:
         node = nodes[at]
         if "feature" not in node:
@@ -58,7 +58,7 @@ def rows(spark):
 def test_margins_equal_a_plain_walk(spark, trees, rows, limit):
     models = SavedModels.for_task(table(spark, "model_trees", trees), "test")
     expected = [
-        (row_id, model, sum(walk(tree["nodes"], dict(zip(NAMES, pair))) for tree in trees[model::3]))
+        (row_id, model, sum(walk(tree["nodes"], pair) for tree in trees[model::3]))
         for row_id, pair in rows.collect()
         for model in range(3)
     ]

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import balanced_join
+from millrace.operators.layout import estimated_bytes
 from millrace.session import session_options
+from millrace.workspace import materialize
 from tests.support import assert_rows, physical_plan
 
 UNAIDED = {
@@ -32,6 +34,12 @@ def test_a_small_lookup_is_broadcast(skewed, even):
     assert_rows(joined, skewed.join(even, "key"))
 
 
+def test_large_rows_in_small_files_are_not_broadcast(skewed, even):
+    bulky = materialize(even.withColumn("name", F.lit("x" * 10_000)).coalesce(1), "bulky")
+    assert estimated_bytes(bulky) < 100_000
+    assert "Broadcast" not in physical_plan(balanced_join(skewed, bulky, "key", 100_000))
+
+
 @pytest.mark.parametrize("hot_side", ["facts", "lookup"])
 def test_a_hot_key_is_spread_over_partitions(spark, skewed, even, hot_side):
     facts, lookup = (skewed, even) if hot_side == "facts" else (even, skewed)

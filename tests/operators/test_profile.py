@@ -31,7 +31,12 @@ def test_both_zeros_are_one_value(frame):
     assert_rows(profile.count_distinct_numbers(frame, frame.columns), exact)
     assert_rows(
         profile.estimate_distinct_numbers(frame, frame.columns),
-        [("flat", 3, 1, True), ("zeros", 3, 2, False), ("gaps", 0, 0, True), ("single", 1, 1, True)],
+        [
+            ("flat", 3, 1, True),
+            ("zeros", 3, 2, False),
+            ("gaps", 0, 0, True),
+            ("single", 1, 1, True),
+        ],
     )
 
 

@@ -101,10 +101,8 @@ def test_only_complete_labelled_rows_become_vectors(spark, tmp_path):
 
 def test_screening_writes_only_the_kept_features(spark, transactions, tmp_path):
     verdicts = screen_features(transactions, str(tmp_path)).where("verdict != 'kept'")
-    assert_rows(
-        verdicts,
-        [("v3", "correlated", "v2", -1), ("v4", "constant", None, None), ("v5", "constant", None, None)],
-    )
+    constants = [(name, "constant", None, None) for name in ("v4", "v5")]
+    assert_rows(verdicts, [("v3", "correlated", "v2", -1), *constants])
     written = spark.read.parquet(str(tmp_path))
     assert written.columns == [*FEATURES[:3], *FEATURES[6:], "label"]
     assert written.drop("label").dropna().count() == len(samples.transactions())
@@ -121,7 +119,7 @@ def test_estimated_medians_lie_near_the_middle(transactions):
 
 def test_only_shifted_or_emptied_features_have_drifted(transactions):
     moved = transactions.withColumns({"v7": F.col("v7") + 1, "v8": F.lit(samples.NAN)})
-    requests = moved.select(F.col("txn_id").alias("request_id"), F.array(*FEATURES).alias("features"))
+    requests = moved.select("txn_id", F.array(*FEATURES)).toDF("request_id", "features")
     report = by_key(drift.request_drift(transactions, requests))
     assert report.pop("v7").has_drifted and report.pop("v8").has_drifted
     assert {row.stability_index for row in report.values()} == {0}

@@ -58,8 +58,8 @@ def test_estimated_cleaning_applies_the_estimates_it_shows(spark, any_data_dir):
     found = queries.clean_approx(spark, any_data_dir).collect()
     volume, speed, low, high = estimates = found[0][5:]
     filled = [
-        (*row[:2], volume if row[2] is None else row[2], speed if row[3] is None else row[3], row[4])
-        for row in distinct
+        (key, time, volume if count is None else count, speed if pace is None else pace, road)
+        for key, time, count, pace, road in distinct
     ]
     assert_rows(found, [(*row, *estimates) for row in filled if low <= row[2] <= high])
     assert is_near_percentile(low, [row[2] for row in filled], 1, 0.001)
@@ -77,7 +77,7 @@ def test_lines_of_other_shapes_are_quarantined(spark, tmp_path):
     assert by_key(spark.read.parquet(f"{tmp_path}/typed"))[2].road_type == 'new, "wide" road'
     aside = sorted(spark.read.parquet(f"{tmp_path}/quarantine").collect())
     assert [row.status for row in aside] == ["bad_field_count"] * 2 + ["bad_quotes"] * 2
-    assert [row.line_text for row in aside] == [row["line_text"] for row in samples.counter_lines()[9:]]
+    assert all(row.line_text == samples.counter_lines()[row.line_id]["line_text"] for row in aside)
 
 
 def test_principal_components_equal_a_decomposition_of_the_full_matrix(
@@ -101,7 +101,9 @@ def test_principal_components_equal_a_decomposition_of_the_full_matrix(
     assert_allclose(shares, lengths[:3] ** 2 / (lengths**2).sum())
 
 
-@pytest.mark.parametrize(("hundreds", "dropped"), [("", []), ("1", ["speed_rush_hour_interaction"])])
+@pytest.mark.parametrize(
+    ("hundreds", "dropped"), [("", []), ("1", ["speed_rush_hour_interaction"])]
+)
 def test_the_stored_vector_leaves_out_redundant_features(spark, raw, tmp_path, hundreds, dropped):
     """Speeds above 100 vary so little for their size that the interaction mirrors the rush hour."""
     faster = raw.withColumn("speed", F.regexp_replace("speed", "^(?=[0-9]{2})", hundreds))

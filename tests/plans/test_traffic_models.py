@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from millrace.operators.boosting import feature_vector
+from millrace.operators.boosting import BoostingSettings, feature_vector
 from millrace.plans.traffic import regressor, search, training_sets
 from millrace.plans.traffic.regressor import Cells, VolumeEncoding, VolumeModel
 from millrace.sinks.registry import ModelRegistry
@@ -15,7 +15,7 @@ from millrace.sources import files
 from tests import samples
 from tests.support import assert_rows, rmse, table
 
-SETTINGS = replace(regressor.DEFAULT_SETTINGS, trees=4)
+SETTINGS = BoostingSettings(max_depth=3, learning_rate=0.1, trees=4)
 
 
 @pytest.fixture(scope="module")
@@ -51,8 +51,10 @@ def test_the_saved_model_predicts_held_out_readings(spark, raw, sets, tmp_path):
     assert_rows(loaded.predict(sets[1]).select(predictions.columns), predictions)
 
     def predict(road_type, speed):
-        changes = {"road_type": F.lit(road_type).cast("string"), "speed": F.lit(speed).cast("float")}
-        return loaded.predict(sets[1].withColumns(changes)).select(predictions.columns)
+        rows = sets[1].withColumns(
+            {"road_type": F.lit(road_type).cast("string"), "speed": F.lit(speed).cast("float")}
+        )
+        return loaded.predict(rows).select(predictions.columns)
 
     assert_rows(predict("never seen", None), predict(None, loaded.encoding.median_speed))
 
@@ -65,7 +67,8 @@ def test_boosting_on_cells_equals_boosting_on_their_readings(sets):
     assert cells.frame.count() < cells.row_count / 4
     on_cells = VolumeModel.train(cells, encoding, SETTINGS).predict(rows)
 
-    vector = feature_vector(["road_index", "hour", "rush_hour"], {"road_index": encoding.road_levels})
+    levels = {"road_index": encoding.road_levels}
+    vector = feature_vector(["road_index", "hour", "rush_hour"], levels)
     examples = encoding.apply(rows).select("reading_id", vector, "traffic_volume")
     on_rows = GBTRegressor(labelCol="traffic_volume", **SETTINGS.estimator_params()).fit(examples)
     assert_rows(
@@ -77,7 +80,8 @@ def test_boosting_on_cells_equals_boosting_on_their_readings(sets):
 def test_the_curve_gives_the_errors_of_shorter_models(sets):
     curve = regressor.boosting_curve(*sets, SETTINGS).collect()
     assert [row.round_no for row in curve] == [1, 2, 3, 4]
-    assert [row for row in curve if row.is_best] == [min(curve, key=lambda row: row.validation_rmse)]
+    best = min(curve, key=lambda row: row.validation_rmse)
+    assert [row for row in curve if row.is_best] == [best]
 
     encoding = VolumeEncoding.fit(sets[0])
     shorter = VolumeModel.train(Cells.of(sets[0], encoding), encoding, replace(SETTINGS, trees=2))

@@ -133,7 +133,7 @@ def orders() -> list[dict]:
 
 
 def transaction(txn_id: int, fraud_class: str | None = "0", **features) -> dict:
-    return {"txn_id": txn_id, "fraud_class": fraud_class, **dict.fromkeys(FEATURES, 1.0), **features}
+    return dict.fromkeys(FEATURES, 1.0) | features | {"txn_id": txn_id, "fraud_class": fraud_class}
 
 
 def transactions(count: int = 600) -> list[dict]:
