@@ -62,7 +62,7 @@ def deliver(
 ) -> None:
     """Post the alerts that have not been delivered yet to a chat channel."""
     stored = spark.read.schema(ALERT_SCHEMA).parquet(alerts)
-    delivery.deliver(stored, open_channel(destination, channel), ledger, senders)
+    delivery.deliver(stored, open_channel(spark, destination, channel), ledger, senders)
 
 
 def report(spark: SparkSession, *, source: Records, output: Reports) -> None:
@@ -103,7 +103,7 @@ def stream_deliveries(
 ) -> None:
     """Post alerts to a chat channel as records arrive, and record each post's outcome."""
     records = read_stream(spark, source, "audit_records", files_per_batch)
-    chat, runner = open_channel(destination, channel), StreamRunner(checkpoint, interval)
+    chat, runner = open_channel(spark, destination, channel), StreamRunner(checkpoint, interval)
     streams.stream_deliveries(records, chat, output, runner, senders).awaitTermination()
 
 

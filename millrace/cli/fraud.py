@@ -119,6 +119,15 @@ def score(spark: SparkSession, *, source: Requests, model: Model, output: Output
     write_parquet(FraudModel.load(spark, model).score_requests(requests), output)
 
 
+def prepare_requests(
+    spark: SparkSession, *, source: Requests, train: TrainFile, output: Output
+) -> None:
+    """Fill and scale requests with the statistics that a train set was prepared with."""
+    requests = read_parquet(spark, source, "score_requests")
+    fitted = preparation.read_preparation(spark, train)
+    write_parquet(preparation.prepare_requests(requests, fitted), output)
+
+
 def drift(spark: SparkSession, *, source: Requests, history: Transactions, output: Output) -> None:
     """Write how far each feature of the requests has moved from the transaction history."""
     transactions = read_parquet(spark, history, "card_transactions")
@@ -207,6 +216,7 @@ JOBS = (
     holdout,
     train_and_register,
     score,
+    prepare_requests,
     drift,
     score_imported,
     compare_cut_offs,

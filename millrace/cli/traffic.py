@@ -25,7 +25,7 @@ from millrace.plans.traffic import (
     training_sets,
     vectors,
 )
-from millrace.plans.traffic.cleaning import CleanReadings
+from millrace.plans.traffic.cleaning import Cleaning, CleanReadings
 from millrace.plans.traffic.readings import MEASURED_FIELDS, read_counter_files
 from millrace.sinks.folders import write_parquet
 from millrace.sources.csv_files import read_lines
@@ -52,15 +52,28 @@ def clean(
     source: CounterFiles,
     output: Output,
     rank_error: Annotated[float, "share of rank by which medians and bounds may be off"] = 0.0,
+    fitted: Annotated[str | None, "cleaning.json of an earlier report, to apply as it is"] = None,
 ) -> None:
     """Write the readings typed, deduplicated, median-filled and trimmed of volume outliers."""
-    write_parquet(CleanReadings.of(read_counter_files(spark, source), rank_error).rows, output)
+    raw = read_counter_files(spark, source)
+    if fitted:
+        distinct = readings.distinct(readings.typed(raw))
+        cleaned = CleanReadings(distinct, Cleaning.load(spark, fitted))
+    else:
+        cleaned = CleanReadings.of(raw, rank_error)
+    write_parquet(cleaned.rows, output)
+
+
+def drop_constants(spark: SparkSession, *, source: CounterFiles, output: Output) -> None:
+    """Write the clean readings and their calendar features, without columns that never vary."""
+    features.drop_constant_columns(CleanReadings.of(read_counter_files(spark, source)).rows, output)
 
 
 def report(spark: SparkSession, *, source: CounterFiles, output: Reports) -> None:
-    """Write what conversion loses, what cleaning changes, and a summary of what remains."""
+    """Write what conversion loses, what cleaning fits and changes, and a summary of what remains."""
     raw = read_counter_files(spark, source)
     cleaned = CleanReadings.of(raw)
+    cleaned.cleaning.save(spark, f"{output}/cleaning.json")
     write_parquet(readings.cast_report(raw), f"{output}/conversion")
     write_parquet(cleaned.report(), f"{output}/cleaning")
     write_parquet(features.describe(cleaned.rows), f"{output}/summary")
@@ -180,6 +193,7 @@ def stream_predictions(
 JOBS = (
     ingest,
     clean,
+    drop_constants,
     report,
     pca_features,
     scaled_features,

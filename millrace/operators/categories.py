@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 # Every category adds an entry to every row's vector, so a column with more than this is an id or
-# free text by mistake. Fitting then fails; it never keeps just some of the categories.
-MAX_CATEGORIES = 20_000
+# free text by mistake. Fitting a vector then fails rather than leave categories out.
+MAX_CATEGORIES = 10_000
 
 
 def find_categories(frame: DataFrame, column: str) -> list[str]:
@@ -16,6 +16,16 @@ def find_categories(frame: DataFrame, column: str) -> list[str]:
     return sorted(row[0] for row in collect_per_category(distinct))
 
 
+def commonest_categories(frame: DataFrame, column: str) -> list[str]:
+    """Like ``find_categories``, for a model that has one more slot for all other values.
+
+    Where there are too many values, the rarest are left to that slot.
+    """
+    counts = frame.dropna(subset=column).groupBy(column).count()
+    commonest = counts.orderBy(F.desc("count"), column).head(MAX_CATEGORIES)
+    return sorted(row[0] for row in commonest)
+
+
 def collect_per_category(summary: DataFrame, rows_each: int = 1) -> list[Row]:
     """Fetch a summary that has ``rows_each`` rows per category, unless there are too many."""
     most = MAX_CATEGORIES * rows_each

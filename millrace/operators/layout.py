@@ -29,7 +29,7 @@ def spread(scan: DataFrame) -> DataFrame:
         return scan
     cores = scan.sparkSession.sparkContext.defaultParallelism
     is_small = _SMALLEST_WORTH_SPREADING < estimated_bytes(scan) < cores * _ROW_GROUP_BYTES // 2
-    if is_small and len(scan.inputFiles()) < cores / 2:
+    if is_small and 0 < len(scan.inputFiles()) < cores / 2:
         return scan.repartition(cores)
     return scan
 

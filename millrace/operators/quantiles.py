@@ -11,6 +11,7 @@ Null, NaN and infinite values are missing and have no rank. Results never depend
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -22,16 +23,20 @@ from pyspark.sql import functions as F
 from millrace.functions.numeric import double_array
 from millrace.operators.layout import stack_numbers
 
-# Both budgets are shared by all columns of a scan. With the limit on finely divided octaves they
-# bound a histogram at about a million buckets, whatever the data.
-_BUCKETS_PER_OCTAVE = 8192
-_BUCKETS_PER_SPLIT = 2**19
-_FINE_OCTAVES = 32
+# A first scan of up to two columns divides each octave so finely that it settles counts and
+# rounded measurements. Wider scans are coarse, to keep their hash table small. With the limits
+# below, a histogram has at most about a million buckets, whatever the data.
+_FINE_STEPS, _COARSE_STEPS = 4096, 64
+_BUCKETS_PER_SPLIT = 2**18
+_DIVIDED_OCTAVES = 32
 _LEAST_OCTAVE = -1076
 
 RankRule = Callable[[int, int], Sequence[int]]
 """Gives the wanted ranks (from 1) for a column's numbers of present and missing values."""
 
+_Span = tuple[str, float, float]
+"""A column's name, and the least and greatest of some of its values."""
+
 
 @dataclass(frozen=True)
 class RankedValues:
@@ -131,8 +136,9 @@ def values_at_ranks(
     ``rank_error`` is the share of a column's values by which a rank may be off. The frame is
     scanned more than once, so store it first if it is costly to compute.
     """
-    bucket = _logarithmic_bucket(_BUCKETS_PER_OCTAVE // len(rules))
-    overall = dict(zip(rules, _count_buckets(stack_numbers(frame, [*rules]), bucket, len(rules))))
+    bucket = _logarithmic_bucket(_FINE_STEPS if len(rules) <= 2 else _COARSE_STEPS)
+    cells = stack_numbers(frame, list(rules))
+    overall = dict(zip(rules, _count_buckets(cells, "column_no", bucket, len(rules))))
     wanted = {name: rules[name](h.value_count, h.missing_count) for name, h in overall.items()}
     brackets = {
         (name, rank): overall[name].bracket(rank)
@@ -162,40 +168,67 @@ def _logarithmic_bucket(steps_per_octave: int) -> Column:
     """A bucket number that never falls as the value rises. No bucket is wider than an octave."""
     value = F.col("value")
     octave = F.log2(F.abs(value))
-    fine_octave = F.greatest(F.least(octave, F.lit(_FINE_OCTAVES)), F.lit(-_FINE_OCTAVES))
-    step = F.floor((fine_octave + _FINE_OCTAVES) * steps_per_octave + octave - _LEAST_OCTAVE)
+    divided = F.greatest(F.least(octave, F.lit(_DIVIDED_OCTAVES)), F.lit(-_DIVIDED_OCTAVES))
+    step = F.floor((divided + _DIVIDED_OCTAVES) * steps_per_octave + octave - _LEAST_OCTAVE)
     return F.signum(value) * F.coalesce(step, F.lit(0))
 
 
 def _narrow(
     frame: DataFrame, brackets: Mapping[tuple[str, int], _Bracket]
 ) -> dict[tuple[str, int], _Bracket]:
-    """Split the brackets evenly in one scan, and return the parts that hold the wanted ranks."""
-    spans = sorted({(name, bracket.low, bracket.high) for (name, _), bracket in brackets.items()})
-    columns, lows, highs = zip(*spans)
-    value, column_no = F.col("value"), F.col("column_no")
-    low, high = double_array(lows)[column_no], double_array(highs)[column_no]
-    inside = stack_numbers(frame, columns).where(value.between(low, high))
-    bucket = F.floor((value - low) / (high - low) * max(2, _BUCKETS_PER_SPLIT // len(spans)))
-    parts = dict(zip(spans, _count_buckets(inside, bucket, len(spans))))
+    """Split the brackets in one scan, and return the parts that hold the wanted ranks.
+
+    Once they hold few enough values, each value gets a bucket of its own, which ends the search.
+    """
+    sizes = {(name, one.low, one.high): one.size for (name, _), one in brackets.items()}
+    spans = sorted(sizes)
+    bucket = F.col("value") if sum(sizes.values()) <= _BUCKETS_PER_SPLIT else _even_bucket(spans)
+    histograms = _count_buckets(_cells_within(frame, spans), "span_no", bucket, len(spans))
+    parts = dict(zip(spans, histograms))
     return {
         (name, rank): parts[name, bracket.low, bracket.high].bracket(bracket.rank)
         for (name, rank), bracket in brackets.items()
     }
 
 
-def _count_buckets(cells: DataFrame, bucket: Column, column_count: int) -> list[_Histogram]:
+def _even_bucket(spans: Sequence[_Span]) -> Column:
+    """A bucket number that divides each span into parts of equal width."""
+    _, lows, highs = zip(*spans)
+    low, high = (double_array(ends)[F.col("span_no")] for ends in (lows, highs))
+    return F.floor((F.col("value") - low) / (high - low) * max(2, _BUCKETS_PER_SPLIT // len(spans)))
+
+
+def _cells_within(frame: DataFrame, spans: Sequence[_Span]) -> DataFrame:
+    """Each ``value`` that lies in one of the sorted, disjoint spans, with its ``span_no``.
+
+    A cell is only compared with the spans of its own column.
+    """
+    names, lows, highs = zip(*spans)
+    counts = Counter(names)
+    first = F.lit([names.index(name) for name in counts])[F.col("column_no")]
+    own = F.lit(list(counts.values()))[F.col("column_no")]
+    low, high = double_array(lows), double_array(highs)
+    matches = [
+        F.when((at < own) & F.col("value").between(low[first + at], high[first + at]), first + at)
+        for at in range(max(counts.values()))
+    ]
+    cells = stack_numbers(frame, list(counts)).withColumn("span_no", F.coalesce(*matches))
+    return cells.dropna(subset="span_no")
+
+
+def _count_buckets(cells: DataFrame, group: str, bucket: Column, count: int) -> list[_Histogram]:
+    """The histograms of the ``count`` groups that the column ``group`` numbers from 0."""
     counted = (
-        cells.groupBy("column_no", bucket.alias("bucket"))
+        cells.groupBy(group, bucket.alias("bucket"))
         .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size"))
         .drop("bucket")
         .toArrow()
         .sort_by("low")
     )
-    column_nos, lows, highs, sizes = (column.to_numpy() for column in counted.columns)
+    group_nos, lows, highs, sizes = (column.to_numpy() for column in counted.columns)
     histograms = []
-    for column_no in range(column_count):
-        own = column_nos == column_no
+    for group_no in range(count):
+        own = group_nos == group_no
         present = own & ~np.isnan(lows)
         missing_count = int(sizes[own & ~present].sum())
         histograms.append(_Histogram(lows[present], highs[present], sizes[present], missing_count))

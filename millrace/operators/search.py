@@ -5,6 +5,7 @@ Cost-related Hyperparameters" (AAAI 2021): try a step each way along a random di
 best settings so far, move if either is better, and take shorter steps if neither is.
 """
 
+import logging
 import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -23,6 +24,8 @@ _STEP_DECAY = 0.8
 _LEAST_STEP = 0.05
 _MOST_DRAWS = 100
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Range:
@@ -87,7 +90,9 @@ def minimize(
                 centre = points[errors.index(min(errors))]
             else:
                 step = max(step * _STEP_DECAY, _LEAST_STEP)
-            trials += finished
+            for trial in finished:
+                trials.append(trial)
+                _log.info("trial %d has error %g with %s", len(trials), trial.error, trial.settings)
     return trials
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.layout import spread
 from millrace.plans.audit import alerts, batches, delivery, events, reports
-from millrace.sinks.chat import FolderChannel
+from millrace.sinks.chat import open_channel
 from millrace.sinks.folders import write_parquet
 from millrace.sources.tables import read_table
 from millrace.workspace import scratch_folder
@@ -59,7 +59,7 @@ def console_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post every alert to an outbox in place of a chat service, and return the delivery ledger."""
     folder = scratch_folder(spark, "audit-delivery")
-    channel = FolderChannel(f"{folder}/outbox", "audit-alerts")
+    channel = open_channel(spark, f"{folder}/outbox", "audit-alerts")
     return delivery.deliver(alerts.alerting(_records(spark, data_dir)), channel, f"{folder}/ledger")
 
 

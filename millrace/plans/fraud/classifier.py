@@ -1,5 +1,6 @@
 """The fraud classifier: training, scoring, evaluation and the gate in front of the registry."""
 
+import logging
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -33,6 +34,8 @@ DEFAULT_SETTINGS = BoostingSettings(max_depth=2, learning_rate=0.3, min_child_we
 
 SCORE_COLUMNS = ("fraud_probability", "prediction")
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ModelInputs(Fitted):
@@ -200,6 +203,7 @@ def train_gate_register(
     prepare_split(spark, input_path, train_path, test_path)
     train_from_file(spark, train_path, model_path, settings)
     report = evaluate(spark, model_path, test_path, threshold)
+    _log.log(logging.INFO if report.registered else logging.WARNING, "%s", report)
     if report.registered:
         ModelRegistry(spark, registry_path).register(MODEL_NAME, model_path, asdict(report))
     return report

@@ -90,10 +90,10 @@ def publish_new(
 
 
 def backfill(tables: FeedTables, topic: Topic, progress: JobProgress, runs: int) -> None:
-    """Catch up on history in ``runs`` equal spans of load time, each committed on its own."""
-    first, last = tables.orders.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-    for runs_left in reversed(range(runs)):
-        cut_off = last - (last - first) * runs_left / runs if last else None
+    """Catch up on history in ``runs`` runs of about as many loads, each committed on its own."""
+    shares = [run_no / runs for run_no in range(1, runs + 1)]
+    loads = tables.orders.select("loaded_at").distinct()
+    for cut_off in loads.agg(F.percentile_approx("loaded_at", shares)).first()[0] or []:
         publish_new(tables, topic, progress, cut_off)
 
 

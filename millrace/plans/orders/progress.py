@@ -1,5 +1,6 @@
 """What a named job has published so far, kept between its runs."""
 
+import logging
 import re
 from dataclasses import dataclass
 from datetime import datetime
@@ -10,6 +11,8 @@ from millrace.sources import files
 
 _BEGUN, _COMMITTED = "begun.json", "committed.json"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -45,6 +48,7 @@ class JobProgress:
     def commit(self, run: Run) -> None:
         """Record that everything in the run has been published."""
         self._record(run, _COMMITTED)
+        _log.info("%s committed %s", self._job_name, run)
 
     def batch_name(self, run: Run) -> str:
         """The name under which the run's messages are published."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from millrace.functions.metrics import target_summary
 from millrace.operators import quantiles
 from millrace.operators.boosting import BoostingSettings, feature_vector, lay_out_for_training
-from millrace.operators.categories import category_index, find_categories
+from millrace.operators.categories import category_index, commonest_categories
 from millrace.operators.fitted import Fitted
 from millrace.operators.layout import small_frame
 from millrace.plans.traffic.cleaning import CleanReadings
@@ -47,7 +47,8 @@ class VolumeEncoding(Fitted):
             raise ValueError("there are no rows to train on")
         if median_speed is None:
             median_speed = speeds.values[percents.index(50)]
-        return cls(sorted(set(speeds.values)), find_categories(train, "road_type"), median_speed)
+        road_types = commonest_categories(train, "road_type")
+        return cls(sorted(set(speeds.values)), road_types, median_speed)
 
     @property
     def road_levels(self) -> int:

@@ -15,7 +15,9 @@ from typing import Protocol
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from millrace.sources.files import full_uri
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -80,21 +82,22 @@ class HttpChannel:
 class FolderChannel:
     """An outbox that gets the request bodies as JSON lines, for dry runs and closed networks."""
 
-    path: str
+    uri: str
     name: str
 
     @contextmanager
     def connect(self, sender: str) -> Iterator[Post]:
-        filesystem, folder = pyarrow.fs.FileSystem.from_uri(self.path.replace("s3a://", "s3://", 1))
+        filesystem, folder = pyarrow.fs.FileSystem.from_uri(self.uri.replace("s3a://", "s3://", 1))
         filesystem.create_dir(folder)
         with filesystem.open_output_stream(f"{folder}/{sender}.jsonl", buffer_size=2**20) as outbox:
             yield lambda text: outbox.write(_request_body(self.name, text) + b"\n")
 
 
-def open_channel(destination: str, name: str) -> Channel:
+def open_channel(spark: SparkSession, destination: str, name: str) -> Channel:
     """The channel ``name`` of the service at an HTTP address, or an outbox at any other path."""
-    is_service = destination.startswith(("http://", "https://"))
-    return HttpChannel(destination, name) if is_service else FolderChannel(destination, name)
+    if destination.startswith(("http://", "https://")):
+        return HttpChannel(destination, name)
+    return FolderChannel(full_uri(spark, destination), name)
 
 
 def _request_body(channel_name: str, text: str) -> bytes:

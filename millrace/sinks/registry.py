@@ -1,5 +1,6 @@
 """A model registry in a folder: numbered versions per model name, the latest being current."""
 
+import logging
 from collections.abc import Mapping
 from typing import Any
 
@@ -9,6 +10,8 @@ from millrace.sources import files
 
 _METRICS = "metrics.json"
 
+_log = logging.getLogger(__name__)
+
 
 class ModelRegistry:
     """Versions lie in ``path/name/version=n``. One counts only once its metrics are committed,
@@ -26,6 +29,7 @@ class ModelRegistry:
             version += 1
         files.copy_folder(self._spark, model_path, self.model_path(name, version))
         files.commit_json(self._spark, f"{self._folder(name, version)}/{_METRICS}", dict(metrics))
+        _log.info("registered version %d of %s in %s", version, name, self._path)
         return version
 
     def versions(self, name: str) -> list[int]:

@@ -12,6 +12,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that it means the same place on every machine."""
+    filesystem, location = resolve(spark, path)
+    return filesystem.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     filesystem, location = resolve(spark, path)

@@ -111,7 +111,10 @@ def test_a_dropped_feature_still_makes_later_ones_redundant():
     ]
 
 
-def test_a_column_of_ids_is_refused_as_a_category(spark):
-    ids = spark.range(categories.MAX_CATEGORIES + 1).selectExpr("string(id) AS kind")
+def test_too_many_categories_are_refused_for_vectors_and_pooled_for_trees(spark):
+    most = categories.MAX_CATEGORIES
+    ids = spark.range(most + 5).selectExpr(f"if(id < {most}, string(id), 'usual') AS kind")
+    commonest = categories.commonest_categories(ids, "kind")
+    assert (len(commonest), commonest[-1]) == (most, "usual")
     with pytest.raises(ValueError, match="categories"):
         categories.find_categories(ids, "kind")

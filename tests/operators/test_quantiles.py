@@ -42,7 +42,9 @@ def present(values: list) -> list[float]:
     return sorted(value for value in values if value is not None and math.isfinite(value))
 
 
-def test_exact_percentiles(frame, columns):
+@pytest.mark.parametrize("buckets", [2**18, 200], ids=["one split", "many splits"])
+def test_exact_percentiles(frame, columns, monkeypatch, buckets):
+    monkeypatch.setattr(quantiles, "_BUCKETS_PER_SPLIT", buckets)
     for name, found in quantiles.percentiles(frame, list(columns), PERCENTS).items():
         ordered = present(columns[name])
         ranks = [quantiles.percentile_rank(percent, len(ordered)) for percent in PERCENTS]

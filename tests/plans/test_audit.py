@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from millrace.plans.audit import alerts, batches, delivery, events
-from millrace.sinks.chat import FolderChannel
+from millrace.sinks.chat import open_channel
 from tests import samples
 from tests.samples import AUDIT_OUTCOMES, PERSON, audit_records, event, issued_by
 from tests.support import by_key, posted_texts, table
@@ -122,7 +122,7 @@ def test_a_failed_post_stops_nothing_and_is_all_the_next_run_sends(spark, tmp_pa
         (True, 1, None),
     ]
 
-    outbox = FolderChannel(f"{tmp_path}/outbox", "alerts")
+    outbox = open_channel(spark, f"{tmp_path}/outbox", "alerts")
     second = delivery.deliver(raised, outbox, f"{tmp_path}/ledger", senders=2)
     assert [row.delivered for row in second.collect()] == [True] * 3
     assert ["Reboot" in text for text in posted_texts(tmp_path / "outbox")] == [True]

@@ -59,7 +59,7 @@ def test_estimated_cleaning_applies_the_estimates_it_shows(spark, any_data_dir):
     volume, speed, low, high = estimates = found[0][5:]
     filled = [
         (key, time, volume if count is None else count, speed if pace is None else pace, road)
-        for key, time, count, pace, road in distinct
+        for key, time, count, pace, road, _ in distinct
     ]
     assert_rows(found, [(*row, *estimates) for row in filled if low <= row[2] <= high])
     assert is_near_percentile(low, [row[2] for row in filled], 1, 0.001)

@@ -9,7 +9,8 @@ from urllib.response import addinfourl
 
 import pytest
 
-from millrace.sinks.chat import Retries, open_channel
+from millrace.sinks.chat import HttpChannel, Retries, open_channel
+from tests.support import posted_texts
 
 URL = "https://chat.invalid/post"
 
@@ -42,7 +43,7 @@ def sleep():
 
 
 def post(text: str = "hello") -> tuple[int, str | None]:
-    with open_channel(URL, "alerts").connect("sender") as send:
+    with HttpChannel(URL, "alerts").connect("sender") as send:
         return Retries().run(send, text)
 
 
@@ -70,3 +71,10 @@ def test_a_final_refusal_is_not_tried_again(urlopen):
     urlopen.side_effect = [refusal(403), answer(ok=False, error="unknown_channel")]
     assert post() == (1, "HTTPError: HTTP Error 403: refused")
     assert post() == (1, "RuntimeError: unknown_channel")
+
+
+def test_the_destination_decides_between_service_and_outbox(spark, tmp_path):
+    assert open_channel(spark, URL, "alerts") == HttpChannel(URL, "alerts")
+    with open_channel(spark, f"{tmp_path}/out box", "alerts").connect("sender") as send:
+        send("two\nlines")
+    assert posted_texts(tmp_path / "out box") == ["two\nlines"]

@@ -10,7 +10,7 @@ from millrace import cli
 from millrace.operators.boosting import BoostingSettings
 from millrace.sources.catalog import register_parquet_tables
 from tests import samples
-from tests.support import write_table
+from tests.support import write_csv_file, write_table
 
 STREAM = "--output {out} --checkpoint {own}/checkpoint"
 WITH_QUARANTINE = "--output {out} --quarantine {own}/quarantine"
@@ -45,6 +45,7 @@ COMMANDS = {
         "holdout --source {card_transactions} --model {own}/model --output {out}",
         "train-and-register --source {export} --work {own}/work --registry {out} --threshold 0.9",
         "score --source {score_requests} --model {flow}/train/out --output {out}",
+        "prepare-requests --source {score_requests} --train {flow}/split/out --output {out}",
         "drift --source {score_requests} --history {card_transactions} --output {out}",
         "score-imported --source {card_transactions} " + IMPORTED,
         "compare-cut-offs --source {card_transactions} " + IMPORTED,
@@ -62,6 +63,7 @@ COMMANDS = {
     "traffic": [
         "ingest --source {counters} " + WITH_QUARANTINE,
         "clean --source {counters} --output {out} --rank-error 0.001",
+        "drop-constants --source {counters} --output {out}",
         "report --source {counters} --output {out}",
         "pca-features --source {counters} " + WITH_QUARANTINE,
         "scaled-features --source {counters} " + WITH_QUARANTINE,
@@ -114,6 +116,15 @@ def test_every_job_writes_its_result(spark, inputs, tmp_path, two_trees, flow):
         assert {file.suffix for file in out.rglob("*")} & {".parquet", ".csv", ".jsonl"}, name
 
 
+def test_a_saved_cleaning_is_applied_to_new_readings(spark, counter_file, tmp_path):
+    cli.main(["traffic", "report", "--source", counter_file, "--output", str(tmp_path)], spark)
+    today = write_csv_file(tmp_path / "today.csv", [["", "", "30"], ["", "999999", "30"]])
+    line = f"--source {today} --output {tmp_path}/clean --fitted {tmp_path}/cleaning.json"
+    cli.main(["traffic", "clean", *shlex.split(line)], spark)
+    kept = spark.read.parquet(f"{tmp_path}/clean").select("traffic_volume").collect()
+    assert kept == spark.read.parquet(f"{tmp_path}/cleaning").select("median_volume").collect()
+
+
 def test_a_missing_option_is_named(capsys):
     with pytest.raises(SystemExit):
         cli.main(["fraud", "prepare", "--source", "export.csv"])

@@ -12,7 +12,7 @@ from millrace.plans.orders import feed
 from millrace.plans.traffic import readings, regressor
 from millrace.plans.traffic.cleaning import CleanReadings
 from millrace.plans.traffic.vectors import PcaFeatures
-from millrace.sinks.chat import FolderChannel
+from millrace.sinks.chat import open_channel
 from millrace.sinks.topics import FolderTopic
 from millrace.sources.tables import read_stream, read_table
 from millrace.streaming import audit, fraud, orders, traffic
@@ -59,7 +59,7 @@ def test_alerts_and_quarantine(spark, feed_with_a_crash, output):
 
 def test_a_replayed_batch_is_not_posted_again(spark, feed_with_a_crash, output, tmp_path):
     def start(records, runner):
-        channel = FolderChannel(f"{tmp_path}/outbox", "alerts")
+        channel = open_channel(spark, f"{tmp_path}/outbox", "alerts")
         return audit.stream_deliveries(records, channel, output, runner, senders=2)
 
     feed_with_a_crash("audit_records", RECORDS, start)
