@@ -25,6 +25,7 @@ from millrace.sources.csv_files import read_lines
 from millrace.sources.tables import read_parquet, read_stream
 from millrace.streaming import fraud as streams
 from millrace.streaming.runner import StreamRunner
+from millrace.workspace import materialize
 
 Export = Annotated[str, "CSV files that share a header with Amount, V1 to V28 and Class"]
 MixedExports = Annotated[str, "CSV files, each with a header of its own"]
@@ -39,12 +40,12 @@ def ingest(
     spark: SparkSession, *, source: MixedExports, output: Output, quarantine: Quarantine
 ) -> None:
     """Load exports with differing headers into one typed table."""
-    ingest_lines(read_lines(spark, source), output, quarantine)
+    ingest_lines(materialize(read_lines(spark, source), "card-lines"), output, quarantine)
 
 
 def infer_schema(spark: SparkSession, *, source: MixedExports, output: Output) -> None:
     """Infer the type of every column of every export from all its values."""
-    write_parquet(infer_schemas(read_lines(spark, source)), output)
+    write_parquet(infer_schemas(materialize(read_lines(spark, source), "card-lines")), output)
 
 
 def report(spark: SparkSession, *, source: Transactions, output: Reports) -> None:

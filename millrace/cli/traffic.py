@@ -70,7 +70,7 @@ def drop_constants(spark: SparkSession, *, source: CounterFiles, output: Output)
 
 
 def report(spark: SparkSession, *, source: CounterFiles, output: Reports) -> None:
-    """Write what conversion loses, what cleaning fits and changes, and a summary of what remains."""
+    """Write what conversion loses, what cleaning fits and changes, and a summary of the rest."""
     raw = read_counter_files(spark, source)
     cleaned = CleanReadings.of(raw)
     cleaned.cleaning.save(spark, f"{output}/cleaning.json")
@@ -105,9 +105,11 @@ def split(
     train: TrainSet,
     validation: ValidationSet,
     quarantine: Quarantine,
+    numbered: Annotated[bool, "lines end in an id, which fixes their set for good"] = False,
 ) -> None:
     """Write the train and validation sets of the volume regressor."""
-    training_sets.write_sets(read_counter_files(spark, source), train, validation, quarantine)
+    raw = read_counter_files(spark, source, numbered=numbered)
+    training_sets.write_sets(raw, train, validation, quarantine)
 
 
 def train(spark: SparkSession, *, source: CounterFiles, model: Model, output: Output) -> None:

@@ -1,5 +1,6 @@
-"""Summaries of columns: one output row per column, also when the input has no rows."""
+"""Summaries of columns: every column is in the output, also when the input has no rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,22 @@ def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def estimate_percentiles(
+    frame: DataFrame, columns: Sequence[str], percents: Sequence[int], rank_error: float
+) -> DataFrame:
+    """A row per column and percentile, from sketches.
+
+    Unlike ``quantiles``, this never needs a second scan, so a costly frame need not be stored.
+    """
+    shares = [percent / 100 for percent in percents]
+    estimates = F.percentile_approx("value", shares, math.ceil(1 / rank_error)).alias("estimates")
+    count = F.count("value").alias("value_count")
+    summary = per_column(stack_numbers(frame, columns), columns, count, estimates)
+    rows = summary.select("*", F.posexplode(F.lit(list(percents))).alias("at", "percentile"))
+    value = F.get("estimates", "at").alias("quantile_value")
+    return rows.select("column_name", "percentile", "value_count", value)
+
+
 def count_distinct_numbers(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The exact number of different finite values in each of many numeric columns."""
     distinct = stack_numbers(frame, columns).distinct()

@@ -91,9 +91,10 @@ def publish_new(
 
 def backfill(tables: FeedTables, topic: Topic, progress: JobProgress, runs: int) -> None:
     """Catch up on history in ``runs`` runs of about as many loads, each committed on its own."""
-    shares = [run_no / runs for run_no in range(1, runs + 1)]
     loads = tables.orders.select("loaded_at").distinct()
-    for cut_off in loads.agg(F.percentile_approx("loaded_at", shares)).first()[0] or []:
+    cut_offs = [F.percentile_approx("loaded_at", run_no / runs) for run_no in range(1, runs)]
+    open_end = F.lit(None)
+    for cut_off in loads.agg(*cut_offs, open_end).first():
         publish_new(tables, topic, progress, cut_off)
 
 

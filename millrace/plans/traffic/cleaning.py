@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators import quantiles
+from millrace.operators import profile, quantiles
 from millrace.operators.fitted import Fitted
 from millrace.operators.layout import small_frame
 from millrace.plans.traffic import readings
@@ -14,8 +14,11 @@ from millrace.workspace import materialize
 LOW_PERCENTILE, MEDIAN, HIGH_PERCENTILE = 1, 50, 99
 
 # An estimate of the 1st percentile that may be one percent of rank off could be the minimum and
-# trim nothing, so estimated cleaning works ten times finer.
-CLEANING_RANK_ERROR = 0.001
+# trim nothing, so estimates are made ten times finer.
+RANK_ERROR = 0.001
+
+_REPORTED_COLUMNS = ("traffic_volume", "speed")
+_REPORTED_PERCENTS = (LOW_PERCENTILE, MEDIAN, HIGH_PERCENTILE)
 
 
 @dataclass(frozen=True)
@@ -111,14 +114,21 @@ class CleanReadings:
         )
 
 
-def percentile_report(raw: DataFrame, rank_error: float = 0.0) -> DataFrame:
+def percentile_report(raw: DataFrame) -> DataFrame:
     """The 1st, 50th and 99th percentiles of volume and speed among the distinct readings."""
-    columns, percents = ["traffic_volume", "speed"], (LOW_PERCENTILE, MEDIAN, HIGH_PERCENTILE)
-    values = materialize(readings.distinct(readings.typed(raw)).select(columns), "distinct-values")
+    distinct = readings.distinct(readings.typed(raw))
+    values = materialize(distinct.select(*_REPORTED_COLUMNS), "distinct-values")
+    found = quantiles.percentiles(values, _REPORTED_COLUMNS, _REPORTED_PERCENTS)
     rows = [
         (name, percent, column.value_count, value)
-        for name, column in quantiles.percentiles(values, columns, percents, rank_error).items()
-        for percent, value in zip(percents, column.values)
+        for name, column in found.items()
+        for percent, value in zip(_REPORTED_PERCENTS, column.values)
     ]
     schema = "column_name string, percentile int, value_count bigint, quantile_value double"
     return small_frame(raw.sparkSession, rows, schema)
+
+
+def estimated_percentile_report(raw: DataFrame, rank_error: float = RANK_ERROR) -> DataFrame:
+    """The same percentiles within ``rank_error``, in one pass that stores nothing."""
+    distinct = readings.distinct(readings.typed(raw))
+    return profile.estimate_percentiles(distinct, _REPORTED_COLUMNS, _REPORTED_PERCENTS, rank_error)

@@ -27,7 +27,8 @@ def with_calendar(readings: DataFrame) -> DataFrame:
 def with_derived(readings: DataFrame) -> DataFrame:
     """Add the calendar features, ln(1 + x) of volume and speed, and the speed in rush hours."""
     speed = F.col("speed").cast("double")
-    derived = (F.log1p("traffic_volume"), F.log1p(speed), speed * F.col("rush_hour"))
+    in_rush_hours = F.when(F.col("rush_hour") == 1, speed).when(speed.isNotNull(), 0.0)
+    derived = (F.log1p("traffic_volume"), F.log1p(speed), in_rush_hours)
     return with_calendar(readings).withColumns(dict(zip(LOG_INTERACTION_FEATURES, derived)))
 
 

@@ -47,8 +47,8 @@ def quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same percentiles within one percent of rank."""
-    return cleaning.percentile_report(_raw(spark, data_dir), rank_error=0.01)
+    """The same percentiles estimated in a single pass."""
+    return cleaning.estimated_percentile_report(_raw(spark, data_dir))
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings cleaned with estimated medians and bounds, which are shown on every row."""
-    clean = CleanReadings.of(_raw(spark, data_dir), cleaning.CLEANING_RANK_ERROR)
+    clean = CleanReadings.of(_raw(spark, data_dir), cleaning.RANK_ERROR)
     return clean.rows.withColumns(clean.cleaning.columns())
 
 

@@ -88,6 +88,8 @@ class Cells:
                 "sum(weight * label) / sum(weight)",
                 "sum(weight * variance) / sum(weight)",
             ).first()
+            if not cell_count:
+                raise ValueError("a set without readings can neither train nor validate a model")
             # Spark ML takes a feature as a category only if it has no more values than examples.
             is_category = 1 < encoding.road_levels <= cell_count
             levels = {"road_index": encoding.road_levels} if is_category else {}

@@ -8,8 +8,6 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM only interprets longer methods. Such a stage is faster operator by operator.
     "spark.sql.codegen.hugeMethodLimit": "8000",

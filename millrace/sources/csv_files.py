@@ -47,5 +47,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_position() -> Column:
-    """An id for rows that have none: their place in a file scan, which a retried task repeats."""
+    """An id for rows that have none: their place in a file scan, which a retried task repeats.
+
+    Another scan may split the files differently, for instance after executors have come or gone.
+    Store the rows before relating the ids of one pass to those of the next.
+    """
     return F.monotonically_increasing_id()
