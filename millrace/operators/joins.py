@@ -4,15 +4,20 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DatetimeType, NumericType
 
 from millrace.operators.layout import estimated_bytes
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-_ROW_OVERHEAD_BYTES = 32
+_ROW_OVERHEAD_BYTES, _FIELD_BYTES = 16, 8
 
 # Hot keys are found in a sample of the key column. It steers the layout only, never the result.
 _SAMPLE_FRACTION = 0.01
 
+# Slices land in partitions by hash, so they must be small for every partition to get its share.
+_SLICES_PER_PARTITION = 32
+_HOT_KEYS_PER_PARTITION = 4
+
 
 def balanced_join(
     facts: DataFrame,
@@ -46,21 +51,29 @@ def _is_within(frame: DataFrame, limit: int) -> bool:
     """Rows can be far larger than their files, so a side that looks small is measured."""
     if estimated_bytes(frame) > limit:
         return False
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(frame.columns))
+    for field in frame.schema:
+        if not isinstance(field.dataType, (NumericType, DatetimeType)):
+            row_bytes += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
     return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def _slice_count(frame: DataFrame, key: str) -> Column:
-    """Into how many slices a row's key is dealt, so that none exceeds a quarter of a partition.
+    """Into how many slices a row's key is dealt: one, unless it fills a quarter of a partition.
 
     Only keys above that share are listed, so the list is bounded by the number of partitions.
     """
-    slots = 4 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_keys = _HOT_KEYS_PER_PARTITION * partitions
     sample = frame.select(key).sample(_SAMPLE_FRACTION, seed=0)
-    largest = dict(sample.rollup(key).count().orderBy(F.desc("count")).head(slots + 1))
+    largest = dict(sample.rollup(key).count().orderBy(F.desc("count")).head(most_keys + 1))
     total = largest.pop(None, 0)
-    hot = {value: math.ceil(rows * slots / total) for value, rows in largest.items()}
-    entries = [F.lit(part) for entry in hot.items() if entry[1] > 1 for part in entry]
+    slices = {
+        value: math.ceil(rows / total * partitions * _SLICES_PER_PARTITION)
+        for value, rows in largest.items()
+        if rows * most_keys > total
+    }
+    entries = [F.lit(part) for entry in slices.items() for part in entry]
     if not entries:
         return F.lit(1)
     return F.coalesce(F.try_element_at(F.create_map(*entries), F.col(key)), F.lit(1))

@@ -45,14 +45,17 @@ class StreamRunner:
     def each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame, str], None]
     ) -> StreamingQuery:
-        """Hand over every batch under a name that a replay repeats and no other stream shares."""
+        """Hand over every batch under a name that a replay repeats and no other stream shares.
+
+        The batch of an aggregation holds the groups that changed.
+        """
         spark = rows.sparkSession
 
         def named(batch: DataFrame, batch_no: int) -> None:
             stream_id = files.read_json(spark, f"{self.checkpoint}/metadata")["id"]
             handle(batch, f"{stream_id}-{batch_no}")
 
-        return self._start(spark, rows.writeStream.foreachBatch(named))
+        return self._start(spark, rows.writeStream.outputMode("update").foreachBatch(named))
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

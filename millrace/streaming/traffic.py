@@ -8,15 +8,26 @@ from millrace.plans.traffic import readings
 from millrace.plans.traffic.features import with_calendar
 from millrace.plans.traffic.regressor import VolumeModel
 from millrace.plans.traffic.vectors import PcaFeatures
+from millrace.sinks.folders import append_batch
 from millrace.streaming.runner import StreamRunner
 
 
 def stream_distinct(raw: DataFrame, path: str, runner: StreamRunner) -> StreamingQuery:
-    """Type arriving readings and append each different one only once."""
-    typed = readings.typed(raw).select(*readings.FIELDS)
+    """Type arriving readings and append each different one only once.
+
+    A stream's ``dropDuplicates`` would send all copies of a reading to one task. An aggregation
+    combines them before the shuffle; a reading is new while all its copies came in one batch.
+    """
     # State keys are compared bit by bit. Adding zero turns a speed of -0.0 into 0.0.
-    comparable = typed.withColumn("speed", F.col("speed") + F.lit(0).cast("float"))
-    return runner.append(comparable.dropDuplicates(), path)
+    typed = readings.typed(raw).withColumn("speed", F.col("speed") + F.lit(0).cast("float"))
+    stamped = typed.withColumn("batch_time", F.current_timestamp())
+    is_new = F.min("batch_time") == F.max("batch_time")
+    seen = stamped.groupBy(*readings.FIELDS).agg(is_new.alias("is_new"))
+
+    def append_new(changed: DataFrame, name: str) -> None:
+        append_batch(changed.where("is_new").drop("is_new"), path, name)
+
+    return runner.each_batch(seen, append_new)
 
 
 def stream_features(

@@ -1,5 +1,7 @@
 """Strict conversions of text. The malformed values are made up for the test."""
 
+import itertools
+import math
 from datetime import datetime
 
 import numpy as np
@@ -63,6 +65,18 @@ def test_floats(spark):
     assert converted(spark, casts.to_finite(F.col("x"), "float"), FLOATS) == FLOATS
 
 
+def plain_double(text: str) -> float | None:
+    try:
+        return number if math.isfinite(number := float(text)) else None
+    except ValueError:
+        return None
+
+
+def test_every_short_spelling_of_a_number(spark):
+    texts = ["".join(text) for text in itertools.product("09+-.ed ", repeat=5)]
+    assert evaluate(spark, casts.to_finite(F.col("x")), texts) == list(map(plain_double, texts))
+
+
 def test_times_come_out_in_utc_whatever_the_session_zone(spark):
     assert converted(spark, casts.to_utc_time(F.col("x")), TIMES) == TIMES
 

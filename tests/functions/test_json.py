@@ -1,5 +1,8 @@
 """Strict parsing of JSON and typed access to it. The broken documents are made up for the test."""
 
+import json
+import random
+
 from pyspark.sql import functions as F
 
 from millrace.functions.json_text import first_member, is_other_than_object, string_value
@@ -22,6 +25,26 @@ def test_only_one_whole_strict_object_is_a_document(spark):
     assert sorted(row.text for row in documents.select("text").collect()) == sorted(whole)
 
 
+def is_json_object(text: str) -> bool:
+    try:
+        return isinstance(json.loads(text), dict)
+    except ValueError:
+        return False
+
+
+def test_damaged_documents_are_judged_as_by_pythons_parser(spark):
+    draws, texts = random.Random(6), set()
+    for _ in range(20_000):
+        text = '{"a": "x\\u00e9\\n", "list": [-1.5e3, 0, true, null, {}], "an_object": {"k": 10}}'
+        for _ in range(draws.randint(1, 2)):
+            at = draws.randrange(len(text) + 1)
+            patch = draws.choice(["", *'{}[]",:\\\'0-+.eE/ \t\n\x00\x0c\xa0'])
+            text = text[:at] + patch + text[at + draws.randint(0, 1) :]
+        texts.add(text)
+    documents = parse(spark, texts).where("document IS NOT NULL").select("text")
+    assert {row.text for row in documents.collect()} == set(filter(is_json_object, texts))
+
+
 def test_members_keep_their_types(spark):
     expected = {
         '{"a": "\\u00e9\\n"}': (True, True, "é\n"),

@@ -125,10 +125,10 @@ def test_repeated_readings_are_recognized_after_a_restart(spark, feed_with_a_cra
     def start(raw, runner):
         return traffic.stream_distinct(raw, output, runner)
 
-    rows = samples.readings(samples.reading_fields(20) * 2)
+    rows = samples.readings(samples.reading_fields(20) * 3 + samples.reading_fields(30))
     feed_with_a_crash("traffic_readings", rows, start)
     distinct = readings.distinct(readings.typed(table(spark, "traffic_readings", rows)))
-    assert_rows(spark.read.parquet(output), distinct.select(*readings.FIELDS))
+    assert_rows(spark.read.parquet(output).drop("batch"), distinct.select(*readings.FIELDS))
 
 
 def test_features_follow_the_saved_fit(spark, feed_with_a_crash, output, handmade_dir, tmp_path):
