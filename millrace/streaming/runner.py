@@ -20,6 +20,8 @@ _STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_LEAST_CLUSTER_PARTITIONS = 200
+
 
 @dataclass(frozen=True)
 class StreamRunner:
@@ -59,5 +61,16 @@ class StreamRunner:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with session_options(spark, _STATE_OPTIONS):
+        partitions = {"spark.sql.shuffle.partitions": str(_state_partitions(spark))}
+        with session_options(spark, _STATE_OPTIONS | partitions):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """One per core, since each opens a store of its own and none is ever merged or split.
+
+    A cluster may not have all its executors yet, so it gets room to grow.
+    """
+    context = spark.sparkContext
+    least = 1 if context.master.startswith("local") else _LEAST_CLUSTER_PARTITIONS
+    return max(context.defaultParallelism, least)

@@ -97,6 +97,18 @@ def test_daily_counts(spark, feed_with_a_crash, output, redeliveries):
     assert_rows(audit.daily_counts_table(output).read(spark), expected)
 
 
+def test_state_has_a_partition_per_core_unless_told_otherwise(spark, output, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    write_table(tmp_path / "inbox/records.parquet", "audit_records", RECORDS)
+    records = read_stream(session, f"{tmp_path}/inbox", "audit_records")
+    query = audit.stream_daily_counts(records, output, StreamRunner(f"{tmp_path}/checkpoint"))
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions", None) is None
+
+
 def test_orders_feed(spark, feed_with_a_crash, output):
     customers, topic = table(spark, "catalog_customers", samples.customers()), FolderTopic(output)
 
