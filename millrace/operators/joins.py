@@ -1,4 +1,4 @@
-"""An inner equi-join that stays balanced when one key holds much of a table."""
+"""Equi-joins that broadcast only what they have measured, and stay balanced under a hot key."""
 
 import math
 
@@ -17,6 +17,8 @@ _SAMPLE_FRACTION = 0.01
 # Slices land in partitions by hash, so they must be small for every partition to get its share.
 _SLICES_PER_PARTITION = 32
 _HOT_KEYS_PER_PARTITION = 4
+_STREAM_SLICES = 32
+_NULL_KEY_SLICES = 1 << 30
 
 
 def balanced_join(
@@ -25,7 +27,7 @@ def balanced_join(
     key: str,
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """Join on ``key``. Null keys match nothing, and repeated keys multiply the rows.
+    """Inner join on ``key``. Null keys match nothing, and repeated keys multiply the rows.
 
     A side of at most ``broadcast_limit`` bytes is broadcast, so the other is not shuffled.
     Beyond that both sides are shuffled. The rows of a key that is too large for one partition
@@ -47,6 +49,32 @@ def balanced_join(
     return joined.drop("_fact_slice", "_lookup_slice")
 
 
+def attach(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+) -> DataFrame:
+    """Add the columns of ``lookup``, which has each key once. Other keys, and null, get nulls.
+
+    As in ``balanced_join``, a lookup that is too large to broadcast meets hot keys in slices.
+    A stream cannot be sampled, so there every key is dealt into the same number of slices.
+    """
+    if _is_within(lookup, broadcast_limit):
+        return facts.join(F.broadcast(lookup), key, "left")
+    slices = F.lit(_STREAM_SLICES) if facts.isStreaming else _slice_count(facts, key)
+    scattered_nulls = F.when(F.col(key).isNull(), _NULL_KEY_SLICES).otherwise(slices)
+    joined = _deal(facts, "_fact_slice", scattered_nulls).join(
+        _copy(lookup, "_fact_slice", slices).hint("merge"), [key, "_fact_slice"], "left"
+    )
+    return joined.drop("_fact_slice")
+
+
+def broadcast_if_small(frame: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """One side of a join without hot keys, marked for broadcast if it measures within the limit."""
+    return F.broadcast(frame) if _is_within(frame, limit) else frame
+
+
 def _is_within(frame: DataFrame, limit: int) -> bool:
     """Rows can be far larger than their files, so a side that looks small is measured."""
     if estimated_bytes(frame) > limit:
@@ -65,7 +93,7 @@ def _slice_count(frame: DataFrame, key: str) -> Column:
     """
     partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     most_keys = _HOT_KEYS_PER_PARTITION * partitions
-    sample = frame.select(key).sample(_SAMPLE_FRACTION, seed=0)
+    sample = frame.select(key).dropna().sample(_SAMPLE_FRACTION, seed=0)
     largest = dict(sample.rollup(key).count().orderBy(F.desc("count")).head(most_keys + 1))
     total = largest.pop(None, 0)
     slices = {

@@ -18,6 +18,11 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or something inside it, however the two are spelled."""
+    return f"{full_uri(spark, path)}/".startswith(f"{full_uri(spark, folder).rstrip('/')}/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     filesystem, location = resolve(spark, path)
@@ -31,26 +36,36 @@ def numbered_folders(spark: SparkSession, parent: str, key: str, marker: str) ->
     return sorted(int(match.getPath().getParent().getName().split("=")[1]) for match in matches)
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Read one small JSON document."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read one small file."""
     filesystem, location = resolve(spark, path)
     stream = filesystem.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write one small JSON document, in place of an earlier one if there is any."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file, in place of an earlier one if there is any."""
     filesystem, location = resolve(spark, path)
     stream = filesystem.create(location, True)
     try:
-        stream.write(json.dumps(document, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read one small JSON document."""
+    return json.loads(read_bytes(spark, path))
+
+
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Write one small JSON document, in place of an earlier one if there is any."""
+    write_bytes(spark, path, json.dumps(document, indent=2).encode())
+
+
 def commit_json(spark: SparkSession, path: str, document: Any) -> None:
     """Create a JSON document that appears whole or not at all, to mark finished work."""
     draft = f"{path}.draft"

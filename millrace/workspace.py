@@ -1,9 +1,14 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from importlib import resources
+from importlib.resources.abc import Traversable
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +16,8 @@ from millrace.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_PACKAGE_ARCHIVE = "millrace-tasks.zip"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which also becomes the checkpoint folder.
@@ -18,12 +25,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    current = context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or current
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="millrace-")
-    if context.getCheckpointDir() is None:
+    if current is None or not files.lies_within(spark, current, folder):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -39,10 +47,41 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 
 def materialize(frame: DataFrame, name: str) -> DataFrame:
     """Compute ``frame`` once into a scratch table, so that later passes only scan its columns."""
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark, name)}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _store(frame, f"{scratch_folder(frame.sparkSession, name)}/rows")
+
+
+class Scratch:
+    """The tables of one job with many steps, in a new folder that goes when the block ends."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._name, self._tables = spark, name, 0
+
+    def __enter__(self) -> Self:
+        self._folder = scratch_folder(self._spark, self._name)
+        return self
+
+    def __exit__(self, *_error) -> None:
+        filesystem, location = files.resolve(self._spark, self._folder)
+        filesystem.cancelDeleteOnExit(location)
+        filesystem.delete(location, True)
+
+    def table(self, frame: DataFrame, **options: str) -> DataFrame:
+        """Like ``materialize``, with Parquet options. It can be read only inside the block."""
+        self._tables += 1
+        return _store(frame, f"{self._folder}/{self._tables}", **options)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python tasks import this package although the executors may not have it installed."""
+    context = spark.sparkContext
+    if any(name.endswith(_PACKAGE_ARCHIVE) for name in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        _add_sources(archive, resources.files(__package__), __package__)
+    path = f"{scratch_folder(spark, 'package')}/{_PACKAGE_ARCHIVE}"
+    files.write_bytes(spark, path, content.getvalue())
+    context.addPyFile(files.full_uri(spark, path))
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -59,3 +98,16 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+def _store(frame: DataFrame, path: str, **options: str) -> DataFrame:
+    frame.write.options(**options).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _add_sources(archive: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            _add_sources(archive, entry, f"{prefix}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            archive.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
