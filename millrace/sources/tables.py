@@ -19,6 +19,9 @@ SCHEMAS = {
         "sub_total decimal(14,2), total_due decimal(14,2), purchase_ref string, "
         "ship_note string, loaded_at timestamp_ntz"
     ),
+    "chat_replies": (
+        "reply_id bigint, receipt_id bigint, attempt_no int, http_status int, reply_text string"
+    ),
     "model_trees": (
         "tree_id bigint, model_id bigint, task string, tree_no int, nodes array<struct<"
         "feature: string, threshold: double, missing_left: boolean, leaf_value: double>>"

@@ -1,78 +1,5 @@
-"""One Spark session for all tests, and the sample data folders named by TEST_DATA_DIR."""
+"""Loads the shared fixtures as a plugin, so that a test run has one Spark session."""
 
-import os
-from pathlib import Path
 
-import pytest
-
-from millrace.plans.fraud.transactions import EXPORT_FEATURES, FEATURES
-from millrace.session import build_session
-from tests import samples
-from tests.support import write_csv_file, write_data_dir
-
-
-@pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    """The zone is deliberately not UTC and has daylight saving: no result may depend on it."""
-    folder = tmp_path_factory.mktemp("spark")
-    options = {
-        "spark.checkpoint.dir": str(folder / "shared"),
-        "spark.driver.memory": "4g",
-        "spark.sql.warehouse.dir": str(folder / "warehouse"),
-        "spark.sql.session.timeZone": "America/New_York",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("millrace-tests", "local[*]", options)
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
-
-
-def _sample(name: str) -> str:
-    folder = Path(os.environ["TEST_DATA_DIR"]) / name
-    if name == "odd" and not folder.exists():
-        pytest.skip("there is no sample with extra nulls and repeats")
-    return str(folder)
-
-
-@pytest.fixture(scope="session")
-def data_dir() -> str:
-    """The medium sample, which is large enough to train on."""
-    return _sample("sf0.01")
-
-
-@pytest.fixture(scope="session")
-def handmade_dir(spark, tmp_path_factory) -> str:
-    """A data folder with the awkward rows of ``samples``."""
-    return write_data_dir(tmp_path_factory.mktemp("handmade"), samples.all_tables())
-
-
-@pytest.fixture(scope="session")
-def empty_dir(spark, tmp_path_factory) -> str:
-    """A data folder whose tables have no rows."""
-    return write_data_dir(tmp_path_factory.mktemp("empty"), {})
-
-
-@pytest.fixture(scope="session", params=["handmade", "sf0.01", "odd"])
-def any_data_dir(request, handmade_dir) -> str:
-    """The handmade rows, the medium sample, and its copy with extra nulls and repeats."""
-    return handmade_dir if request.param == "handmade" else _sample(request.param)
-
-
-@pytest.fixture(scope="session")
-def card_export(tmp_path_factory) -> str:
-    """The handmade transactions as a CSV file, with the label first and a column to ignore."""
-    rows = [
-        [row["fraud_class"], "a, note", row["txn_id"], *(row[name] for name in FEATURES)]
-        for row in samples.transactions()
-    ]
-    header = ["Class", "Memo", "TxnId", *EXPORT_FEATURES]
-    return write_csv_file(tmp_path_factory.mktemp("cards") / "export.csv", [header, *rows])
-
-
-@pytest.fixture(scope="session")
-def counter_file(tmp_path_factory) -> str:
-    """The handmade readings as a CSV file without a header."""
-    path = tmp_path_factory.mktemp("counters") / "readings.csv"
-    return write_csv_file(path, samples.reading_fields())
+def pytest_configure(config):
+    config.pluginmanager.import_plugin("tests.fixtures")

@@ -272,6 +272,18 @@ def model_trees() -> list[dict]:
     ]
 
 
+def chat_replies() -> list[dict]:
+    """Records take turns at these scripts. Each post has a second row, which must not count."""
+    scripts = [[200], [429, 503, 204], [403, 200], [None, 500, 502, 503, 200], [500, 307, 200], []]
+    posts = [
+        {"receipt_id": receipt_id, "attempt_no": attempt_no, "http_status": status}
+        for receipt_id in range(len(AUDIT_OUTCOMES))
+        for attempt_no, status in enumerate(scripts[receipt_id % len(scripts)], start=1)
+    ]
+    rows = [*posts, *({**post, "http_status": 404} for post in posts), {"http_status": 200}]
+    return [{**row, "reply_id": at, "reply_text": f"reply {at}"} for at, row in enumerate(rows)]
+
+
 def all_tables() -> dict[str, list[dict]]:
     return {
         "audit_batches": audit_batches(),
@@ -280,6 +292,7 @@ def all_tables() -> dict[str, list[dict]]:
         "card_transactions": transactions(),
         "catalog_customers": customers(),
         "catalog_orders": orders(),
+        "chat_replies": chat_replies(),
         "model_trees": model_trees(),
         "score_requests": requests(),
         "traffic_csv_lines": counter_lines(),
