@@ -56,9 +56,16 @@ def messages(tables: FeedTables, *extra_order_columns: str) -> DataFrame:
 
 
 def publish_all(tables: FeedTables, topic: Topic, progress: JobProgress) -> Run:
-    """Publish the message of every pair, and commit the run once that has succeeded."""
-    run = Run(progress.last_committed().run_no + 1)
-    topic.publish(messages(tables), progress.batch_name(run))
+    """Publish the message of every pair, and commit the run once that has succeeded.
+
+    The run records the last load that it covers, so ``publish_new`` goes on from there.
+    """
+    previous = progress.last_committed()
+    newest = tables.orders.agg(F.max("loaded_at")).first()[0]
+    run = Run(previous.run_no + 1, max(filter(None, [previous.loaded_until, newest]), default=None))
+    covered = _loaded_within(None, run.loaded_until) if run.loaded_until else F.lit(False)
+    batch = messages(FeedTables(tables.customers, tables.orders.where(covered)))
+    topic.publish(batch, progress.batch_name(run))
     progress.commit(run)
     return run
 

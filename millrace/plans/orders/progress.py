@@ -16,7 +16,7 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Run:
-    """One run of a job. An incremental run covers the orders loaded up to ``loaded_until``."""
+    """One run of a job, which covers the orders loaded up to ``loaded_until``."""
 
     run_no: int
     loaded_until: datetime | None = None

@@ -7,6 +7,11 @@ from millrace.sources import files
 from millrace.sources.csv_files import DIALECT
 from millrace.workspace import cached
 
+# Clusters can switch off Spark's own marker of a complete folder, so another is written. Either
+# one counts. Readers of a folder skip the files whose names start with an underscore.
+_FINISHED = "_finished.json"
+FINISHED_MARKERS = (_FINISHED, "_SUCCESS")
+
 
 def write_csv(frame: DataFrame, path: str, header: bool = True) -> None:
     """Overwrite a CSV folder."""
@@ -24,14 +29,25 @@ def append_parquet(frame: DataFrame, path: str) -> None:
     frame.write.parquet(path, mode="append")
 
 
+def write_finished(frame: DataFrame, path: str) -> None:
+    """Overwrite a Parquet folder, and mark it as complete once all rows are there."""
+    frame.write.parquet(path, mode="overwrite")
+    files.commit_json(frame.sparkSession, f"{path}/{_FINISHED}", {})
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether the writing of a folder came to its end."""
+    return any(files.exists(spark, f"{path}/{marker}") for marker in FINISHED_MARKERS)
+
+
 def append_batch(frame: DataFrame, path: str, batch: str) -> None:
     """Add a named batch to a Parquet table. Adding it again replaces the first attempt."""
-    frame.write.parquet(f"{path}/batch={batch}", mode="overwrite")
+    write_finished(frame, f"{path}/batch={batch}")
 
 
 def has_batch(spark: SparkSession, path: str, batch: str) -> bool:
     """Whether ``append_batch`` has finished adding the named batch."""
-    return files.exists(spark, f"{path}/batch={batch}/_SUCCESS")
+    return is_finished(spark, f"{path}/batch={batch}")
 
 
 def write_with_quarantine(

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.layout import small_frame
+from millrace.sinks.folders import FINISHED_MARKERS, is_finished, write_finished
 from millrace.sources import files
 
-_FINISHED = "_SUCCESS"
-
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -37,13 +36,13 @@ class KeyedTable:
         spark = rows.sparkSession
         if revision is None:
             revision = max(self._revisions(spark), default=-1) + 1
-        elif files.exists(spark, f"{self._folder(revision + 1)}/{_FINISHED}"):
+        elif is_finished(spark, self._folder(revision + 1)):
             raise ValueError(f"{self.path} is past revision {revision}; was a checkpoint lost?")
 
         if revision > 0 and revision % self.snapshot_interval == 0:
             earlier = self._stored(spark, [old for old in self._revisions(spark) if old < revision])
             rows = self._newest(earlier.unionByName(rows.withColumn("revision", F.lit(revision))))
-        rows.write.parquet(self._folder(revision), mode="overwrite")
+        write_finished(rows, self._folder(revision))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row of every key."""
@@ -64,7 +63,7 @@ class KeyedTable:
         return ranked.where("age = 1").drop("age", "revision")
 
     def _revisions(self, spark: SparkSession) -> list[int]:
-        return files.numbered_folders(spark, self.path, "revision", _FINISHED)
+        return files.numbered_folders(spark, self.path, "revision", *FINISHED_MARKERS)
 
     def _folder(self, revision: int) -> str:
         return f"{self.path}/revision={revision}"

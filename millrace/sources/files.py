@@ -29,11 +29,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def numbered_folders(spark: SparkSession, parent: str, key: str, marker: str) -> list[int]:
-    """Ascending numbers ``n`` of the folders ``parent/key=n`` that hold the file ``marker``."""
-    filesystem, pattern = resolve(spark, f"{parent}/{key}=*/{marker}")
+def numbered_folders(spark: SparkSession, parent: str, key: str, *markers: str) -> list[int]:
+    """Ascending numbers ``n`` of the folders ``parent/key=n`` that hold one of the marker files."""
+    filesystem, pattern = resolve(spark, f"{parent}/{key}=*/{{{','.join(markers)}}}")
     matches = filesystem.globStatus(pattern) or []
-    return sorted(int(match.getPath().getParent().getName().split("=")[1]) for match in matches)
+    return sorted({int(match.getPath().getParent().getName().split("=")[1]) for match in matches})
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

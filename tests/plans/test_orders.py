@@ -45,7 +45,17 @@ def test_a_run_is_committed_only_after_publishing(tables, topic, progress):
     with pytest.raises(ConnectionError):
         feed.publish_all(tables, unreachable, progress)
     assert progress.last_committed() == Run(0)
-    assert feed.publish_all(tables, topic, progress) == progress.last_committed() == Run(1)
+    run = feed.publish_all(tables, topic, progress)
+    assert run == progress.last_committed() == Run(1, NOON + timedelta(days=3))
+
+
+def test_nightly_runs_go_on_from_a_full_load(spark, tables, topic, progress):
+    first_load = tables.orders.where(f"loaded_at <= timestamp_ntz'{NOON}'")
+    early = feed.FeedTables(tables.customers, first_load)
+    feed.publish_all(early, topic, progress)
+    assert feed.publish_new(early, topic, progress) is None
+    feed.publish_new(tables, topic, progress)
+    assert_rows(topic.read(spark).select("value"), feed.messages(tables))
 
 
 def test_a_run_stopped_before_its_commit_is_redone_exactly(spark, tables, topic, progress):
