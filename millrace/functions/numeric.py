@@ -59,20 +59,16 @@ def scale_to_unit(number: Column, low: float | None, high: float | None) -> Colu
     return (number - low) / (high - low)
 
 
-def switch_one(index: Column, on: Sequence[float], off: Sequence[float]) -> Column:
-    """The array ``off`` with entry ``index`` (from 0) taken from ``on``.
+def switch_one(background: Column, index: Column, value: Column) -> Column:
+    """The array ``background`` with ``value`` as its entry ``index``, from 0.
 
-    A null index, or one beyond the end, leaves ``off`` as it is.
+    A null index, or one beyond the end, leaves the array as it is.
     """
-    size, background = len(off), double_array(off)
-    switched = F.concat(
-        F.slice(background, 1, index),
-        F.slice(double_array(on), index + 1, 1),
-        F.slice(background, index + 2, size),
-    )
-    return F.when(index < size, switched).otherwise(background)
+    size = F.array_size(background)
+    before, after = F.slice(background, 1, index), F.slice(background, index + 2, size)
+    return F.when(index < size, F.concat(before, F.array(value), after)).otherwise(background)
 
 
 def one_hot(index: Column, size: int) -> Column:
     """``size`` zeros with a 1 at ``index``; all zeros if the index is null or beyond the end."""
-    return switch_one(index, [1.0] * size, [0.0] * size)
+    return switch_one(F.array_repeat(F.lit(0.0), size), index, F.lit(1.0))

@@ -1,41 +1,18 @@
-"""Indexing of a text column's values, in code point order and whatever their frequencies."""
+"""Indexing of a text column's values. The index is a table, so there may be any number of them."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Every category adds an entry to every row's vector, so a column with more than this is an id or
-# free text by mistake. Fitting a vector then fails rather than leave categories out.
-MAX_CATEGORIES = 10_000
-
+from millrace.operators.numbering import number_in_order
 
-def find_categories(frame: DataFrame, column: str) -> list[str]:
-    """The column's different non-null values."""
-    distinct = frame.select(column).dropna().distinct()
-    return sorted(row[0] for row in collect_per_category(distinct))
 
+def index_by_value(frame: DataFrame, column: str, name: str) -> tuple[DataFrame, int]:
+    """The non-null values, numbered from 0 in code point order, and how many there are."""
+    return number_in_order(frame.select(column).dropna().distinct(), name, column)
 
-def commonest_categories(frame: DataFrame, column: str) -> list[str]:
-    """Like ``find_categories``, for a model that has one more slot for all other values.
 
-    Where there are too many values, the rarest are left to that slot.
-    """
+def index_by_frequency(frame: DataFrame, column: str, name: str) -> tuple[DataFrame, int]:
+    """Like ``index_by_value``, with the commonest value first."""
     counts = frame.dropna(subset=column).groupBy(column).count()
-    commonest = counts.orderBy(F.desc("count"), column).head(MAX_CATEGORIES)
-    return sorted(row[0] for row in commonest)
-
-
-def collect_per_category(summary: DataFrame, rows_each: int = 1) -> list[Row]:
-    """Fetch a summary that has ``rows_each`` rows per category, unless there are too many."""
-    most = MAX_CATEGORIES * rows_each
-    rows = summary.head(most + 1)
-    if len(rows) > most:
-        raise ValueError(f"cannot encode a column with more than {MAX_CATEGORIES} categories")
-    return rows
-
-
-def category_index(value: Column, categories: Sequence[str]) -> Column:
-    """The value's position among the categories, from 0; null if it is null or was never seen."""
-    position = F.array_position(F.lit(list(categories)).cast("array<string>"), value)
-    return F.nullifzero(position).cast("int") - 1
+    index, size = number_in_order(counts, name, F.desc("count"), column)
+    return index.drop("count"), size

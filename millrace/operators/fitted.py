@@ -1,27 +1,44 @@
 """Saving and loading of fitted values, so that another run or a stream can apply them."""
 
-from dataclasses import asdict, fields, is_dataclass
+from dataclasses import fields, is_dataclass
 from typing import Any, Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from millrace.sources import files
 
 
 class Fitted:
-    """Base of dataclasses that hold what was learned from data. They are stored as JSON."""
+    """Base of dataclasses that hold what was learned from data.
+
+    Plain values are stored as JSON. Values that grow with the data are DataFrame fields, and are
+    stored as Parquet in a folder beside that file.
+    """
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the values to the file ``path``. Doubles keep every bit."""
-        files.write_json(spark, path, asdict(self))
+        files.write_json(spark, path, _describe(self, f"{path}.tables"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read what ``save`` wrote."""
-        return _rebuild(cls, files.read_json(spark, path))
+        return _rebuild(spark, cls, files.read_json(spark, path), f"{path}.tables")
+
+
+def _describe(value: Any, folder: str) -> Any:
+    if isinstance(value, DataFrame):
+        value.write.parquet(folder, mode="overwrite")
+        return value.schema.toDDL()
+    if not is_dataclass(value):
+        return value
+    names = (field.name for field in fields(value))
+    return {name: _describe(getattr(value, name), f"{folder}/{name}") for name in names}
 
 
-def _rebuild(kind: Any, stored: Any) -> Any:
+def _rebuild(spark: SparkSession, kind: Any, stored: Any, folder: str) -> Any:
+    if kind is DataFrame:
+        return spark.read.schema(stored).parquet(folder)
     if not is_dataclass(kind):
         return stored
-    return kind(**{field.name: _rebuild(field.type, stored[field.name]) for field in fields(kind)})
+    parts = ((field.type, stored[field.name], f"{folder}/{field.name}") for field in fields(kind))
+    return kind(*(_rebuild(spark, *part) for part in parts))

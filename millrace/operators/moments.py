@@ -2,135 +2,123 @@
 
 The features are some numeric columns, optionally followed by one 0/1 indicator per value of a
 category column. Indicators are never built for this: within a category they are constant, so the
-counts and means per category already determine all their moments.
+counts and means per category already determine all their moments. Those stay in a table.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.numeric import as_doubles
-from millrace.operators.categories import collect_per_category
-
-
-@dataclass(frozen=True)
-class FeatureSpace:
-    """The features of a vector, in order."""
-
-    columns: list[str]
-    category_column: str | None
-    categories: list[str]
-
-    @property
-    def names(self) -> list[str]:
-        """The column names, then ``column=value`` for every indicator."""
-        return self.columns + [f"{self.category_column}={value}" for value in self.categories]
+from millrace.functions.numeric import as_doubles, double_array
+from millrace.workspace import materialize
 
 
 @dataclass(frozen=True)
 class Moments:
-    """Statistics of the numeric columns per group: each category, then the rows without one."""
-
-    space: FeatureSpace
-    counts: np.ndarray
-    means: np.ndarray
-    lows: np.ndarray
-    highs: np.ndarray
-    scatter_within: np.ndarray
-
-    @property
-    def row_count(self) -> int:
-        return int(self.counts.sum())
-
-    @property
-    def mean(self) -> np.ndarray:
-        """The mean of every feature."""
-        weights = self.counts / max(self.row_count, 1)
-        return np.concatenate([weights @ self.means, weights[: len(self.space.categories)]])
-
-    @property
-    def low(self) -> np.ndarray:
-        """The least value of every feature."""
-        indicators = self._category_counts == self.row_count
-        return np.concatenate([self.lows.min(axis=0, initial=np.inf), indicators])
+    """Statistics of numeric columns. ``scatter`` sums the products of distances from the means."""
 
-    @property
-    def high(self) -> np.ndarray:
-        """The greatest value of every feature."""
-        indicators = np.ones(len(self.space.categories))
-        return np.concatenate([self.highs.max(axis=0, initial=-np.inf), indicators])
+    columns: list[str]
+    row_count: int
+    mean: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    scatter: np.ndarray
 
     @property
     def varies(self) -> np.ndarray:
-        """Whether each feature has two different values. Unlike a variance, this is exact."""
+        """Whether each column has two different values. Unlike a variance, this is exact."""
         return self.low < self.high
 
     @property
     def deviation(self) -> np.ndarray:
-        """The sample standard deviation of every feature; 0 for one that does not vary."""
-        counts = self._category_counts
-        indicators = counts * (1 - counts / max(self.row_count, 1))
-        squares = np.concatenate([np.diag(self._numeric_scatter), indicators])
-        return np.sqrt(squares / max(self.row_count - 1, 1)) * self.varies
+        """The sample standard deviation of every column; 0 for one that does not vary."""
+        return np.sqrt(np.diag(self.scatter) / max(self.row_count - 1, 1)) * self.varies
 
     def correlation(self) -> np.ndarray:
-        """Pearson correlations of all features; NaN wherever a feature does not vary."""
-        counts = self._category_counts
-        mixed = counts[:, None] * self._offsets[: len(counts)]
-        indicators = np.diag(counts) - np.outer(counts, counts / max(self.row_count, 1))
-        scatter = np.block([[self._numeric_scatter, mixed.T], [mixed, indicators]])
-        scale = np.where(self.varies, np.sqrt(np.diag(scatter)), np.nan)
-        matrix = np.clip((scatter + scatter.T) / 2 / np.outer(scale, scale), -1.0, 1.0)
+        """Pearson correlations of the columns; NaN wherever one does not vary."""
+        scale = np.where(self.varies, np.sqrt(np.diag(self.scatter)), np.nan)
+        matrix = np.clip((self.scatter + self.scatter.T) / 2 / np.outer(scale, scale), -1.0, 1.0)
         np.fill_diagonal(matrix, scale / scale)
         return matrix
 
-    @property
-    def _category_counts(self) -> np.ndarray:
-        return self.counts[: len(self.space.categories)]
+
+@dataclass(frozen=True)
+class CategoryMoments:
+    """The moments of numeric columns, and a table of the categories in ``column``.
+
+    Each has its ``count`` of rows and ``offsets``: its means less those of all rows.
+    """
+
+    numeric: Moments
+    column: str
+    categories: DataFrame
 
     @property
-    def _offsets(self) -> np.ndarray:
-        return self.means - self.mean[: len(self.space.columns)]
+    def share(self) -> Column:
+        """The mean of a category's indicator."""
+        return F.col("count") / self.numeric.row_count
 
     @property
-    def _numeric_scatter(self) -> np.ndarray:
-        return self.scatter_within + (self._offsets.T * self.counts) @ self._offsets
+    def varies(self) -> Column:
+        """Whether a category's indicator is ever 0."""
+        return F.col("count") < self.numeric.row_count
 
+    @property
+    def scatter(self) -> Column:
+        """The summed squared distances of a category's indicator from its mean."""
+        return self.share * (self.numeric.row_count - F.col("count"))
+
+
+def measure_moments(frame: DataFrame, columns: Sequence[str]) -> Moments:
+    """Measure numeric columns, which must be finite in every row."""
+    return _as_moments(columns, _summarize(frame, columns))
+
+
+def measure_by_category(frame: DataFrame, columns: Sequence[str], column: str) -> CategoryMoments:
+    """Measure numeric columns together with the indicators of the non-null values of ``column``."""
+    places, count = range(len(columns)), F.col("count")
+    groups = materialize(_summarize(frame, columns, column), "category-moments")
+    means = groups.groupBy("column_no").agg(F.sum(count * F.col("mean")) / F.sum(count)).collect()
+    offset = F.col("mean") - F.get(double_array(mean for _, mean in sorted(means)), "column_no")
+
+    by_column = F.sort_array(F.collect_list(F.struct(*groups.columns[1:], offset.alias("offset"))))
+    categories = groups.groupBy(column).agg(by_column.alias("cells"), F.max(count).alias("count"))
+    categories = categories.withColumn("offsets", F.col("cells.offset"))
+    between = [count * F.col("offset") * F.col("offsets")[other] for other in places]
+    pooled = (
+        categories.select("offsets", F.inline("cells"))
+        .groupBy("column_no")
+        .agg(
+            F.sum(count),
+            F.sum(count * F.col("mean")) / F.sum(count),
+            F.min("low"),
+            F.max("high"),
+            F.array(*(F.sum(F.col("scatter")[other] + between[other]) for other in places)),
+        )
+    )
+    named = categories.dropna(subset=column).drop("cells")
+    return CategoryMoments(_as_moments(columns, pooled), column, named)
 
-def measure_moments(
-    frame: DataFrame, columns: Sequence[str], category_column: str | None = None
-) -> Moments:
-    """Measure numeric columns, which must be finite in every row, and a category's indicators.
 
-    Each column aggregates its own row of the covariance matrix, so the plan grows with the number
-    of columns rather than with its square.
-    """
-    width = len(columns)
-    category = F.col(category_column) if category_column else F.lit(None).cast("string")
-    cells = frame.select(category.alias("category"), as_doubles(columns).alias("row")).select(
+def _summarize(frame: DataFrame, columns: Sequence[str], *keys: str) -> DataFrame:
+    """Each column aggregates its own row of the scatter matrix, which keeps the plan small."""
+    cells = frame.select(*keys, as_doubles(columns).alias("row")).select(
         "*", F.posexplode("row").alias("column_no", "value")
     )
-    covariances = ", ".join(f"covar_pop(value, row[{other}])" for other in range(width))
-    statistics = F.expr(f"array(count(*), avg(value), min(value), max(value), {covariances})")
-    summary = cells.groupBy("category", "column_no").agg(statistics)
-
-    groups = defaultdict(lambda: np.empty((width, 4 + width)))
-    for value, column_no, numbers in collect_per_category(summary, rows_each=width):
-        groups[value][column_no] = numbers
-    categories = sorted(groups.keys() - {None})
-    table = np.reshape(
-        [groups[value] for value in (*categories, None) if value in groups], (-1, width, 4 + width)
-    )
-    counts = table[:, 0, 0]
-    return Moments(
-        FeatureSpace(list(columns), category_column, categories),
-        counts,
-        means=table[:, :, 1],
-        lows=table[:, :, 2],
-        highs=table[:, :, 3],
-        scatter_within=np.tensordot(counts, table[:, :, 4:], axes=1),
+    products = (f"count(*) * covar_pop(value, row[{other}])" for other in range(len(columns)))
+    return cells.groupBy(*keys, "column_no").agg(
+        F.count("*").alias("count"),
+        F.avg("value").alias("mean"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.expr(f"array({', '.join(products)})").alias("scatter"),
     )
+
+
+def _as_moments(columns: Sequence[str], summary: DataFrame) -> Moments:
+    nothing = [(0, 0, 0.0, 0.0, 0.0, [0.0] * len(columns))] * len(columns)
+    _, counts, *statistics = map(np.array, zip(*(sorted(summary.collect()) or nothing)))
+    return Moments(list(columns), int(counts[0]), *statistics)

@@ -1,58 +1,189 @@
-"""Principal components of standardized features."""
+"""Principal components of standardized numbers and indicators, for any number of categories.
 
+Among the indicators, the correlation matrix is a diagonal less one outer product. A category
+therefore enters only by its diagonal entry, which follows from its count, and by a short vector
+of couplings: its correlations with the numeric features and its factor in that product. Within
+categories of one count, an axis is a combination of those couplings, so a few sums per count stand
+for them all. N rows have at most the square root of 2N different counts.
+"""
+
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.numeric import double_array
 from millrace.operators.fitted import Fitted
-from millrace.operators.moments import Moments
+from millrace.operators.joins import attach, balanced_join
+from millrace.operators.layout import small_frame
+from millrace.operators.moments import CategoryMoments
 from millrace.operators.scaling import Scaler
+from millrace.workspace import materialize
 
 # Loadings this close are equal but for rounding, which must not decide the sign of an axis.
 _TIE = 1e-9
+_NEGLIGIBLE = 1e-13
+_KRYLOV_BLOCKS, _MOST_RESTARTS = 12, 500
 
 
 @dataclass(frozen=True)
 class PrincipalAxes(Fitted):
-    """Unit axes by descending variance, each with its share of the total variance."""
+    """Unit axes by descending variance, each with its share of the total variance.
+
+    ``axes`` has the loadings of the numeric features, and ``origins`` what the indicators add to
+    each coordinate when all are 0. The table ``categories`` has each category's ``loadings``, and
+    the ``steps`` by which the coordinates move when its indicator is 1.
+    """
 
     scaler: Scaler
     axes: list[list[float]]
+    origins: list[float]
     explained_variance: list[float]
+    category_column: str
+    categories: DataFrame
 
     @classmethod
-    def fit(cls, moments: Moments, components: int) -> "PrincipalAxes":
-        """Decompose the correlation matrix. The largest loading of each axis is made positive."""
-        if components > len(moments.space.names):
-            raise ValueError(f"{components} components need at least as many features")
-        covariance = np.nan_to_num(moments.correlation())
-        variances, vectors = np.linalg.eigh(covariance)
-        shares = variances[::-1][:components].clip(min=0) / max(covariance.trace(), 1)
-        axes = [_signed(axis).tolist() for axis in vectors.T[::-1][:components]]
-        return cls(Scaler.standard(moments), axes, shares.tolist())
-
-    def project(self) -> list[Column]:
-        """A row's coordinate on each axis.
-
-        All indicators together add one number that depends only on the row's category. It is
-        looked up, so no vector is built however many categories there are.
-        """
+    def fit(cls, moments: CategoryMoments, components: int) -> "PrincipalAxes":
+        """Find the leading axes. The largest loading of each, the first on ties, is positive."""
+        numeric, width = moments.numeric, len(moments.numeric.columns)
+        if components > width:
+            raise ValueError(f"{components} components need at least as many numeric features")
+        coupled = _coupled(moments, leading=2 * components + width + 2)
+        problem = _ReducedProblem(np.nan_to_num(numeric.correlation()), coupled)
+        variances, vectors = _leading_eigenvectors(problem.multiply, problem.size, components)
+
+        loadings = materialize(problem.category_loadings(vectors), "category-loadings")
+        signs = _signs(vectors[:width].T, loadings, moments.column)
+        per_unit = F.when(moments.varies, F.sqrt((numeric.row_count - 1) / moments.scatter))
+        signed = [F.col("loadings")[at] * sign for at, sign in enumerate(signs)]
+        steps = [F.zeroifnull(loading * per_unit) for loading in signed]
+        origins = loadings.agg(*(F.zeroifnull(F.sum(-moments.share * step)) for step in steps))
+        return cls(
+            Scaler.standard(numeric),
+            (vectors[:width] * signs).T.tolist(),
+            list(origins.first()),
+            (variances.clip(min=0) / max(problem.trace, 1)).tolist(),
+            moments.column,
+            loadings.select(
+                moments.column, F.array(*signed).alias("loadings"), F.array(*steps).alias("steps")
+            ),
+        )
+
+    def project(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Add a row's coordinate on each axis. A null or unseen category has all indicators 0."""
         numbers = list(self.scaler.numeric_columns().values())
-        on, off = np.array(self.scaler.indicators(1)), np.array(self.scaler.indicators(0))
-        slot = F.coalesce(self.scaler.category_index(), F.lit(len(off)))
         coordinates = []
-        for axis in self.axes:
-            loadings = np.array(axis[len(numbers) :])
-            by_category = off @ loadings + np.append((on - off) * loadings, 0.0)
+        for at, (name, axis, origin) in enumerate(zip(names, self.axes, self.origins)):
             terms = (number * loading for number, loading in zip(numbers, axis))
-            coordinates.append(sum(terms, start=double_array(by_category)[slot]))
-        return coordinates
+            coordinates.append(sum(terms, F.zeroifnull(F.col("_steps")[at]) + origin).alias(name))
+        steps = self.categories.select(self.category_column, F.col("steps").alias("_steps"))
+        return attach(rows, steps, self.category_column).select(*rows.columns, *coordinates)
+
+
+def _coupled(moments: CategoryMoments, leading: int) -> DataFrame:
+    """The categories with their ``diagonal``, ``couplings`` and the ``pool`` that stands for them.
+
+    Differences between equally common categories are axes too, but can lead only among the very
+    commonest. So each of the ``leading`` ones is a pool by itself, and nothing is approximated.
+    """
+    numeric, count = moments.numeric, F.col("count")
+    lengths = np.sqrt(np.diag(numeric.scatter)) * numeric.varies
+    factors = [
+        F.col("offsets")[at] / length if length else F.lit(0.0)
+        for at, length in enumerate(lengths.tolist())
+    ]
+    factors.append(F.lit(max(numeric.row_count, 1) ** -0.5))
+    weight = F.zeroifnull(F.try_divide(count, F.sqrt(moments.scatter)))
+    categories = materialize(
+        moments.categories.select(
+            moments.column,
+            count,
+            F.zeroifnull(F.try_divide(count, moments.scatter)).alias("diagonal"),
+            F.array(*(weight * factor for factor in factors)).alias("couplings"),
+        ),
+        "category-couplings",
+    )
+    commonest = [row[0] for row in categories.orderBy(count.desc(), moments.column).head(leading)]
+    rank = F.array_position(F.lit(commonest).cast("array<string>"), F.col(moments.column))
+    return categories.withColumn("pool", F.when(rank > 0, -rank).otherwise(count))
+
+
+class _ReducedProblem:
+    """The correlation matrix in a basis of the numeric features and a few directions per pool."""
+
+    def __init__(self, numeric: np.ndarray, coupled: DataFrame):
+        self._numeric, self._coupled, order = numeric, coupled, len(numeric) + 1
+        sums = (f"sum(couplings[{a}] * couplings[{b}])" for a in range(order) for b in range(order))
+        pools = coupled.groupBy("pool").agg(
+            F.count("*"), F.max("diagonal"), F.expr(f"array({', '.join(sums)})")
+        )
+        *plain, products = pools.toArrow().sort_by("pool").columns
+        self._pools, members, diagonal = (column.to_numpy() for column in plain)
+        grams = products.combine_chunks().flatten().to_numpy().reshape(-1, order, order)
+
+        squares, directions = np.linalg.eigh(grams)
+        self._pool_nos, kept = np.nonzero(squares > _NEGLIGIBLE * squares[:, -1:])
+        lengths = np.sqrt(squares[self._pool_nos, kept])[:, None]
+        self._couplings = directions[self._pool_nos, :, kept] * lengths
+        self._readout = directions[self._pool_nos, :, kept] / lengths
+        self._diagonal = diagonal[self._pool_nos, None]
+        self.size = len(numeric) + len(kept)
+        self.trace = numeric.trace() + members @ (diagonal > 0)
+
+    def multiply(self, vectors: np.ndarray) -> np.ndarray:
+        """The matrix times some column vectors, without building it."""
+        upper, lower = np.split(vectors, [len(self._numeric)])
+        mixed, outer = self._couplings[:, :-1], self._couplings[:, -1:]
+        among_indicators = self._diagonal * lower - outer @ (outer.T @ lower)
+        among_numbers = self._numeric @ upper
+        return np.vstack([among_numbers + mixed.T @ lower, mixed @ upper + among_indicators])
+
+    def category_loadings(self, vectors: np.ndarray) -> DataFrame:
+        """The categories with their ``loadings`` on the given vectors of this basis."""
+        order, components = self._readout.shape[1], vectors.shape[1]
+        mixes = np.zeros((len(self._pools), components, order))
+        lower = vectors[len(self._numeric) :]
+        np.add.at(mixes, self._pool_nos, lower[:, :, None] * self._readout[:, None, :])
+        rows = zip(self._pools.tolist(), mixes.tolist())
+        schema = "pool bigint, mix array<array<double>>"
+        pools = small_frame(self._coupled.sparkSession, rows, schema)
+
+        def loading(axis: int) -> Column:
+            return F.expr(" + ".join(f"mix[{axis}][{at}] * couplings[{at}]" for at in range(order)))
+
+        joined = balanced_join(self._coupled, pools, "pool")
+        loaded = joined.withColumn("loadings", F.array(*map(loading, range(components))))
+        return loaded.drop("pool", "mix", "diagonal", "couplings")
+
+
+def _leading_eigenvectors(
+    multiply: Callable[[np.ndarray], np.ndarray], size: int, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The largest eigenvalues of a symmetric map and their vectors, by restarted block Krylov."""
+    block = min(size, 2 * count + 2)
+    vectors = np.linalg.qr(np.random.default_rng(0).normal(size=(size, block))).Q
+    for _ in range(_MOST_RESTARTS):
+        basis = vectors
+        for _ in range(_KRYLOV_BLOCKS):
+            basis = np.linalg.qr(np.hstack([basis, multiply(basis[:, -block:])])).Q
+        values, rotation = np.linalg.eigh(basis.T @ multiply(basis))
+        values, vectors = values[::-1][:count], basis @ rotation[:, ::-1][:, :block]
+        residuals = multiply(vectors[:, :count]) - vectors[:, :count] * values
+        if np.abs(residuals).max() < _NEGLIGIBLE:
+            break
+    return values, vectors[:, :count]
 
 
-def _signed(axis: np.ndarray) -> np.ndarray:
-    magnitudes = np.abs(axis)
-    leading = np.argmax(magnitudes >= magnitudes.max() - _TIE)
-    return axis * np.sign(axis[leading])
+def _signs(numeric_axes: np.ndarray, loadings: DataFrame, column: str) -> list[float]:
+    """For each axis, the sign of its first loading of the largest magnitude."""
+    entries = [F.col("loadings")[at] for at in range(len(numeric_axes))]
+    peaks = loadings.agg(*(F.zeroifnull(F.max(F.abs(entry))) for entry in entries)).first()
+    signs = []
+    for axis, entry, peak in zip(numeric_axes, entries, peaks):
+        least = max(np.abs(axis).max(), peak) - _TIE
+        leading = axis[np.abs(axis) >= least]
+        if not len(leading):
+            leading = loadings.where(F.abs(entry) >= least).orderBy(column).select(entry).first()
+        signs.append(float(np.sign(leading[0])))
+    return signs

@@ -3,20 +3,21 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numeric import switch_one
-from millrace.operators.categories import category_index
 from millrace.operators.fitted import Fitted
-from millrace.operators.moments import FeatureSpace, Moments
+from millrace.operators.joins import attach
+from millrace.operators.moments import CategoryMoments, Moments
+from millrace.operators.numbering import number_in_order
 
 
 @dataclass(frozen=True)
 class Scaler(Fitted):
-    """Maps each feature to ``(x - origin) / unit``, or to ``constant`` where the unit is 0."""
+    """Maps each column to ``(x - origin) / unit``, or to ``constant`` where the unit is 0."""
 
-    space: FeatureSpace
+    columns: list[str]
     origins: list[float]
     units: list[float]
     constant: float
@@ -25,35 +26,46 @@ class Scaler(Fitted):
     def min_max(cls, moments: Moments) -> "Scaler":
         """To the range 0 to 1; a constant feature becomes 0.5."""
         spans = np.where(moments.varies, moments.high - moments.low, 0.0)
-        return cls(moments.space, moments.low.tolist(), spans.tolist(), 0.5)
+        return cls(moments.columns, moments.low.tolist(), spans.tolist(), 0.5)
 
     @classmethod
     def standard(cls, moments: Moments) -> "Scaler":
         """To mean 0 and sample standard deviation 1; a constant feature becomes 0."""
-        return cls(moments.space, moments.mean.tolist(), moments.deviation.tolist(), 0.0)
+        return cls(moments.columns, moments.mean.tolist(), moments.deviation.tolist(), 0.0)
 
     def numeric_columns(self) -> dict[str, Column]:
-        """The scaled numeric features by name."""
+        """The scaled columns by name."""
         return {
             name: (F.col(name).cast("double") - origin) / unit if unit else F.lit(self.constant)
-            for name, origin, unit in zip(self.space.columns, self.origins, self.units)
+            for name, origin, unit in zip(self.columns, self.origins, self.units)
         }
 
-    def indicators(self, value: int) -> list[float]:
-        """What each category's indicator is scaled to when it is ``value``, 0 or 1."""
-        first = len(self.space.columns)
-        return [
-            (value - origin) / unit if unit else self.constant
-            for origin, unit in zip(self.origins[first:], self.units[first:])
-        ]
-
-    def category_index(self) -> Column:
-        """Which indicator is 1 in a row; null if none is."""
-        if not self.space.categories:
-            return F.lit(None).cast("int")
-        return category_index(F.col(self.space.category_column), self.space.categories)
-
-    def vector(self) -> Column:
-        """All scaled features as one array."""
-        indicators = switch_one(self.category_index(), self.indicators(1), self.indicators(0))
-        return F.concat(F.array(*self.numeric_columns().values()), indicators)
+
+def with_min_max_vector(rows: DataFrame, moments: CategoryMoments, name: str) -> DataFrame:
+    """Add the numeric features and one indicator per category as an array in the unit range."""
+    on = F.when(moments.varies, 1.0).otherwise(0.5)
+    return _with_vector(rows, moments, name, Scaler.min_max(moments.numeric), on, F.lit(0.0))
+
+
+def with_standard_vector(rows: DataFrame, moments: CategoryMoments, name: str) -> DataFrame:
+    """Add the numeric features and one indicator per category as a standardized array."""
+    deviation = F.sqrt(moments.scatter / max(moments.numeric.row_count - 1, 1))
+    on, off = (F.zeroifnull(F.try_divide(value - moments.share, deviation)) for value in (1, 0))
+    return _with_vector(rows, moments, name, Scaler.standard(moments.numeric), on, off)
+
+
+def _with_vector(
+    rows: DataFrame, moments: CategoryMoments, name: str, scaler: Scaler, on: Column, off: Column
+) -> DataFrame:
+    """``on`` and ``off`` are what a category's indicator is scaled to when it is 1 and 0.
+
+    All rows share the array of ``off`` values, which is smaller than a single row of the result.
+    """
+    values = moments.categories.select(moments.column, on.alias("_on"), off.alias("_off"))
+    indexed, _ = number_in_order(values, "_index", moments.column)
+    in_order = F.sort_array(F.collect_list(F.struct("_index", "_off")))
+    background = indexed.agg(in_order["_off"]).scalar()
+    indicators = switch_one(background, F.col("_index").cast("int"), F.col("_on"))
+    vector = F.concat(F.array(*scaler.numeric_columns().values()), indicators)
+    attached = attach(rows, indexed.drop("_off"), moments.column)
+    return attached.select(*rows.columns, vector.alias(name))

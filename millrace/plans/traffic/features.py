@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from millrace.functions.numeric import one_hot
 from millrace.functions.times import calendar_columns
 from millrace.operators import profile
-from millrace.operators.categories import category_index, find_categories
+from millrace.operators.categories import index_by_value
+from millrace.operators.joins import attach
 from millrace.operators.layout import small_frame
 from millrace.operators.moments import measure_moments
 from millrace.operators.scaling import Scaler
@@ -41,9 +42,10 @@ def with_volume_zscore(readings: DataFrame) -> DataFrame:
 
 def with_road_type_one_hot(readings: DataFrame) -> DataFrame:
     """Add the road type's index among those in the data, and its one-hot vector."""
-    categories = find_categories(readings, "road_type")
-    indexed = readings.withColumn("road_index", category_index(F.col("road_type"), categories))
-    return indexed.withColumn("road_type_encoded", one_hot(F.col("road_index"), len(categories)))
+    road_types, size = index_by_value(readings, "road_type", "road_index")
+    index = F.col("road_index").cast("int")
+    encoded = one_hot(index, size).alias("road_type_encoded")
+    return attach(readings, road_types, "road_type").select(*readings.columns, index, encoded)
 
 
 def with_weekday_one_hot(readings: DataFrame) -> DataFrame:

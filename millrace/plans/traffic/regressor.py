@@ -1,23 +1,26 @@
 """The boosted-tree regressor of traffic volume.
 
-Trees see the speed only as one of a few dozen bands, and the other features are small sets. So
-readings fall into a bounded number of cells that no tree can tell apart. Under squared error, a
-cell's mean volume weighted by its size gives the same splits and leaves as its rows would. One
-aggregation of the readings therefore stands in for the hundreds of passes that boosting makes.
+Trees see the speed only as one of a few dozen bands, and the other features are sets. So readings
+fall into cells that no tree can tell apart. Under squared error, a cell's mean volume weighted by
+its size gives the same splits and leaves as its rows would, and one aggregation stands in for the
+hundreds of passes that boosting makes. Trees that see only a share of the readings must draw them
+one by one, and learn from the readings themselves.
 """
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.metrics import target_summary
 from millrace.operators import quantiles
 from millrace.operators.boosting import BoostingSettings, feature_vector, lay_out_for_training
-from millrace.operators.categories import category_index, commonest_categories
+from millrace.operators.categories import index_by_frequency
 from millrace.operators.fitted import Fitted
+from millrace.operators.joins import attach
 from millrace.operators.layout import small_frame
 from millrace.plans.traffic.cleaning import CleanReadings
 from millrace.plans.traffic.training_sets import TARGET, split_sets
@@ -27,15 +30,23 @@ from millrace.workspace import cached
 DEFAULT_SETTINGS = BoostingSettings(max_depth=2, learning_rate=0.4)
 
 _SPEED_BANDS = 32
-_ENCODED_FEATURES = ("speed_band", "road_index", "month", "day_of_week", "hour", "rush_hour")
+_DIGIT_BITS = 5
+_DIGIT_VALUES = 2**_DIGIT_BITS
+_ORDERED_FEATURES = ("speed_band", "month", "day_of_week", "hour", "rush_hour")
 
 
 @dataclass(frozen=True)
 class VolumeEncoding(Fitted):
-    """Speeds as bands of equal frequency, road types as indexes, and the speed that fills a gap."""
+    """Speeds as bands of equal frequency, road types as codes, and the speed that fills a gap.
+
+    Every road type of the train set has a code of its own, counted from 1 by frequency, and 0
+    stands for a null or unseen one. Trees see each base-32 digit of the code as a category, so
+    their cost grows with the logarithm of the number of road types.
+    """
 
     speed_edges: list[float]
-    road_types: list[str]
+    road_types: DataFrame
+    road_type_count: int
     median_speed: float
 
     @classmethod
@@ -47,21 +58,35 @@ class VolumeEncoding(Fitted):
             raise ValueError("there are no rows to train on")
         if median_speed is None:
             median_speed = speeds.values[percents.index(50)]
-        road_types = commonest_categories(train, "road_type")
-        return cls(sorted(set(speeds.values)), road_types, median_speed)
+        road_types, count = index_by_frequency(train, "road_type", "road_rank")
+        return cls(sorted(set(speeds.values)), road_types, count, median_speed)
 
     @property
-    def road_levels(self) -> int:
-        """The number of road indexes. The last stands for a null or unseen road type."""
-        return len(self.road_types) + 1
+    def road_digits(self) -> list[str]:
+        """The columns that hold the digits of a road type's code, lowest first."""
+        digits = math.ceil(max(self.road_type_count.bit_length(), 1) / _DIGIT_BITS)
+        return [f"road_digit_{number}" for number in range(digits)]
+
+    @property
+    def columns(self) -> list[str]:
+        """All that the trees see of an encoded row."""
+        return [*_ORDERED_FEATURES, *self.road_digits]
+
+    def vector(self) -> Column:
+        """Those columns as ``features``."""
+        return feature_vector(self.columns, dict.fromkeys(self.road_digits, _DIGIT_VALUES))
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add ``speed_band`` and ``road_index``."""
+        """Add ``speed_band`` and the digits of the road type."""
         speed = f"coalesce(double(speed), double('{self.median_speed!r}'))"
         band = " + ".join(f"int({speed} > double('{edge!r}'))" for edge in self.speed_edges)
-        index = category_index(F.col("road_type"), self.road_types)
-        road_index = F.coalesce(index, F.lit(len(self.road_types)))
-        return rows.withColumns({"speed_band": F.expr(band), "road_index": road_index})
+        code = F.zeroifnull(F.col("road_rank") + 1)
+        digits = {
+            name: F.shiftright(code, number * _DIGIT_BITS) % _DIGIT_VALUES
+            for number, name in enumerate(self.road_digits)
+        }
+        coded = attach(rows, self.road_types, "road_type")
+        return coded.withColumns({"speed_band": F.expr(band), **digits}).drop("road_rank")
 
 
 @dataclass(frozen=True)
@@ -72,6 +97,8 @@ class Cells:
     to a model's squared error on the cells, it gives exactly its squared error on the readings.
     """
 
+    rows: DataFrame
+    encoding: VolumeEncoding
     frame: DataFrame
     row_count: int
     mean_volume: float
@@ -80,7 +107,7 @@ class Cells:
     @classmethod
     def of(cls, rows: DataFrame, encoding: VolumeEncoding) -> "Cells":
         """Reduce readings that have the six features and a volume."""
-        grouped = encoding.apply(rows).groupBy(*_ENCODED_FEATURES).agg(*target_summary(TARGET))
+        grouped = encoding.apply(rows).groupBy(encoding.columns).agg(*target_summary(TARGET))
         with cached(grouped):
             cell_count, row_count, mean_volume, variance = grouped.selectExpr(
                 "count(*)",
@@ -90,11 +117,14 @@ class Cells:
             ).first()
             if not cell_count:
                 raise ValueError("a set without readings can neither train nor validate a model")
-            # Spark ML takes a feature as a category only if it has no more values than examples.
-            is_category = 1 < encoding.road_levels <= cell_count
-            levels = {"road_index": encoding.road_levels} if is_category else {}
-            examples = grouped.select(feature_vector(_ENCODED_FEATURES, levels), "label", "weight")
-            return cls(lay_out_for_training(examples, cell_count), row_count, mean_volume, variance)
+            frame = _examples(grouped, encoding, cell_count)
+        return cls(rows, encoding, frame, row_count, mean_volume, variance)
+
+    @cached_property
+    def single_readings(self) -> DataFrame:
+        """Like ``frame``, with every reading as an example of its own."""
+        labelled = self.rows.withColumns({"label": F.col(TARGET), "weight": F.lit(1)})
+        return _examples(self.encoding.apply(labelled), self.encoding, self.row_count)
 
     def rmse_by_trees(self, trees: GBTRegressionModel) -> list[float]:
         """The error on the readings of the model cut to its first 1, 2, ... trees, in one pass."""
@@ -115,20 +145,19 @@ class VolumeModel:
     trees: GBTRegressionModel
 
     @classmethod
-    def train(
-        cls, cells: Cells, encoding: VolumeEncoding, settings: BoostingSettings = DEFAULT_SETTINGS
-    ) -> "VolumeModel":
-        """Boost on the cells of a train set. Leaf sizes count readings, not cells."""
+    def train(cls, cells: Cells, settings: BoostingSettings = DEFAULT_SETTINGS) -> "VolumeModel":
+        """Boost on a train set. Leaf sizes and the share that a tree sees count readings."""
         least_share = (settings.min_child_weight - 0.5) / cells.row_count
         regressor = GBTRegressor(
             lossType="squared",
             weightCol="weight",
             predictionCol="predicted_volume",
             minWeightFractionPerNode=min(least_share, math.nextafter(0.5, 0)),
-            maxBins=max(_SPEED_BANDS, encoding.road_levels),
+            maxBins=max(_SPEED_BANDS, _DIGIT_VALUES),
             **settings.estimator_params(),
         )
-        return cls(encoding, regressor.fit(cells.frame))
+        examples = cells.frame if settings.subsample >= 1 else cells.single_readings
+        return cls(cells.encoding, regressor.fit(examples))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write everything that prediction needs to the folder ``path``."""
@@ -143,7 +172,7 @@ class VolumeModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_volume``, in batch or as a stream. Speed and road type may be null."""
-        encoded = self.encoding.apply(rows).select(*rows.columns, feature_vector(_ENCODED_FEATURES))
+        encoded = self.encoding.apply(rows).select(*rows.columns, self.encoding.vector())
         return self.trees.transform(encoded).drop("features")
 
 
@@ -154,7 +183,7 @@ def train_and_validate(
     clean = CleanReadings.of(raw)
     train, validation = split_sets(clean)
     encoding = VolumeEncoding.fit(train, clean.cleaning.median_speed)
-    model = VolumeModel.train(Cells.of(train, encoding), encoding, settings)
+    model = VolumeModel.train(Cells.of(train, encoding), settings)
     model.save(raw.sparkSession, model_path)
     return model.predict(validation).select("reading_id", TARGET, "predicted_volume")
 
@@ -165,7 +194,7 @@ def boosting_curve(
     """Train and validation error after each added tree, with the best place to stop marked."""
     encoding = VolumeEncoding.fit(train)
     sets = Cells.of(train, encoding), Cells.of(validation, encoding)
-    trees = VolumeModel.train(sets[0], encoding, settings).trees
+    trees = VolumeModel.train(sets[0], settings).trees
     train_errors, validation_errors = (cells.rmse_by_trees(trees) for cells in sets)
     best = validation_errors.index(min(validation_errors))
     rows = [
@@ -177,3 +206,11 @@ def boosting_curve(
         "validation_rmse double, is_best boolean"
     )
     return small_frame(train.sparkSession, rows, schema)
+
+
+def _examples(encoded: DataFrame, encoding: VolumeEncoding, count: int) -> DataFrame:
+    """Spark ML wants as many examples as a category has values, so weightless ones are added."""
+    columns = [*encoding.columns, "label", "weight"]
+    zeros = encoded.sparkSession.range(0, _DIGIT_VALUES, 1, 1).select([F.lit(0)] * len(columns))
+    padded = encoded.select(columns).union(zeros)
+    return lay_out_for_training(padded.select(encoding.vector(), "label", "weight"), count)

@@ -42,8 +42,8 @@ def tune_and_register(
 ) -> DataFrame:
     """Run the trials, then save and register the one of least validation error. Returns them all.
 
-    ``fixed`` gives the settings that are not searched. Both sets are reduced to cells once, and
-    every trial shares these.
+    ``fixed`` gives the settings that are not searched. Both sets are encoded once, and every
+    trial shares them.
     """
     train_rows = spark.read.parquet(train_path)
     encoding = VolumeEncoding.fit(train_rows, read_median_speed(spark, train_path))
@@ -51,7 +51,7 @@ def tune_and_register(
     validation = Cells.of(spark.read.parquet(validation_path), encoding)
 
     def fit(settings: Settings) -> tuple[VolumeModel, float]:
-        model = VolumeModel.train(train, encoding, replace(fixed, **settings))
+        model = VolumeModel.train(train, replace(fixed, **settings))
         return model, validation.rmse_by_trees(model.trees)[-1]
 
     trials = minimize(spark, fit, SEARCH_RANGES, trial_count, fixed.seed)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from millrace.operators import selection
 from millrace.operators.fitted import Fitted
 from millrace.operators.layout import small_frame
-from millrace.operators.moments import Moments, measure_moments
+from millrace.operators.moments import CategoryMoments, measure_by_category, measure_moments
+from millrace.operators.numbering import number_in_order
 from millrace.operators.pca import PrincipalAxes
 from millrace.operators.scaling import Scaler
 from millrace.plans.traffic.cleaning import Cleaning, CleanReadings
@@ -36,9 +37,9 @@ def road_feature_rows(clean_rows: DataFrame) -> DataFrame:
     return with_derived(clean_rows.where(_has_road_features()))
 
 
-def road_moments(clean_rows: DataFrame) -> Moments:
+def road_moments(clean_rows: DataFrame) -> CategoryMoments:
     """The moments of log volume, speed, rush hour and an indicator per road type."""
-    return measure_moments(road_feature_rows(clean_rows), ROAD_FEATURES, "road_type")
+    return measure_by_category(road_feature_rows(clean_rows), ROAD_FEATURES, "road_type")
 
 
 def _has_road_features() -> Column:
@@ -59,23 +60,28 @@ class PcaFeatures(Fitted):
 
     def apply(self, readings: DataFrame, key: str) -> DataFrame:
         """``key``, components and volume of the typed readings that the cleaning keeps."""
-        coordinates = dict(zip(COMPONENTS, self.principal.project()))
-        rows = road_feature_rows(self.cleaning.apply(readings)).withColumns(coordinates)
+        rows = self.principal.project(road_feature_rows(self.cleaning.apply(readings)), COMPONENTS)
         return rows.select(key, *COMPONENTS, "traffic_volume")
 
     def loadings(self, spark: SparkSession) -> DataFrame:
         """A row per component and feature, both from 1; none at all if no feature varies."""
-        names, shares = self.principal.scaler.space.names, self.principal.explained_variance
-        rows = [
-            (component, feature_no, name, loading, share)
-            for component, (axis, share) in enumerate(zip(self.principal.axes, shares), start=1)
-            for feature_no, (name, loading) in enumerate(zip(names, axis), start=1)
-        ]
-        schema = (
-            "component int, feature_no int, feature_name string, loading double, "
-            "explained_variance double"
+        first_indicator, shares = len(ROAD_FEATURES) + 1, self.principal.explained_variance
+        numeric = zip(range(1, first_indicator), ROAD_FEATURES, zip(*self.principal.axes))
+        road_types, _ = number_in_order(self.principal.categories, "number", "road_type")
+        indicators = road_types.select(
+            F.col("number") + first_indicator,
+            F.concat(F.lit("road_type="), "road_type"),
+            "loadings",
+        )
+        schema = "feature_no bigint, feature_name string, loadings array<double>"
+        entries = small_frame(spark, numeric, schema).union(indicators).where(F.lit(any(shares)))
+        return entries.select("*", F.posexplode("loadings").alias("at", "loading")).select(
+            (F.col("at") + 1).alias("component"),
+            F.col("feature_no").cast("int"),
+            "feature_name",
+            "loading",
+            F.lit(shares)[F.col("at")].alias("explained_variance"),
         )
-        return small_frame(spark, rows if any(shares) else [], schema)
 
 
 def fitted_path(output_path: str) -> str:

@@ -1,18 +1,22 @@
 """Moments, scalers, principal axes and screening, against numpy and Spark ML on full vectors."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.ml.feature import PCA, MinMaxScaler, StandardScaler
 from pyspark.ml.linalg import Vectors
 
-from millrace.operators import categories, selection
+from millrace.operators import selection
+from millrace.operators.categories import index_by_frequency, index_by_value
 from millrace.operators.layout import small_frame
-from millrace.operators.moments import measure_moments
+from millrace.operators.moments import measure_by_category, measure_moments
 from millrace.operators.pca import PrincipalAxes
-from millrace.operators.scaling import Scaler
+from millrace.operators.scaling import with_min_max_vector, with_standard_vector
 
 COLUMNS = ["far", "echo", "flat", "noise"]
+AXES = ["first", "second", "third"]
 SCHEMA = "id int, far double, echo double, flat double, noise double, kind string"
 
 # In code point order, which differs from UTF-16 order for the last two.
@@ -42,7 +46,7 @@ def frame(spark, rows):
 
 @pytest.fixture(scope="module")
 def moments(frame):
-    return measure_moments(frame, COLUMNS, "kind")
+    return measure_by_category(frame, COLUMNS, "kind")
 
 
 def through_spark_ml(spark, matrix, *estimators) -> np.ndarray:
@@ -57,41 +61,86 @@ def in_id_order(frame, *columns) -> np.ndarray:
     return np.array([row[1:] for row in sorted(frame.select("id", *columns).collect())]).squeeze()
 
 
-def test_moments_cover_indicators_that_are_never_built(moments, matrix):
-    assert moments.space.categories == KINDS
-    assert_allclose(moments.mean, matrix.mean(axis=0))
-    assert_allclose(moments.deviation, matrix.std(axis=0, ddof=1), atol=1e-9)
-    varying = moments.varies
-    assert np.isnan(moments.correlation()[~varying]).all()
-    measured = moments.correlation()[np.ix_(varying, varying)]
-    assert_allclose(measured, np.corrcoef(matrix[:, varying].T), atol=1e-9)
+def test_moments_cover_indicators_that_are_never_built(frame, moments, matrix):
+    numeric, varying = moments.numeric, moments.numeric.varies
+    assert np.isnan(numeric.correlation()[~varying]).all()
+    measured = numeric.correlation()[np.ix_(varying, varying)]
+    assert_allclose(measured, np.corrcoef(matrix[:, :4][:, varying].T), atol=1e-9)
+    deviation = np.where(np.ptp(matrix, axis=0) > 0, matrix.std(axis=0, ddof=1), np.inf)
+    found = in_id_order(with_standard_vector(frame, moments, "vector"), "vector")
+    assert_allclose(found, (matrix - matrix.mean(axis=0)) / deviation, atol=1e-8)
 
 
 def test_min_max_vectors_equal_those_of_spark_ml(spark, frame, moments, matrix):
-    found = in_id_order(frame, Scaler.min_max(moments).vector())
+    found = in_id_order(with_min_max_vector(frame, moments, "vector"), "vector")
     assert_allclose(found, through_spark_ml(spark, matrix, MinMaxScaler()), atol=1e-9)
 
 
+def full_axes(principal: PrincipalAxes) -> np.ndarray:
+    indicators = [row.loadings for row in sorted(principal.categories.collect())]
+    return np.hstack([principal.axes, np.transpose(indicators)])
+
+
 def test_principal_components_equal_those_of_spark_ml_but_for_sign(spark, frame, moments, matrix):
     principal = PrincipalAxes.fit(moments, 3)
-    found = in_id_order(frame, *principal.project())
+    found = in_id_order(principal.project(frame, AXES), *AXES)
     expected = through_spark_ml(spark, matrix, StandardScaler(withMean=True), PCA(k=3))
     assert_allclose(found, expected * np.sign(found[0] * expected[0]), atol=1e-7)
-    assert all(max(axis, key=abs) > 0 for axis in principal.axes)
-    assert_allclose(principal.explained_variance, found.var(axis=0, ddof=1) / moments.varies.sum())
+    assert all(max(axis, key=abs) > 0 for axis in full_axes(principal))
+    assert_allclose(principal.explained_variance, found.var(axis=0, ddof=1) / (3 + len(KINDS)))
+
+
+@pytest.mark.parametrize("numbers_vary", [True, False])
+def test_pooling_equally_common_categories_changes_no_axis(spark, numbers_vary):
+    """With constant numbers, the leading axes are tied differences between categories."""
+    draws = np.random.default_rng(5)
+    kinds = np.repeat(np.arange(300), draws.integers(1, 6, 300))
+    numbers = (draws.normal(size=(len(kinds), 4)) + np.sin(kinds)[:, None]) * numbers_vary
+    rows = [(at, *numbers[at].tolist(), f"{kind:03}") for at, kind in enumerate(kinds)]
+    moments = measure_by_category(small_frame(spark, rows, SCHEMA), COLUMNS, "kind")
+    principal = PrincipalAxes.fit(moments, 3)
+
+    with np.errstate(invalid="ignore"):
+        correlation = np.nan_to_num(np.corrcoef(np.hstack([numbers, np.eye(300)[kinds]]).T))
+    variances, axes = np.linalg.eigvalsh(correlation)[:-4:-1], full_axes(principal)
+    assert_allclose(principal.explained_variance, variances / correlation.trace())
+    assert_allclose(axes @ correlation, axes * variances[:, None], atol=1e-9)
+    assert_allclose(axes @ axes.T, np.eye(3), atol=1e-9)
+
+
+def test_thirty_thousand_categories_are_all_indexed_scaled_and_projected(spark):
+    kind = "if(id % 3 = 0, 'usual', string(id)) AS kind"
+    numbers = "sin(id) + id % 3 AS far", "sin(id) AS echo", "1d AS flat", "cos(id * id) AS noise"
+    frame = spark.range(45_000).selectExpr("id", *numbers, kind)
+    names = sorted(row.kind for row in frame.select("kind").distinct().collect())
+    index, size = index_by_value(frame, "kind", "index")
+    assert (size, sorted(index.collect())) == (30_001, list(zip(names, range(30_001))))
+    assert index_by_frequency(frame, "kind", "index")[0].where("index = 0").first().kind == "usual"
+
+    moments = measure_by_category(frame, COLUMNS, "kind")
+    vector = with_min_max_vector(frame.where("id = 44999"), moments, "vector").first().vector
+    assert vector[4:] == [float(name == "44999") for name in names]
+
+    principal = PrincipalAxes.fit(moments, 3)
+    found, axes = in_id_order(principal.project(frame, AXES), *AXES), full_axes(principal)
+    assert_allclose(axes @ axes.T, np.eye(3), atol=1e-9)
+    assert_allclose(found.mean(axis=0), 0, atol=1e-9)
+    assert_allclose(np.cov(found.T), np.diag(principal.explained_variance) * 30_004, atol=1e-8)
 
 
 def test_fitted_values_survive_saving_to_the_bit(spark, moments, tmp_path):
     principal = PrincipalAxes.fit(moments, 2)
     principal.save(spark, f"{tmp_path}/axes.json")
-    assert PrincipalAxes.load(spark, f"{tmp_path}/axes.json") == principal
+    loaded = PrincipalAxes.load(spark, f"{tmp_path}/axes.json")
+    assert replace(loaded, categories=None) == replace(principal, categories=None)
+    assert sorted(loaded.categories.collect()) == sorted(principal.categories.collect())
 
 
 def test_a_single_row_is_constant_in_every_feature(spark, rows):
     single = small_frame(spark, [(*rows[0][:5], "a")], SCHEMA)
-    moments = measure_moments(single, COLUMNS, "kind")
-    scaled = single.select(Scaler.min_max(moments).vector(), Scaler.standard(moments).vector())
-    assert scaled.first() == ([0.5] * 5, [0.0] * 5)
+    moments = measure_by_category(single, COLUMNS, "kind")
+    assert with_min_max_vector(single, moments, "vector").first().vector == [0.5] * 5
+    assert with_standard_vector(single, moments, "vector").first().vector == [0.0] * 5
 
 
 def test_both_ways_to_correlate_agree(frame, matrix):
@@ -109,12 +158,3 @@ def test_a_dropped_feature_still_makes_later_ones_redundant():
         ("c", "correlated", "b", -0.92),
         ("d", "constant", None, None),
     ]
-
-
-def test_too_many_categories_are_refused_for_vectors_and_pooled_for_trees(spark):
-    most = categories.MAX_CATEGORIES
-    ids = spark.range(most + 5).selectExpr(f"if(id < {most}, string(id), 'usual') AS kind")
-    commonest = categories.commonest_categories(ids, "kind")
-    assert (len(commonest), commonest[-1]) == (most, "usual")
-    with pytest.raises(ValueError, match="categories"):
-        categories.find_categories(ids, "kind")

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import balanced_join
+from millrace.operators.joins import attach, balanced_join
 from millrace.operators.layout import estimated_bytes
 from millrace.session import session_options
 from millrace.workspace import materialize
@@ -52,5 +52,11 @@ def test_a_hot_key_is_spread_over_partitions(spark, skewed, even, hot_side):
     assert max(map(places.count, set(places))) < len(places) / 2
 
 
+@pytest.mark.parametrize("limit", [0, 10**6], ids=["shuffled", "broadcast"])
+def test_attaching_keeps_rows_without_a_partner_or_a_key(skewed, even, limit):
+    lookup = even.where("name < 400")
+    assert_rows(attach(skewed, lookup, "key", limit), skewed.join(lookup, "key", "left"))
+
+
 def test_an_empty_side_gives_no_rows(skewed, even):
     assert balanced_join(skewed.where("fact < 0"), even, "key", broadcast_limit=0).isEmpty()

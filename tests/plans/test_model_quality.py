@@ -21,3 +21,14 @@ def test_the_regressor_is_far_better_than_any_constant(spark, data_dir):
     rows = traffic.volume_regressor(spark, data_dir).collect()
     deviation = statistics.pstdev(row.traffic_volume for row in rows)
     assert rmse(row[1:] for row in rows) <= 0.4 * deviation
+
+
+def test_the_curve_falls_far_below_the_error_of_the_mean(spark, data_dir):
+    curve = sorted(traffic.boosting_curve(spark, data_dir).collect())
+    assert [row.round_no for row in curve] == list(range(1, 101))
+    assert curve[-1].train_rmse < curve[0].train_rmse
+    rows = traffic.train_and_validation_sets(spark, data_dir).collect()
+    mean = statistics.mean(row.traffic_volume for row in rows if row.split == "train")
+    baseline = rmse((row.traffic_volume, mean) for row in rows if row.split != "train")
+    [best] = [row for row in curve if row.is_best]
+    assert best.validation_rmse <= 0.7 * baseline
