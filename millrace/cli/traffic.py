@@ -14,14 +14,19 @@ from millrace.cli.options import (
     Quarantine,
     Registry,
     Reports,
+    ServedModel,
+    ServingRegistry,
     StreamOutput,
+    served_folder,
 )
 from millrace.plans.traffic import (
     features,
     readings,
     regressor,
+    routing,
     saved_models,
     search,
+    serving,
     training_sets,
     vectors,
 )
@@ -32,8 +37,10 @@ from millrace.sources.csv_files import read_lines
 from millrace.sources.tables import read_parquet, read_stream
 from millrace.streaming import traffic as streams
 from millrace.streaming.runner import StreamRunner
+from millrace.workspace import materialize
 
 CounterFiles = Annotated[str, "headerless CSV files of time, volume, speed and road type"]
+BadLines = Annotated[str, "Parquet folder for lines with broken quotes or another field count"]
 CounterLines = Annotated[str, "folder in which Parquet files of counter lines arrive"]
 TrainSet = Annotated[str, "Parquet folder of the train set"]
 ValidationSet = Annotated[str, "Parquet folder of the validation set"]
@@ -50,12 +57,13 @@ def clean(
     spark: SparkSession,
     *,
     source: CounterFiles,
+    bad_lines: BadLines,
     output: Output,
     rank_error: Annotated[float, "share of rank by which medians and bounds may be off"] = 0.0,
     fitted: Annotated[str | None, "cleaning.json of an earlier report, to apply as it is"] = None,
 ) -> None:
     """Write the readings typed, deduplicated, median-filled and trimmed of volume outliers."""
-    raw = read_counter_files(spark, source)
+    raw = read_counter_files(spark, source, bad_lines)
     if fitted:
         distinct = readings.distinct(readings.typed(raw))
         cleaned = CleanReadings(distinct, Cleaning.load(spark, fitted))
@@ -64,14 +72,19 @@ def clean(
     write_parquet(cleaned.rows, output)
 
 
-def drop_constants(spark: SparkSession, *, source: CounterFiles, output: Output) -> None:
+def drop_constants(
+    spark: SparkSession, *, source: CounterFiles, bad_lines: BadLines, output: Output
+) -> None:
     """Write the clean readings and their calendar features, without columns that never vary."""
-    features.drop_constant_columns(CleanReadings.of(read_counter_files(spark, source)).rows, output)
+    cleaned = CleanReadings.of(read_counter_files(spark, source, bad_lines))
+    features.drop_constant_columns(cleaned.rows, output)
 
 
-def report(spark: SparkSession, *, source: CounterFiles, output: Reports) -> None:
+def report(
+    spark: SparkSession, *, source: CounterFiles, bad_lines: BadLines, output: Reports
+) -> None:
     """Write what conversion loses, what cleaning fits and changes, and a summary of the rest."""
-    raw = read_counter_files(spark, source)
+    raw = read_counter_files(spark, source, bad_lines)
     cleaned = CleanReadings.of(raw)
     cleaned.cleaning.save(spark, f"{output}/cleaning.json")
     write_parquet(readings.cast_report(raw), f"{output}/conversion")
@@ -80,41 +93,63 @@ def report(spark: SparkSession, *, source: CounterFiles, output: Reports) -> Non
 
 
 def pca_features(
-    spark: SparkSession, *, source: CounterFiles, output: Output, quarantine: Quarantine
+    spark: SparkSession,
+    *,
+    source: CounterFiles,
+    bad_lines: BadLines,
+    output: Output,
+    quarantine: Quarantine,
 ) -> None:
     """Write three principal components and the volume of every clean reading."""
-    vectors.write_pca_features(read_counter_files(spark, source), output, quarantine)
+    vectors.write_pca_features(read_counter_files(spark, source, bad_lines), output, quarantine)
 
 
 def scaled_features(
     spark: SparkSession,
     *,
     source: Annotated[str, "headerless CSV files of time, volume and speed"],
+    bad_lines: BadLines,
     output: Output,
     quarantine: Quarantine,
 ) -> None:
     """Write min-max scaled log, hour and interaction features, without redundant ones."""
-    raw = read_counter_files(spark, source, MEASURED_FIELDS)
+    raw = read_counter_files(spark, source, bad_lines, MEASURED_FIELDS)
     vectors.write_scaled_features(raw, output, quarantine)
 
 
+def route(
+    spark: SparkSession,
+    *,
+    source: Annotated[str, "headerless CSV files, each of three or of four fields"],
+    output: Annotated[str, "folder for the tables pca, scaled and files"],
+    quarantine: Annotated[str, "folder for the lines and readings that are set aside"],
+) -> None:
+    """Feed each counter file to the feature job of its width, and account for its lines."""
+    lines = materialize(read_lines(spark, source), "counter-lines")
+    write_parquet(routing.route_files(lines, output, quarantine), f"{output}/files")
+
+
 def split(
     spark: SparkSession,
     *,
     source: CounterFiles,
+    bad_lines: BadLines,
     train: TrainSet,
     validation: ValidationSet,
     quarantine: Quarantine,
     numbered: Annotated[bool, "lines end in an id, which fixes their set for good"] = False,
 ) -> None:
     """Write the train and validation sets of the volume regressor."""
-    raw = read_counter_files(spark, source, numbered=numbered)
+    raw = read_counter_files(spark, source, bad_lines, numbered=numbered)
     training_sets.write_sets(raw, train, validation, quarantine)
 
 
-def train(spark: SparkSession, *, source: CounterFiles, model: Model, output: Output) -> None:
+def train(
+    spark: SparkSession, *, source: CounterFiles, bad_lines: BadLines, model: Model, output: Output
+) -> None:
     """Train and save the regressor without tuning, and write its validation predictions."""
-    write_parquet(regressor.train_and_validate(read_counter_files(spark, source), model), output)
+    raw = read_counter_files(spark, source, bad_lines)
+    write_parquet(regressor.train_and_validate(raw, model), output)
 
 
 def boosting_curve(
@@ -138,11 +173,28 @@ def tune(
     search.tune_and_register(spark, train, validation, model, registry, trials)
 
 
+def predict(
+    spark: SparkSession,
+    *,
+    source: Annotated[str, "Parquet folder of requests, with the features of the train set"],
+    registry: Registry,
+    output: Annotated[str, "JSON folder to overwrite"],
+    model: Annotated[str, "name in the registry (default: %(default)s)"] = search.MODEL_NAME,
+) -> None:
+    """Answer prediction requests with the newest registered model."""
+    serving.answer_requests(spark, registry, model, source, output)
+
+
 def compare_imported(
-    spark: SparkSession, *, source: CounterFiles, trees: ModelTrees, output: Output
+    spark: SparkSession,
+    *,
+    source: CounterFiles,
+    bad_lines: BadLines,
+    trees: ModelTrees,
+    output: Output,
 ) -> None:
     """Write the error of every model trained elsewhere, with the best one marked."""
-    rows = CleanReadings.of(read_counter_files(spark, source)).rows
+    rows = CleanReadings.of(read_counter_files(spark, source, bad_lines)).rows
     write_parquet(saved_models.compare(rows, read_parquet(spark, trees, "model_trees")), output)
 
 
@@ -180,16 +232,17 @@ def stream_predictions(
     spark: SparkSession,
     *,
     source: CounterLines,
-    model: Model,
+    model: ServedModel,
     output: StreamOutput,
     checkpoint: Checkpoint,
+    registry: ServingRegistry = None,
     interval: Interval = None,
     files_per_batch: FilesPerBatch = None,
 ) -> None:
     """Predict the volume of counter lines as they arrive."""
     lines = read_stream(spark, source, "traffic_csv_lines", files_per_batch)
-    runner = StreamRunner(checkpoint, interval)
-    streams.stream_predictions(lines, model, output, runner).awaitTermination()
+    folder, runner = served_folder(spark, model, registry), StreamRunner(checkpoint, interval)
+    streams.stream_predictions(lines, folder, output, runner).awaitTermination()
 
 
 JOBS = (
@@ -199,10 +252,12 @@ JOBS = (
     report,
     pca_features,
     scaled_features,
+    route,
     split,
     train,
     boosting_curve,
     tune,
+    predict,
     compare_imported,
     stream_distinct,
     stream_features,

@@ -14,6 +14,7 @@ from millrace.operators.joins import balanced_join
 from millrace.operators.layout import evaluate_once, spread
 from millrace.plans.fraud.transactions import EXPORT_FEATURES, EXPORT_LABEL, FEATURES
 from millrace.sinks.folders import write_with_quarantine
+from millrace.sources.csv_files import first_lines
 from millrace.workspace import materialize
 
 # The types that a column can be inferred to have. Each numeric one includes those before it.
@@ -90,10 +91,8 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
 
 def _headers(lines: DataFrame) -> DataFrame:
     """The first line of each file that is not blank. ``names`` is null if it is broken."""
-    first = _not_blank(lines).groupBy("file_id").agg(
-        F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("header")
-    )
-    named = first.withColumn("names", F.transform(split_fields(F.col("header")), _name_text))
+    first = first_lines(lines).withColumnRenamed("line_id", "header_id")
+    named = first.withColumn("names", F.transform(split_fields(F.col("line_text")), _name_text))
     return named.select("file_id", "header_id", "names", F.array_size("names").alias("width"))
 
 

@@ -25,6 +25,7 @@ _CONVERSIONS = {
     "road_type": "nullif(road_type, '')",
 }
 _TYPED_FIELDS = ", ".join(f"{conversion} AS {name}" for name, conversion in _CONVERSIONS.items())
+TYPED_READINGS = f"SELECT reading_id, {_TYPED_FIELDS} FROM traffic_readings"
 
 _DERIVED = """
     year(reading_time)::INTEGER AS year, month(reading_time)::INTEGER AS month,
@@ -42,10 +43,10 @@ def _percentile(table: str, column: str, percent: int) -> str:
             QUALIFY 100 * count(*) OVER (ORDER BY {column}) >= {percent} * count(*) OVER ()))"""
 
 
-def _cleaning(fields: tuple[str, ...]) -> str:
+def _cleaning(fields: tuple[str, ...], typed: str = TYPED_READINGS) -> str:
     """Common table expressions that end in ``clean`` and, with derived features, ``enriched``."""
     return f"""
-typed AS MATERIALIZED (SELECT reading_id, {_TYPED_FIELDS} FROM traffic_readings),
+typed AS MATERIALIZED ({typed}),
 once AS MATERIALIZED (
     SELECT min(reading_id) AS reading_id, {", ".join(fields)}, count(*) AS copies
     FROM typed GROUP BY ALL),
@@ -69,7 +70,6 @@ def _for_each(names: tuple[str, ...], select: str) -> str:
 
 _WITH = f"WITH RECURSIVE {_cleaning(FIELDS)}"
 
-TYPED_READINGS = f"SELECT reading_id, {_TYPED_FIELDS} FROM traffic_readings"
 DISTINCT_READINGS = f"{_WITH} SELECT * FROM once"
 CLEAN_READINGS = f"{_WITH} SELECT * FROM clean"
 
@@ -227,3 +227,31 @@ errors AS (
     FROM margins JOIN clean ON row_no = reading_id GROUP BY model_id)
 SELECT *, row_number() OVER (ORDER BY rmse, model_id) = 1 AS is_best FROM errors
 """
+
+
+def _feature_lines(fields: tuple[str, ...], usable: str) -> str:
+    """The ids that a feature job keeps of the lines in ``placed`` files of its width."""
+    typed = f"""SELECT line_id AS reading_id, {", ".join(FIELDS)} FROM placed
+        WHERE is_accepted AND width = {len(fields)}"""
+    return f"WITH {_cleaning(fields, typed)} SELECT reading_id FROM clean WHERE {usable}"
+
+
+_PCA_LINES = _feature_lines(FIELDS, "speed IS NOT NULL AND traffic_volume >= 0")
+_SCALED_LINES = _feature_lines(
+    MEASURED_FIELDS, "reading_time IS NOT NULL AND speed > -1 AND traffic_volume > -1"
+)
+
+FILE_ROUTES = f"""
+WITH placed AS MATERIALIZED (
+    SELECT *, first_value(field_count) OVER (PARTITION BY file_id ORDER BY line_id) AS width,
+        coalesce(width IN (3, 4) AND field_count = width, false) AS is_accepted
+    FROM ({PARSED_LINES}))
+SELECT file_id, width,
+    CASE width WHEN 4 THEN 'pca' WHEN 3 THEN 'scaled' ELSE 'refused' END AS route,
+    count(*) FILTER (is_accepted) AS accepted_lines,
+    count(*) FILTER (NOT is_accepted) AS quarantined_lines,
+    count(reading_id) AS feature_rows
+FROM (SELECT DISTINCT file_id FROM traffic_csv_lines) LEFT JOIN placed USING (file_id)
+LEFT JOIN (({_PCA_LINES}) UNION ALL ({_SCALED_LINES})) ON reading_id = line_id
+GROUP BY file_id, width
+"""

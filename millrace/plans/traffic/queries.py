@@ -1,16 +1,19 @@
 """The traffic jobs and reports run on a data folder, with their outputs in a scratch folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.operators.layout import spread
-from millrace.operators.scaling import Scaler
+from millrace.operators.scaling import with_min_max_vector, with_standard_vector
 from millrace.plans.traffic import (
     cleaning,
     features,
     readings,
     regressor,
+    routing,
     saved_models,
     search,
+    serving,
     training_sets,
     vectors,
 )
@@ -26,6 +29,13 @@ def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.ingest_lines(lines, f"{folder}/readings", f"{folder}/quarantine")
 
 
+def file_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed each counter file to the feature job of its width; return what became of its lines."""
+    folder = scratch_folder(spark, "traffic-routing")
+    lines = read_table(spark, data_dir, "traffic_csv_lines")
+    return routing.route_files(lines, f"{folder}/features", f"{folder}/quarantine")
+
+
 def typed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its fields converted, null where they are unreadable."""
     return readings.typed(_raw(spark, data_dir))
@@ -113,15 +123,17 @@ def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def min_max_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log volume, speed, rush hour and road type indicators, scaled to the unit range."""
     clean = clean_readings(spark, data_dir)
-    vector = Scaler.min_max(vectors.road_moments(clean)).vector().alias("features_scaled")
-    return vectors.road_feature_rows(clean).select("reading_id", vector, "traffic_volume")
+    rows, name = vectors.road_feature_rows(clean), "features_scaled"
+    scaled = with_min_max_vector(rows, vectors.road_moments(clean), name)
+    return scaled.select("reading_id", name, "traffic_volume")
 
 
 def standardized_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log volume, speed, rush hour and road type indicators, with mean 0 and deviation 1."""
     clean = clean_readings(spark, data_dir)
-    vector = Scaler.standard(vectors.road_moments(clean)).vector().alias("features_standardized")
-    return vectors.road_feature_rows(clean).select("reading_id", vector, "traffic_volume")
+    rows, name = vectors.road_feature_rows(clean), "features_standardized"
+    standardized = with_standard_vector(rows, vectors.road_moments(clean), name)
+    return standardized.select("reading_id", name, "traffic_volume")
 
 
 def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,10 +167,20 @@ def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the two sets, search the regressor's settings and register the best trial."""
-    folder = scratch_folder(spark, "traffic-tuning")
-    set_paths = f"{folder}/train", f"{folder}/validation"
-    training_sets.write_sets(_raw(spark, data_dir), *set_paths, f"{folder}/quarantine")
-    return search.tune_and_register(spark, *set_paths, f"{folder}/best-model", f"{folder}/registry")
+    return _tune(spark, data_dir, scratch_folder(spark, "traffic-tuning"))
+
+
+def tune_deploy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune and register, then let the registered model answer validation rows and new lines."""
+    folder = scratch_folder(spark, "traffic-deployment")
+    _tune(spark, data_dir, folder)
+    columns = *training_sets.FEATURES, training_sets.TARGET
+    validation = spark.read.parquet(f"{folder}/validation").select("split", "reading_id", *columns)
+    lines = serving.line_requests(spread(read_table(spark, data_dir, "traffic_csv_lines")))
+    requests = validation.union(lines.select(F.lit("new"), "line_id", *columns))
+    requests.toDF("source", "row_id", *columns).write.parquet(f"{folder}/requests")
+    paths = f"{folder}/requests", f"{folder}/answers"
+    return serving.answer_requests(spark, f"{folder}/registry", search.MODEL_NAME, *paths)
 
 
 def saved_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,5 +189,11 @@ def saved_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_models.compare(clean_readings(spark, data_dir), model_trees)
 
 
+def _tune(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    set_paths = f"{folder}/train", f"{folder}/validation"
+    training_sets.write_sets(_raw(spark, data_dir), *set_paths, f"{folder}/quarantine")
+    return search.tune_and_register(spark, *set_paths, f"{folder}/best-model", f"{folder}/registry")
+
+
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "traffic_readings"))

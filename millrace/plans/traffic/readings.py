@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import casts
-from millrace.functions.csv_text import split_fields, unescape
-from millrace.operators.layout import evaluate_once
 from millrace.operators.profile import per_column
-from millrace.sinks.folders import write_with_quarantine
-from millrace.sources.csv_files import read_headerless_csv, scan_position
+from millrace.sinks.folders import write_parquet, write_with_quarantine
+from millrace.sources.csv_files import name_fields, read_headerless_csv
 
 # The fields of a reading in the order of a counter file. Some counters send no road type.
 FIELDS = ("reading_time", "traffic_volume", "speed", "road_type")
@@ -25,15 +23,29 @@ _CONVERSIONS = {
 
 
 def read_counter_files(
-    spark: SparkSession, path: str, fields: Sequence[str] = FIELDS, numbered: bool = False
+    spark: SparkSession,
+    path: str,
+    bad_lines_path: str,
+    fields: Sequence[str] = FIELDS,
+    numbered: bool = False,
 ) -> DataFrame:
     """Read headerless counter files as text, with a ``reading_id`` for every line.
 
-    ``numbered`` files carry that id behind the fields. Otherwise it is the place in the scan.
+    ``numbered`` files carry that id behind the fields. Otherwise it is the place in the scan. No
+    line is padded or cut: those with broken quotes, another number of fields or an unreadable id
+    overwrite the Parquet folder ``bad_lines_path``, with their text and ``reason``.
     """
-    lines = read_headerless_csv(spark, path, [*fields, "reading_id"] if numbered else fields)
-    reading_id = F.col("reading_id").cast("bigint") if numbered else scan_position()
-    return lines.select(reading_id.alias("reading_id"), *fields)
+    names = [*fields, "reading_id"] if numbered else fields
+    reading_id = F.col("reading_id").try_cast("bigint") if numbered else F.col("line_id")
+    reason = (
+        F.when(F.isnull("field_count"), "bad_quotes")
+        .when(F.col("field_count") != len(names), "bad_field_count")
+        .when(reading_id.isNull(), "bad_id")
+    )
+    lines = read_headerless_csv(spark, path, names).withColumn("reason", reason)
+    bad_lines = lines.dropna(subset="reason").select("line_id", "file_id", "reason", "line_text")
+    write_parquet(bad_lines, bad_lines_path)
+    return lines.where(F.isnull("reason")).select(reading_id.alias("reading_id"), *fields)
 
 
 def typed(raw: DataFrame) -> DataFrame:
@@ -78,20 +90,12 @@ def cast_report(raw: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every counter line that is not blank, with its ``status`` and, if ok, its typed fields."""
-    text = F.col("line_text")
-    split = evaluate_once(lines.where(~casts.is_blank(text)), fields=split_fields(text))
-    field_count = F.array_size("fields")
-    fits = field_count.isin(len(MEASURED_FIELDS), len(FIELDS))
-    status = F.when(F.isnull("fields"), "bad_quotes").when(fits, "ok").otherwise("bad_field_count")
-    named = split.select(
-        "line_id",
-        "file_id",
-        status.alias("status"),
-        field_count.alias("field_count"),
-        *(F.when(fits, F.get("fields", at)).alias(name) for at, name in enumerate(FIELDS)),
-        "line_text",
-    )
-    return typed(named.withColumn("road_type", unescape(F.col("road_type"))))
+    count = F.col("field_count")
+    fits = count.isin(len(MEASURED_FIELDS), len(FIELDS))
+    status = F.when(count.isNull(), "bad_quotes").when(fits, "ok").otherwise("bad_field_count")
+    values = (F.when(fits, F.col(name)).alias(name) for name in FIELDS)
+    columns = "line_id", "file_id", status.alias("status"), count, *values, "line_text"
+    return typed(name_fields(lines, FIELDS).select(*columns))
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:

@@ -36,6 +36,12 @@ class ModelRegistry:
         """The numbers of the registered versions, oldest first."""
         return files.numbered_folders(self._spark, f"{self._path}/{name}", "version", _METRICS)
 
+    def current_version(self, name: str) -> int:
+        """The number of the newest version."""
+        if not (versions := self.versions(name)):
+            raise LookupError(f"no model is registered as {name!r} in {self._path}")
+        return versions[-1]
+
     def model_path(self, name: str, version: int | None = None) -> str:
         """Where to load a version from, by default the current one."""
         return f"{self._folder(name, version)}/model"
@@ -45,7 +51,4 @@ class ModelRegistry:
         return files.read_json(self._spark, f"{self._folder(name, version)}/{_METRICS}")
 
     def _folder(self, name: str, version: int | None) -> str:
-        version = version or max(self.versions(name), default=None)
-        if version is None:
-            raise LookupError(f"no model is registered as {name!r} in {self._path}")
-        return f"{self._path}/{name}/version={version}"
+        return f"{self._path}/{name}/version={version or self.current_version(name)}"

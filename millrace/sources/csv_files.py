@@ -5,6 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.casts import is_blank
+from millrace.functions.csv_text import split_fields, unescape
+from millrace.operators.joins import broadcast_if_small
+from millrace.operators.layout import evaluate_once
+from millrace.workspace import materialize
+
 # Quotes inside a quoted field are doubled, and spaces around a field belong to it.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -26,12 +32,27 @@ def header_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_headerless_csv(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """Read CSV files without a header as text, naming the fields by position.
+    """Read CSV files without a header, as ``name_fields`` gives them."""
+    return name_fields(read_lines(spark, path), names)
+
+
+def name_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The lines that are not blank, with their ``field_count`` and their fields named by position.
 
-    Fields that a line lacks are null, and fields beyond ``names`` are ignored.
+    The count is null where the quoting is broken. Check it before using the fields, since a comma
+    too many or too few moves the later ones to the wrong name.
     """
-    schema = ", ".join(f"`{name}` string" for name in names)
-    return spark.read.options(**DIALECT).csv(path, schema=schema)
+    text = F.col("line_text")
+    split = evaluate_once(lines.where(~is_blank(text)), fields=split_fields(text))
+    named = (unescape(F.get("fields", at)).alias(name) for at, name in enumerate(names))
+    return split.select(*lines.columns, F.array_size("fields").alias("field_count"), *named)
+
+
+def first_lines(lines: DataFrame) -> DataFrame:
+    """The first line of each file that is not blank. Only ids are compared to find it."""
+    filled = lines.where(~is_blank(F.col("line_text")))
+    firsts = materialize(filled.groupBy("file_id").agg(F.min("line_id").alias("line_id")), "firsts")
+    return lines.join(broadcast_if_small(firsts.select("line_id")), "line_id", "left_semi")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -1,33 +1,35 @@
 """Counter readings as they arrive: without repeats, as features, or with a predicted volume."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.plans.traffic import readings
-from millrace.plans.traffic.features import with_calendar
 from millrace.plans.traffic.regressor import VolumeModel
+from millrace.plans.traffic.serving import line_requests
 from millrace.plans.traffic.vectors import PcaFeatures
-from millrace.sinks.folders import append_batch
 from millrace.streaming.runner import StreamRunner
 
 
 def stream_distinct(raw: DataFrame, path: str, runner: StreamRunner) -> StreamingQuery:
     """Type arriving readings and append each different one only once.
 
-    A stream's ``dropDuplicates`` would send all copies of a reading to one task. An aggregation
-    combines them before the shuffle; a reading is new while all its copies came in one batch.
+    A stream's ``dropDuplicates`` sends all copies of a reading to one task, so the copies within
+    each Arrow batch are combined before that shuffle.
     """
-    # State keys are compared bit by bit. Adding zero turns a speed of -0.0 into 0.0.
-    typed = readings.typed(raw).withColumn("speed", F.col("speed") + F.lit(0).cast("float"))
-    stamped = typed.withColumn("batch_time", F.current_timestamp())
-    is_new = F.min("batch_time") == F.max("batch_time")
-    seen = stamped.groupBy(*readings.FIELDS).agg(is_new.alias("is_new"))
 
-    def append_new(changed: DataFrame, name: str) -> None:
-        append_batch(changed.where("is_new").drop("is_new"), path, name)
+    def combine_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
 
-    return runner.each_batch(seen, append_new)
+    # State keys are compared bit by bit. Adding zero turns a speed of -0.0 into 0.0.
+    typed = readings.typed(raw.select(*readings.FIELDS))
+    typed = typed.withColumn("speed", F.col("speed") + F.lit(0).cast("float"))
+    return runner.append(typed.mapInArrow(combine_copies, typed.schema).dropDuplicates(), path)
 
 
 def stream_features(
@@ -43,6 +45,5 @@ def stream_predictions(
 ) -> StreamingQuery:
     """Append the counted and the predicted volume of arriving counter lines that have a time."""
     model = VolumeModel.load(lines.sparkSession, model_path)
-    timed = with_calendar(readings.accepted_lines(lines).dropna(subset=["reading_time"]))
-    predictions = model.predict(timed).select("line_id", "traffic_volume", "predicted_volume")
-    return runner.append(predictions, path)
+    predictions = model.predict(line_requests(lines))
+    return runner.append(predictions.select("line_id", "traffic_volume", "predicted_volume"), path)

@@ -35,6 +35,7 @@ TRAINING = [
     traffic.volume_regressor,
     traffic.boosting_curve,
     traffic.tune_register,
+    traffic.tune_deploy,
 ]
 
 OTHERS = [

@@ -66,11 +66,25 @@ def test_estimated_cleaning_applies_the_estimates_it_shows(spark, any_data_dir):
     assert is_near_percentile(high, [row[2] for row in filled], 99, 0.001)
 
 
-def test_counter_files_give_the_readings_of_the_table(spark, raw, counter_file):
-    from_file = readings.read_counter_files(spark, counter_file)
+def test_counter_files_give_the_readings_of_the_table(spark, raw, counter_file, tmp_path):
+    from_file = readings.read_counter_files(spark, counter_file, str(tmp_path))
     assert_rows(readings.typed(from_file), readings.typed(raw))
 
 
+def test_no_line_of_a_counter_file_is_cut_or_padded(spark, tmp_path):
+    reasons = {
+        "2024-01-01 00:00:00,1,204,31.5,highway,1": "bad_field_count",
+        "2024-01-01 00:00:00,204,31.5,2": "bad_field_count",
+        '2024-01-01 00:00:00,204,31.5,"highway,3': "bad_quotes",
+        "time,volume,speed,road,id": "bad_id",
+    }
+    (tmp_path / "lines.csv").write_text("\n".join([*reasons, "", ',"1,204",,"a ""b""",5']))
+    paths = f"{tmp_path}/lines.csv", f"{tmp_path}/bad"
+    raw = readings.read_counter_files(spark, *paths, numbered=True)
+    assert raw.collect() == [(5, "", "1,204", "", 'a "b"')]
+    assert dict(spark.read.parquet(f"{tmp_path}/bad")["line_text", "reason"].collect()) == reasons
+
+
 def test_lines_of_other_shapes_are_quarantined(spark, tmp_path):
     lines = table(spark, "traffic_csv_lines", samples.counter_lines())
     readings.ingest_lines(lines, f"{tmp_path}/typed", f"{tmp_path}/quarantine")

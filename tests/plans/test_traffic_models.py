@@ -8,7 +8,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from millrace.operators.boosting import BoostingSettings, feature_vector
-from millrace.plans.traffic import regressor, search, training_sets
+from millrace.plans.traffic import regressor, search, serving, training_sets
 from millrace.plans.traffic.regressor import Cells, VolumeEncoding, VolumeModel
 from millrace.sinks.registry import ModelRegistry
 from millrace.sources import files
@@ -64,11 +64,10 @@ def test_boosting_on_cells_equals_boosting_on_their_readings(sets):
     rows = sets[0].withColumns(alike)
     encoding = VolumeEncoding.fit(rows)
     cells = Cells.of(rows, encoding)
-    assert cells.frame.count() < cells.row_count / 4
-    on_cells = VolumeModel.train(cells, encoding, SETTINGS).predict(rows)
+    assert cells.frame.where("weight > 0").count() < cells.row_count / 4
+    on_cells = VolumeModel.train(cells, SETTINGS).predict(rows)
 
-    levels = {"road_index": encoding.road_levels}
-    vector = feature_vector(["road_index", "hour", "rush_hour"], levels)
+    vector = feature_vector(["hour", "rush_hour", "road_digit_0"], {"road_digit_0": 32})
     examples = encoding.apply(rows).select("reading_id", vector, "traffic_volume")
     on_rows = GBTRegressor(labelCol="traffic_volume", **SETTINGS.estimator_params()).fit(examples)
     assert_rows(
@@ -77,6 +76,34 @@ def test_boosting_on_cells_equals_boosting_on_their_readings(sets):
     )
 
 
+def readings_of(spark, count: int, road_type: str, volume: str):
+    constants = (f"1 AS {name}" for name in ("month", "day_of_week", "hour", "rush_hour"))
+    varying = f"{road_type} AS road_type", f"int({volume}) AS traffic_volume"
+    return spark.range(count).selectExpr("float(30) AS speed", *constants, *varying)
+
+
+def test_half_of_the_rows_still_shows_every_heavy_cell(spark):
+    rows = readings_of(spark, 4000, "string(id % 8)", "100 * (id % 8)")
+    settings = BoostingSettings(max_depth=7, subsample=0.5, trees=1)
+    model = VolumeModel.train(Cells.of(rows, VolumeEncoding.fit(rows)), settings)
+    assert error_of(model.predict(rows)) == pytest.approx(0)
+
+
+def test_twelve_thousand_road_types_each_have_a_code(spark, tmp_path):
+    rows = readings_of(spark, 24_000, "if(id % 2 = 0, 'highway', string(id))", "900 - id % 2 * 800")
+    encoding = VolumeEncoding.fit(rows)
+    assert encoding.apply(rows).select(encoding.road_digits).distinct().count() == 12_001
+    VolumeModel.train(Cells.of(rows, encoding), SETTINGS).save(spark, str(tmp_path))
+    assert error_of(VolumeModel.load(spark, str(tmp_path)).predict(rows)) < 1e-6
+
+
+def test_road_types_are_categories_even_with_three_readings(spark):
+    rows = readings_of(spark, 3, "string(id)", "if(id = 1, 500, 100)")
+    stump = BoostingSettings(max_depth=1, trees=1)
+    model = VolumeModel.train(Cells.of(rows, VolumeEncoding.fit(rows)), stump)
+    assert error_of(model.predict(rows)) == pytest.approx(0)
+
+
 def test_the_curve_gives_the_errors_of_shorter_models(sets):
     curve = regressor.boosting_curve(*sets, SETTINGS).collect()
     assert [row.round_no for row in curve] == [1, 2, 3, 4]
@@ -84,7 +111,7 @@ def test_the_curve_gives_the_errors_of_shorter_models(sets):
     assert [row for row in curve if row.is_best] == [best]
 
     encoding = VolumeEncoding.fit(sets[0])
-    shorter = VolumeModel.train(Cells.of(sets[0], encoding), encoding, replace(SETTINGS, trees=2))
+    shorter = VolumeModel.train(Cells.of(sets[0], encoding), replace(SETTINGS, trees=2))
     errors = [error_of(shorter.predict(rows)) for rows in sets]
     assert curve[1][1:5] == pytest.approx([*(rows.count() for rows in sets), *errors])
 
@@ -102,3 +129,11 @@ def test_the_registered_model_reproduces_the_best_trials_error(spark, set_paths,
     assert files.read_json(spark, f"{tmp_path}/best/metrics.json") == best.asDict()
     registered = VolumeModel.load(spark, registry.model_path(search.MODEL_NAME))
     assert error_of(registered.predict(sets[1])) == pytest.approx(best.validation_rmse)
+
+    served = search.MODEL_NAME, set_paths[1], f"{tmp_path}/answers"
+    answers = serving.answer_requests(spark, f"{tmp_path}/registry", *served)
+    assert answers.select("registered_rmse").distinct().collect() == [(best.validation_rmse,)]
+    assert error_of(answers) == pytest.approx(best.validation_rmse)
+    registry.register(search.MODEL_NAME, f"{tmp_path}/best", {"validation_rmse": 1.0})
+    newer = serving.answer_requests(spark, f"{tmp_path}/registry", *served)
+    assert newer.first().registered_rmse == 1

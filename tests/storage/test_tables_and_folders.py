@@ -35,7 +35,8 @@ def test_csv_round_trip_keeps_texts_and_every_bit_of_a_double(spark, tmp_path):
 def test_headerless_fields_are_named_by_position(spark, tmp_path):
     (tmp_path / "lines.csv").write_text('1,"x,y"\n2\n3,z,surplus\n')
     read = csv_files.read_headerless_csv(spark, str(tmp_path), ["first", "second"])
-    assert_rows(read, [("1", "x,y"), ("2", None), ("3", "z")])
+    expected = [(2, "1", "x,y"), (1, "2", None), (3, "3", "z")]
+    assert_rows(read.select("field_count", "first", "second"), expected)
 
 
 def test_line_ids_rise_through_files_that_are_split(spark, tmp_path):
@@ -50,6 +51,7 @@ def test_line_ids_rise_through_files_that_are_split(spark, tmp_path):
     assert sorted(per_file) == [list(range(700)), list(range(3000))]
 
 
+@pytest.mark.usefixtures("without_success_files")
 def test_a_keyed_table_reads_no_further_back_than_its_last_snapshot(spark, tmp_path):
     keyed, expected = KeyedTable(f"{tmp_path}/table", ["key"], PAIRS, snapshot_interval=3), {}
     assert keyed.read(spark).collect() == []
@@ -126,6 +128,23 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_checkpoints_follow_a_changed_shared_folder(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    assert workspace.checkpoint(session.range(5)).count() == 5
+    assert list(tmp_path.glob("*/rdd-*"))
+    assert workspace.shared_folder(spark) in spark.sparkContext.getCheckpointDir()
+
+
+def test_scratch_tables_go_with_their_block_and_nothing_else_does(spark):
+    kept = workspace.materialize(spark.range(5), "kept")
+    with workspace.Scratch(spark, "passing") as scratch:
+        assert scratch.table(kept).count() == 5
+    assert not list(Path(workspace.shared_folder(spark)).glob("passing-*"))
+    assert kept.count() == 5
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
