@@ -1,5 +1,7 @@
 """Assignment of rows to a train set and a held-out set."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,10 +26,11 @@ def stable_split(row_id: Column, held_out: str, train_percent: int = TRAIN_PERCE
     return split_by_bucket(id_bucket(row_id), held_out, train_percent)
 
 
-def random_split(held_out: str, train_percent: int = TRAIN_PERCENT, seed: int = SEED) -> Column:
-    """``train`` or ``held_out`` by an independent draw for every row, copies included.
+def random_split(
+    identity: Sequence[str], held_out: str, train_percent: int = TRAIN_PERCENT, seed: int = SEED
+) -> Column:
+    """``train`` or ``held_out`` by a draw that follows from the seed and the identity columns.
 
-    A draw follows from the seed and the row's place in its partition. Apply it straight to a
-    file scan and store the result before reading it more than once.
+    Neither files nor partitions play a part. Copies are drawn apart if a column numbers them.
     """
-    return split_by_bucket(F.rand(seed) * 100, held_out, train_percent)
+    return split_by_bucket(F.pmod(F.xxhash64(F.lit(seed), *identity), 100), held_out, train_percent)

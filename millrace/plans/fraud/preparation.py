@@ -11,9 +11,11 @@ from millrace.functions.splits import TRAIN, id_bucket, random_split, split_by_b
 from millrace.operators import quantiles
 from millrace.operators.fitted import Fitted
 from millrace.operators.gaps import fill_gaps
+from millrace.operators.numbering import number_copies, store_with_places
 from millrace.plans.fraud.transactions import (
     ANONYMOUS_FEATURES,
     EXPORT_FEATURES,
+    EXPORT_ID,
     EXPORT_LABEL,
     FEATURES,
     read_export,
@@ -22,7 +24,7 @@ from millrace.plans.fraud.transactions import (
 )
 from millrace.sinks.folders import write_csv, write_parquet
 from millrace.sources import files
-from millrace.sources.csv_files import read_csv_with_header
+from millrace.sources.csv_files import header_names, read_csv_with_header
 from millrace.workspace import materialize
 
 TEST = "test"
@@ -67,7 +69,7 @@ class Preparation(Fitted):
 
 def prepare(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Turn a raw card export into a training file, and return its rows with their ids."""
-    return scale_and_write(read_export(spark, input_path), output_path)
+    return scale_and_write(materialize(read_export(spark, input_path), "card-rows"), output_path)
 
 
 def scale_and_write(transactions: DataFrame, output_path: str) -> DataFrame:
@@ -84,12 +86,17 @@ def prepare_split(
 ) -> DataFrame:
     """Fill and scale a raw card export as a whole, then write random train and test files.
 
-    The text is parsed once. Storing the parsed rows with their draw also means that every row
-    lands in exactly one set, however later stages are partitioned or retried.
+    The text is parsed once. A row's draw follows from its values and from its number among their
+    copies, so the sets are the same however the export is cut into files and partitions.
     """
-    drawn = typed(read_export(spark, input_path)).withColumn("split", random_split(TEST))
-    rows = materialize(drawn, "card-rows")
-    return _write_sets(rows, Preparation.fit(rows), train_path, test_path)
+    # A hash skips nulls, which would make rows alike that have a value in different columns.
+    features = ", ".join(f"nvl({name}, double('nan'))" for name in FEATURES)
+    own_id = ["txn_id"] if EXPORT_ID in header_names(spark, input_path) else []
+    digest = F.xxhash64(*own_id, F.expr(f"array({features})"), "label").alias("digest")
+    rows = store_with_places(typed(read_export(spark, input_path)).select("*", digest), "card-rows")
+    identity = ["digest", "copy_no"]
+    drawn = number_copies(rows, "digest").withColumn("split", random_split(identity, TEST))
+    return _write_sets(drawn.drop(*identity), Preparation.fit(rows), train_path, test_path)
 
 
 def prepare_fit_on_train(transactions: DataFrame, train_path: str, test_path: str) -> DataFrame:

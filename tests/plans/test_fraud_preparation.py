@@ -13,6 +13,7 @@ from millrace.plans.fraud import drift, ingest, preparation
 from millrace.plans.fraud.preparation import read_training_file
 from millrace.plans.fraud.statistics import estimated_medians, screen_features
 from millrace.plans.fraud.transactions import EXPORT_FEATURES, FEATURES, read_export
+from millrace.session import session_options
 from tests import samples
 from tests.support import assert_rows, by_key, table, write_csv_file
 
@@ -70,6 +71,23 @@ def test_the_random_split_is_complete_filled_and_repeatable(spark, card_export,
         assert_rows(read_training_file(spark, f"{tmp_path}/{name}"), rows)
 
 
+@pytest.mark.parametrize("id_name", ["TxnId", "Ignored"])
+def test_the_random_split_ignores_files_order_and_partitions(spark, tmp_path, id_name):
+    header = [id_name, *EXPORT_FEATURES, "Class"]
+    rows = [[key, key % 150, *[1] * 28, key % 2] for key in [*range(300), *[7] * 150]]
+    layouts = {"1": [rows], "16": [rows[::-1][start::3] for start in range(3)]}
+    sets = []
+    for partitions, parts in layouts.items():
+        (export := tmp_path / partitions / "export").mkdir(parents=True)
+        for number, part in enumerate(parts):
+            write_csv_file(export / f"{number}.csv", [header, *part])
+        scan = {"spark.sql.files.minPartitionNum": partitions, "spark.sql.files.openCostInBytes": 1}
+        with session_options(spark, scan):
+            drawn = split_at_random(spark, str(export), export.parent)
+        sets.append((drawn if id_name == "TxnId" else drawn.drop("txn_id")).collect())
+    assert_rows(*sets)
+
+
 def test_copies_of_one_row_are_drawn_independently(spark, tmp_path):
     copies = [[*EXPORT_FEATURES, "Class"], *[[1] * 30] * 2500]
     rows = split_at_random(spark, write_csv_file(tmp_path / "export.csv", copies), tmp_path)
