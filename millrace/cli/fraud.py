@@ -1,5 +1,6 @@
 """Prepare card transactions, train the fraud classifier and score new transactions."""
 
+from datetime import datetime
 from typing import Annotated
 
 from pyspark.sql import SparkSession
@@ -14,13 +15,17 @@ from millrace.cli.options import (
     Quarantine,
     Registry,
     Reports,
+    ServedModel,
+    ServingRegistry,
     StreamOutput,
+    served_folder,
 )
-from millrace.plans.fraud import classifier, preparation, saved_models, statistics
+from millrace.plans.fraud import classifier, preparation, saved_models, serving, statistics
 from millrace.plans.fraud.classifier import ACCURACY_THRESHOLD, FraudModel
 from millrace.plans.fraud.drift import request_drift
 from millrace.plans.fraud.ingest import infer_schemas, ingest_lines
 from millrace.sinks.folders import write_parquet
+from millrace.sinks.registry import ModelRegistry
 from millrace.sources.csv_files import read_lines
 from millrace.sources.tables import read_parquet, read_stream
 from millrace.streaming import fraud as streams
@@ -33,6 +38,7 @@ Transactions = Annotated[str, "Parquet folder of card transactions"]
 Requests = Annotated[str, "Parquet folder of scoring requests"]
 TrainFile = Annotated[str, "CSV folder of the train set"]
 TestFile = Annotated[str, "CSV folder of the test set"]
+ModelName = Annotated[str, "name of the model in the registry (default: %(default)s)"]
 Threshold = Annotated[float, "least accuracy that gets a model registered (default: %(default)s)"]
 
 
@@ -114,10 +120,17 @@ def train_and_register(
     classifier.train_gate_register(spark, source, work, registry, threshold)
 
 
-def score(spark: SparkSession, *, source: Requests, model: Model, output: Output) -> None:
+def score(
+    spark: SparkSession,
+    *,
+    source: Requests,
+    model: ServedModel,
+    output: Output,
+    registry: ServingRegistry = None,
+) -> None:
     """Give every request its fraud probability."""
-    requests = read_parquet(spark, source, "score_requests")
-    write_parquet(FraudModel.load(spark, model).score_requests(requests), output)
+    served = FraudModel.load(spark, served_folder(spark, model, registry))
+    write_parquet(served.score_requests(read_parquet(spark, source, "score_requests")), output)
 
 
 def prepare_requests(
@@ -169,20 +182,52 @@ def gate_imported(
     write_parquet(saved_models.gate(transactions, model_trees, registry, threshold), output)
 
 
+def offer_imported(
+    spark: SparkSession,
+    *,
+    source: Transactions,
+    trees: ModelTrees,
+    registry: Registry,
+    first: Annotated[datetime, "UTC time from which the first model would serve"],
+    months_apart: Annotated[int, "months from offer to offer"] = serving.MONTHS_BETWEEN_OFFERS,
+    model: ModelName = serving.MODEL_NAME,
+    threshold: Threshold = ACCURACY_THRESHOLD,
+) -> None:
+    """Offer models trained elsewhere in turn; each accurate one replaces the one before."""
+    transactions = read_parquet(spark, source, "card_transactions")
+    model_trees = read_parquet(spark, trees, "model_trees")
+    store, times = ModelRegistry(spark, registry), serving.schedule(first, months_apart)
+    serving.offer_models(transactions, model_trees, store, model, times, threshold)
+
+
+def serve_imported(
+    spark: SparkSession,
+    *,
+    source: Requests,
+    registry: Registry,
+    output: Output,
+    model: ModelName = serving.MODEL_NAME,
+) -> None:
+    """Answer each request with the offered model that was registered at its time."""
+    requests = read_parquet(spark, source, "score_requests")
+    write_parquet(serving.serve_requests(requests, ModelRegistry(spark, registry), model), output)
+
+
 def stream_scores(
     spark: SparkSession,
     *,
     source: Requests,
-    model: Model,
+    model: ServedModel,
     output: StreamOutput,
     checkpoint: Checkpoint,
+    registry: ServingRegistry = None,
     interval: Interval = None,
     files_per_batch: FilesPerBatch = None,
 ) -> None:
     """Score requests as they arrive."""
     requests = read_stream(spark, source, "score_requests", files_per_batch)
-    runner = StreamRunner(checkpoint, interval)
-    streams.stream_scores(requests, model, output, runner).awaitTermination()
+    folder, runner = served_folder(spark, model, registry), StreamRunner(checkpoint, interval)
+    streams.stream_scores(requests, folder, output, runner).awaitTermination()
 
 
 def stream_imported_scores(
@@ -222,6 +267,8 @@ JOBS = (
     score_imported,
     compare_cut_offs,
     gate_imported,
+    offer_imported,
+    serve_imported,
     stream_scores,
     stream_imported_scores,
 )

@@ -2,86 +2,80 @@
 
 A tree's ``nodes`` are in heap order: entry ``i`` leads to ``2i+1`` if the feature is below the
 threshold and to ``2i+2`` otherwise. Spelled out as CASE expressions, a few thousand nodes exceed
-what the JVM will compile. So the trees are broadcast as flat arrays, and tasks walk whole Arrow
-batches through them. The scored rows are never shuffled.
+what the JVM will compile. So tasks walk whole Arrow batches through flat arrays of the reachable
+nodes. The trees travel in bundles of bounded size, as files that tasks map into memory one at a
+time, so no process holds a whole model. The scored rows are never shuffled.
 """
 
 import math
-import sys
-from collections.abc import Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark import SparkFiles
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from millrace.sources import files
+from millrace.workspace import scratch_folder, ship_package
 
-# The most tree nodes in one broadcast, at 40 bytes each.
-BROADCAST_NODES = 2_000_000
+BUNDLE_NODES = 1_000_000
 
-FlatTree = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]
+_MODELS_PER_SCAN = 256
+_NODE = np.dtype(
+    [("input", "i4"), ("depth", "i4"), ("children", "i4", 2), ("threshold", "f8"), ("leaf", "f8")]
+)
 
 
 @dataclass(frozen=True)
 class SavedModels:
-    """Trees with ``model_id``, ``tree_no`` and ``nodes``, and each model's number of nodes."""
+    """Trees with ``model_id``, ``tree_no`` and ``nodes``, their models' ids and their size."""
 
     trees: DataFrame
-    node_counts: Mapping[int, int]
+    model_ids: list[int]
+    node_count: int
+    bundle_nodes: int
 
     @classmethod
-    def for_task(cls, model_trees: DataFrame, task: str) -> "SavedModels":
-        """The models of one task."""
+    def for_task(
+        cls, model_trees: DataFrame, task: str, bundle_nodes: int = BUNDLE_NODES
+    ) -> "SavedModels":
+        """The models of one task. A bundle ends with the tree that reaches ``bundle_nodes``."""
         trees = model_trees.where(F.col("task") == task)
-        sizes = trees.groupBy("model_id").agg(F.sum(F.size("nodes") + 1))
-        return cls(trees, dict(sorted(sizes.collect())))
+        sizes = dict(trees.groupBy("model_id").agg(F.sum(F.size("nodes") + 1)).collect())
+        return cls(trees, sorted(sizes), sum(sizes.values()), bundle_nodes)
 
-    def margins(
-        self, model_ids: Sequence[int], names: Sequence[str], limit: int = BROADCAST_NODES
-    ) -> Column:
-        """An array with the summed leaves of each given model, for the row's ``features``.
+    def margin(self, model_id: Column, names: Sequence[str]) -> Column:
+        """The summed leaves, for the row's ``features``, of the one model that the row names.
 
-        That column is an array of doubles with one entry for each of ``names``.
+        That column is an array of doubles with one entry for each of ``names``. A row that names
+        no model gets 0.
         """
-        if sum(self.node_counts[model_id] for model_id in model_ids) > limit:
-            raise ValueError(f"models {list(model_ids)} have more than {limit} nodes")
-        stored = self.trees.where(F.col("model_id").isin(*model_ids))
-        table = stored.select("model_id", "tree_no", "nodes").toArrow().sort_by("tree_no")
-        models: dict[int, list[FlatTree]] = {model_id: [] for model_id in model_ids}
-        for tree in table.to_pylist():
-            models[tree["model_id"]].append(_flatten(tree["nodes"], names))
-        shared = stored.sparkSession.sparkContext.broadcast(list(models.values()))
-        width = len(names)
-
-        @F.arrow_udf("array<double>")
-        def tree_margins(features: pa.Array) -> pa.Array:
-            rows = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), width)
-            sums = _sum_leaves(shared.value, rows)
-            return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * sums.shape[1], sums.ravel())
-
-        return tree_margins("features")
-
-    def score(
-        self, rows: DataFrame, names: Sequence[str], limit: int = BROADCAST_NODES
-    ) -> DataFrame:
-        """One row per model and input row, with ``model_id`` and ``margin`` for ``features``.
-
-        All models that fit into one broadcast share a scan of the rows; more take further scans.
-        """
-        scans = [
-            rows.select(
-                "*",
-                F.inline(F.arrays_zip(_id_array(ids), self.margins(ids, names, limit))).alias(
-                    "model_id", "margin"
-                ),
-            )
-            for ids in self._bundles(limit)
-        ]
+        bundles = self._ship(self.trees, names)
+
+        @F.arrow_udf("double")
+        def tree_margin(features: pa.Array, chosen: pa.Array) -> pa.Array:
+            rows, sums, current = _matrix(features, names), np.zeros(len(features)), None
+            for tree_model, nodes in _shipped_trees(bundles):
+                if tree_model != current:
+                    wanted = np.array(pc.equal(chosen, tree_model).fill_null(False))
+                    current, inputs = tree_model, _laid_out(rows[wanted])
+                sums[wanted] += _leaves(nodes, inputs)
+            return pa.array(sums)
+
+        return tree_margin("features", model_id.cast("bigint"))
+
+    def score(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        """One row per model and input row, with ``model_id`` and ``margin`` for ``features``."""
+        scans = []
+        for ids in map(list, batched(self.model_ids, _MODELS_PER_SCAN)):
+            pairs = F.arrays_zip(F.lit(ids).cast("array<bigint>"), self._margins(ids, names))
+            scans.append(rows.select("*", F.inline(pairs).alias("model_id", "margin")))
         nothing = rows.selectExpr("*", "bigint(NULL) AS model_id", "double(NULL) AS margin")
         return reduce(DataFrame.union, scans, nothing.where(F.lit(False))).drop("features")
 
@@ -90,66 +84,114 @@ class SavedModels:
         padded = scores.unionByName(self.trees.select("model_id"), allowMissingColumns=True)
         return padded.groupBy("model_id").agg(*aggregates)
 
-    def _bundles(self, limit: int) -> Iterator[list[int]]:
-        bundle, room = [], limit
-        for model_id, nodes in self.node_counts.items():
-            if bundle and nodes > room:
-                yield bundle
-                bundle, room = [], limit
-            bundle.append(model_id)
-            room -= nodes
-        if bundle:
+    def _margins(self, model_ids: list[int], names: Sequence[str]) -> Column:
+        bundles = self._ship(self.trees.where(F.col("model_id").isin(model_ids)), names)
+
+        @F.arrow_udf("array<double>")
+        def tree_margins(features: pa.Array) -> pa.Array:
+            inputs = _laid_out(_matrix(features, names))
+            sums = {model_id: np.zeros(len(features)) for model_id in model_ids}
+            for model_id, nodes in _shipped_trees(bundles):
+                sums[model_id] += _leaves(nodes, inputs)
+            by_row = np.stack(list(sums.values()), axis=1).ravel()
+            return pa.ListArray.from_arrays(np.arange(len(features) + 1) * len(sums), by_row)
+
+        return tree_margins("features")
+
+    def _ship(self, trees: DataFrame, names: Sequence[str]) -> list[str]:
+        """Flatten the trees in tasks, hand them to the cluster, and name the bundles' files."""
+        spark = trees.sparkSession
+        ship_package(spark)
+
+        @F.arrow_udf("binary")
+        def flat_nodes(heaps: pa.Array) -> pa.Array:
+            return pa.array([_flatten(heap.values, names).tobytes() for heap in heaps], pa.binary())
+
+        parts = max(1, math.ceil(self.node_count / self.bundle_nodes))
+        ordered = trees.repartitionByRange(parts, "model_id", "tree_no")
+        ordered = ordered.sortWithinPartitions("model_id", "tree_no")
+        flat = ordered.select("model_id", flat_nodes("nodes").alias("nodes")).toLocalIterator()
+
+        folder, file_names = scratch_folder(spark, "trees"), []
+        for bundle in _bundles(flat, self.bundle_nodes):
+            file_names.append(f"trees-{uuid.uuid4().hex}.arrow")
+            files.write_bytes(spark, f"{folder}/{file_names[-1]}", _as_file(bundle))
+            spark.sparkContext.addFile(files.full_uri(spark, f"{folder}/{file_names[-1]}"))
+        return file_names
+
+
+def _bundles(trees: Iterable[Row], most_nodes: int) -> Iterator[list[Row]]:
+    bundle, nodes = [], 0
+    for tree in trees:
+        bundle.append(tree)
+        nodes += len(tree.nodes) // _NODE.itemsize
+        if nodes >= most_nodes:
             yield bundle
+            bundle, nodes = [], 0
+    if bundle:
+        yield bundle
 
 
-def _id_array(model_ids: list[int]) -> Column:
-    return F.lit(model_ids).cast("array<bigint>")
+def _as_file(bundle: list[Row]) -> bytes:
+    table = pa.Table.from_pylist([tree.asDict() for tree in bundle])
+    content = pa.BufferOutputStream()
+    with pa.ipc.new_file(content, table.schema) as writer:
+        writer.write_table(table)
+    return content.getvalue().to_pybytes()
 
 
-def _flatten(nodes: Sequence[dict | None], names: Sequence[str]) -> FlatTree:
-    """A tree as arrays of inputs, thresholds, pairs of children and leaves, and its depth.
+def _shipped_trees(file_names: Sequence[str]) -> Iterator[tuple[int, np.ndarray]]:
+    for name in file_names:
+        with pa.memory_map(SparkFiles.get(name)) as mapped:
+            for model_id, nodes in zip(*pa.ipc.open_file(mapped).read_all().columns):
+                yield model_id.as_py(), np.frombuffer(nodes.as_buffer(), _NODE)
 
-    Every special case becomes an ordinary step. A leaf leads to itself. Steps beyond the list
-    lead to an added leaf of 0. A test that cannot be made has the same child on both sides. And a
-    node that sends missing values right reads the second copy of the inputs, see ``_sum_leaves``.
+
+def _flatten(heap: pa.Array, names: Sequence[str]) -> np.ndarray:
+    """The nodes that a walk can reach, level by level.
+
+    Every special case becomes an ordinary step. A leaf leads to itself. A null entry or a step
+    beyond the list is a leaf of 0. A test that cannot be made has the same child on both sides. And
+    a node that sends missing values right reads the second copy of the inputs, see ``_laid_out``.
     """
-    beyond = len(nodes)
-    inputs = np.zeros(beyond + 1, np.intp)
-    thresholds, leaves = np.zeros(beyond + 1), np.zeros(beyond + 1)
-    children = np.arange(beyond + 1).repeat(2).reshape(-1, 2)
-    depth = 0
-    for at, node in enumerate(nodes):
-        if node is None:
-            continue
-        if node["feature"] is None:
-            leaves[at] = node["leaf_value"] or 0.0
-            continue
-        depth = (at + 1).bit_length()
-        left, right = min(2 * at + 1, beyond), min(2 * at + 2, beyond)
-        threshold = node["threshold"]
-        if node["feature"] in names and threshold is not None and math.isfinite(threshold):
-            inputs[at] = names.index(node["feature"]) + (0 if node["missing_left"] else len(names))
-            thresholds[at], children[at] = threshold, (left, right)
+    reached, nodes = [0], []
+    while len(nodes) < len(reached):
+        own, at = len(nodes), reached[len(nodes)]
+        entry = (heap[at].as_py() if at < len(heap) else None) or {}
+        depth, child = (at + 1).bit_length() - 1, len(reached)
+        feature, threshold = entry.get("feature"), entry.get("threshold")
+        if feature is None:
+            nodes.append((0, depth, (own, own), 0.0, entry.get("leaf_value") or 0.0))
+        elif feature in names and threshold is not None and math.isfinite(threshold):
+            reached += [2 * at + 1, 2 * at + 2]
+            source = names.index(feature) + (0 if entry["missing_left"] else len(names))
+            nodes.append((source, depth, (child, child + 1), threshold, 0.0))
         else:
-            children[at] = left if node["missing_left"] else right
-    return inputs, thresholds, children.ravel(), leaves, depth
+            reached.append(2 * at + (1 if entry["missing_left"] else 2))
+            nodes.append((0, depth, (child, child), 0.0, 0.0))
+    return np.array(nodes, _NODE)
+
+
+def _matrix(features: pa.Array, names: Sequence[str]) -> np.ndarray:
+    return features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), len(names))
 
 
-def _sum_leaves(models: Sequence[Sequence[FlatTree]], rows: np.ndarray) -> np.ndarray:
-    """The margin of each row (first axis) under each model (second axis).
+def _laid_out(rows: np.ndarray) -> np.ndarray:
+    """The inputs twice, with missing values below and then above every threshold.
 
-    The inputs are laid out twice, with missing values below and then above every threshold. They
-    lie column by column, so that the few columns which a tree reads stay in the processor's cache.
+    They lie column by column, so that the few which a tree reads stay in the processor's cache.
     """
-    columns, row_nos = rows.T.ravel(), np.arange(len(rows))
+    columns = np.ascontiguousarray(rows.T)
     known = np.isfinite(columns)
-    values = np.concatenate([np.where(known, columns, -np.inf), np.where(known, columns, np.inf)])
-    sums = np.zeros((len(models), len(rows)))
-    for total, trees in zip(sums, models):
-        for inputs, thresholds, children, leaves, depth in trees:
-            at, column_starts = 0, inputs * len(rows)
-            for _ in range(depth):
-                goes_right = values.take(column_starts.take(at) + row_nos) >= thresholds.take(at)
-                at = children.take(2 * at + goes_right)
-            total += leaves.take(at)
-    return sums.T
+    return np.concatenate([np.where(known, columns, -np.inf), np.where(known, columns, np.inf)])
+
+
+def _leaves(nodes: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """The value of the leaf that each row ends in."""
+    row_count = inputs.shape[1]
+    at, row_nos, column_starts = 0, np.arange(row_count), nodes["input"] * np.intp(row_count)
+    thresholds, children = nodes["threshold"].copy(), nodes["children"].astype(np.intp)
+    for _ in range(nodes["depth"][-1]):
+        goes_right = inputs.take(column_starts.take(at) + row_nos) >= thresholds.take(at)
+        at = children.take(2 * at + goes_right)
+    return nodes["leaf"].take(at)

@@ -25,6 +25,7 @@ from millrace.plans.fraud.preparation import (
 from millrace.plans.fraud.transactions import labelled, typed_requests
 from millrace.sinks.folders import write_parquet
 from millrace.sinks.registry import ModelRegistry
+from millrace.workspace import materialize
 
 MODEL_NAME = "fraud-classifier"
 ACCURACY_THRESHOLD = 0.8
@@ -109,11 +110,12 @@ class FraudModel:
         return answer_requests(self.score_raw(typed_requests(requests)))
 
 
-def answer_requests(scored: DataFrame) -> DataFrame:
+def answer_requests(scored: DataFrame, *carried: str) -> DataFrame:
     """The answer to each request: ``scored`` with its scores, or ``rejected`` without them."""
     is_valid = F.col("is_valid")
     return scored.select(
         "request_id",
+        *carried,
         F.when(is_valid, "scored").otherwise("rejected").alias("status"),
         *(F.when(is_valid, F.col(name)).alias(name) for name in SCORE_COLUMNS),
     )
@@ -126,7 +128,7 @@ def train_from_file(
     settings: BoostingSettings = DEFAULT_SETTINGS,
 ) -> FraudModel:
     """Train on a prepared training file and save the model with that file's preparation."""
-    prepared = read_training_file(spark, training_path)
+    prepared = materialize(read_training_file(spark, training_path), "training-rows")
     model = FraudModel.train(prepared, read_preparation(spark, training_path), settings)
     model.save(spark, model_path)
     return model

@@ -220,3 +220,25 @@ SELECT file_id, column_no::INTEGER AS column_no, column_name, count(text) AS val
         ELSE 'string' END AS inferred_type
 FROM columns LEFT JOIN cells USING (file_id, column_no) GROUP BY file_id, column_no, column_name
 """
+
+_REQUEST_MARGINS = f"""
+WITH RECURSIVE
+inputs AS (SELECT request_id AS row_no, features FROM score_requests WHERE len(features) = 29),
+{tree_margins("fraud", "inputs", FEATURES)}
+SELECT model_id, row_no AS request_id, margin FROM margins
+"""
+
+ANSWERS_AS_OF_REQUEST = f"""
+WITH offers AS (
+    SELECT model_id, passed, TIMESTAMP '2024-02-01'
+        + to_months(3 * (row_number() OVER (ORDER BY model_id) - 1)::INTEGER) AS offered_at
+    FROM ({SAVED_MODEL_ACCURACY})),
+served AS (
+    SELECT request_id,
+        (SELECT max(model_id) FROM offers WHERE passed AND offered_at <= requested_at) AS model_id
+    FROM score_requests)
+SELECT request_id, model_id,
+    if(model_id IS NULL, 'no_model', if(margin IS NULL, 'rejected', 'scored')) AS status,
+    1 / (1 + exp(-margin)) AS fraud_probability, (margin > 0)::INTEGER AS prediction
+FROM served LEFT JOIN ({_REQUEST_MARGINS}) USING (model_id, request_id)
+"""

@@ -3,10 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.layout import spread
-from millrace.plans.fraud import classifier, drift, ingest, preparation, saved_models, statistics
+from millrace.plans.fraud import (
+    classifier,
+    drift,
+    ingest,
+    preparation,
+    saved_models,
+    serving,
+    statistics,
+)
 from millrace.plans.fraud.classifier import FraudModel
 from millrace.plans.fraud.preparation import Preparation
 from millrace.plans.fraud.transactions import labelled, typed
+from millrace.sinks.registry import ModelRegistry
 from millrace.sources.tables import read_table
 from millrace.workspace import scratch_folder
 
@@ -108,6 +117,15 @@ def saved_model_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_models.gate(_transactions(spark, data_dir), model_trees, registry_path)
 
 
+def registry_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the saved models to a registry every quarter; answer each request as of its time."""
+    registry = ModelRegistry(spark, scratch_folder(spark, "fraud-serving"))
+    offers = _transactions(spark, data_dir), read_table(spark, data_dir, "model_trees")
+    serving.offer_models(*offers, registry, serving.MODEL_NAME, serving.schedule())
+    requests = read_table(spark, data_dir, "score_requests")
+    return serving.serve_requests(requests, registry, serving.MODEL_NAME)
+
+
 def saved_model_cut_offs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The precision and recall of every saved fraud model at each cut-off of its probability."""
     model_trees = read_table(spark, data_dir, "model_trees")

@@ -31,17 +31,32 @@ def score_requests(
     If there is no fraud model at all, every request is rejected.
     """
     models = SavedModels.for_task(model_trees, TASK)
-    rows = typed_requests(requests).withColumn("features", as_doubles(FEATURES))
     if model_id is None:
-        model_id = min(models.node_counts, default=None)
-    elif model_id not in models.node_counts:
+        model_id = min(models.model_ids, default=None)
+    elif model_id not in models.model_ids:
         raise LookupError(f"there is no fraud model {model_id}")
+    return answer(requests.withColumn("model_id", F.lit(model_id)), models).drop("model_id")
 
-    if model_id is None:
-        rows = rows.withColumns({"is_valid": F.lit(False), "margin": F.lit(0.0)})
-    else:
-        rows = rows.withColumn("margin", models.margins([model_id], FEATURES)[0])
-    return answer_requests(_with_scores(rows))
+
+def answer(requests: DataFrame, models: SavedModels) -> DataFrame:
+    """Answer each request with the model in its ``model_id``. Without one it is rejected."""
+    model_id = F.col("model_id")
+    rows = typed_requests(requests, "model_id").withColumns(
+        {"features": as_doubles(FEATURES), "is_valid": F.col("is_valid") & model_id.isNotNull()}
+    )
+    scored = _with_scores(rows.withColumn("margin", models.margin(model_id, FEATURES)))
+    return answer_requests(scored, "model_id")
+
+
+def measure(transactions: DataFrame, models: SavedModels, threshold: float) -> DataFrame:
+    """Each model's confusion counts and accuracy on the labelled rows, and whether it passed."""
+    label, prediction = F.col("label"), F.col("prediction")
+    measured = models.summarize(
+        _labelled_scores(transactions, models),
+        *metrics.confusion_counts(label, prediction),
+        metrics.accuracy(label, prediction).alias("accuracy"),
+    )
+    return measured.withColumn("passed", F.coalesce(F.col("accuracy") >= threshold, F.lit(False)))
 
 
 def gate(
@@ -55,14 +70,7 @@ def gate(
     Models that the registry already holds stay there.
     """
     models = SavedModels.for_task(model_trees, TASK)
-    label, prediction = F.col("label"), F.col("prediction")
-    measured = models.summarize(
-        _labelled_scores(transactions, models),
-        *metrics.confusion_counts(label, prediction),
-        metrics.accuracy(label, prediction).alias("accuracy"),
-    )
-    passed = F.coalesce(F.col("accuracy") >= threshold, F.lit(False))
-    report = materialize(measured.withColumn("passed", passed), "fraud-gate")
+    report = materialize(measure(transactions, models, threshold), "fraud-gate")
 
     admitted = models.trees.join(report.where("passed"), "model_id", "left_semi")
     writer = admitted.write.option("partitionOverwriteMode", "dynamic").partitionBy("model_id")

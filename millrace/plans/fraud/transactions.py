@@ -42,11 +42,12 @@ def labelled(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("label").isin(0, 1))
 
 
-def typed_requests(requests: DataFrame) -> DataFrame:
+def typed_requests(requests: DataFrame, *carried: str) -> DataFrame:
     """Requests with a column per feature. One ``is_valid`` if its list has just those entries."""
     entries = F.col("features")
     return requests.select(
         "request_id",
+        *carried,
         F.array_size(entries).eqNullSafe(len(FEATURES)).alias("is_valid"),
         count_gaps(entries).alias("missing_count"),
         *(F.get(entries, at).alias(name) for at, name in enumerate(FEATURES)),

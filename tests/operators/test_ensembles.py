@@ -2,11 +2,16 @@
 
 import math
 import random
+from unittest import mock
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from millrace.operators import ensembles
 from millrace.operators.ensembles import SavedModels
 from millrace.operators.layout import small_frame
+from millrace.streaming.runner import StreamRunner
 from tests.samples import INF, NAN, leaf, split
 from tests.support import assert_rows, table
 
@@ -54,15 +59,39 @@ def rows(spark):
     return small_frame(spark, enumerate(pairs), "id int, features array<double>").repartition(2)
 
 
-@pytest.mark.parametrize("limit", [10_000, 1_500], ids=["one broadcast", "several broadcasts"])
-def test_margins_equal_a_plain_walk(spark, trees, rows, limit):
-    models = SavedModels.for_task(table(spark, "model_trees", trees), "test")
-    expected = [
+@pytest.fixture(scope="module")
+def margins(trees, rows) -> list[tuple]:
+    return [
         (row_id, model, sum(walk(tree["nodes"], pair) for tree in trees[model::3]))
         for row_id, pair in rows.collect()
         for model in range(3)
     ]
-    assert_rows(models.score(rows, NAMES, limit), expected)
+
+
+@pytest.mark.parametrize("limit", [10_000, 40], ids=["one bundle", "many bundles per model"])
+def test_margins_equal_a_plain_walk(spark, trees, rows, margins, limit):
+    models = SavedModels.for_task(table(spark, "model_trees", trees), "test", limit)
+    with mock.patch.object(ensembles, "_as_file", wraps=ensembles._as_file) as packed:
+        assert_rows(models.score(rows, NAMES), margins)
+    held_at_once = [len(call.args[0]) for call in packed.call_args_list]
+    assert sum(held_at_once) == len(trees) and max(held_at_once) <= limit
+
+
+def test_a_stream_is_scored_by_models_larger_than_a_bundle(spark, trees, rows, margins, tmp_path):
+    models = SavedModels.for_task(table(spark, "model_trees", trees), "test", bundle_nodes=100)
+    rows.write.parquet(f"{tmp_path}/inbox")
+    arriving = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/inbox")
+    scored = arriving.select("id", models.margin(F.col("id") % 3, NAMES).alias("margin"))
+    StreamRunner(f"{tmp_path}/checkpoint").append(scored, f"{tmp_path}/scores").awaitTermination()
+    expected = [(row_id, margin) for row_id, model, margin in margins if model == row_id % 3]
+    assert_rows(spark.read.parquet(f"{tmp_path}/scores"), expected)
+
+
+def test_only_reachable_nodes_are_kept():
+    heap = [None] * 2**16
+    for depth in range(16):
+        heap[2**depth - 1] = {**split("a", 1.0), "leaf_value": None}
+    assert len(ensembles._flatten(pa.array(heap), NAMES)) == 2 * 16 + 1
 
 
 def test_a_task_without_models_scores_nothing(spark, trees, rows):
