@@ -13,9 +13,10 @@ from millrace.cli.options import (
     Reports,
     StreamOutput,
 )
-from millrace.plans.audit import batches, delivery, reports
+from millrace.plans.audit import batches, reports
 from millrace.plans.audit.alerts import ALERT_SCHEMA, console_change_alerts, raise_alerts
-from millrace.sinks.chat import open_channel
+from millrace.plans.audit.delivery import MOST_POSTS, Ledger, LiveService
+from millrace.sinks.chat import Retries, open_channel
 from millrace.sinks.folders import write_parquet
 from millrace.sources.tables import read_parquet, read_stream
 from millrace.streaming import audit as streams
@@ -25,6 +26,7 @@ Records = Annotated[str, "Parquet folder of queue records"]
 AlertTable = Annotated[str, "Parquet table of alerts"]
 Destination = Annotated[str, "HTTP address of the chat service, or a folder as an outbox"]
 ChannelName = Annotated[str, "channel to post to"]
+LedgerFolder = Annotated[str, "Parquet table that records each post's outcome"]
 Senders = Annotated[int | None, "number of tasks that post at the same time"]
 
 
@@ -57,12 +59,28 @@ def deliver(
     alerts: AlertTable,
     destination: Destination,
     channel: ChannelName,
-    ledger: Annotated[str, "folder of the table that records each post's outcome"],
+    ledger: LedgerFolder,
     senders: Senders = None,
 ) -> None:
-    """Post the alerts that have not been delivered yet to a chat channel."""
-    stored = spark.read.schema(ALERT_SCHEMA).parquet(alerts)
-    delivery.deliver(stored, open_channel(spark, destination, channel), ledger, senders)
+    """Post the alerts that have not been posted yet to a chat channel."""
+    service = LiveService(open_channel(spark, destination, channel), senders)
+    Ledger(spark, ledger).deliver(spark.read.schema(ALERT_SCHEMA).parquet(alerts), service)
+
+
+def retry(
+    spark: SparkSession,
+    *,
+    destination: Destination,
+    channel: ChannelName,
+    ledger: LedgerFolder,
+    output: Output,
+    most_posts: Annotated[int, "posts per alert in all (default: %(default)s)"] = MOST_POSTS,
+    senders: Senders = None,
+) -> None:
+    """Post once more what met a rate limit or an outage, and list all alerts that ever failed."""
+    service = LiveService(open_channel(spark, destination, channel), senders, Retries(attempts=1))
+    Ledger(spark, ledger).retry(service, most_posts)
+    write_parquet(Ledger(spark, ledger).report(most_posts), output)
 
 
 def report(spark: SparkSession, *, source: Records, output: Reports) -> None:
@@ -95,7 +113,7 @@ def stream_deliveries(
     source: Records,
     destination: Destination,
     channel: ChannelName,
-    output: StreamOutput,
+    ledger: LedgerFolder,
     checkpoint: Checkpoint,
     senders: Senders = None,
     interval: Interval = None,
@@ -103,8 +121,9 @@ def stream_deliveries(
 ) -> None:
     """Post alerts to a chat channel as records arrive, and record each post's outcome."""
     records = read_stream(spark, source, "audit_records", files_per_batch)
-    chat, runner = open_channel(spark, destination, channel), StreamRunner(checkpoint, interval)
-    streams.stream_deliveries(records, chat, output, runner, senders).awaitTermination()
+    service = LiveService(open_channel(spark, destination, channel), senders)
+    runner = StreamRunner(checkpoint, interval)
+    streams.stream_deliveries(records, service, ledger, runner).awaitTermination()
 
 
 def stream_alerts_once(
@@ -142,6 +161,7 @@ JOBS = (
     console_changes,
     respond,
     deliver,
+    retry,
     report,
     stream_alerts,
     stream_deliveries,

@@ -1,9 +1,36 @@
-"""Parsing of text as strict JSON."""
+"""Parsing of text as strict JSON: in the JVM, and again in Python where the JVM has given up.
 
+Spark's parser refuses very long names, strings and numbers and very deep nesting, all of which
+are valid JSON. Python's has no such limits.
+"""
+
+import json
+import json.scanner
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import Any, NoReturn
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from millrace.operators.layout import evaluate_once
+from millrace.workspace import ship_package
+
+# No shorter text can exceed a limit of Spark's parser.
+_LEAST_LIMIT = 1000
+_FRAMES_PER_LEVEL = 3
+
+
+@dataclass(frozen=True)
+class _Verbatim:
+    """JSON text that is kept as it is, such as a number that may be beyond any double."""
+
+    text: str
 
 
 def with_json_object(frame: DataFrame, name: str, text: Column, members: str) -> DataFrame:
@@ -23,3 +50,90 @@ def with_json_object(frame: DataFrame, name: str, text: Column, members: str) ->
     is_whole = F.try_variant_get("sealed", "$[1]", "bigint") == seal
     value = F.when(is_whole, F.try_variant_get("sealed", "$[0]", f"struct<{members}>"))
     return evaluate_once(parsed, **{name: value}).drop("sealed")
+
+
+def may_exceed_limits(text: Column) -> Column:
+    """Whether ``with_json_object`` could refuse the text although it is valid."""
+    return F.octet_length(text) >= _LEAST_LIMIT
+
+
+def with_second_reading(
+    frame: DataFrame, name: str, text: Column, read: Callable[[str], Any], data_type: str
+) -> DataFrame:
+    """Add ``name`` as ``read`` gives it for each text. Make ``text`` null where none is needed."""
+    ship_package(frame.sparkSession)
+    arrow_type = to_arrow_type(DataType.fromDDL(data_type))
+
+    @F.arrow_udf(data_type)
+    def second_reading(texts: pa.Array) -> pa.Array:
+        found = pa.array([read(one) for one in texts.drop_null().to_pylist()], arrow_type)
+        is_given = texts.is_valid().to_numpy(zero_copy_only=False)
+        return found.take(pa.array(is_given.cumsum() - 1, mask=~is_given))
+
+    return evaluate_once(frame, **{name: second_reading(text)})
+
+
+def parse_object(text: str | None) -> dict | None:
+    """What ``with_json_object`` would accept without its limits; None for any other text."""
+    decoder = json.JSONDecoder(
+        parse_int=_Verbatim,
+        parse_float=_Verbatim,
+        parse_constant=_refuse,
+        object_pairs_hook=_members,
+    )
+    # Unlike the scanner in C, this one can nest as deeply as the recursion limit allows.
+    decoder.scan_once = json.scanner.py_make_scanner(decoder)
+    try:
+        with _recursion_allowed(_FRAMES_PER_LEVEL * len(text or "")):
+            value = decoder.decode(text or "")
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def string_at(value: Any, *path: str) -> str | None:
+    """The string at a path of members, else None. Half a surrogate pair is ``?``, as in the JVM."""
+    for name in path:
+        value = value.get(name) if isinstance(value, dict) else None
+    return value.encode(errors="replace").decode() if isinstance(value, str) else None
+
+
+def compact_json(value: Any) -> str:
+    """The text of a parsed value, with its members in order and without white space."""
+    parts, waiting = [], [value]
+    while waiting:
+        match waiting.pop():
+            case _Verbatim(text):
+                parts.append(text)
+            case dict(members):
+                entries = [(name, _Verbatim(":"), member) for name, member in members.items()]
+                waiting += reversed(_enclosed("{", entries, "}"))
+            case list(items):
+                waiting += reversed(_enclosed("[", zip(items), "]"))
+            case plain:
+                parts.append(json.dumps(plain, ensure_ascii=False))
+    return "".join(parts)
+
+
+def _enclosed(opening: str, entries: Iterable[tuple], closing: str) -> list:
+    separated = [part for entry in entries for part in (_Verbatim(","), *entry)]
+    return [_Verbatim(opening), *separated[1:], _Verbatim(closing)]
+
+
+def _members(pairs: list[tuple[str, Any]]) -> dict:
+    members = dict(pairs)
+    return members if len(members) == len(pairs) else _refuse("a repeated name")
+
+
+def _refuse(found: str) -> NoReturn:
+    raise ValueError(f"{found} is not strict JSON")
+
+
+@contextmanager
+def _recursion_allowed(more_frames: int) -> Iterator[None]:
+    usual = sys.getrecursionlimit()
+    sys.setrecursionlimit(min(usual + more_frames, 2**31 - 1))
+    try:
+        yield
+    finally:
+        sys.setrecursionlimit(usual)

@@ -1,10 +1,11 @@
 """Deliveries that the queue hands over in bundles: ``{"Records": [{"messageId", "body"}]}``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.json_text import string_value
-from millrace.operators.json_parsing import with_json_object
+from millrace.operators.json_parsing import may_exceed_limits, with_json_object, with_second_reading
+from millrace.plans.audit import oversized
 from millrace.plans.audit.alerts import alert_message
 from millrace.plans.audit.events import ALERT, ERROR, judge
 from millrace.workspace import materialize
@@ -18,15 +19,21 @@ def unpack(batches: DataFrame, keep_empty: bool = False) -> DataFrame:
 
     With ``keep_empty``, a batch without records gives one row whose ``record_no`` is null.
     """
-    parsed = with_json_object(batches, "bundle", F.col("payload"), _MEMBERS)
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    records = parsed.select("batch_id", explode("bundle.Records").alias("at", "record"))
-    return records.select(
-        "batch_id",
-        (F.col("at") + 1).alias("record_no"),
-        string_value(F.col("record.messageId")).alias("message_id"),
-        string_value(F.col("record.body")).alias("body"),
+    payload = F.col("payload")
+    parsed = with_json_object(batches, "bundle", payload, _MEMBERS)
+    texts = F.transform("bundle.Records", _record_texts).cast(oversized.RECORDS)
+    refused = F.when(F.isnull("bundle") & may_exceed_limits(payload), payload)
+    listed = parsed.select("batch_id", texts.alias("records"), refused.alias("refused"))
+    listed = with_second_reading(
+        listed, "again", F.col("refused"), oversized.bundle_records, oversized.RECORDS
     )
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    records = listed.select("batch_id", explode(F.coalesce("records", "again")).alias("at", "one"))
+    return records.select("batch_id", (F.col("at") + 1).alias("record_no"), "one.*")
+
+
+def _record_texts(record: Column) -> Column:
+    return F.struct(string_value(record["messageId"]), string_value(record["body"]))
 
 
 def respond(batches: DataFrame, quarantine_path: str) -> DataFrame:

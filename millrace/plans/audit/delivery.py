@@ -1,37 +1,138 @@
-"""Delivery of alerts to a chat channel, with a ledger of what got through."""
+"""Delivery of alerts to a chat service, with a ledger of every outcome and later runs for failures.
 
-from pyspark.sql import DataFrame
+The ledger is a Parquet table to which batch runs, streams and retries only add. An alert's latest
+outcome is its row with the most ``attempts``. A failed row keeps the message, so a retry needs
+nothing but the ledger.
+"""
 
-from millrace.sinks.chat import OUTCOME_SCHEMA, Channel, Retries, post_messages
-from millrace.sinks.keyed_table import KeyedTable
+import uuid
+from dataclasses import dataclass
+from typing import Protocol
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-def post(
-    alerts: DataFrame, channel: Channel, senders: int | None = None, retries: Retries = Retries()
-) -> DataFrame:
-    """The outcome of posting each alert, which happens as the result is written.
+from millrace.operators.layout import small_frame
+from millrace.sinks import chat
+from millrace.sinks.folders import append_batch, has_batch
+from millrace.sources import files
 
-    ``senders`` is the number of tasks that post, for services with a rate limit, and defaults to
-    one per core. A task lost halfway posts its share again, so an alert may arrive twice but is
-    never skipped.
+MOST_POSTS = 4
+
+_LEDGER = {
+    "receipt_id": "bigint",
+    "delivered": "boolean",
+    "attempts": "int",
+    "http_status": "int",
+    "reply_text": "string",
+    "message": "string",
+}
+
+
+class ChatService(Protocol):
+    """Takes alerts with ``receipt_id``, ``message`` and their number of ``attempts`` so far."""
+
+    def post(self, alerts: DataFrame) -> DataFrame:
+        """The alerts with the ledger's columns, as they are after posting."""
+
+
+@dataclass(frozen=True)
+class LiveService:
+    """Posts to a channel from ``senders`` tasks, by default one per core.
+
+    A task lost halfway posts its share again, so an alert may arrive twice but is never skipped.
     """
-    senders = senders or alerts.sparkSession.sparkContext.defaultParallelism
-    return post_messages(alerts.repartition(senders, "receipt_id"), "receipt_id", channel, retries)
+
+    channel: chat.Channel
+    senders: int | None = None
+    retries: chat.Retries = chat.Retries()
+
+    def post(self, alerts: DataFrame) -> DataFrame:
+        senders = self.senders or alerts.sparkSession.sparkContext.defaultParallelism
+        dealt = alerts.repartition(senders, "receipt_id")
+        posted = chat.post_messages(dealt, self.channel, self.retries)
+        return posted.withColumn("attempts", F.col("attempts") + F.col("posts"))
 
 
-def deliver(
-    alerts: DataFrame,
-    channel: Channel,
-    ledger_path: str,
-    senders: int | None = None,
-    retries: Retries = Retries(),
-) -> DataFrame:
-    """Post the alerts that the ledger does not show as delivered, and return the updated ledger.
+@dataclass(frozen=True)
+class ScriptedService:
+    """A stand-in for rehearsing failures, which answers from a table like ``chat_replies``.
 
-    A failed post is recorded and stops nothing; the next run tries it again.
+    An alert's n-th post gets the row with its ``receipt_id`` and ``attempt_no`` n, the least
+    ``reply_id`` among several. Without such a row the connection counts as lost.
     """
-    spark = alerts.sparkSession
-    ledger = KeyedTable(ledger_path, ["receipt_id"], f"receipt_id bigint, {OUTCOME_SCHEMA}")
-    pending = alerts.join(ledger.read(spark).where("delivered"), "receipt_id", "left_anti")
-    ledger.upsert(post(pending, channel, senders, retries))
-    return ledger.read(spark)
+
+    replies: DataFrame
+
+    def post(self, alerts: DataFrame) -> DataFrame:
+        key = ["receipt_id", "attempts"]
+        first = F.min(F.struct("reply_id", "http_status", "reply_text")).alias("reply")
+        script = self.replies.withColumnRenamed("attempt_no", "attempts").groupBy(key).agg(first)
+        posts = alerts.withColumn("attempts", F.col("attempts") + 1)
+        answered = posts.join(script.select(*key, "reply.*"), key, "left")
+        is_accepted = F.col("http_status").isin(*chat.ACCEPTED)
+        return answered.withColumn("delivered", F.coalesce(is_accepted, F.lit(False)))
+
+
+@dataclass(frozen=True)
+class Ledger:
+    """The outcomes of all posts, in the folder ``path``."""
+
+    spark: SparkSession
+    path: str
+
+    def outcomes(self) -> DataFrame:
+        """One row for every time that a run posted an alert."""
+        schema = ", ".join(f"{name} {kind}" for name, kind in _LEDGER.items())
+        if not files.exists(self.spark, self.path):
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(self.path).select(*_LEDGER)
+
+    def troubled(self) -> DataFrame:
+        """The latest row of every alert whose first post failed."""
+        rows = self.outcomes().where("NOT delivered OR attempts > 1")
+        latest = rows.groupBy("receipt_id").agg(F.max_by(F.struct("*"), "attempts").alias("row"))
+        return latest.select("row.*")
+
+    def post_batch(self, alerts: DataFrame, service: ChatService, batch: str) -> None:
+        """Post alerts for the first time, unless the outcomes of this batch are stored already."""
+        if not has_batch(self.spark, self.path, batch):
+            self._post(alerts.withColumn("attempts", F.lit(0)), service, batch)
+
+    def deliver(self, alerts: DataFrame, service: ChatService) -> None:
+        """Post the alerts that have no outcome yet. A failed post is recorded and stops nothing."""
+        unposted = alerts.join(self.outcomes(), "receipt_id", "left_anti")
+        self.post_batch(unposted, service, f"first-{uuid.uuid4().hex}")
+
+    def retry(self, service: ChatService, most_posts: int = MOST_POSTS) -> bool:
+        """Post once more what failed for a temporary reason. Returns whether anything was due.
+
+        An alert that was delivered, refused or posted ``most_posts`` times is never posted again.
+        """
+        is_due = chat.is_temporary(F.col("http_status")) & (F.col("attempts") < most_posts)
+        due = self.troubled().where(is_due)
+        if due.isEmpty():
+            return False
+        self._post(due, service, f"retry-{uuid.uuid4().hex}")
+        return True
+
+    def retry_until_settled(self, service: ChatService, most_posts: int = MOST_POSTS) -> None:
+        """Run retries one straight after another until nothing is due."""
+        for _ in range(1, most_posts):
+            if not self.retry(service, most_posts):
+                return
+
+    def report(self, most_posts: int = MOST_POSTS) -> DataFrame:
+        """``troubled`` alerts with their ``outcome``: delivered, refused, waiting or gave_up."""
+        outcome = (
+            F.when(F.col("delivered"), "delivered")
+            .when(~chat.is_temporary(F.col("http_status")), "refused")
+            .when(F.col("attempts") < most_posts, "waiting")
+            .otherwise("gave_up")
+        )
+        return self.troubled().withColumn("outcome", outcome)
+
+    def _post(self, alerts: DataFrame, service: ChatService, batch: str) -> None:
+        posted = service.post(alerts.select("receipt_id", "message", "attempts"))
+        kept = posted.withColumn("message", F.when(~F.col("delivered"), F.col("message")))
+        append_batch(kept.select(*_LEDGER), self.path, batch)

@@ -156,3 +156,22 @@ SELECT batch_id, count(status) AS record_count,
     coalesce(list(message ORDER BY record_no) FILTER (status = 'alert'), []) AS events_processed
 FROM audit_batches LEFT JOIN judged USING (batch_id) GROUP BY batch_id
 """
+
+_POSSIBLE_POSTS = f"""
+SELECT receipt_id, coalesce(http_status BETWEEN 200 AND 299, false) AS delivered,
+    attempt_no AS attempts, http_status, reply_text
+FROM (SELECT receipt_id, unnest([1, 2, 3, 4]) AS attempt_no FROM ({ALERTS}))
+LEFT JOIN chat_replies USING (receipt_id, attempt_no)
+QUALIFY row_number() OVER (PARTITION BY receipt_id, attempt_no ORDER BY reply_id) = 1
+"""
+
+FIRST_POSTS = f"SELECT * FROM ({_POSSIBLE_POSTS}) WHERE attempts = 1"
+
+RETRIED_POSTS = f"""
+SELECT receipt_id, attempts, http_status,
+    if(delivered, 'delivered', if(is_temporary, 'gave_up', 'refused')) AS outcome
+FROM (SELECT *, coalesce(http_status = 429 OR http_status BETWEEN 500 AND 599, true) AS is_temporary
+      FROM ({_POSSIBLE_POSTS}))
+WHERE attempts = 4 OR NOT is_temporary
+QUALIFY attempts = min(attempts) OVER (PARTITION BY receipt_id) AND NOT (delivered AND attempts = 1)
+"""

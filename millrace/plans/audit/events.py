@@ -1,7 +1,6 @@
 """From the raw body of a queue record to the fields, flags and outcome of its audit event.
 
 All of it is row-by-row work without a shuffle, shared by the batch and the streaming jobs.
-``examine`` adds every column; those that a job does not select are never computed.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +8,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.casts import to_zulu_time
 from millrace.functions.json_text import first_member, is_other_than_object, string_value
-from millrace.operators.json_parsing import with_json_object
+from millrace.operators.json_parsing import may_exceed_limits, with_json_object, with_second_reading
 from millrace.operators.layout import evaluate_once
-from millrace.plans.audit import rules
+from millrace.plans.audit import oversized, rules
 
 ALERT, ERROR = "alert", "error"
 FLAGS = ("is_console", "is_readonly", "is_replay", "is_manual_change")
@@ -31,7 +30,8 @@ _MEMBERS = f"""
 
 def examine(records: DataFrame) -> DataFrame:
     """Add the event's fields, caller, flags and first parameter to records with a ``body``."""
-    return _with_first_parameter(_with_caller_and_flags(_with_event_fields(records)))
+    events = _read_again_where_needed(_with_event_fields(records))
+    return _with_first_parameter(_with_caller_and_flags(events))
 
 
 def judge(records: DataFrame) -> DataFrame:
@@ -79,10 +79,11 @@ def _with_event_fields(records: DataFrame) -> DataFrame:
     event, identity = F.col("event"), F.col("event.userIdentity")
     sessions = identity["sessionContext"], event["sessionContext"].try_cast(_SESSION)
     issuers = [string_value(session["sessionIssuer"]["userName"]) for session in sessions]
+    event_text = by_envelope(F.col("inner_text"), F.col("body"))
     fields = {
         "has_event": event.isNotNull(),
         "envelope": F.when(event.isNull(), "invalid").otherwise(by_envelope("wrapped", "plain")),
-        "event_text": by_envelope(F.col("inner_text"), F.col("body")),
+        "parameter": first_member(event_text, "requestParameters"),
         "event_name": string_value(event["eventName"]),
         "event_time_text": string_value(event["eventTime"]),
         "user_agent": string_value(event["userAgent"]),
@@ -93,7 +94,21 @@ def _with_event_fields(records: DataFrame) -> DataFrame:
         "has_bad_session": is_other_than_object(event["sessionContext"]),
         "has_bad_parameters": is_other_than_object(event["requestParameters"]),
     }
-    return frame.withColumns(fields).select(*records.columns, *fields)
+    return evaluate_once(frame, **fields).select(*records.columns, *fields)
+
+
+def _read_again_where_needed(events: DataFrame) -> DataFrame:
+    """Take the fields from Python if the JVM refused a long body or let a number overflow."""
+    was_refused = ~F.col("has_event") & may_exceed_limits(F.col("body"))
+    doubtful = F.when(was_refused | F.col("parameter.value").contains('Infinity"'), F.col("body"))
+    frame = with_second_reading(
+        events, "again", doubtful, oversized.event_fields, oversized.EVENT_FIELDS
+    )
+    mended = {
+        name: F.when(F.isnotnull("again"), F.col("again")[name]).otherwise(F.col(name))
+        for name in frame.schema["again"].dataType.names
+    }
+    return frame.withColumns(mended).drop("again")
 
 
 def _with_caller_and_flags(events: DataFrame) -> DataFrame:
@@ -116,13 +131,12 @@ def _with_caller_and_flags(events: DataFrame) -> DataFrame:
 
 def _with_first_parameter(events: DataFrame) -> DataFrame:
     """The first request parameter usually names the resource that the call was about."""
-    frame = events.withColumn("parameter", first_member(F.col("event_text"), "requestParameters"))
     absent = F.lit(rules.NOT_AVAILABLE)
     name = F.coalesce("parameter.key", absent)
     value = F.coalesce("parameter.value", F.when(F.isnotnull("parameter"), "null"), absent)
     return (
-        frame.withColumns({"parameter_name": name, "parameter_value": value})
+        events.withColumns({"parameter_name": name, "parameter_value": value})
         .withColumn("resource_info", F.concat_ws(": ", "parameter_name", "parameter_value"))
         .withColumn("is_denylisted", rules.is_denylisted(F.col("resource_info")))
-        .drop("parameter", "event_text")
+        .drop("parameter")
     )

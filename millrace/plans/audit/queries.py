@@ -57,10 +57,24 @@ def console_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Post every alert to an outbox in place of a chat service, and return the delivery ledger."""
+    """Post every alert to an outbox in place of a chat service; return each post's outcome."""
     folder = scratch_folder(spark, "audit-delivery")
-    channel = open_channel(spark, f"{folder}/outbox", "audit-alerts")
-    return delivery.deliver(alerts.alerting(_records(spark, data_dir)), channel, f"{folder}/ledger")
+    outbox = delivery.LiveService(open_channel(spark, f"{folder}/outbox", "audit-alerts"))
+    ledger = delivery.Ledger(spark, f"{folder}/ledger")
+    ledger.deliver(alerts.alerting(_records(spark, data_dir)), outbox)
+    return ledger.outcomes().drop("message")
+
+
+def failed_posts_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post every alert to a scripted service, and retry until nothing is due.
+
+    Returns how it ended for each alert whose first post failed.
+    """
+    service = delivery.ScriptedService(read_table(spark, data_dir, "chat_replies"))
+    ledger = delivery.Ledger(spark, f"{scratch_folder(spark, 'audit-retries')}/ledger")
+    ledger.deliver(alerts.alerting(_records(spark, data_dir)), service)
+    ledger.retry_until_settled(service)
+    return ledger.report().select("receipt_id", "attempts", "http_status", "outcome")
 
 
 def batch_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,52 +1,76 @@
 """Posting of messages to a chat channel from the executors, with an outcome for each."""
 
+import http.client
 import json
 import os
-import sys
 import time
-import urllib.error
-import urllib.request
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from millrace.sources.files import full_uri
+from millrace.workspace import ship_package
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Statuses that accept a post, and those after which the same post may succeed later.
+ACCEPTED = range(200, 300)
+RATE_LIMITED, SERVER_FAULTS = 429, range(500, 600)
 
-OUTCOME_SCHEMA = "delivered boolean, attempts int, error string"
+_REPLY_SCHEMA = "delivered boolean, posts int, http_status int, reply_text string"
+_REPLY_FIELDS = pa.struct(
+    {"delivered": "bool", "posts": "int32", "http_status": "int32", "reply_text": "string"}
+)
 
-Post = Callable[[str], None]
 
+@dataclass(frozen=True)
+class Reply:
+    """What came of one post. Without a status there was no answer, and ``text`` tells why."""
+
+    delivered: bool
+    status: int | None
+    text: str | None = None
+    wait_seconds: float = 0.0
+
+    @classmethod
+    def of_failure(cls, failure: Exception) -> "Reply":
+        """The reply to a post that raised an error."""
+        return cls(False, None, f"{type(failure).__name__}: {failure}")
+
+    @property
+    def is_temporary(self) -> bool:
+        """Whether the channel was out of reach, busy or faulty."""
+        return self.status in (None, RATE_LIMITED, *SERVER_FAULTS)
+
+
+def is_temporary(status: Column) -> Column:
+    """``Reply.is_temporary`` for a column of statuses."""
+    return status.isNull() | status.isin(RATE_LIMITED, *SERVER_FAULTS)
 
-class TryAgain(Exception):
-    """The channel is busy or out of reach; the same post may succeed after ``wait`` seconds."""
 
-    def __init__(self, reason: str, wait: float = 0.0):
-        super().__init__(reason)
-        self.wait = wait
+Post = Callable[[str], Reply]
 
 
 class Channel(Protocol):
-    """A place to post to. Every sending task connects once, under a name that its retry keeps."""
+    """A place to post to. A sender connects under a name that its retry keeps."""
 
     def connect(self, sender: str) -> AbstractContextManager[Post]:
-        """A function that posts one text, or raises."""
+        """A function that posts one text."""
 
 
 @dataclass(frozen=True)
 class HttpChannel:
-    """A chat service that takes ``{"channel", "text"}`` by POST.
+    """A chat service that takes ``{"channel", "text"}`` by POST, over one connection per sender.
 
     The bearer token is read from the executors' environment, so it is never part of a plan or log.
+    Redirects are not followed, so it goes to no other host.
     """
 
     url: str
@@ -56,26 +80,27 @@ class HttpChannel:
 
     @contextmanager
     def connect(self, sender: str) -> Iterator[Post]:
-        yield self._post
-
-    def _post(self, text: str) -> None:
-        request = urllib.request.Request(self.url, _request_body(self.name, text), method="POST")
-        request.add_header("Content-Type", "application/json; charset=utf-8")
-        if token := os.environ.get(self.token_variable):
-            request.add_unredirected_header("Authorization", f"Bearer {token.strip()}")
+        address = urlsplit(self.url)
+        is_secure = address.scheme == "https"
+        connect = http.client.HTTPSConnection if is_secure else http.client.HTTPConnection
+        with closing(connect(address.netloc, timeout=self.timeout)) as connection:
+            yield partial(self._post, connection, address._replace(scheme="", netloc="").geturl())
+
+    def _post(self, connection: http.client.HTTPConnection, target: str, text: str) -> Reply:
+        headers = {"Content-Type": "application/json; charset=utf-8"}
+        if token := "".join(os.environ.get(self.token_variable, "").split()):
+            headers["Authorization"] = f"Bearer {token}"
         try:
-            with urllib.request.urlopen(request, timeout=self.timeout) as response:
-                is_json = response.headers.get_content_subtype() == "json"
-                answer = json.load(response) if is_json else {}
-        except urllib.error.HTTPError as refusal:
-            if refusal.code != 429 and refusal.code < 500:
-                raise
-            wait = refusal.headers.get("Retry-After", "")
-            raise TryAgain(str(refusal), int(wait) if wait.isdigit() else 0) from refusal
-        except OSError as outage:
-            raise TryAgain(str(outage)) from outage
-        if answer.get("ok") is False:
-            raise RuntimeError(answer.get("error", "refused"))
+            connection.request("POST", target or "/", _request_body(self.name, text), headers)
+            response = connection.getresponse()
+            body = response.read().decode(errors="replace")
+        except (OSError, http.client.HTTPException):
+            # A closed connection opens again by itself with the next request.
+            connection.close()
+            raise
+        wait = response.getheader("Retry-After", "")
+        delivered = response.status in ACCEPTED and not _reports_failure(body)
+        return Reply(delivered, response.status, body, float(wait) if wait.isdecimal() else 0.0)
 
 
 @dataclass(frozen=True)
@@ -90,7 +115,12 @@ class FolderChannel:
         filesystem, folder = pyarrow.fs.FileSystem.from_uri(self.uri.replace("s3a://", "s3://", 1))
         filesystem.create_dir(folder)
         with filesystem.open_output_stream(f"{folder}/{sender}.jsonl", buffer_size=2**20) as outbox:
-            yield lambda text: outbox.write(_request_body(self.name, text) + b"\n")
+
+            def post(text: str) -> Reply:
+                outbox.write(_request_body(self.name, text) + b"\n")
+                return Reply(True, http.HTTPStatus.ACCEPTED.value)
+
+            yield post
 
 
 def open_channel(spark: SparkSession, destination: str, name: str) -> Channel:
@@ -100,48 +130,71 @@ def open_channel(spark: SparkSession, destination: str, name: str) -> Channel:
     return FolderChannel(full_uri(spark, destination), name)
 
 
-def _request_body(channel_name: str, text: str) -> bytes:
-    return json.dumps({"channel": channel_name, "text": text}).encode()
-
-
 @dataclass(frozen=True)
 class Retries:
-    """How often a post is tried, and the first pause in seconds, which then doubles."""
+    """How often a task tries a post, and its first pause in seconds, which then doubles.
+
+    A task does not hold its core for more than ``longest_pause``. If the channel asks for longer,
+    the post has failed for this run.
+    """
 
     attempts: int = 3
     pause: float = 1.0
+    longest_pause: float = 30.0
 
-    def run(self, post: Post, text: str) -> tuple[int, str | None]:
-        """Post one text. Returns the number of attempts and the final error, and never raises."""
+    def run(self, post: Post, text: str) -> tuple[int, Reply]:
+        """Post one text. Returns the number of attempts and the last reply, and never raises."""
         attempt = 1
         while True:
             try:
-                post(text)
-                return attempt, None
+                reply = post(text)
             except Exception as failure:
-                if not isinstance(failure, TryAgain) or attempt >= self.attempts:
-                    return attempt, f"{type(failure).__name__}: {failure}"
-                time.sleep(max(failure.wait, self.pause * 2 ** (attempt - 1)))
+                reply = Reply.of_failure(failure)
+            pause = max(reply.wait_seconds, self.pause * 2 ** (attempt - 1))
+            if not reply.is_temporary or attempt >= self.attempts or pause > self.longest_pause:
+                return attempt, reply
+            time.sleep(pause)
             attempt += 1
 
 
-def post_messages(
-    messages: DataFrame, key: str, channel: Channel, retries: Retries = Retries()
-) -> DataFrame:
-    """Post the ``message`` of every row, one sender per partition, and give its key and outcome.
+def post_messages(messages: DataFrame, channel: Channel, retries: Retries = Retries()) -> DataFrame:
+    """Post the ``message`` of every row, with one sender per partition.
 
-    Posting happens whenever the result is computed, so write it exactly once.
+    The rows gain ``delivered``, their number of ``posts``, and the last ``http_status`` and
+    ``reply_text``. Posting happens whenever the result is computed, so write it exactly once.
     """
+    ship_package(messages.sparkSession)
     run = uuid.uuid4().hex
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with channel.connect(f"{run}-{TaskContext.get().partitionId()}") as post:
-            for batch in batches:
-                outcomes = [retries.run(post, text) for text in batch["message"].to_pylist()]
-                attempts = pa.array([count for count, _ in outcomes], pa.int32())
-                errors = pa.array([error for _, error in outcomes], pa.string())
-                columns = [batch[key], errors.is_null(), attempts, errors]
-                yield pa.record_batch(columns, names=[key, "delivered", "attempts", "error"])
-
-    schema = f"{key} {dict(messages.dtypes)[key]}, {OUTCOME_SCHEMA}"
-    return messages.select(key, "message").mapInArrow(send, schema)
+        for batch_no, batch in enumerate(batches):
+            sender = f"{run}-{TaskContext.get().partitionId()}-{batch_no}"
+            replies = _post_all(channel, sender, retries, batch["message"].to_pylist())
+            rows = [(reply.delivered, posts, reply.status, reply.text) for posts, reply in replies]
+            columns = [*batch.columns, *pa.array(rows, _REPLY_FIELDS).flatten()]
+            yield pa.record_batch(columns, names=[*batch.column_names, *_REPLY_FIELDS.names])
+
+    return messages.mapInArrow(send, f"{messages.schema.toDDL()}, {_REPLY_SCHEMA}")
+
+
+def _post_all(
+    channel: Channel, sender: str, retries: Retries, texts: list[str]
+) -> list[tuple[int, Reply]]:
+    """A channel that cannot be opened, or cannot store what it took, fails every post."""
+    try:
+        with channel.connect(sender) as post:
+            return [retries.run(post, text) for text in texts]
+    except Exception as failure:
+        return [(1, Reply.of_failure(failure))] * len(texts)
+
+
+def _request_body(channel_name: str, text: str) -> bytes:
+    return json.dumps({"channel": channel_name, "text": text}).encode()
+
+
+def _reports_failure(body: str) -> bool:
+    """Some services answer every request with status 200, and say ``"ok": false`` in the body."""
+    try:
+        return json.loads(body)["ok"] is False
+    except (ValueError, LookupError, TypeError):
+        return False

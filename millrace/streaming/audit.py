@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.plans.audit import delivery
 from millrace.plans.audit.alerts import alerting, raise_alerts
+from millrace.plans.audit.delivery import ChatService, Ledger
 from millrace.plans.audit.events import judge
-from millrace.sinks.chat import Channel
-from millrace.sinks.folders import append_batch, has_batch
+from millrace.sinks.folders import append_batch
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.streaming.runner import StreamRunner
 
@@ -27,20 +26,15 @@ def stream_alerts(
 
 
 def stream_deliveries(
-    records: DataFrame,
-    channel: Channel,
-    outcomes_path: str,
-    runner: StreamRunner,
-    senders: int | None = None,
+    records: DataFrame, service: ChatService, ledger_path: str, runner: StreamRunner
 ) -> StreamingQuery:
-    """Post every alert to a chat channel as its record arrives, and append the post's outcome.
+    """Post every alert to a chat service as its record arrives, and add the outcome to a ledger.
 
     A batch that is replayed after its outcomes were stored is not posted again.
     """
 
     def handle(batch: DataFrame, name: str) -> None:
-        if not has_batch(batch.sparkSession, outcomes_path, name):
-            append_batch(delivery.post(alerting(batch), channel, senders), outcomes_path, name)
+        Ledger(batch.sparkSession, ledger_path).post_batch(alerting(batch), service, name)
 
     return runner.each_batch(records, handle)
 

@@ -1,15 +1,20 @@
 """The audit flow. All callers, addresses and broken records are made up for the test."""
 
+import json
 from contextlib import nullcontext
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from millrace.plans.audit import alerts, batches, delivery, events
-from millrace.sinks.chat import open_channel
+from millrace.operators.json_parsing import with_json_object
+from millrace.plans.audit import alerts, batches, events, rules
+from millrace.plans.audit.delivery import Ledger, LiveService, ScriptedService
+from millrace.sinks.chat import Reply, open_channel
+from millrace.sources.tables import read_table
 from tests import samples
 from tests.samples import AUDIT_OUTCOMES, PERSON, audit_records, event, issued_by
-from tests.support import by_key, posted_texts, table
+from tests.support import assert_rows, by_key, posted_texts, table
 
 
 def records(spark, bodies):
@@ -72,6 +77,66 @@ def test_long_texts_are_searched_whole(spark):
     assert judged(spark, bodies, "outcome") == [("denylisted",), ("alert",)]
 
 
+def test_routine_events_and_resources_are_skipped_and_no_others(spark):
+    routine = """DownloadDBLogFilePortion TestScheduleExpression TestEventPattern LookupEvents
+        listDnssec Decrypt REST.GET.OBJECT_LOCK_CONFIGURATION ConsoleLogin AddCommunicationToCase
+        ResolveCase CreateCase DescribeCases CreateSecret PutSecretValue PutCredentials
+        DeleteSession CreateSession""".split()
+    assert list(rules.IGNORED_EVENTS) == routine
+    expected = {event(eventName=name): "ignored_event" for name in routine}
+    for name in ("a-forwarder", "a-fwdr", "a-rpy", "a-replay", "forwarder", "a-Replay"):
+        is_listed = name.startswith("a-") and name.islower()
+        expected[event(requestParameters={"name": name})] = "denylisted" if is_listed else "alert"
+    assert judged(spark, expected, "outcome") == list(zip(expected.values()))
+
+
+def test_names_decide_what_is_a_manual_change_and_what_only_reads(spark):
+    manual = "TerminateInstances StopInstances RebootInstances UpdateFunctionCode".split()
+    reading = "GetObject DescribeTable ListUsers HeadBucket".split()
+    names = [*manual, *reading, "StartInstances", "BatchGetItem"]
+    bodies = [event(eventName=name) for name in names]
+    found = judged(spark, bodies, "is_manual_change", "is_readonly")
+    assert found == [(name in manual, name in reading) for name in names]
+
+
+def with_member(name: str, text: str) -> str:
+    return event(**{name: "placeholder"}).replace('"placeholder"', text)
+
+
+def test_valid_events_beyond_the_jvm_parsers_limits_alert(spark):
+    name, deep, digits = "n" * 60_000, "[" * 30_000 + "]" * 30_000, "7" * 1500
+    expected = {
+        with_member("requestParameters", f'{{"{name}": 1}}'): f"{name}: 1",
+        with_member("requestParameters", f'{{"k": {deep}}}'): f"k: {deep}",
+        with_member("requestParameters", f'{{"k": {digits}}}'): f"k: {digits}",
+        with_member("requestParameters", '{"k": 1e999}'): "k: 1e999",
+        with_member("requestParameters", '{"k": {"é": [-1E999, null]}}'): 'k: {"é":[-1E999,null]}',
+        with_member("unused", deep): "zone: west",
+        with_member("unused", digits): "zone: west",
+    }
+    expected |= {json.dumps({"Message": body}): info for body, info in expected.items()}
+    found = judged(spark, expected, "outcome", "resource_info")
+    assert found == [("alert", info) for info in expected.values()]
+
+    broken = [with_member("unused", text) for text in (deep[1:], f"0{digits}", f"[{digits}, NaN]")]
+    assert judged(spark, broken, "outcome") == [("bad_json",)] * 3
+    payload = f'{{"unused": {deep}, "Records": [{{"messageId": "m", "body": "b"}}, 7]}}'
+    unpacked = batches.unpack(table(spark, "audit_batches", [{"batch_id": 1, "payload": payload}]))
+    assert_rows(unpacked, [(1, 1, "m", "b"), (1, 2, None, None)])
+
+
+def test_the_second_reading_agrees_with_the_first(spark, any_data_dir, monkeypatch):
+    source = read_table(spark, any_data_dir, "audit_records")
+    first = events.judge(source).collect()
+
+    def refuse_all(frame, name, text, members):
+        return with_json_object(frame, name, F.lit(""), members)
+
+    monkeypatch.setattr(events, "with_json_object", refuse_all)
+    monkeypatch.setattr(events, "may_exceed_limits", F.isnotnull)
+    assert_rows(events.judge(source).where("has_event"), [row for row in first if row.has_event])
+
+
 def test_the_alert_job_appends_to_both_tables(spark, tmp_path):
     for _ in range(2):
         source = records(spark, [event(), "", event(eventName="Decrypt")])
@@ -107,22 +172,50 @@ def picky_channel():
             return nullcontext(self.post)
 
         def post(self, text):
-            if "Reboot" in text:
-                raise RuntimeError("refused")
+            return Reply(False, 403, "refused") if "Reboot" in text else Reply(True, 200)
 
     return PickyChannel()
 
 
-def test_a_failed_post_stops_nothing_and_is_all_the_next_run_sends(spark, tmp_path, picky_channel):
+@pytest.fixture
+def ledger(spark, tmp_path) -> Ledger:
+    return Ledger(spark, f"{tmp_path}/ledger")
+
+
+@pytest.fixture
+def outbox(spark, tmp_path) -> LiveService:
+    return LiveService(open_channel(spark, f"{tmp_path}/outbox", "alerts"), senders=2)
+
+
+def test_a_refused_post_stops_nothing_and_is_kept(spark, tmp_path, picky_channel, ledger, outbox):
     raised = alerts.alerting(records(spark, [event(), event(eventName="Reboot"), event(), None]))
-    first = by_key(delivery.deliver(raised, picky_channel, f"{tmp_path}/ledger", senders=1))
-    assert [first[key][1:] for key in sorted(first)] == [
-        (True, 1, None),
-        (False, 1, "RuntimeError: refused"),
-        (True, 1, None),
+    ledger.deliver(raised, LiveService(picky_channel, senders=1))
+    ledger.deliver(raised, outbox)
+    assert not ledger.retry(outbox) and not posted_texts(tmp_path / "outbox")
+    assert_rows(ledger.outcomes()["receipt_id", "delivered"], [(0, True), (1, False), (2, True)])
+    [kept] = ledger.report().collect()
+    assert (kept.outcome, kept.reply_text) == ("refused", "refused") and "Reboot" in kept.message
+
+
+def test_an_unreachable_channel_fails_rows_for_the_next_run(spark, tmp_path, ledger, outbox):
+    (tmp_path / "file").touch()
+    unreachable = LiveService(open_channel(spark, f"{tmp_path}/file/outbox", "alerts"))
+    ledger.deliver(alerts.alerting(records(spark, [event(), event()])), unreachable)
+    assert_rows(ledger.report()["attempts", "http_status", "outcome"], [(1, None, "waiting")] * 2)
+    assert ledger.retry(outbox) and not ledger.retry(outbox)
+    assert_rows(ledger.report()["attempts", "outcome"], [(2, "delivered")] * 2)
+    assert len(posted_texts(tmp_path / "outbox")) == 2
+
+
+def test_retries_end_with_delivery_refusal_or_the_limit(spark, ledger):
+    service = ScriptedService(table(spark, "chat_replies", samples.chat_replies()))
+    ledger.deliver(alerts.alerting(records(spark, [event()] * 6)), service)
+    assert [ledger.retry(service) for _ in range(4)] == [True, True, True, False]
+    expected = [
+        (1, 3, 204, "delivered"),
+        (2, 1, 403, "refused"),
+        (3, 4, 503, "gave_up"),
+        (4, 2, 307, "refused"),
+        (5, 4, None, "gave_up"),
     ]
-
-    outbox = open_channel(spark, f"{tmp_path}/outbox", "alerts")
-    second = delivery.deliver(raised, outbox, f"{tmp_path}/ledger", senders=2)
-    assert [row.delivered for row in second.collect()] == [True] * 3
-    assert ["Reboot" in text for text in posted_texts(tmp_path / "outbox")] == [True]
+    assert_rows(ledger.report()["receipt_id", "attempts", "http_status", "outcome"], expected)

@@ -1,39 +1,30 @@
 """Posting to a chat service, which is mocked. The address and token are made up for the test."""
 
-import io
 import json
-from email.message import Message
 from unittest import mock
-from urllib.error import HTTPError, URLError
-from urllib.response import addinfourl
 
 import pytest
 
-from millrace.sinks.chat import HttpChannel, Retries, open_channel
+from millrace.sinks.chat import HttpChannel, Reply, Retries, open_channel
 from tests.support import posted_texts
 
-URL = "https://chat.invalid/post"
+URL = "https://chat.invalid/post?team=1"
 
 
-def headers(name: str, value: str) -> Message:
-    message = Message()
-    message[name] = value
-    return message
+def answer(status: int, body: str = "", retry_after: str = "") -> mock.Mock:
+    behaviour = {"read.return_value": body.encode(), "getheader.return_value": retry_after}
+    return mock.Mock(status=status, **behaviour)
 
 
-def answer(**members) -> addinfourl:
-    body = io.BytesIO(json.dumps(members).encode())
-    return addinfourl(body, headers("Content-Type", "application/json"), URL)
-
-
-def refusal(code: int, retry_after: str = "") -> HTTPError:
-    return HTTPError(URL, code, "refused", headers("Retry-After", retry_after), None)
+@pytest.fixture
+def connect():
+    with mock.patch("http.client.HTTPSConnection") as mocked:
+        yield mocked
 
 
 @pytest.fixture
-def urlopen():
-    with mock.patch("urllib.request.urlopen") as mocked:
-        yield mocked
+def responses(connect):
+    return connect.return_value.getresponse
 
 
 @pytest.fixture(autouse=True)
@@ -42,35 +33,44 @@ def sleep():
         yield clock.sleep
 
 
-def post(text: str = "hello") -> tuple[int, str | None]:
+def post(text: str = "hello") -> tuple[int, Reply]:
     with HttpChannel(URL, "alerts").connect("sender") as send:
         return Retries().run(send, text)
 
 
-def test_a_post_carries_channel_text_and_token(urlopen, monkeypatch):
-    monkeypatch.setenv("CHAT_TOKEN", "made-up")
-    urlopen.return_value = answer(ok=True)
-    assert post("é\n") == (1, None)
-    request = urlopen.call_args.args[0]
-    assert json.loads(request.data) == {"channel": "alerts", "text": "é\n"}
-    assert request.get_header("Authorization") == "Bearer made-up"
+def test_a_post_carries_channel_text_and_token(connect, responses, monkeypatch):
+    monkeypatch.setenv("CHAT_TOKEN", "made-up\n")
+    responses.return_value = answer(200, '{"ok": true}')
+    assert post("é\n") == (1, Reply(True, 200, '{"ok": true}'))
+    method, target, body, headers = connect.return_value.request.call_args.args
+    assert (method, target, headers["Authorization"]) == ("POST", "/post?team=1", "Bearer made-up")
+    assert json.loads(body) == {"channel": "alerts", "text": "é\n"}
 
 
-def test_a_busy_service_is_given_the_time_it_asks_for(urlopen, sleep):
-    urlopen.side_effect = [refusal(429, "30"), URLError("no route"), answer(ok=True)]
-    assert post() == (3, None)
+def test_a_busy_service_is_given_the_time_it_asks_for(connect, responses, sleep):
+    responses.side_effect = [answer(429, retry_after="30"), OSError("no route"), answer(204)]
+    assert post() == (3, Reply(True, 204, ""))
     assert sleep.call_args_list == [mock.call(30), mock.call(2.0)]
+    connect.assert_called_once()
+
+
+def test_a_long_wait_is_left_to_a_later_run(responses, sleep):
+    responses.return_value = answer(429, retry_after="86400")
+    attempts, reply = post()
+    assert (attempts, reply.delivered, reply.is_temporary) == (1, False, True)
+    sleep.assert_not_called()
 
 
-def test_a_lasting_outage_is_reported_and_not_raised(urlopen):
-    urlopen.side_effect = refusal(503)
-    assert post() == (3, "TryAgain: HTTP Error 503: refused")
+def test_a_lasting_outage_is_reported_and_not_raised(responses):
+    responses.side_effect = ConnectionResetError("gone")
+    assert post() == (3, Reply(False, None, "ConnectionResetError: gone"))
 
 
-def test_a_final_refusal_is_not_tried_again(urlopen):
-    urlopen.side_effect = [refusal(403), answer(ok=False, error="unknown_channel")]
-    assert post() == (1, "HTTPError: HTTP Error 403: refused")
-    assert post() == (1, "RuntimeError: unknown_channel")
+def test_a_final_refusal_is_not_tried_again(responses):
+    responses.side_effect = [answer(403, "no"), answer(307), answer(200, '{"ok": false}')]
+    assert post() == (1, Reply(False, 403, "no"))
+    assert post() == (1, Reply(False, 307, ""))
+    assert post() == (1, Reply(False, 200, '{"ok": false}'))
 
 
 def test_the_destination_decides_between_service_and_outbox(spark, tmp_path):

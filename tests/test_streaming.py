@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 
 from millrace.plans.audit import alerts
+from millrace.plans.audit.delivery import LiveService
 from millrace.plans.fraud import saved_models
 from millrace.plans.orders import feed
 from millrace.plans.traffic import readings, regressor
@@ -21,6 +22,8 @@ from tests import samples
 from tests.samples import NOON, event
 from tests.support import assert_rows, by_key, posted_texts, table, write_table
 
+pytestmark = pytest.mark.usefixtures("without_success_files")
+
 RECORDS = samples.audit_records(body for body, _ in samples.AUDIT_OUTCOMES)
 
 
@@ -59,8 +62,8 @@ def test_alerts_and_quarantine(spark, feed_with_a_crash, output):
 
 def test_a_replayed_batch_is_not_posted_again(spark, feed_with_a_crash, output, tmp_path):
     def start(records, runner):
-        channel = open_channel(spark, f"{tmp_path}/outbox", "alerts")
-        return audit.stream_deliveries(records, channel, output, runner, senders=2)
+        service = LiveService(open_channel(spark, f"{tmp_path}/outbox", "alerts"), senders=2)
+        return audit.stream_deliveries(records, service, output, runner)
 
     feed_with_a_crash("audit_records", RECORDS, start)
     raised = alerts.alerting(table(spark, "audit_records", RECORDS)).select("receipt_id", "message")
@@ -140,7 +143,7 @@ def test_repeated_readings_are_recognized_after_a_restart(spark, feed_with_a_cra
     rows = samples.readings(samples.reading_fields(20) * 3 + samples.reading_fields(30))
     feed_with_a_crash("traffic_readings", rows, start)
     distinct = readings.distinct(readings.typed(table(spark, "traffic_readings", rows)))
-    assert_rows(spark.read.parquet(output).drop("batch"), distinct.select(*readings.FIELDS))
+    assert_rows(spark.read.parquet(output), distinct.select(*readings.FIELDS))
 
 
 def test_features_follow_the_saved_fit(spark, feed_with_a_crash, output, handmade_dir, tmp_path):
