@@ -7,8 +7,9 @@ arguments are its command, help text and options.
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import SparkSession
@@ -21,9 +22,13 @@ FLOWS = {"audit": audit, "fraud": fraud, "orders": orders, "traffic": traffic, "
 _READERS = {datetime: datetime.fromisoformat}
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    modules: Mapping[str, ModuleType] = FLOWS,
+) -> None:
     """Run one job, in the given session or else in one of its own."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     job, command = options.pop("job"), options.pop("command")
     if spark is not None:
         job(spark, **options)
@@ -34,11 +39,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         job(session, **options)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Mapping[str, ModuleType] = FLOWS) -> argparse.ArgumentParser:
     """A parser with a command for every job of every flow."""
     parser = argparse.ArgumentParser(prog="millrace")
     flows = parser.add_subparsers(required=True, metavar="FLOW")
-    for name, module in FLOWS.items():
+    for name, module in modules.items():
         flow = flows.add_parser(name, help=module.__doc__, description=module.__doc__)
         jobs = flow.add_subparsers(required=True, metavar="JOB")
         for job in module.JOBS:

@@ -26,6 +26,7 @@ STATEMENTS = {
     audit.alert_table: audit_sql.ALERTS,
     audit.quarantine_table: audit_sql.QUARANTINE,
     audit.console_change_alerts: audit_sql.CONSOLE_CHANGE_ALERTS,
+    audit.failed_posts_retry: audit_sql.RETRIED_POSTS,
     audit.batch_records: audit_sql.BATCH_RECORDS,
     audit.batch_responses: audit_sql.BATCH_RESPONSES,
     audit.status_counts: audit_sql.STATUS_COUNTS,
@@ -46,6 +47,8 @@ STATEMENTS = {
     fraud.saved_model_gate: fraud_sql.SAVED_MODEL_ACCURACY,
     fraud.saved_model_cut_offs: fraud_sql.CUT_OFF_COMPARISON,
     fraud.request_drift: fraud_sql.REQUEST_DRIFT,
+    fraud.registry_serving: fraud_sql.ANSWERS_AS_OF_REQUEST,
+    traffic.file_routing: traffic_sql.FILE_ROUTES,
     traffic.csv_ingest: traffic_sql.PARSED_LINES,
     traffic.typed_readings: traffic_sql.TYPED_READINGS,
     traffic.cast_report: traffic_sql.CAST_REPORT,

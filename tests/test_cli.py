@@ -25,10 +25,12 @@ COMMANDS = {
         "console-changes --source {audit_records} --output {out}",
         "respond --source {audit_batches} " + WITH_QUARANTINE,
         "deliver --alerts {flow}/alert/out --destination {out} --channel c --ledger {own}/ledger",
+        "retry --destination {own}/box --channel c --ledger {flow}/deliver/ledger --output {out}",
         "report --source {audit_records} --output {out}",
         "stream-alerts --source {audit_records} --alerts {out} --quarantine {own}/quarantine"
         " --checkpoint {own}/checkpoint --files-per-batch 1",
-        "stream-deliveries --source {audit_records} --destination {own}/box --channel c " + STREAM,
+        "stream-deliveries --source {audit_records} --destination {own}/box --channel c"
+        " --ledger {out} --checkpoint {own}/checkpoint",
         "stream-alerts-once --source {audit_records} " + STREAM,
         "stream-counts --source {audit_records} " + STREAM,
     ],
@@ -50,7 +52,12 @@ COMMANDS = {
         "score-imported --source {card_transactions} " + IMPORTED,
         "compare-cut-offs --source {card_transactions} " + IMPORTED,
         "gate-imported --source {card_transactions} --registry {own}/registry " + IMPORTED,
-        "stream-scores --source {score_requests} --model {flow}/train/out " + STREAM,
+        "offer-imported --source {card_transactions} --trees {model_trees} --registry {out}"
+        " --first 2024-01-31 --months-apart 1 --threshold 0.1",
+        "serve-imported --source {score_requests} --registry {flow}/offer-imported/out"
+        " --output {out}",
+        "stream-scores --source {score_requests} --registry {flow}/train-and-register/out"
+        " --model fraud-classifier " + STREAM,
         "stream-imported-scores --source {score_requests} --trees {model_trees} " + STREAM,
     ],
     "orders": [
@@ -62,16 +69,18 @@ COMMANDS = {
     ],
     "traffic": [
         "ingest --source {counters} " + WITH_QUARANTINE,
-        "clean --source {counters} --output {out} --rank-error 0.001",
-        "drop-constants --source {counters} --output {out}",
-        "report --source {counters} --output {out}",
-        "pca-features --source {counters} " + WITH_QUARANTINE,
-        "scaled-features --source {counters} " + WITH_QUARANTINE,
-        "split --source {counters} --quarantine {own}/quarantine " + SETS,
-        "train --source {counters} --model {out} --output {own}/predictions",
+        "clean {counter_files} --output {out} --rank-error 0.001",
+        "drop-constants {counter_files} --output {out}",
+        "report {counter_files} --output {out}",
+        "pca-features {counter_files} " + WITH_QUARANTINE,
+        "scaled-features --source {short_counters} --bad-lines {own}/bad " + WITH_QUARANTINE,
+        "route --source {counters} " + WITH_QUARANTINE,
+        "split {counter_files} --quarantine {own}/quarantine " + SETS,
+        "train {counter_files} --model {out} --output {own}/predictions",
         "boosting-curve --output {out} " + SETS,
         "tune --model {own}/model --registry {out} --trials 2 " + SETS,
-        "compare-imported --source {counters} " + IMPORTED,
+        "predict --source {flow}/split/validation --registry {flow}/tune/out --output {out}",
+        "compare-imported {counter_files} " + IMPORTED,
         "stream-distinct --source {traffic_readings} " + STREAM,
         "stream-features --source {traffic_csv_lines} --history {flow}/pca-features/out " + STREAM,
         "stream-predictions --source {traffic_csv_lines} --model {flow}/train/out " + STREAM,
@@ -87,6 +96,9 @@ COMMANDS = {
 def inputs(spark, tmp_path_factory, card_export, counter_file) -> dict[str, str]:
     folder = tmp_path_factory.mktemp("inputs")
     paths = {"export": card_export, "counters": counter_file}
+    paths["counter_files"] = f"--source {counter_file} --bad-lines {folder}/bad-lines"
+    without_roads = [fields[:3] for fields in samples.reading_fields()]
+    paths["short_counters"] = write_csv_file(folder / "short.csv", without_roads)
     for name, rows in samples.all_tables().items():
         write_table(folder / name / "rows.parquet", name, rows)
         paths[name] = str(folder / name)
@@ -113,14 +125,16 @@ def test_every_job_writes_its_result(spark, inputs, tmp_path, two_trees, flow):
         out = tmp_path / name / "out"
         line = command.format(**inputs, flow=tmp_path, own=out.parent, out=out)
         cli.main([flow, *shlex.split(line)], spark)
-        assert {file.suffix for file in out.rglob("*")} & {".parquet", ".csv", ".jsonl"}, name
+        assert [*out.rglob("part-*"), *out.glob("*.jsonl")], name
 
 
 def test_a_saved_cleaning_is_applied_to_new_readings(spark, counter_file, tmp_path):
-    cli.main(["traffic", "report", "--source", counter_file, "--output", str(tmp_path)], spark)
-    today = write_csv_file(tmp_path / "today.csv", [["", "", "30"], ["", "999999", "30"]])
+    bad_lines = ["--bad-lines", f"{tmp_path}/bad-lines"]
+    line = f"--source {counter_file} --output {tmp_path}"
+    cli.main(["traffic", "report", *shlex.split(line), *bad_lines], spark)
+    today = write_csv_file(tmp_path / "today.csv", [["", "", "30", ""], ["", "999999", "30", ""]])
     line = f"--source {today} --output {tmp_path}/clean --fitted {tmp_path}/cleaning.json"
-    cli.main(["traffic", "clean", *shlex.split(line)], spark)
+    cli.main(["traffic", "clean", *shlex.split(line), *bad_lines], spark)
     kept = spark.read.parquet(f"{tmp_path}/clean").select("traffic_volume").collect()
     assert kept == spark.read.parquet(f"{tmp_path}/cleaning").select("median_volume").collect()
 
