@@ -52,7 +52,8 @@ def components(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int
 def near_duplicate_rows(texts: Mapping[int, str | None], width: int) -> list[tuple]:
     """Id, set size, component and whether it is kept, from all pairs."""
     sets = {doc_id: shingle_set(text, width) for doc_id, text in texts.items()}
-    roots = components(sets, ((a, b) for a, b in combinations(sets, 2) if is_similar(sets[a], sets[b])))
+    links = [(a, b) for a, b in combinations(sets, 2) if is_similar(sets[a], sets[b])]
+    roots = components(sets, links)
     return [(node, len(sets[node]), root, node == root) for node, root in roots.items()]
 
 

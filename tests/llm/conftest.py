@@ -1,11 +1,19 @@
 """The sample corpus in plain Python."""
 
+import os
+
 import pyarrow.parquet
 import pytest
 
 from millrace.sources.tables import table_path
 
 
+@pytest.fixture(scope="session")
+def smallest_dir() -> str:
+    """The smallest sample, on which all pairs of lines can be tried."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+
+
 @pytest.fixture(scope="session")
 def sample_documents(data_dir) -> dict[int, dict]:
     """The rows of the medium sample by id."""

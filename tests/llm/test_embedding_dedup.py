@@ -62,7 +62,8 @@ def test_clusters_equal_all_pairs_in_one_tile_in_many_and_in_cells(spark, tile_r
 def test_ties_extreme_sizes_repeated_rows_and_extra_columns(spark):
     tie = [(1, [1.0, 0.0, 0.0, 0.0], 1), (2, [49.0, 7.0, 7.0, 1.0], 1)]
     extreme = [(3, [1e300, 1e300], 1), (4, [1e-300, 1e-300], 1), (None, [1.0, 1.0], 1)]
-    rows = small_frame(spark, (tie + extreme) * 2, VECTORS).selectExpr("*", "1 AS first", "2 AS kept")
+    rows = small_frame(spark, (tie + extreme) * 2, VECTORS)
+    rows = rows.selectExpr("*", "1 AS first", "2 AS kept")
     expected = [(1, 1, 1, True), (2, 1, 1, False), (3, 1, 3, True), (4, 1, 3, False)]
     assert_rows(near_duplicate_vectors(rows), expected)
 

@@ -7,6 +7,7 @@ import pytest
 from millrace.llm import queries
 from millrace.llm.line_dedup import remove_repeated_lines
 from millrace.llm.prefix_join import Limits
+from millrace.llm.tables import read_table
 from tests.llm import brute_force, corpus
 from tests.support import assert_rows
 
@@ -20,7 +21,7 @@ def repetitive_texts() -> list[str | None]:
         for _ in range(generator.choice([3, 6, 40])):
             words = corpus.edited(generator, base, generator.randint(0, size // 7 + 1)).split()
             lines.append(" ".join(generator.sample(words, size - generator.randint(0, size // 5))))
-    lines += [" ".join(generator.choices("abcdefGgHh", k=generator.randint(1, 9))) for _ in range(200)]
+    lines += [" ".join(generator.choices("abcdefGgHh", k=1 + n % 9)) for n in range(200)]
     generator.shuffle(lines)
     texts = ["\n".join(lines[start : start + 5]) for start in range(0, len(lines), 5)]
     long = corpus.prose(generator, 30_000)
@@ -43,10 +44,10 @@ def test_lines_equal_all_pairs_whatever_the_limits(spark, threshold, limits):
     assert_rows(found, brute_force.deduplicated_line_rows(dict(enumerate(texts)), threshold))
 
 
-def test_the_smallest_sample_equals_all_pairs(spark, data_dir):
-    smallest = data_dir.replace("sf0.01", "sf0.001")
-    texts = dict(spark.read.parquet(f"{smallest}/documents.parquet")["doc_id", "text"].collect())
-    assert_rows(queries.deduplicated_lines(spark, smallest), brute_force.deduplicated_line_rows(texts))
+def test_the_smallest_sample_equals_all_pairs(spark, smallest_dir):
+    texts = dict(read_table(spark, smallest_dir, "documents")["doc_id", "text"].collect())
+    expected = brute_force.deduplicated_line_rows(texts)
+    assert_rows(queries.deduplicated_lines(spark, smallest_dir), expected)
 
 
 def test_a_removed_line_still_removes_later_ones_and_blank_lines_stay(spark):

@@ -19,7 +19,7 @@ def crowded_texts() -> list[str | None]:
     """Copies, near copies on both sides of the threshold, a chain, and a widely shared passage."""
     generator = random.Random(8)
     base, passage, long = (corpus.prose(generator, size) for size in (120, 100, 30_000))
-    texts = [base] * 40 + [corpus.edited(generator, base, generator.randint(1, 9)) for _ in range(150)]
+    texts = [base] * 40 + [corpus.edited(generator, base, 1 + n % 9) for n in range(150)]
     texts += [f"{passage} {corpus.prose(generator, generator.randint(5, 60))}" for _ in range(80)]
     texts += [long, corpus.edited(generator, long, 100), long[: len(long) // 2]]
     texts.append(corpus.prose(generator, 150))
@@ -77,4 +77,5 @@ def test_local_roots_equal_union_find(seed):
     left, right = generator.integers(0, 90, 60), generator.integers(0, 90, 50)
     linked = generator.random((60, 50)) < 0.015
     links = [(left[row], right[column]) for row, column in np.argwhere(linked)]
-    assert dict(zip(*local_roots(left, right, linked))) == brute_force.components({*left, *right}, links)
+    expected = brute_force.components({*left, *right}, links)
+    assert dict(zip(*local_roots(left, right, linked))) == expected

@@ -53,7 +53,8 @@ def test_sequences_give_back_every_awkward_text(spark):
     sequences = {row.sequence_id: row for row in packing.sequences(packed, 7, 50).collect()}
     restored = defaultdict(bytes)
     for piece in sorted(packed.collect()):
-        restored[piece.doc_id] += sequences[piece.sequence_id].ids[4 * piece.offset :][: 4 * piece.length]
+        from_offset = sequences[piece.sequence_id].ids[4 * piece.offset :]
+        restored[piece.doc_id] += from_offset[: 4 * piece.length]
     expected = [id_bytes([*library_ids(TOKENIZER, text), 2]) for text in corpus.AWKWARD_TEXTS]
     assert list(restored.values()) == expected
     for row in sequences.values():

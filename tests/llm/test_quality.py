@@ -45,7 +45,8 @@ def test_the_training_sample_is_bounded_and_independent_of_the_layout(spark, mon
     monkeypatch.setattr(FlatTrees, "fit", lambda rows, *_: rows.tolist())
     statistics = quality.document_statistics(corpus.documents(spark, ["x" * n for n in range(400)]))
     given = labels(spark, [(doc_id, doc_id % 2) for doc_id in range(400)])
-    first, second = (quality.fit_quality_model(statistics.repartition(n), given, 50) for n in (1, 5))
+    layouts = statistics.repartition(1), statistics.repartition(5)
+    first, second = (quality.fit_quality_model(layout, given, 50) for layout in layouts)
     assert first == second and 30 < len(first) <= 50
 
 

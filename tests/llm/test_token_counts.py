@@ -52,7 +52,7 @@ def test_a_tokenizer_that_splits_otherwise_is_refused(spark, tmp_path):
 
 
 @pytest.mark.parametrize("tokenizer", TOKENIZERS)
-def test_ids_are_the_librarys_while_the_word_memory_fills_and_empties(spark, monkeypatch, tokenizer):
+def test_ids_stay_the_librarys_as_the_word_memory_fills_and_empties(spark, monkeypatch, tokenizer):
     monkeypatch.setattr(encoding, "_REMEMBERED_BYTES", 20_000)
     shared = SharedTokenizer.read(spark, tokenizer_path(tokenizer))
     texts = [text or "" for text in hard_texts()]

@@ -25,7 +25,8 @@ def assert_indexes(ids: np.ndarray, asked):
     assert matrix.decode().tolist() == matrix.access(np.arange(len(ids))).tolist() == ids.tolist()
     for token_id in asked:
         places = np.flatnonzero(ids == token_id).tolist()
-        assert (matrix.count(token_id), matrix.occurrences(token_id).tolist()) == (len(places), places)
+        assert matrix.count(token_id) == len(places)
+        assert matrix.occurrences(token_id).tolist() == places
 
 
 @settings(deadline=None)
@@ -41,7 +42,7 @@ def test_lengths_at_word_and_block_boundaries(length):
 
 
 def test_the_sample_comes_back_from_its_files(spark, data_dir, sample_texts):
-    encoded = {key: [*library_ids(TOKENIZER, text), 2] for key, text in sorted(sample_texts.items())}
+    encoded = {key: [*library_ids(TOKENIZER, sample_texts[key]), 2] for key in sorted(sample_texts)}
     starts = accumulate(map(len, encoded.values()), initial=0)
     expected = [
         (doc_id, start, len(ids), zlib.crc32(id_bytes(ids)))
@@ -53,7 +54,8 @@ def test_the_sample_comes_back_from_its_files(spark, data_dir, sample_texts):
 def test_a_store_of_many_shards_answers_like_one_list(spark, tmp_path):
     generator = random.Random(14)
     texts = corpus.AWKWARD_TEXTS + [corpus.prose(generator, 40) for _ in range(150)]
-    TokenStore.write(corpus.documents(spark, texts), str(tmp_path), tokenizer_path(TOKENIZER), 2, 900)
+    source = corpus.documents(spark, texts)
+    TokenStore.write(source, str(tmp_path), tokenizer_path(TOKENIZER), 2, shard_tokens=900)
     store = TokenStore.open(spark, str(tmp_path))
     assert len(list(tmp_path.glob("shards/*.zstd.parquet"))) == store.shards.count() > 10
 
@@ -65,7 +67,8 @@ def test_a_store_of_many_shards_answers_like_one_list(spark, tmp_path):
     assert_rows(store.tokens(2000, 6000), list(enumerate(stream))[2000:6000])
 
     wanted = stream[-2]
-    assert_rows(store.counts([2, wanted, 49_000]), [(n, stream.count(n)) for n in (2, wanted, 49_000)])
+    asked = [2, wanted, 49_000]
+    assert_rows(store.counts(asked), [(token_id, stream.count(token_id)) for token_id in asked])
     places = [
         (starts[doc_id] + offset, doc_id, offset)
         for doc_id, ids in enumerate(encoded)
