@@ -128,7 +128,7 @@ def _rarest(shingles: DataFrame, corpus: DataFrame, scratch: Scratch) -> DataFra
     """
     wanted = scratch.table(shingles.select("shingle").distinct())
     counts = balanced_join(corpus.select("shingle"), wanted, "shingle").groupBy("shingle").count()
-    by_rarity = Window.partitionBy("item_id", "window").orderBy(F.asc_nulls_first("count"), "offset")
+    by_rarity = Window.partitionBy("item_id", "window").orderBy(F.zeroifnull("count"), "offset")
     ranked = attach(shingles, scratch.table(counts), "shingle").withColumn(
         "rank", F.row_number().over(by_rarity)
     )

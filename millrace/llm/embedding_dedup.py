@@ -19,7 +19,7 @@ from millrace.llm.components import connected_components, local_roots
 from millrace.llm.projections import CollisionSearch
 from millrace.llm.ragged import Ragged
 from millrace.llm.tables import one_row_per_id
-from millrace.operators.joins import balanced_join, broadcast_if_small
+from millrace.operators.joins import balanced_join
 from millrace.workspace import Scratch, materialize
 
 TILE_ROWS = 1024
@@ -138,7 +138,7 @@ def _outcomes(distinct: DataFrame, found: DataFrame, scratch: Scratch) -> DataFr
     """``n_links`` and ``component_id`` for the copies of each ``fingerprint`` that has any link."""
     counts = found.groupBy("first").agg(F.sum("links").alias("links"))
     components = connected_components(found.select("first", "root"), scratch).toDF("first", "root")
-    joined = distinct.join(counts, "first", "left").join(broadcast_if_small(components), "first", "left")
+    joined = distinct.join(counts, "first", "left").join(components, "first", "left")
     return joined.select(
         "fingerprint",
         (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),

@@ -47,7 +47,8 @@ class FlatTrees(Fitted):
             chances = _logistic(margins)
             gradients, hessians = chances - labels, chances * (1 - chances)
             features, last_bins, leaf_nos = _grow(binned, gradients, hessians, settings)
-            sums = [np.bincount(leaf_nos, part, 2**settings.depth) for part in (gradients, hessians)]
+            leaf_count = 2**settings.depth
+            sums = [np.bincount(leaf_nos, part, leaf_count) for part in (gradients, hessians)]
             leaves = -settings.learning_rate * sums[0] / (sums[1] + settings.l2)
             margins += leaves[leaf_nos]
             model.features.append(features.tolist())
@@ -87,7 +88,7 @@ def _grow(
     for level in range(settings.depth):
         cells = node_nos * bins + binned
         gradient, hessian = (
-            np.stack([np.bincount(cell, part, bins << level).reshape(-1, bins) for cell in cells], 1)
+            np.stack([np.bincount(row, part, bins << level).reshape(-1, bins) for row in cells], 1)
             for part in (gradients, hessians)
         )
         gains = _split_gains(gradient.cumsum(axis=2), hessian.cumsum(axis=2), settings.l2)

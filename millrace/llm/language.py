@@ -36,7 +36,7 @@ MODEL_BYTES = 32 * 1024 * 1024
 _BLOCK_BYTES = 4096
 _LEVEL, _SHORTEST_MATCH = 5, 4
 _SPACE = ord(" ")
-_LETTER_OR_SPACE = np.array([b if b > 127 or chr(b).isalpha() else _SPACE for b in range(256)], "u1")
+_LETTER_OR_SPACE = np.uint8([b if b > 127 or chr(b).isalpha() else _SPACE for b in range(256)])
 
 
 @dataclass(frozen=True)
@@ -62,8 +62,9 @@ class LanguageModel(Fitted):
                     F.min_by("doc_id", draw).alias("doc_id"), F.count("*").alias("documents")
                 )
             )
-            size = min(DICTIONARY_BYTES, MODEL_BYTES // max(picks.groupBy("lang").count().count(), 1))
-            sample = labelled.join(broadcast_if_small(picks.select("doc_id", "documents")), "doc_id")
+            languages = picks.select("lang").distinct().count()
+            size = min(DICTIONARY_BYTES, MODEL_BYTES // max(languages, 1))
+            sample = labelled.join(broadcast_if_small(picks.drop("lang", "slot")), "doc_id")
             blocks = sample.select("lang", "documents", _middle_block().alias("text"))
             schema = "documents bigint, lang string, words string"
             learned = map_groups(blocks, ["lang"], partial(_dictionary, size), schema).collect()
@@ -151,4 +152,5 @@ def _plain(texts: pa.Array) -> list[bytes]:
     is_letter = mapped != _SPACE
     follows_letter = np.append(False, is_letter)
     follows_letter[content.offsets] = False
-    return content.with_values(mapped).where(is_letter | follows_letter[:-1]).to_binary().to_pylist()
+    plain = content.with_values(mapped).where(is_letter | follows_letter[:-1])
+    return plain.to_binary().to_pylist()

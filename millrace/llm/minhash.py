@@ -48,7 +48,8 @@ class MinMaxHash:
         permuted = sets.with_values(np.empty_like(elements))
         extremes = np.empty((count, len(sets), 2), np.uint32)
         for ends, mask, factor in zip(extremes, masks, factors | 1):
-            np.multiply(np.bitwise_xor(elements, mask, out=permuted.values), factor, permuted.values)
+            np.bitwise_xor(elements, mask, out=permuted.values)
+            np.multiply(permuted.values, factor, out=permuted.values)
             ends[:, 0], ends[:, 1] = permuted.reduce(np.minimum), permuted.reduce(np.maximum)
         return extremes
 
@@ -129,7 +130,8 @@ def _pools(signed: DataFrame, scratch: Scratch) -> DataFrame:
     named = scratch.table(members.groupBy("doc_id").agg(F.min("first").alias("named")))
     votes = members.join(broadcast_if_small(named), "doc_id")
     pools = scratch.table(votes.groupBy("bucket").agg(F.min("named").alias("group")))
-    return scratch.table(balanced_join(members, pools, "bucket").select("group", "doc_id").distinct())
+    pooled = balanced_join(members, pools, "bucket")
+    return scratch.table(pooled.select("group", "doc_id").distinct())
 
 
 def _first_of_several(rows: DataFrame, key: str, scratch: Scratch) -> DataFrame:

@@ -35,7 +35,7 @@ def fit_quality_model(
     training_rows: int = TRAINING_ROWS,
     settings: Boosting = Boosting(),
 ) -> FlatTrees:
-    """Learn ``labels.quality`` from at most ``training_rows`` documents, picked by a hash of the id.
+    """Learn ``labels.quality`` from at most ``training_rows`` documents, picked by a hash.
 
     Labels other than 0 and 1 are ignored, and so are documents that have both. Without any label
     the model scores everything 0.5.

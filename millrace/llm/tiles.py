@@ -21,7 +21,8 @@ _TILE_BYTES = 2 * 1024 * 1024
 
 def text_load(tile_rows: int) -> Column:
     """The load of a row with a ``text``: a tile is bounded in rows and in bytes."""
-    return F.least(F.lit(1.0), F.greatest(F.lit(1 / tile_rows), F.octet_length("text") / _TILE_BYTES))
+    by_bytes = F.least(F.lit(1.0), F.octet_length("text") / _TILE_BYTES)
+    return F.greatest(F.lit(1 / tile_rows), by_bytes)
 
 
 def slice_count(load: Column) -> Column:

@@ -109,7 +109,8 @@ def _commonest(vocabulary: DataFrame, most_bytes: int) -> DataFrame:
     frequency_class = F.floor(F.log2("count") * 4).alias("class")
     entry_bytes = F.sum(F.octet_length("text") + _ENTRY_OVERHEAD_BYTES)
     too_rare = -1
-    for number, size in sorted(vocabulary.groupBy(frequency_class).agg(entry_bytes).collect())[::-1]:
+    classes = vocabulary.groupBy(frequency_class).agg(entry_bytes).collect()
+    for number, size in sorted(classes, reverse=True):
         most_bytes -= size
         if most_bytes < 0:
             too_rare = number
