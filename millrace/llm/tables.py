@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.joins import broadcast_if_small
 from millrace.sources.tables import table_path
+from millrace.workspace import materialize
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,13 +16,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out rows without a key, and keep the one with the greatest content for each key.
 
-    The keys are checked by themselves first, so that a sound table is not shuffled.
+    The keys are checked by themselves first, so that only rows with a repeated key are compared.
     """
     keyed = rows.where(F.col(key).isNotNull())
-    if keyed.groupBy(key).count().where(F.col("count") > 1).count() == 0:
+    repeated = keyed.groupBy(key).count().where(F.col("count") > 1).select(key)
+    if repeated.count() == 0:
         return keyed
-    order = F.struct(F.col(content), F.to_json(F.struct("*")))
-    return keyed.groupBy(key).agg(F.max_by(F.struct("*"), order).alias("row")).select("row.*")
+    repeated = materialize(repeated, "repeated-ids")
+    greatest = F.max_by(F.struct("*"), F.struct(F.col(content), F.to_json(F.struct("*"))))
+    chosen = _match(keyed, repeated, "left_semi").groupBy(key).agg(greatest.alias("row"))
+    return _match(keyed, repeated, "left_anti").union(chosen.select("row.*"))
 
 
 def texts_by_id(documents: DataFrame) -> DataFrame:
@@ -37,6 +41,11 @@ def text_or_empty() -> Column:
 
 def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in the stored table ``unwanted``, columns unchanged."""
-    ids = broadcast_if_small(unwanted.select("doc_id")).alias("unwanted")
-    rows = one_row_per_id(documents).alias("document")
-    return rows.join(ids, F.col("document.doc_id") == F.col("unwanted.doc_id"), "left_anti")
+    return _match(one_row_per_id(documents), unwanted.select("doc_id"), "left_anti")
+
+
+def _match(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join that, unlike one by column name, keeps the order of the columns."""
+    [key] = ids.columns
+    is_listed = F.col(f"all_rows.{key}") == F.col(f"listed_ids.{key}")
+    return rows.alias("all_rows").join(broadcast_if_small(ids).alias("listed_ids"), is_listed, how)

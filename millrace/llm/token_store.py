@@ -6,6 +6,7 @@ so a retried task leaves nothing behind. ``manifest.json`` is written last; it g
 the corpus at which each writing task's shards begin.
 """
 
+from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -47,6 +48,7 @@ class TokenStore:
     """An opened store. Every question is a Spark job in which each shard answers for itself."""
 
     shards: DataFrame
+    part_starts: list[int]
 
     @classmethod
     def write(
@@ -91,7 +93,8 @@ class TokenStore:
             raise ValueError(f"{path} has the format {manifest['format']}, not {_FORMAT}")
         parts = small_frame(spark, enumerate(manifest["part_starts"]), "part int, start bigint")
         shards = _read_shards(spark, path).join(F.broadcast(parts), "part")
-        return cls(shards.withColumn("start", F.col("start") + F.col("start_in_part")))
+        placed = shards.withColumn("start", F.col("start") + F.col("start_in_part"))
+        return cls(placed, manifest["part_starts"])
 
     def documents(self) -> DataFrame:
         """Per document: ``doc_id``, ``start`` in the corpus, ``n_tokens`` and ``ids``.
@@ -103,7 +106,9 @@ class TokenStore:
 
     def tokens(self, start: int, end: int) -> DataFrame:
         """The ``token_id`` at each ``position`` from ``start`` up to ``end``."""
-        holding = (F.col("start") < end) & (F.col("start") + F.col("n_tokens") > start)
+        first, last = (bisect_right(self.part_starts, place) - 1 for place in (start, end))
+        overlaps = (F.col("start") < end) & (F.col("start") + F.col("n_tokens") > start)
+        holding = F.col("part").between(first, last) & overlaps
         question = partial(_tokens, start, end)
         return _ask(self.shards.where(holding), question, "position bigint, token_id bigint")
 

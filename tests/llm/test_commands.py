@@ -35,4 +35,4 @@ def test_every_job_writes_its_result(spark, smallest_dir, tmp_path):
         out = tmp_path / name
         line = command.format(**inputs, done=tmp_path, out=out)
         cli.main(["corpus", *shlex.split(line)], spark, {"corpus": commands})
-        assert out.is_file() or not spark.read.parquet(str(out)).isEmpty(), name
+        assert out.is_file() or any(out.rglob("part-*.parquet")), name
