@@ -35,6 +35,10 @@ MODEL_BYTES = 32 * 1024 * 1024
 # A text is compressed block by block. Else a long one would soon be its own best dictionary.
 _BLOCK_BYTES = 4096
 _LEVEL, _SHORTEST_MATCH = 5, 4
+
+# Zstandard stores a block as it is unless that saves several bytes, which would hide the few that
+# tell the language of a short text. Filler around the text makes every block worth compressing.
+_FILLER = bytes(32)
 _SPACE = ord(" ")
 _LETTER_OR_SPACE = np.uint8([b if b > 127 or chr(b).isalpha() else _SPACE for b in range(256)])
 
@@ -115,10 +119,10 @@ def _classify(dictionaries: Broadcast, batches: Iterator[pa.RecordBatch]) -> Ite
     languages = pa.array(list(dictionaries.value), pa.string())
     compressors = [_compressor(words) for words in dictionaries.value.values()]
     for batch in text_batches(batches):
-        texts = _plain(batch["text"])
+        texts = [b"%b %b%b" % (_FILLER, text, _FILLER) for text in _plain(batch["text"])]
         sizes = np.full((max(len(compressors), 2), len(texts)), np.inf)
         for row, compressor in zip(sizes, compressors):
-            row[:] = [_compressed_size(compressor, b" %b " % text) for text in texts]
+            row[:] = [_compressed_size(compressor, text) for text in texts]
 
         has_letter = pc.match_substring_regex(batch["text"], r"\pL").to_numpy(zero_copy_only=False)
         known = has_letter & bool(compressors)

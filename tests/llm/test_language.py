@@ -40,6 +40,15 @@ def test_new_texts_are_recognised_in_any_case_and_punctuation(spark, model):
     assert all(row.score > 0.5 and not row.rejected for row in found)
 
 
+def test_two_words_are_mostly_enough(spark, model):
+    generator = random.Random(19)
+    langs = list(corpus.SYLLABLES) * 50
+    texts = [corpus.prose(generator, 2, lang) for lang in langs]
+    found = sorted(model.predict(corpus.documents(spark, texts)).collect())
+    assert np.mean([row.lang_pred == lang for row, lang in zip(found, langs)]) > 0.95
+    assert np.mean([row.rejected for row in found]) < 0.1
+
+
 def test_the_whole_text_decides(spark, model):
     generator = random.Random(7)
     text = f"{corpus.prose(generator, 5000, 'north')} {corpus.prose(generator, 50_000, 'south')}"
