@@ -3,6 +3,7 @@
 import hashlib
 import json
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from typing import Self
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from millrace.llm.ragged import Ragged
 from millrace.llm.words import Words
@@ -114,7 +115,7 @@ class _Encoder:
         by_word = Ragged.of_lists(self._word_ids(words.vocabulary).take(words.codes.values))
         return Ragged(by_word.values, by_word.offsets[words.codes.offsets])
 
-    def encodings(self, texts: pa.Array):
+    def encodings(self, texts: pa.Array) -> Iterator[Encoding]:
         strings = texts.to_numpy(zero_copy_only=False).tolist()
         for start in range(0, len(strings), _TEXTS_PER_CALL):
             some = strings[start : start + _TEXTS_PER_CALL]

@@ -7,6 +7,7 @@ close enough, the documents themselves are exchanged, once.
 """
 
 from bisect import bisect_right
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -23,7 +24,8 @@ RECORD_OVERHEAD_BYTES = 16
 Key = tuple[int, int]
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 _PROBES_PER_SPAN = 64
-_SPANS_PER_PARTITION = 8
+_SPANS_PER_PARTITION = 4
+_SMALL_SPAN_BYTES = 64 * 1024
 
 
 @dataclass(frozen=True)
@@ -41,11 +43,11 @@ class _Span:
     def is_one_text(self) -> bool:
         return self.hashes[0] == self.hashes[1]
 
-    def probes(self) -> list[Key]:
+    def probes(self, parts: int = _PROBES_PER_SPAN) -> list[Key]:
         """Keys that cut the span into parts: between texts if it has several, else between ids."""
         if self.is_one_text:
-            return [(self.hashes[0], cut) for cut in _cuts(*self.doc_ids, _PROBES_PER_SPAN)]
-        return [(cut, _LOWEST) for cut in _cuts(*self.hashes, _PROBES_PER_SPAN)]
+            return [(self.hashes[0], cut) for cut in _cuts(*self.doc_ids, parts)]
+        return [(cut, _LOWEST) for cut in _cuts(*self.hashes, parts)]
 
 
 def assign_shards(documents: DataFrame, shards: int, tolerance: float = 0.002) -> DataFrame:
@@ -64,7 +66,7 @@ def assign_shards(documents: DataFrame, shards: int, tolerance: float = 0.002) -
     with Scratch(rows.sparkSession, "sharding") as scratch:
         keys = scratch.table(rows.select(text_hash, doc_id, size).toDF("hash", "doc_id", "size"))
         spans, ends = _find_splitters(keys, shards, tolerance)
-        spans = _refine(keys, spans, _even_probes(_SPANS_PER_PARTITION * _partitions(keys)))
+        spans = _split_large_spans(keys, spans)
 
     # Slots are numbered span by span, so a large shard is sorted by many tasks.
     start = _span_start(rows, spans, ends)(text_hash, doc_id)
@@ -98,6 +100,17 @@ def _find_splitters(keys: DataFrame, shards: int, tolerance: float) -> tuple[lis
     return [], []
 
 
+def _split_large_spans(keys: DataFrame, spans: list[_Span]) -> list[_Span]:
+    """Refine until every span, even one of copies, is a small part of what a task sorts."""
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = sum(span.size for span in spans)
+    most = max(_SMALL_SPAN_BYTES, total // (_SPANS_PER_PARTITION * partitions))
+    while large := [span for span in spans if span.size > 2 * max(most, span.largest)]:
+        probes = [probe for span in large for probe in span.probes(2 * span.size // most)]
+        spans = _refine(keys, spans, probes)
+    return spans
+
+
 def _refine(keys: DataFrame, spans: list[_Span], probes: list[Key]) -> list[_Span]:
     return _measure(keys, sorted({*(span.first for span in spans), *probes}))
 
@@ -114,12 +127,12 @@ def _measure(keys: DataFrame, probes: list[Key]) -> list[_Span]:
     return [_Span(probes[number], *totals) for number, *totals in sorted(spans.collect())]
 
 
-def _span_number(frame: DataFrame, probes: list[Key]):
+def _span_number(frame: DataFrame, probes: list[Key]) -> Callable:
     """A function of hash and id that gives the place of the last probe not above that key."""
     return _lookup(frame, probes, pa.array(range(len(probes)), pa.int32()), "int")
 
 
-def _span_start(frame: DataFrame, spans: list[_Span], ends: list[int]):
+def _span_start(frame: DataFrame, spans: list[_Span], ends: list[int]) -> Callable:
     """A function of hash and id that gives the ``shard`` and first ``slot`` of that key's span."""
     starts, below, filled = [], 0, [0] * (len(ends) + 1)
     for span in spans:
@@ -130,7 +143,7 @@ def _span_start(frame: DataFrame, spans: list[_Span], ends: list[int]):
     return _lookup(frame, [span.first for span in spans], values, "shard int, slot bigint")
 
 
-def _lookup(frame: DataFrame, probes: list[Key], values: pa.Array, value_type: str):
+def _lookup(frame: DataFrame, probes: list[Key], values: pa.Array, value_type: str) -> Callable:
     """There are a few dozen probes per shard and partition, whatever the number of documents."""
     ship_package(frame.sparkSession)
     bounds = _comparable(*np.array(probes, np.int64).reshape(-1, 2).T)
@@ -156,7 +169,3 @@ def _even_probes(count: int) -> list[Key]:
 def _cuts(low: int, high: int, parts: int) -> list[int]:
     """Evenly spaced values above ``low`` and not above ``high``."""
     return sorted({low + 1 + (high - low) * part // parts for part in range(1, parts)} - {high + 1})
-
-
-def _partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from millrace.llm import queries, stages
 from millrace.llm.tables import read_table
 from millrace.operators.layout import small_frame
@@ -61,30 +62,33 @@ def no_documents_dir(spark, tmp_path_factory) -> str:
     return write_folder(tmp_path_factory.mktemp("no-corpus"), corpus.documents(spark, []))
 
 
-def test_each_stage_removes_its_planted_case_and_nothing_else(spark, tmp_path):
+def test_each_stage_removes_its_planted_case_and_nothing_else(spark, tmp_path, monkeypatch):
     generator = random.Random(17)
     langs = ["north", "south"] * 20
     clean = ["\n".join(corpus.prose(generator, 60, lang) for _ in range(3)) for lang in langs]
     own_line = corpus.prose(generator, 100)
     planted = {
-        "keep_identified_languages": "12 34 !!",
-        "drop_repeated_lines": clean[0].upper(),
-        "drop_near_duplicates": clean[2].replace("\n", " "),
-        "drop_benchmark_leaks": f"{corpus.prose(generator, 100)} {PASSAGE}",
+        "language_id": "12 34 !!",
+        "line_dedup": clean[0].upper(),
+        "near_dedup": clean[2].replace("\n", " "),
+        "decontamination": f"{corpus.prose(generator, 100)} {PASSAGE}",
     }
     texts = [*clean, f"{clean[4].splitlines()[1]}\n{own_line}", *planted.values()]
     folder = write_folder(tmp_path, corpus.documents(spark, texts, langs))
 
     seen = []
 
-    def watched(stage):
+    def watched(name, stage):
         def run(session, docs, data_dir):
             seen.append(by_key(docs))
             return stage(session, docs, data_dir)
 
-        return stage.__name__, run
+        return name, run
 
-    pieces = stages.run_stages(spark, [*map(watched, [*FILTERS, stages.pack_sequences])], folder)
+    assert list(dict(corpus_pipeline.STAGES)) == [*planted, "packing"]
+    watched_stages = [watched(*stage) for stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", watched_stages)
+    pieces = corpus_pipeline.run(spark, folder)
     for name, before, after in zip(planted, seen, seen[1:]):
         assert [before[doc_id].text for doc_id in before.keys() - after.keys()] == [planted[name]]
     remaining = [*clean, own_line]
