@@ -79,28 +79,20 @@ def measure_moments(frame: DataFrame, columns: Sequence[str]) -> Moments:
 
 def measure_by_category(frame: DataFrame, columns: Sequence[str], column: str) -> CategoryMoments:
     """Measure numeric columns together with the indicators of the non-null values of ``column``."""
-    places, count = range(len(columns)), F.col("count")
-    groups = materialize(_summarize(frame, columns, column), "category-moments")
-    means = groups.groupBy("column_no").agg(F.sum(count * F.col("mean")) / F.sum(count)).collect()
-    offset = F.col("mean") - F.get(double_array(mean for _, mean in sorted(means)), "column_no")
-
-    by_column = F.sort_array(F.collect_list(F.struct(*groups.columns[1:], offset.alias("offset"))))
-    categories = groups.groupBy(column).agg(by_column.alias("cells"), F.max(count).alias("count"))
-    categories = categories.withColumn("offsets", F.col("cells.offset"))
-    between = [count * F.col("offset") * F.col("offsets")[other] for other in places]
-    pooled = (
-        categories.select("offsets", F.inline("cells"))
-        .groupBy("column_no")
-        .agg(
-            F.sum(count),
-            F.sum(count * F.col("mean")) / F.sum(count),
-            F.min("low"),
-            F.max("high"),
-            F.array(*(F.sum(F.col("scatter")[other] + between[other]) for other in places)),
-        )
-    )
-    named = categories.dropna(subset=column).drop("cells")
-    return CategoryMoments(_as_moments(columns, pooled), column, named)
+    cells = "sort_array(collect_list(struct(column_no, count, mean, low, high, scatter))) AS cells"
+    grouped = _summarize(frame, columns, column).groupBy(column).agg(F.expr(cells))
+    groups = materialize(grouped, "category-moments")
+
+    places = range(len(columns))
+    means = (f"sum(cells[{at}].mean * cells[0].count) / sum(cells[0].count)" for at in places)
+    centre = double_array(groups.selectExpr(*means).first())
+    groups = groups.withColumn("offsets", F.zip_with("cells.mean", centre, lambda a, b: a - b))
+    scatter = (f"sum(scatter[{at}] + count * offsets[column_no] * offsets[{at}])" for at in places)
+    totals = "sum(count)", "sum(count * mean) / sum(count)", "min(low)", "max(high)"
+    by_column = groups.select("offsets", F.inline("cells")).groupBy("column_no")
+    pooled = by_column.agg(*map(F.expr, totals), F.array(*map(F.expr, scatter)))
+    categories = groups.select(column, F.expr("cells[0].count AS count"), "offsets")
+    return CategoryMoments(_as_moments(columns, pooled), column, categories.dropna(subset=column))
 
 
 def _summarize(frame: DataFrame, columns: Sequence[str], *keys: str) -> DataFrame:

@@ -54,15 +54,21 @@ class PrincipalAxes(Fitted):
         variances, vectors = _leading_eigenvectors(problem.multiply, problem.size, components)
 
         loadings = materialize(problem.category_loadings(vectors), "category-loadings")
-        signs = _signs(vectors[:width].T, loadings, moments.column)
-        per_unit = F.when(moments.varies, F.sqrt((numeric.row_count - 1) / moments.scatter))
-        signed = [F.col("loadings")[at] * sign for at, sign in enumerate(signs)]
-        steps = [F.zeroifnull(loading * per_unit) for loading in signed]
-        origins = loadings.agg(*(F.zeroifnull(F.sum(-moments.share * step)) for step in steps))
+        per_unit = F.zeroifnull(F.sqrt(F.try_divide(F.lit(numeric.row_count - 1), moments.scatter)))
+        entries = [F.col("loadings")[at] for at in range(components)]
+        shift = -moments.share * per_unit
+        totals = loadings.agg(*(F.array(F.min(x), F.max(x), F.sum(x * shift)) for x in entries))
+        signs, origins = [], []
+        for axis, entry, (low, high, origin) in zip(vectors[:width].T, entries, totals.first()):
+            by_category = loadings.select(moments.column, entry.alias("loading"))
+            signs.append(_sign(axis, low or 0.0, high or 0.0, by_category))
+            origins.append(signs[-1] * (origin or 0.0))
+        signed = [entry * sign for entry, sign in zip(entries, signs)]
+        steps = [loading * per_unit for loading in signed]
         return cls(
             Scaler.standard(numeric),
             (vectors[:width] * signs).T.tolist(),
-            list(origins.first()),
+            origins,
             (variances.clip(min=0) / max(problem.trace, 1)).tolist(),
             moments.column,
             loadings.select(
@@ -95,14 +101,11 @@ def _coupled(moments: CategoryMoments, leading: int) -> DataFrame:
     ]
     factors.append(F.lit(max(numeric.row_count, 1) ** -0.5))
     weight = F.zeroifnull(F.try_divide(count, F.sqrt(moments.scatter)))
-    categories = materialize(
-        moments.categories.select(
-            moments.column,
-            count,
-            F.zeroifnull(F.try_divide(count, moments.scatter)).alias("diagonal"),
-            F.array(*(weight * factor for factor in factors)).alias("couplings"),
-        ),
-        "category-couplings",
+    categories = moments.categories.select(
+        moments.column,
+        count,
+        F.zeroifnull(F.try_divide(count, moments.scatter)).alias("diagonal"),
+        F.array(*(weight * factor for factor in factors)).alias("couplings"),
     )
     commonest = [row[0] for row in categories.orderBy(count.desc(), moments.column).head(leading)]
     rank = F.array_position(F.lit(commonest).cast("array<string>"), F.col(moments.column))
@@ -175,15 +178,14 @@ def _leading_eigenvectors(
     return values, vectors[:, :count]
 
 
-def _signs(numeric_axes: np.ndarray, loadings: DataFrame, column: str) -> list[float]:
-    """For each axis, the sign of its first loading of the largest magnitude."""
-    entries = [F.col("loadings")[at] for at in range(len(numeric_axes))]
-    peaks = loadings.agg(*(F.zeroifnull(F.max(F.abs(entry))) for entry in entries)).first()
-    signs = []
-    for axis, entry, peak in zip(numeric_axes, entries, peaks):
-        least = max(np.abs(axis).max(), peak) - _TIE
-        leading = axis[np.abs(axis) >= least]
-        if not len(leading):
-            leading = loadings.where(F.abs(entry) >= least).orderBy(column).select(entry).first()
-        signs.append(float(np.sign(leading[0])))
-    return signs
+def _sign(numeric: np.ndarray, low: float, high: float, by_category: DataFrame) -> float:
+    """The sign of an axis's first loading of the largest magnitude.
+
+    The categories' loadings lie from ``low`` to ``high``, and are read only if those two tie.
+    """
+    least = max(np.abs(numeric).max(), -low, high) - _TIE
+    leading = numeric[np.abs(numeric) >= least].tolist()
+    if not leading and min(-low, high) >= least:
+        tied = by_category.where(F.abs("loading") >= least)
+        leading = [tied.orderBy(by_category.columns[0]).first().loading]
+    return float(np.sign(leading[0] if leading else low + high))
