@@ -3,8 +3,12 @@
 Equal vectors are combined first. A label that is too large for one task is divided into cells by
 the signs of some projections, several times over. Inside a tile of a cell, collisions on sorted
 projections are counted, and the pairs with enough of them are verified, see ``projections``.
+
+No projection parts a crowd of nearly equal vectors. Those within half the allowed angle of one of
+them form a ball, in which all are linked with each other and need not be compared.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -19,13 +23,13 @@ from millrace.llm.components import connected_components, local_roots
 from millrace.llm.projections import CollisionSearch
 from millrace.llm.ragged import Ragged
 from millrace.llm.tables import one_row_per_id
-from millrace.operators.joins import balanced_join
+from millrace.operators.joins import attach, balanced_join
 from millrace.workspace import Scratch, materialize
 
 TILE_ROWS = 1024
 
-# Cells cost copies of every vector, so they are made only this many tiles small.
-_TILES_PER_CELL = 4
+# Cells cost copies of every vector, so they are made only a few tiles small.
+_TILES_PER_CELL, _TILES_PER_CROWD = 4, 16
 
 
 def near_duplicate_vectors(
@@ -43,18 +47,18 @@ def near_duplicate_vectors(
     rows = one_row_per_id(columns, "vec_id", "embedding")
     with Scratch(rows.sparkSession, "vectors") as scratch:
         usable = _usable(rows)
-        distinct = scratch.table(
-            usable.groupBy("fingerprint").agg(
-                F.min("vec_id").alias("first"),
-                F.count("*").alias("copies"),
-                F.first("space").alias("space"),
-                F.first("embedding").alias("embedding"),
-            )
+        distinct = usable.groupBy("fingerprint").agg(
+            F.min("vec_id").alias("first"),
+            F.count("*").alias("copies"),
+            F.first("space").alias("space"),
+            F.first("embedding").alias("embedding"),
         )
-        members = _deal_into_cells(distinct.drop("fingerprint"), search, tile_rows, scratch)
+        vectors = _with_cells(scratch.table(distinct), search, tile_rows, scratch)
+        vectors = _with_balls(vectors, search.threshold, tile_rows, scratch)
+        members = _cell_members(vectors, tile_rows, scratch)
         schema = "first bigint, root bigint, links bigint"
         found = tiles.compare_in_tiles(members, partial(_link_tile, search), schema, scratch)
-        outcomes = scratch.table(_outcomes(distinct, scratch.table(found), scratch))
+        outcomes = scratch.table(_outcomes(vectors, scratch.table(found), scratch))
 
         linked = balanced_join(usable.select("vec_id", "fingerprint"), outcomes, "fingerprint")
         component = F.coalesce("component_id", "vec_id")
@@ -80,72 +84,122 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _deal_into_cells(
+def _with_cells(
     vectors: DataFrame, search: CollisionSearch, tile_rows: int, scratch: Scratch
 ) -> DataFrame:
-    """One row per vector and table, with its cell there as ``group`` and its ``earlier`` cells."""
+    """Add ``cells``, one per table. A small label has one table, and a single cell in it."""
     halvings = F.floor(F.log2(F.count("*") / (tile_rows * _TILES_PER_CELL)))
     bits = vectors.groupBy("space").agg(F.greatest(halvings, F.lit(0)).alias("bits"))
-    sized = balanced_join(vectors, scratch.table(bits), "space").select(*vectors.columns, "bits")
-    schema = f"{vectors.schema.toNullable().toDDL()}, cells array<bigint>"
-    placed = scratch.table(map_partitions(sized, partial(_add_cells, search), schema))
-    return placed.select("*", F.posexplode("cells").alias("table", "cell")).select(
+    sized = balanced_join(vectors, scratch.table(bits), "space")
+    schema = f"{sized.schema.toDDL()}, cells array<bigint>"
+    return scratch.table(map_partitions(sized, partial(_add_cells, search), schema))
+
+
+def _add_cells(search: CollisionSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in _of_one_length(batches):
+        for bits in batch["bits"].unique().to_pylist():
+            rows = batch.filter(batch["bits"].to_numpy() == bits)
+            cells = Ragged.of_matrix(search.cells(_matrix(rows["embedding"]), bits))
+            yield dict(zip(rows.column_names, rows.columns), cells=cells.to_lists())
+
+
+def _with_balls(
+    vectors: DataFrame, threshold: float, tile_rows: int, scratch: Scratch
+) -> DataFrame:
+    """Add ``ball``: the id of the centre of the vector's ball, or null if it is in none.
+
+    Each overfull cell of the first table gets one centre, a member picked by a hash.
+    """
+    crowds = vectors.withColumn("crowd", F.concat_ws(":", "space", F.col("cells")[0]))
+    picks = crowds.groupBy("crowd").agg(
+        F.count("*").alias("count"), F.min_by("first", F.xxhash64("first")).alias("first")
+    )
+    picks = picks.where(F.col("count") > tile_rows * _TILES_PER_CROWD)
+    if picks.count() == 0:
+        return vectors.withColumn("ball", F.lit(None).cast("bigint"))
+    centres = crowds.join(picks, "first", "left_semi").select("crowd", "first", "embedding")
+    offered = attach(crowds, scratch.table(centres.toDF("crowd", "ball", "centre")), "crowd")
+    schema = f"{vectors.schema.toDDL()}, ball bigint"
+    return scratch.table(map_partitions(offered, partial(_keep_near_centres, threshold), schema))
+
+
+def _keep_near_centres(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    least_cosine = math.cos(math.acos(threshold) / 2) + 1e-12
+    for rows in _of_one_length(batches):
+        centres = _units(_matrix(rows["centre"].fill_null(rows["embedding"])))
+        is_near = (_units(_matrix(rows["embedding"])) * centres).sum(axis=1) >= least_cosine
+        balls = rows["ball"].take(pa.array(np.arange(len(rows)), mask=~is_near))
+        yield dict(zip(rows.column_names, rows.columns), ball=balls)
+
+
+def _cell_members(vectors: DataFrame, tile_rows: int, scratch: Scratch) -> DataFrame:
+    """One row per vector and table. All are probes, but for those of a cell's largest ball."""
+    members = vectors.select("*", F.posexplode("cells").alias("table", "cell")).select(
         F.concat_ws(":", "space", "table", "cell").alias("group"),
-        F.slice("cells", 1, F.col("table")).alias("earlier"),
+        F.slice("cells", 1, F.col("table")).alias("earlier_cells"),
         F.xxhash64("first").alias("draw"),
         F.lit(1 / tile_rows).alias("load"),
-        F.lit(True).alias("is_probe"),
         "first",
+        "ball",
         "copies",
         "embedding",
     )
-
-
-def _add_cells(search: CollisionSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in batches:
-        shapes = np.stack([batch["bits"].to_numpy(), np.diff(batch["embedding"].offsets)], axis=1)
-        for shape in np.unique(shapes, axis=0):
-            rows = batch.filter((shapes == shape).all(axis=1))
-            cells = search.cells(_matrix(rows["embedding"]), int(shape[0]))
-            lists = Ragged.of_matrix(cells).to_lists()
-            yield dict(zip(rows.column_names, rows.columns), cells=lists)
+    sizes = members.dropna(subset="ball").groupBy("group", "ball").count()
+    largest = sizes.groupBy("group").agg(F.max_by("ball", "count").alias("largest"))
+    is_probe = F.coalesce(F.col("ball") != F.col("largest"), F.lit(True))
+    parts = {"is_probe": is_probe, "ever_probes": is_probe, "ball": F.coalesce("ball", "first")}
+    return attach(members, scratch.table(largest), "group").withColumns(parts).drop("largest")
 
 
 def _link_tile(search: CollisionSearch, tile: pa.RecordBatch) -> Columns:
-    """Per linked vector: its links as a probe of this tile, and the smallest id that it reaches."""
+    """Per linked vector: the links that this tile counts for it, and the least id it reaches."""
     ids, copies, probes, targets = numpy_columns(tile, "first", "copies", "is_probe", "is_target")
-    # A pair belongs to the first table in which it shares a cell, so that it counts only once.
-    linked = np.not_equal.outer(ids[probes], ids[targets])
-    for cells in Ragged.of_lists(tile["earlier"]).values.reshape(len(tile), -1).T:
-        linked &= np.not_equal.outer(cells[probes], cells[targets])
+    # A pair counts once: in its ball, or else in the first table in which it shares a cell.
+    earlier_cells = Ragged.of_lists(tile["earlier_cells"]).values.reshape(len(tile), -1)
+    linked = np.ones((probes.sum(), targets.sum()), bool)
+    for places in (tile["ball"].to_numpy(), *earlier_cells.T):
+        linked &= np.not_equal.outer(places[probes], places[targets])
 
     if linked.any():
         vectors = _matrix(tile["embedding"])
-        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        linked &= search.collisions(units[probes], units[targets]) >= search.collisions_needed
+        left, right = vectors[probes], vectors[targets]
+        linked &= search.collisions(_units(left), _units(right)) >= search.collisions_needed
         rows, columns = linked.any(axis=1), linked.any(axis=0)
-        cosines = _cosines(vectors[probes][rows], vectors[targets][columns])
-        linked[np.ix_(rows, columns)] &= cosines >= search.threshold
+        linked[np.ix_(rows, columns)] &= _cosines(left[rows], right[columns]) >= search.threshold
 
     nodes, roots = local_roots(ids[probes], ids[targets], linked)
     links = np.zeros(len(nodes), np.int64)
-    links[np.searchsorted(nodes, ids[probes])] = linked @ copies[targets]
+    links[nodes.searchsorted(ids[probes])] = linked @ copies[targets]
+    # Links between two probes are seen from both ends. Others must be told to the target too.
+    never_probes = ~tile["ever_probes"].to_numpy(zero_copy_only=False)[targets]
+    links[nodes.searchsorted(ids[targets][never_probes])] = copies[probes] @ linked[:, never_probes]
     telling = (links > 0) | (roots != nodes)
     return {"first": nodes[telling], "root": roots[telling], "links": links[telling]}
 
 
-def _outcomes(distinct: DataFrame, found: DataFrame, scratch: Scratch) -> DataFrame:
+def _outcomes(vectors: DataFrame, found: DataFrame, scratch: Scratch) -> DataFrame:
     """``n_links`` and ``component_id`` for the copies of each ``fingerprint`` that has any link."""
-    counts = found.groupBy("first").agg(F.sum("links").alias("links"))
-    components = connected_components(found.select("first", "root"), scratch).toDF("first", "root")
-    joined = distinct.join(counts, "first", "left").join(components, "first", "left")
+    in_balls = vectors.dropna(subset="ball")
+    ball_sizes = scratch.table(in_balls.groupBy("ball").agg(F.sum("copies").alias("ball_size")))
+    links = found.select("first", "root").union(in_balls.select("first", "ball"))
+    joined = (
+        attach(vectors.drop("embedding", "cells"), ball_sizes, "ball")
+        .join(found.groupBy("first").agg(F.sum("links").alias("links")), "first", "left")
+        .join(connected_components(links, scratch).toDF("first", "root"), "first", "left")
+    )
     return joined.select(
         "fingerprint",
-        (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
+        (F.zeroifnull("links") + F.coalesce("ball_size", "copies") - 1).alias("n_links"),
         F.coalesce("root", "first").alias("component_id"),
     ).where("n_links > 0")
 
 
+def _of_one_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lengths = np.diff(batch["embedding"].offsets)
+        yield from (batch.filter(lengths == length) for length in np.unique(lengths))
+
+
 def _matrix(embeddings: pa.ListArray) -> np.ndarray:
     """Vectors of one length as doubles, each scaled by a power of two so no square overflows."""
     vectors = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
@@ -153,5 +207,9 @@ def _matrix(embeddings: pa.ListArray) -> np.ndarray:
     return np.ldexp(vectors, -exponents)
 
 
+def _units(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))

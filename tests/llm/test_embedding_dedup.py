@@ -1,9 +1,11 @@
 """Near-duplicate vectors against all pairs, and the calibration of the search."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
-from millrace.llm import queries
+from millrace.llm import queries, tiles
 from millrace.llm.embedding_dedup import near_duplicate_vectors
 from millrace.llm.projections import CollisionSearch
 from millrace.llm.tables import read_table
@@ -28,9 +30,9 @@ def by_all_pairs(rows) -> list[tuple]:
         if first != second and label == other and len(left) == len(right)
         if left @ right / (np.linalg.norm(left) * np.linalg.norm(right)) >= 0.98
     ]
-    starts = [first for first, _ in links]
+    counts = Counter(first for first, _ in links)
     roots = components([row[0] for row in rows], links)
-    return [(node, starts.count(node), root, node == root) for node, root in roots.items()]
+    return [(node, counts[node], root, node == root) for node, root in roots.items()]
 
 
 def clustered_rows() -> list[tuple]:
@@ -59,6 +61,23 @@ def test_clusters_equal_all_pairs_in_one_tile_in_many_and_in_cells(spark, tile_r
     assert_rows(found, by_all_pairs(rows))
 
 
+def test_a_tight_crowd_is_counted_without_comparing_it_with_itself(spark, monkeypatch):
+    generator, passive = np.random.default_rng(20), []
+    spreads = np.append(np.full(400, 0.001), generator.uniform(0, 0.4, 60))[:, None]
+    vectors = (generator.normal(size=16) + generator.normal(size=(460, 16)) * spreads).tolist()
+    rows = [(vec_id, vector, 1) for vec_id, vector in enumerate(vectors + vectors[390:410])]
+    compare = tiles.compare_in_tiles
+
+    def count_passive(members, *rest):
+        passive.append(members.where("NOT is_probe").select("first").distinct().count())
+        return compare(members, *rest)
+
+    monkeypatch.setattr(tiles, "compare_in_tiles", count_passive)
+    found = near_duplicate_vectors(small_frame(spark, rows, VECTORS), tile_rows=20)
+    assert_rows(found, by_all_pairs(rows))
+    assert passive[0] >= 400
+
+
 def test_ties_extreme_sizes_repeated_rows_and_extra_columns(spark):
     tie = [(1, [1.0, 0.0, 0.0, 0.0], 1), (2, [49.0, 7.0, 7.0, 1.0], 1)]
     extreme = [(3, [1e300, 1e300], 1), (4, [1e-300, 1e-300], 1), (None, [1.0, 1.0], 1)]
