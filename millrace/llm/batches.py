@@ -59,24 +59,6 @@ def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[start:end]
 
 
-def whole_groups(
-    batches: Iterable[pa.RecordBatch], key: str, least_rows: int
-) -> Iterator[pa.RecordBatch]:
-    """Regroup batches that are sorted by ``key``, so that no key's rows lie in two of them."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= least_rows:
-            rows = pa.concat_batches(waiting)
-            keys = rows[key].to_numpy()
-            last_group = int(np.searchsorted(keys, keys[-1]))
-            waiting = [rows[last_group:]]
-            if last_group:
-                yield rows[:last_group]
-    if any(map(len, waiting)):
-        yield pa.concat_batches(waiting)
-
-
 def numpy_columns(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
     """The named columns as numpy arrays."""
     return [batch[name].to_numpy(zero_copy_only=False) for name in names]

@@ -22,6 +22,7 @@ from millrace.operators.layout import evaluate_once
 from millrace.workspace import Scratch, materialize
 
 _LINE = ["doc_id", "line_no"]
+_MATCHES = "doc_id bigint, line_no int"
 
 
 def remove_repeated_lines(
@@ -45,7 +46,8 @@ def remove_repeated_lines(
 def without_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The documents that ``remove_repeated_lines`` keeps: all their columns, with the new text."""
     cleaned = _clean(documents, threshold, prefix_join.Limits()).where("kept")
-    return cleaned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    rewritten = cleaned.withColumn("row", F.col("row").withField("text", F.col("text")))
+    return rewritten.select("row.*")
 
 
 def _clean(documents: DataFrame, threshold: float, limits: prefix_join.Limits) -> DataFrame:
@@ -83,33 +85,36 @@ def _matched_lines(
     partner. The few that this leaves in doubt then meet all other holders of the shared word.
     """
     pairs, crowds = prefix_join.find_candidates(lines, threshold, limits, scratch)
-    involved = (
-        pairs.select(_LINE)
-        .union(pairs.select("earlier_doc_id", "earlier_line_no"))
-        .union(crowds.select(_LINE))
-    )
-    wanted = broadcast_if_small(scratch.table(involved.distinct()))
-    texts = scratch.table(lines.join(wanted, _LINE, "left_semi"))
-
-    matched = scratch.table(_verify_pairs(pairs, texts, threshold))
+    matched = scratch.table(_verify_pairs(pairs, lines, threshold))
     if crowds.isEmpty():
         return matched
-    late = _settle_crowds(crowds, matched, texts, threshold, limits.tile_rows, scratch)
+    late = _settle_crowds(crowds, matched, lines, threshold, limits.tile_rows, scratch)
     return matched.union(scratch.table(late))
 
 
-def _verify_pairs(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """The later lines of the pairs that are truly similar. One early line may have many pairs."""
-    earlier = F.concat_ws(":", "earlier_doc_id", "earlier_line_no").alias("earlier")
-    partners = texts.select(F.concat_ws(":", *_LINE).alias("earlier"), F.col("text").alias("other"))
-    both = balanced_join(pairs.join(texts, _LINE).withColumn("earlier", earlier), partners, "earlier")
-    joined = both.select(*_LINE, "text", "other", F.concat_ws(" ", "text", "other").alias("both"))
-    confirmed = map_texts(joined, partial(_similar_pairs, threshold), "doc_id bigint, line_no int")
-    return confirmed.distinct()
+def _verify_pairs(pairs: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
+    """The later lines of the pairs that are truly similar. One scan fetches both their texts."""
+    ends = F.array(_line_key(*_LINE), _line_key("earlier_doc_id", "earlier_line_no"))
+    fetched = _with_text(pairs.withColumn("line", F.explode(ends)), lines)
+    texts = F.col("texts")
+    joined = fetched.groupBy(pairs.columns).agg(F.collect_list("text").alias("texts"))
+    sides = texts[0].alias("own"), texts[1].alias("other"), F.array_join(texts, " ").alias("text")
+    compare = partial(_similar_pairs, threshold)
+    return map_texts(joined.select(*_LINE, *sides), compare, _MATCHES).distinct()
+
+
+def _with_text(wanted: DataFrame, lines: DataFrame) -> DataFrame:
+    """Put its ``text`` for the key ``line``. One early line may be wanted very often."""
+    keyed = lines.select(_line_key(*_LINE).alias("line"), "text")
+    return balanced_join(keyed, wanted, "line").drop("line")
+
+
+def _line_key(doc_id: str, line_no: str) -> Column:
+    return F.concat_ws(":", doc_id, line_no)
 
 
 def _similar_pairs(threshold: Fraction, pairs: pa.RecordBatch) -> Columns:
-    own, other, union = (shingle_sets(pairs[name], 1).sizes for name in ("text", "other", "both"))
+    own, other, union = (shingle_sets(pairs[name], 1).sizes for name in ("own", "other", "text"))
     similar = (own + other - union) * threshold.denominator >= union * threshold.numerator
     return {name: pairs[name].filter(similar) for name in _LINE}
 
@@ -117,7 +122,7 @@ def _similar_pairs(threshold: Fraction, pairs: pa.RecordBatch) -> Columns:
 def _settle_crowds(
     crowds: DataFrame,
     matched: DataFrame,
-    texts: DataFrame,
+    lines: DataFrame,
     threshold: Fraction,
     tile_rows: int,
     scratch: Scratch,
@@ -130,13 +135,11 @@ def _settle_crowds(
     )
     last_probes = members.where("is_probe").groupBy("group").agg(F.max("doc_id").alias("last"))
     needed = balanced_join(members, scratch.table(last_probes), "group").where("doc_id <= last")
-    loaded = needed.drop("last").join(texts, _LINE)
-    loaded = loaded.withColumns({"draw": F.xxhash64(*_LINE), "load": tiles.text_load(tile_rows)})
+    wanted = scratch.table(needed.drop("last")).withColumn("line", _line_key(*_LINE))
+    shares = {"draw": F.xxhash64(*_LINE), "load": tiles.text_load(tile_rows)}
+    loaded = scratch.table(_with_text(wanted, lines).withColumns(shares))
     compare = partial(_matched_in_tile, threshold)
-    found = tiles.compare_in_tiles(
-        scratch.table(loaded), compare, "doc_id bigint, line_no int", scratch
-    )
-    return found.distinct()
+    return tiles.compare_in_tiles(loaded, compare, _MATCHES, scratch).distinct()
 
 
 def _matched_in_tile(threshold: Fraction, tile: pa.RecordBatch) -> Columns:

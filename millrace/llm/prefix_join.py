@@ -10,7 +10,8 @@ Five necessary conditions follow, and none of them needs the texts:
 - count: long sets, whose parity bits say little, share several words in slightly longer prefixes.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm import batches, tiles
 from millrace.llm.batches import Columns
+from millrace.llm.ragged import Ragged
 from millrace.llm.words import scramble, word_hashes
 from millrace.workspace import Scratch
 
@@ -33,10 +35,22 @@ _RARITY_SHIFT = np.uint64(55)
 _RARITY_STEPS_PER_DOUBLING = 4
 
 _WORDS_PER_WITNESS, _MOST_WITNESSES = 48, 3
-_POSTINGS_PER_PASS = 100_000
-
-_POSTINGS = (
-    "bucket bigint, slice_no int, doc_id bigint, line_no int, size int, place int, parity bigint"
+_SAMPLED_PER_BUCKET, _MOST_HOT_WORDS = 100, 1_000_000
+
+# Counts and postings are small and many, so all that a batch has for one bin travel as one row.
+_PACKETS = "bin int, packet binary"
+_COUNT_BINS = 1024
+_WORDS_PER_BIN, _LEAST_BINS_PER_PARTITION = 1_000_000, 4
+_POSTING = np.dtype(
+    [
+        ("bucket", "i8"),
+        ("parity", "u8"),
+        ("doc_id", "i8"),
+        ("slice_no", "i4"),
+        ("line_no", "i4"),
+        ("size", "i4"),
+        ("place", "i4"),
+    ]
 )
 _FINDINGS = (
     "doc_id bigint, line_no int, earlier_doc_id bigint, earlier_line_no int, witnesses int, "
@@ -63,12 +77,16 @@ def find_candidates(
     that have some ``word`` in their prefix. If a line is similar to an earlier one, then either
     the two are a pair, or they are in a crowd in which the later one is ``in_doubt``.
     """
-    counts = lines.sparkSession.sparkContext.broadcast(_count_words(lines))
-    postings = batches.map_texts(lines, partial(_postings, counts, threshold, limits), _POSTINGS)
-    buckets = postings.repartition("bucket").sortWithinPartitions("bucket")
-    search = partial(_search_buckets, threshold, limits)
-    findings = scratch.table(batches.map_partitions(buckets, search, _FINDINGS))
-    counts.unpersist()
+    spark, counts = lines.sparkSession, _count_words(lines)
+    least_bins = _LEAST_BINS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bins = max(least_bins, int(counts.sum()) // _WORDS_PER_BIN)
+    shared = spark.sparkContext.broadcast(counts)
+    postings = partial(_postings, shared, threshold)
+    hot = spark.sparkContext.broadcast(_hot_words(lines, postings, limits.bucket_rows))
+    packets = batches.map_texts(lines, partial(_packets, postings, hot, bins), _PACKETS)
+    search = partial(_search_bin, threshold, limits)
+    findings = scratch.table(batches.map_groups(packets, ["bin"], search, _FINDINGS))
+    shared.unpersist()
 
     pair = ["doc_id", "line_no", "earlier_doc_id", "earlier_line_no"]
     witnessed = (F.count("*") >= F.min("witnesses")).alias("witnessed")
@@ -79,29 +97,66 @@ def find_candidates(
 
 def _count_words(lines: DataFrame) -> np.ndarray:
     """How often the words of each cell occur in all lines."""
-    parts = batches.map_partitions(lines.select("text"), _count_partition, "cell int, words bigint")
-    totals = parts.groupBy("cell").agg(F.sum("words").alias("words")).toArrow()
+    parts = batches.map_partitions(lines.select("text"), _count_partition, _PACKETS)
     counts = np.zeros(_CELLS, np.float32)
-    counts[totals["cell"].to_numpy()] = totals["words"].to_numpy()
+    totals = batches.map_partitions(parts.repartition("bin"), _add, _PACKETS)
+    for bin_no, packet in totals.collect():
+        counts.reshape(_COUNT_BINS, -1)[bin_no] = np.frombuffer(packet, np.float64)
     return counts
 
 
 def _count_partition(lines: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    counts = np.zeros(_CELLS, np.int64)
+    counts = np.zeros(_CELLS, np.uint32)
     for batch in batches.text_batches(lines):
-        np.add.at(counts, _cells(word_hashes(batch["text"]).values), 1)
-    cells = np.flatnonzero(counts)
-    yield {"cell": cells, "words": counts[cells]}
+        np.add.at(counts, _cells(word_hashes(batch["text"]).values), np.uint32(1))
+    packets = Ragged.of_matrix(counts.reshape(_COUNT_BINS, -1)).to_binary()
+    yield {"bin": np.arange(_COUNT_BINS), "packet": packets}
+
+
+def _add(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    totals = defaultdict(partial(np.zeros, _CELLS // _COUNT_BINS))
+    for batch in parts:
+        for bin_no, packet in zip(*batches.numpy_columns(batch, "bin", "packet")):
+            totals[bin_no] += np.frombuffer(packet, np.uint32)
+    yield {"bin": list(totals), "packet": [total.tobytes() for total in totals.values()]}
 
 
 def _cells(words: np.ndarray) -> np.ndarray:
     return words.view(np.int64) & (_CELLS - 1)
 
 
-def _postings(
-    counts: Broadcast, threshold: Fraction, limits: Limits, lines: pa.RecordBatch
-) -> Columns:
-    """One row per line and prefix word. A frequent word's rows are dealt into several buckets."""
+def _hot_words(lines: DataFrame, postings: Callable, bucket_rows: int) -> list[np.ndarray]:
+    """The ascending words that are in too many prefixes for one bucket, and how many each needs.
+
+    They are found in a sample, which steers the layout only and never the result.
+    """
+    fraction = min(1.0, _SAMPLED_PER_BUCKET / bucket_rows)
+    words = batches.map_texts(
+        lines.sample(fraction, 0), lambda some: {"word": postings(some)["bucket"]}, "word bigint"
+    )
+    slices = F.ceil(F.count("*") / (fraction * bucket_rows)).alias("slices")
+    hot = words.groupBy("word").agg(slices).where("slices > 1")
+    table = hot.orderBy(F.desc("slices")).limit(_MOST_HOT_WORDS).toArrow().sort_by("word")
+    return [column.to_numpy() for column in table.columns]
+
+
+def _packets(postings: Callable, hot: Broadcast, bins: int, lines: pa.RecordBatch) -> Columns:
+    """The postings of a batch by bin, with those of a hot word dealt into several buckets."""
+    records, (words, slices) = postings(lines), hot.value
+    dealt = np.flatnonzero(np.isin(records["bucket"], words))
+    doc_ids, line_nos = (records[name][dealt].astype(np.uint64) for name in ("doc_id", "line_no"))
+    draws = scramble(scramble(doc_ids) + line_nos).view(np.int64)
+    records["slice_no"][dealt] = 1 + draws % slices[words.searchsorted(records["bucket"][dealt])]
+    records["bucket"] += records["slice_no"]
+
+    bin_nos = records["bucket"] % bins
+    filled, sizes = np.unique(bin_nos, return_counts=True)
+    packets = Ragged.of_sizes(records.take(np.argsort(bin_nos)), sizes)
+    return {"bin": filled, "packet": packets.to_binary()}
+
+
+def _postings(counts: Broadcast, threshold: Fraction, lines: pa.RecordBatch) -> np.ndarray:
+    """One record per line and prefix word, with that word as its bucket."""
     hashes = word_hashes(lines["text"])
     rarity = np.log2(counts.value[_cells(hashes.values)]) * _RARITY_STEPS_PER_DOUBLING
     low_bits = hashes.values & ((np.uint64(1) << _RARITY_SHIFT) - np.uint64(1))
@@ -113,58 +168,55 @@ def _postings(
     prefixes = sets.where(sets.places < np.repeat(lengths, sets.sizes))
 
     doc_ids, line_nos = batches.numpy_columns(lines, "doc_id", "line_no")
-    draws = scramble(scramble(doc_ids.view(np.uint64)) + line_nos.astype(np.uint64))
-    slices = np.ceil(counts.value[_cells(prefixes.values)] / limits.bucket_rows).astype(np.uint64)
-    slice_nos = ((draws[prefixes.rows] % slices + 1) * (slices > 1)).view(np.int64)
-    return {
-        "bucket": prefixes.values.view(np.int64) + slice_nos,
-        "slice_no": slice_nos,
-        "doc_id": doc_ids[prefixes.rows],
-        "line_no": line_nos[prefixes.rows],
-        "size": sets.sizes[prefixes.rows],
-        "place": prefixes.places,
-        "parity": parity.view(np.int64)[prefixes.rows],
-    }
-
-
-def _search_buckets(
-    threshold: Fraction, limits: Limits, postings: Iterator[pa.RecordBatch]
-) -> Iterator[Columns]:
-    for batch in batches.whole_groups(postings, "bucket", _POSTINGS_PER_PASS):
-        yield from _Buckets(batch, threshold, limits).findings()
+    rows, buckets = prefixes.rows, prefixes.values.view(np.int64)
+    slice_nos = np.zeros(len(rows))
+    line = [line_nos[rows], sets.sizes[rows], prefixes.places]
+    return np.rec.fromarrays([buckets, parity[rows], doc_ids[rows], slice_nos, *line], _POSTING)
+
+
+def _search_bin(threshold: Fraction, limits: Limits, packets: pa.RecordBatch) -> Columns:
+    postings = Ragged.of_bytes(packets["packet"]).values.view(_POSTING)
+    return _Buckets(postings, threshold, limits).findings()
 
 
 class _Buckets:
     """The postings of some whole buckets, in order of bucket, set size and place in the corpus."""
 
-    def __init__(self, batch: pa.RecordBatch, threshold: Fraction, limits: Limits):
+    def __init__(self, postings: np.ndarray, threshold: Fraction, limits: Limits):
         self.threshold, self.limits = threshold, limits
-        bucket, size, *line = batches.numpy_columns(batch, "bucket", "size", "line_no", "doc_id")
-        by_age = np.lexsort(line)
-        bucket_no = np.cumsum(np.append(0, bucket[1:] != bucket[:-1]))
-        keys = bucket_no << 32 | size
+        by_age = np.lexsort([postings["line_no"], postings["doc_id"]])
+        keys = np.unique(postings["bucket"], return_inverse=True)[1] << 32 | postings["size"]
         self.age = np.argsort(keys[by_age], kind="stable")
-        order = by_age[self.age]
-        self.rows = batch.take(order)
-        self.keys, self.bucket_no = keys[order], bucket_no[order]
-        self.size = size[order].astype(np.int64)
-        self.remaining = self.size - self.rows["place"].to_numpy() - 1
-        self.parity = self.rows["parity"].to_numpy().view(np.uint64)
-
-    def findings(self) -> Iterator[Columns]:
-        """First the pairs, then all members of the buckets that hold a line in doubt."""
+        self.rows, self.keys = postings.take(by_age[self.age]), keys[by_age[self.age]]
+        self.bucket_no, self.size = np.divmod(self.keys, 1 << 32)
+        self.remaining = self.size - self.rows["place"] - 1
+        self.parity = self.rows["parity"].copy()
+
+    def findings(self) -> Columns:
+        """The pairs, followed by all members of the buckets that hold a line in doubt."""
         shortest = self.bucket_no << 32 | _at_least(self.threshold, self.size)
         partners = np.arange(len(self.keys)) - np.searchsorted(self.keys, shortest)
         later, earlier, found, likeliest = self._candidates(partners)
-
-        is_partial = (self.rows["slice_no"].to_numpy() > 0) | (partners > self.limits.partners_tried)
+        is_partial = (self.rows["slice_no"] > 0) | (partners > self.limits.partners_tried)
         in_doubt = self._in_bucket_of(is_partial) | (found > self.limits.pairs_listed)
+
         later, earlier = later[~in_doubt[later]], earlier[~in_doubt[later]]
-        smaller = np.minimum(self.size[later], self.size[earlier])
-        yield self._pairs(later, earlier, _witnesses(smaller, self.threshold))
+        witnesses = _witnesses(np.minimum(self.size[later], self.size[earlier]), self.threshold)
         hopeful = np.flatnonzero(in_doubt & (found > 0))
-        yield self._pairs(hopeful, likeliest[hopeful], np.ones(len(hopeful), int))
-        yield self._crowds(in_doubt)
+        members = np.flatnonzero(self._in_bucket_of(in_doubt))
+        own = np.concatenate([later, hopeful, members])
+        rows = self.rows.take(own)
+        others = self.rows.take(np.concatenate([earlier, likeliest[hopeful], members]))
+        is_pair = np.arange(len(own)) < len(own) - len(members)
+        return {
+            "doc_id": rows["doc_id"],
+            "line_no": rows["line_no"],
+            "earlier_doc_id": pa.array(others["doc_id"], mask=~is_pair),
+            "earlier_line_no": pa.array(others["line_no"], mask=~is_pair),
+            "witnesses": np.append(witnesses, np.ones(len(own) - len(later), int)),
+            "word": pa.array(rows["bucket"] - rows["slice_no"], mask=is_pair),
+            "in_doubt": in_doubt[own],
+        }
 
     def _candidates(self, partners: np.ndarray) -> tuple[np.ndarray, ...]:
         """The first few pairs of each posting, its number of pairs, and its closest partner."""
@@ -199,24 +251,6 @@ class _Buckets:
     def _in_bucket_of(self, marked: np.ndarray) -> np.ndarray:
         return np.bincount(self.bucket_no, marked)[self.bucket_no] > 0
 
-    def _pairs(self, later: np.ndarray, earlier: np.ndarray, witnesses: np.ndarray) -> Columns:
-        return self._lines(later) | {
-            "earlier_doc_id": self.rows["doc_id"].take(earlier),
-            "earlier_line_no": self.rows["line_no"].take(earlier),
-            "witnesses": witnesses,
-        }
-
-    def _crowds(self, in_doubt: np.ndarray) -> Columns:
-        members = np.flatnonzero(self._in_bucket_of(in_doubt))
-        bucket, slice_no = batches.numpy_columns(self.rows, "bucket", "slice_no")
-        words = (bucket - slice_no)[members]
-        return self._lines(members) | {"word": words, "in_doubt": in_doubt[members]}
-
-    def _lines(self, places: np.ndarray) -> dict:
-        unset = ("earlier_doc_id", "earlier_line_no", "witnesses", "word", "in_doubt")
-        line = {name: self.rows[name].take(places) for name in ("doc_id", "line_no")}
-        return line | dict.fromkeys(unset, pa.nulls(len(places)))
-
 
 def _at_least(share: Fraction, sizes: np.ndarray) -> np.ndarray:
     """``share`` of each size, rounded up."""

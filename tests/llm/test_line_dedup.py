@@ -33,7 +33,7 @@ def repetitive_texts() -> list[str | None]:
     [
         (0.8, Limits()),
         (0.8, Limits(pairs_listed=1, tile_rows=16)),
-        (0.8, Limits(bucket_rows=300, partners_tried=3, tile_rows=16)),
+        (0.8, Limits(bucket_rows=4, partners_tried=3, tile_rows=16)),
         (0.5, Limits()),
         (1.0, Limits()),
     ],
