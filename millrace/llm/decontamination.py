@@ -16,8 +16,10 @@ from millrace.operators.joins import attach, balanced_join
 from millrace.operators.layout import evaluate_once, spread
 from millrace.workspace import Scratch, materialize
 
-# A word is a run of ASCII letters and digits and of any characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters and digits and of any characters beyond ASCII. The separators
+# are listed one by one: Java looks such a class up in a table, but tries ranges one after another.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
