@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,16 +52,21 @@ def count_distinct_numbers(frame: DataFrame, columns: Sequence[str]) -> DataFram
 
 
 def count_distinct_values(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The exact numbers of different values and of nulls in a few columns of any types."""
-    counts = [
-        F.struct(
+    """The exact numbers of different values and of nulls in a few columns of any types.
+
+    Each column is read and reduced by itself, so ``frame`` should come from a columnar table.
+    """
+    counts = (
+        frame.groupBy(F.col(name).alias("value"))
+        .count()
+        .agg(
             F.lit(name).alias("column_name"),
-            F.count_distinct(name).alias("distinct_count"),
-            F.count_if(F.isnull(name)).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            F.zeroifnull(F.sum(F.when(F.isnull("value"), F.col("count")))).alias("null_count"),
         )
         for name in columns
-    ]
-    return frame.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    )
+    return reduce(DataFrame.union, counts)
 
 
 def estimate_distinct_numbers(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,5 +1,7 @@
 """The validation errors that tuning trials wrote to their logs."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,10 @@ def trial_metrics(logs: DataFrame) -> DataFrame:
     """
     rmse = reported_rmse(F.col("log_text")).alias("rmse")
     lines = logs.select(*RUN_KEY, "trial_no", "logged_at", "log_id", rmse).distinct()
-    report_order = F.when(F.isnotnull("rmse"), F.struct("logged_at", "log_id"))
+    # Time and id as one decimal: aggregating by a struct would sort all lines.
+    micros = F.expr("timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01', logged_at)")
+    place = micros.cast("decimal(19)") * F.lit(Decimal(2**64)) + F.col("log_id")
+    report_order = F.when(F.isnotnull("rmse"), place)
     return lines.groupBy(*RUN_KEY, "trial_no").agg(
         F.count("*").alias("line_count"),
         F.count("rmse").alias("report_count"),

@@ -11,6 +11,7 @@ from millrace.plans.orders import feed
 from millrace.plans.orders.reconcile import reconcile_feed
 from millrace.plans.traffic import readings, vectors
 from millrace.plans.traffic.cleaning import CleanReadings
+from millrace.plans.tuning.trials import trial_metrics
 from millrace.sources import csv_files
 from millrace.sources.tables import read_table
 from millrace.workspace import materialize
@@ -61,6 +62,10 @@ def test_headers_are_found_without_sorting_lines(read, monkeypatch):
     assert len(plans) == 3 and not any("Sort" in plan for plan in plans)
 
 
+def test_trials_are_reduced_without_sorting_their_lines(read):
+    assert "Sort" not in physical_plan(trial_metrics(read("trial_logs")))
+
+
 def test_fitted_values_are_applied_without_a_shuffle(read):
     clean = CleanReadings.of(read("traffic_readings"))
     plan = physical_plan(vectors.PcaFeatures.fit(clean).apply(clean.distinct, "reading_id"))
