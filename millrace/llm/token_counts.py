@@ -64,7 +64,9 @@ def count_tokens(
             .groupBy("doc_id", "n_bytes", rare)
             .agg(F.count("*").alias("frequency"), F.sum("pieces").alias("common_tokens"))
         )
-        priced = attach(scratch.table(frequencies), vocabulary.drop("count"), "text")
+        # The whole vocabulary keeps growing with the corpus, so it is never broadcast.
+        pieces = vocabulary.drop("count")
+        priced = attach(scratch.table(frequencies), pieces, "text", broadcast_limit=0)
         tokens = F.coalesce("common_tokens", F.col("frequency") * F.col("pieces"), F.lit(0))
         totals = priced.groupBy("doc_id", "n_bytes").agg(F.sum(tokens).alias("n_tokens"))
         return materialize(totals, "token-counts")
