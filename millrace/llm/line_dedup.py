@@ -44,10 +44,17 @@ def remove_repeated_lines(
 
 
 def without_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The documents that ``remove_repeated_lines`` keeps: all their columns, with the new text."""
+    """The documents that ``remove_repeated_lines`` keeps: all their columns, with the new text.
+
+    If there is a column ``n_chars``, it follows the texts that have changed.
+    """
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in documents.columns:
+        length = F.when(F.col("n_removed") > 0, F.length("text"))
+        typed = length.cast(documents.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.coalesce(typed, "row.n_chars"))
     cleaned = _clean(documents, threshold, prefix_join.Limits()).where("kept")
-    rewritten = cleaned.withColumn("row", F.col("row").withField("text", F.col("text")))
-    return rewritten.select("row.*")
+    return cleaned.select(row.alias("row")).select("row.*")
 
 
 def _clean(documents: DataFrame, threshold: float, limits: prefix_join.Limits) -> DataFrame:

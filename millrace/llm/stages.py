@@ -40,12 +40,9 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: st
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove lines that nearly repeat an earlier one, and documents that lose all their words.
 
-    ``n_chars`` is set to the length of the new text. Null and blank texts pass unchanged.
+    ``n_chars`` follows a changed text. Null and blank texts pass unchanged.
     """
-    cleaned = without_repeated_lines(docs)
-    if "n_chars" not in docs.columns:
-        return cleaned
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return without_repeated_lines(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
