@@ -62,6 +62,25 @@ class MinMaxHash:
         return keys.T.view(np.int64)
 
 
+@dataclass(frozen=True)
+class _Similarity:
+    shingle_words: int
+    threshold: Fraction
+
+    def list_shingles(self, batch: pa.RecordBatch) -> Columns:
+        sets = shingle_sets(batch["text"], self.shingle_words)
+        signed = sets.with_values(sets.values.view(np.int64))
+        return {"group": batch["group"], "doc_id": batch["doc_id"], "shingles": signed.to_lists()}
+
+    def link_tile(self, tile: pa.RecordBatch) -> Columns:
+        """At most one link per node, which together connect what the tile's similar pairs do."""
+        nodes, is_probe, is_target = numpy_columns(tile, "node", "is_probe", "is_target")
+        sets = shingle_sets(tile["text"], self.shingle_words)
+        similar = similar_sets(sets, is_probe, is_target, self.threshold)
+        ids, roots = local_roots(nodes[is_probe], nodes[is_target], similar)
+        return {"node": ids[ids != roots], "root": roots[ids != roots]}
+
+
 def near_duplicates(
     documents: DataFrame,
     shingle_words: int = 5,
@@ -78,7 +97,7 @@ def near_duplicates(
     repeated rows and other columns follow the package's rules.
     """
     texts = texts_by_id(documents)
-    compare = partial(_link_tile, shingle_words, exact_share(threshold))
+    similarity = _Similarity(shingle_words, exact_share(threshold))
     with Scratch(texts.sparkSession, "minhash") as scratch:
         sign = partial(_sign, shingle_words, hashing)
         signed = scratch.table(map_texts(texts, sign, _SIGNATURES))
@@ -88,7 +107,7 @@ def near_duplicates(
 
         pooled = texts.join(broadcast_if_small(_pools(distinct, scratch)), "doc_id")
         members = scratch.table(pooled.withColumn("load", tiles.text_load(tile_rows)))
-        links = _confirmed_links(members, compare, scratch).union(copies)
+        links = _confirmed_links(members, similarity, scratch).union(copies)
         components = connected_components(links, scratch).withColumnRenamed("member", "doc_id")
 
         component = F.coalesce("component_id", "doc_id")
@@ -114,7 +133,7 @@ def _sign(shingle_words: int, hashing: MinMaxHash, batch: pa.RecordBatch) -> Col
 
 def _equal_sets(signed: DataFrame, scratch: Scratch) -> DataFrame:
     """Link each document to the first with the very same set, which then stands for them all."""
-    firsts = _first_of_several(signed, "fingerprint", scratch)
+    firsts = _first_of_several(signed.select("fingerprint", "doc_id"), "fingerprint", scratch)
     return firsts.where(F.col("doc_id") != F.col("first")).select("doc_id", "first")
 
 
@@ -125,28 +144,27 @@ def _pools(signed: DataFrame, scratch: Scratch) -> DataFrame:
     the first document that it shares any bucket with, and a bucket joins the pool of the first
     that its members name. That is a single step, so pools do not chain into one another.
     """
-    postings = signed.select("doc_id", F.explode("buckets").alias("bucket"))
+    postings = signed.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     members = scratch.table(_first_of_several(postings, "bucket", scratch))
     named = scratch.table(members.groupBy("doc_id").agg(F.min("first").alias("named")))
     votes = members.join(broadcast_if_small(named), "doc_id")
     pools = scratch.table(votes.groupBy("bucket").agg(F.min("named").alias("group")))
     pooled = balanced_join(members, pools, "bucket")
-    return scratch.table(pooled.select("group", "doc_id").distinct())
+    return scratch.table(pooled.select("group", "doc_id", "n_shingles").distinct())
 
 
-def _first_of_several(rows: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+def _first_of_several(holders: DataFrame, key: str, scratch: Scratch) -> DataFrame:
     """The documents that share ``key`` with another, and the ``first`` of those that have it."""
-    holders = rows.select(key, "doc_id")
     spans = holders.groupBy(key).agg(F.min("doc_id").alias("first"), F.count("*").alias("count"))
     return balanced_join(holders, scratch.table(spans.where("count > 1").drop("count")), key)
 
 
-def _confirmed_links(members: DataFrame, compare: partial, scratch: Scratch) -> DataFrame:
+def _confirmed_links(members: DataFrame, similarity: _Similarity, scratch: Scratch) -> DataFrame:
     """Enough true links to connect all similar documents of every pool.
 
     A pool that fits a tile is settled at once. A larger one is dealt into slices twice over, which
     ties a crowd of near copies together at linear cost. Only the documents outside its largest
-    component must then meet all the others.
+    component that could still have a link must then meet the others.
     """
     sizes = members.groupBy("group").agg(tiles.slice_count(F.col("load")).alias("slices"))
     sizes = scratch.table(sizes)
@@ -160,13 +178,43 @@ def _confirmed_links(members: DataFrame, compare: partial, scratch: Scratch) ->
         "text",
         *(F.lit(True).alias(part) for part in ("is_probe", "is_target")),
     )
-    links = map_groups(sliced, ["group", "deal", "slice"], compare, _LINKS)
+    links = map_groups(sliced, ["group", "deal", "slice"], similarity.link_tile, _LINKS)
     large = sizes.where("slices > 1").select("group")
     if large.isEmpty():
         return links
     known = connected_components(links, scratch)
-    unsettled = _mark_outsiders(balanced_join(members, large, "group"), known, scratch)
-    return known.union(tiles.compare_in_tiles(unsettled, compare, _LINKS, scratch))
+    crowded = balanced_join(members, large, "group")
+    marked = _mark_outsiders(_linkable(crowded, similarity, scratch), known, scratch)
+    unsettled = crowded.drop("n_shingles").join(broadcast_if_small(marked), ["group", "doc_id"])
+    dealt = unsettled.withColumn("draw", F.xxhash64("doc_id"))
+    return known.union(tiles.compare_in_tiles(dealt, similarity.link_tile, _LINKS, scratch))
+
+
+def _linkable(members: DataFrame, similarity: _Similarity, scratch: Scratch) -> DataFrame:
+    """Leave out the members that have too many shingles which no other in their pool has.
+
+    Documents that merely carry the same long passage fill a pool without being similar. This
+    removes them at linear cost, and never removes a document that has a link.
+    """
+    member, schema = ["group", "doc_id"], "group bigint, doc_id bigint, shingles array<bigint>"
+    own_counts = (
+        map_texts(members.select(*member, "text"), similarity.list_shingles, schema)
+        .select(*member, F.explode("shingles").alias("shingle"))
+        .groupBy("group", "shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .select(*member, F.lit(0).alias("size"), F.lit(1).alias("own"))
+        .union(members.select(*member, "n_shingles", F.lit(0)))
+        .groupBy(member)
+        .agg(F.sum("size").alias("size"), (F.sum("size") - F.sum("own")).alias("shared"))
+    )
+    size, shared = F.col("size"), F.col("shared")
+    part, whole = similarity.threshold.as_integer_ratio()
+    possible = scratch.table(own_counts.where(shared * whole >= size * part))
+    smallest = scratch.table(possible.groupBy("group").agg(F.min(size).alias("smallest")))
+    least_union = size + F.col("smallest") - shared
+    bounded = balanced_join(possible, smallest, "group")
+    return bounded.where(shared * whole >= least_union * part).select(member)
 
 
 def _mark_outsiders(members: DataFrame, known: DataFrame, scratch: Scratch) -> DataFrame:
@@ -175,17 +223,7 @@ def _mark_outsiders(members: DataFrame, known: DataFrame, scratch: Scratch) -> D
     placed = members.join(components, "doc_id", "left")
     placed = placed.withColumn("node", F.coalesce("node", "doc_id"))
     sizes = placed.groupBy("group", "node").count()
-    largest = sizes.groupBy("group").agg(F.max(F.struct("count", "node"))["node"].alias("largest"))
-    marked = balanced_join(placed, scratch.table(largest), "group").withColumns(
-        {"draw": F.xxhash64("doc_id"), "is_probe": F.col("node") != F.col("largest")}
-    )
-    return marked.drop("doc_id", "largest")
-
-
-def _link_tile(shingle_words: int, threshold: Fraction, tile: pa.RecordBatch) -> Columns:
-    """At most one link per node, which together connect what the similar pairs of a tile do."""
-    nodes, is_probe, is_target = numpy_columns(tile, "node", "is_probe", "is_target")
-    sets = shingle_sets(tile["text"], shingle_words)
-    similar = similar_sets(sets, is_probe, is_target, threshold)
-    ids, roots = local_roots(nodes[is_probe], nodes[is_target], similar)
-    return {"node": ids[ids != roots], "root": roots[ids != roots]}
+    largest = sizes.groupBy("group").agg(F.max_by("node", "count").alias("largest"))
+    marked = balanced_join(placed, scratch.table(largest), "group")
+    is_probe = (F.col("node") != F.col("largest")).alias("is_probe")
+    return scratch.table(marked.select("group", "doc_id", "node", is_probe))

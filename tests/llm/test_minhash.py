@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from millrace.llm import queries
+from millrace.llm import queries, tiles
 from millrace.llm.components import connected_components, local_roots
 from millrace.llm.minhash import MinMaxHash, near_duplicates
 from millrace.llm.ragged import Ragged
@@ -42,6 +42,23 @@ def test_crowds_equal_all_pairs_whatever_the_tile_size(spark, width, tile_rows):
     assert_rows(found, brute_force.near_duplicate_rows(dict(enumerate(texts)), width))
 
 
+def test_a_crowd_and_a_shared_passage_leave_almost_nothing_to_compare_in_full(spark, monkeypatch):
+    generator, probes = random.Random(18), []
+    base, passage = corpus.prose(generator, 200), corpus.prose(generator, 200)
+    texts = [corpus.edited(generator, base, 2) for _ in range(1500)]
+    texts += [f"{passage} {corpus.prose(generator, 40 + n % 30)}" for n in range(1500)]
+    compare = tiles.compare_in_tiles
+
+    def count_probes(members, *rest):
+        probes.append(members.where("is_probe").count())
+        return compare(members, *rest)
+
+    monkeypatch.setattr(tiles, "compare_in_tiles", count_probes)
+    found = near_duplicates(corpus.documents(spark, texts), tile_rows=32)
+    assert_rows(found["doc_id", "component_id"], [(n, n * (n >= 1500)) for n in range(3000)])
+    assert probes[0] < 30
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     texts = ["a b c d e", "A b\tc d e f", "p q r s", "p q r s t"]
     found = near_duplicates(corpus.documents(spark, texts), 2).select("doc_id", "component_id")
