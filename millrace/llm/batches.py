@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 from millrace.workspace import ship_package
 
 # Working arrays take some twenty times the bytes of the texts that they describe.
-TEXT_BYTES_PER_BATCH = 4 * 1024 * 1024
+TEXT_BYTES_PER_BATCH = 2 * 1024 * 1024
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Any]
 
@@ -22,10 +23,22 @@ Columns = Mapping[str, Any]
 def map_partitions(
     frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Turn each partition's Arrow batches into batches of numpy or Arrow columns."""
-    ship_package(frame.sparkSession)
+    """Turn each partition's Arrow batches into batches of numpy or Arrow columns.
+
+    Spark's default batches take hundreds of megabytes outside an executor's heap, so a session
+    that has no setting for their size gets a smaller one.
+    """
+    spark = frame.sparkSession
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, TEXT_BYTES_PER_BATCH)
+    ship_package(spark)
     fields = _arrow_fields(schema)
-    return frame.mapInArrow(lambda rows: (_to_batch(part, fields) for part in work(rows)), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _share_one_heap()
+        return (_to_batch(columns, fields) for columns in work(batches))
+
+    return frame.mapInArrow(run, schema)
 
 
 def map_texts(
@@ -43,6 +56,7 @@ def map_groups(
     fields = _arrow_fields(schema)
 
     def run(group: pa.Table) -> pa.Table:
+        _share_one_heap()
         rows = pa.concat_batches(group.to_batches())
         return pa.Table.from_batches([_to_batch(work(rows), fields)])
 
@@ -64,6 +78,11 @@ def numpy_columns(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
     return [batch[name].to_numpy(zero_copy_only=False) for name in names]
 
 
+def _share_one_heap() -> None:
+    """Let Arrow and numpy reuse each other's freed memory, which a worker otherwise keeps twice."""
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def _arrow_fields(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 

@@ -22,7 +22,7 @@ from millrace.sources import files
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _IDS = pa.list_(pa.uint32())
-_REMEMBERED_BYTES = 64 * 1024 * 1024
+_REMEMBERED_BYTES = 20 * 1024 * 1024
 _TEXTS_PER_CALL = 256
 
 # Steps of a tokenizer that never look across white space, and so treat each word by itself.
@@ -106,7 +106,8 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = treats_words_alone(json.loads(definition))
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+        id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values(), default=0))
+        self._words, self._ids = _Shelf(np.dtype(np.uint8)), _Shelf(id_type)
 
     def encode(self, texts: pa.Array) -> Ragged:
         if not self._by_word:
@@ -125,21 +126,40 @@ class _Encoder:
         return pa.array([encoding.ids for encoding in self.encodings(texts)], _IDS)
 
     def _word_ids(self, distinct: pa.Array) -> pa.ListArray:
-        """The ids of distinct words. When the memory is full, it starts again from these words."""
-        asked_at = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
-        found = np.flatnonzero(asked_at >= 0)
-        places = np.full(len(distinct), -1)
-        places[asked_at[found]] = found
-        is_new = places < 0
-        places[is_new] = len(self._words) + np.arange(is_new.sum())
-
-        new_words = distinct.filter(is_new)
-        self._ids = pa.concat_arrays([self._ids, self._library_ids(new_words)])
-        self._words = pa.concat_arrays([self._words, new_words])
-        ids = self._ids.take(places)
-        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._words, self._ids = distinct, ids
-        return ids
+        """The ids of distinct words. When the memory is full, it starts again from nothing."""
+        known_words = self._words.rows().to_binary()
+        asked_at = pc.index_in(known_words, value_set=distinct.cast(known_words.type))
+        found, found_at = pc.indices_nonzero(asked_at.is_valid()), asked_at.drop_null().to_numpy()
+        new_at = np.delete(np.arange(len(distinct)), found_at)
+        new_words = distinct.take(new_at)
+        new_ids = self._library_ids(new_words)
+        ids = pa.concat_arrays([self._ids.rows().to_lists().take(found).cast(_IDS), new_ids])
+
+        has_room = self._words.add(Ragged.of_bytes(new_words))
+        if not (has_room and self._ids.add(Ragged.of_lists(new_ids))):
+            self._words.count = self._ids.count = 0
+        return ids.take(np.argsort(np.concatenate([found_at, new_at])))
+
+
+class _Shelf:
+    """Rows that are added to arrays of a fixed size, which take up memory only as they fill."""
+
+    def __init__(self, dtype: np.dtype):
+        self._values = np.empty(_REMEMBERED_BYTES // dtype.itemsize, dtype)
+        self._offsets = np.empty(len(self._values) + 1, np.int32)
+        self._offsets[0] = self.count = 0
+
+    def rows(self) -> Ragged:
+        return Ragged(self._values[: self._offsets[self.count]], self._offsets[: self.count + 1])
+
+    def add(self, rows: Ragged) -> bool:
+        """Add the rows if there is room for all of them, and tell whether there was."""
+        start, count = int(self._offsets[self.count]), self.count + len(rows)
+        if max(start + len(rows.values), count) > len(self._values):
+            return False
+        self._values[start : start + len(rows.values)] = rows.values
+        self._offsets[self.count : count + 1], self.count = start + rows.offsets, count
+        return True
 
 
 @lru_cache(maxsize=1)

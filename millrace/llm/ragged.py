@@ -93,5 +93,6 @@ class Ragged:
 
     def to_binary(self) -> pa.Array:
         """The rows as Arrow binary values that hold their bytes."""
-        buffers = [pa.py_buffer(self.offsets * self.values.itemsize), pa.py_buffer(self.values)]
-        return pa.Array.from_buffers(pa.large_binary(), len(self), [None, *buffers])
+        offsets = pa.array(self.offsets * self.values.itemsize, pa.int32()).buffers()[1]
+        buffers = [None, offsets, pa.py_buffer(self.values)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers)
