@@ -49,6 +49,12 @@ def data_dir() -> str:
     return _sample("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def largest_dir() -> str:
+    """The largest sample, on which the models must be at their best."""
+    return _sample("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def handmade_dir(spark, tmp_path_factory) -> str:
     """A data folder with the awkward rows of ``samples``."""

@@ -1,12 +1,13 @@
-"""The models with their default settings and all 100 trees, on held-out rows of the sample."""
+"""The models with their default settings and all 100 trees, on the samples."""
 
 import statistics
 
 import pytest
 
 from millrace.plans.fraud import queries as fraud
+from millrace.plans.traffic import duckdb_sql as traffic_sql
 from millrace.plans.traffic import queries as traffic
-from tests.support import area_under_roc, rmse
+from tests.support import area_under_roc, rmse, run_sql
 
 pytestmark = pytest.mark.slow
 
@@ -32,3 +33,38 @@ def test_the_curve_falls_far_below_the_error_of_the_mean(spark, data_dir):
     baseline = rmse((row.traffic_volume, mean) for row in rows if row.split != "train")
     [best] = [row for row in curve if row.is_best]
     assert best.validation_rmse <= 0.7 * baseline
+
+
+def test_the_classifier_separates_its_training_rows(spark, largest_dir):
+    assert area_under_roc(fraud.train_model(spark, largest_dir).collect()) >= 0.9
+
+
+def test_most_held_out_frauds_are_found(spark, largest_dir):
+    scores = fraud.holdout_predictions(spark, largest_dir).collect()
+    assert area_under_roc(scores) >= 0.9
+    assert statistics.mean(row.prediction for row in scores if row.label) >= 0.6
+
+
+def test_requests_are_flagged_about_as_often_as_fraud_occurs(spark, largest_dir):
+    answers = fraud.score_requests(spark, largest_dir).where("status = 'scored'").collect()
+    fraud_share = "SELECT avg((fraud_class = '1')::INT) FROM card_transactions"
+    _, [[share]] = run_sql(largest_dir, fraud_share)
+    assert share / 3 <= statistics.mean(row.prediction for row in answers) <= 2 * share
+
+
+def test_the_search_finds_a_good_model(spark, largest_dir):
+    trials = traffic.tune_register(spark, largest_dir).collect()
+    assert len({row[1:6] for row in trials}) == len(trials) == 10
+    [best] = [row for row in trials if row.is_best]
+    assert best.validation_rmse <= 0.7 * best.baseline_rmse
+
+
+def test_the_deployed_model_reproduces_its_registered_error(spark, data_dir):
+    answers = traffic.tune_deploy(spark, data_dir).collect()
+    [registered] = {row.registered_rmse for row in answers}
+    validation = [row[2:4] for row in answers if row.source == "validation"]
+    assert rmse(validation) == pytest.approx(registered)
+    assert registered <= 0.7 * statistics.pstdev(volume for volume, _ in validation)
+    timed = f"SELECT line_id FROM ({traffic_sql.PARSED_LINES}) WHERE reading_time IS NOT NULL"
+    _, lines = run_sql(data_dir, timed)
+    assert sorted(row[1:2] for row in answers if row.source == "new") == sorted(lines)
