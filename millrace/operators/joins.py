@@ -1,6 +1,7 @@
 """Equi-joins that broadcast only what they have measured, and stay balanced under a hot key."""
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ _HOT_KEYS_PER_PARTITION = 4
 _STREAM_SLICES = 32
 _NULL_KEY_SLICES = 1 << 30
 
+# A Bloom filter of 16 MB lets through about 1 in 70 other keys when it holds ten million.
+_FILTER_WORDS, _WORD_BITS, _BITS_PER_KEY = 1 << 21, 64, 3
+
 
 def balanced_join(
     facts: DataFrame,
@@ -38,15 +42,46 @@ def balanced_join(
         return facts.join(F.broadcast(lookup), key)
     if _is_within(facts, broadcast_limit):
         return F.broadcast(facts).join(lookup, key)
+    return _sliced_join(facts, lookup, key)
 
-    fact_slices, lookup_slices = _slice_count(facts, key), _slice_count(lookup, key)
-    sliced_facts = _deal(facts, "_fact_slice", fact_slices)
-    sliced_lookup = _deal(lookup, "_lookup_slice", lookup_slices)
-    joined = _copy(sliced_facts, "_lookup_slice", lookup_slices).join(
-        _copy(sliced_lookup, "_fact_slice", fact_slices).hint("merge"),
-        [key, "_fact_slice", "_lookup_slice"],
+
+def sparse_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+) -> DataFrame:
+    """``balanced_join`` on an integer or text key, for bulky facts of which few have a partner.
+
+    If ``lookup`` is too large to broadcast, a Bloom filter of its keys goes in its place. Most
+    facts without a partner are then dropped where they are read, and only the rest are shuffled.
+    """
+    if _is_within(lookup, broadcast_limit):
+        return facts.join(F.broadcast(lookup), key)
+    facts, lookup = facts.dropna(subset=[key]), lookup.dropna(subset=[key])
+    return _sliced_join(possible_matches(facts, lookup, key), lookup, key)
+
+
+def possible_matches(
+    facts: DataFrame, lookup: DataFrame, key: str, filter_words: int = _FILTER_WORDS
+) -> DataFrame:
+    """All facts whose key is in ``lookup``, and a few others, without shuffling the facts.
+
+    Each key sets a few bits of one word, so the filter that is broadcast never has more than
+    ``filter_words`` rows. The fuller it is, the more other facts pass.
+    """
+    common_type = facts.select(key).union(lookup.select(key)).schema[key].dataType
+    digest = F.xxhash64(F.col(key).cast(common_type))
+    word_no = F.pmod(digest, F.lit(filter_words))
+    places = (F.pmod(F.hash(digest, F.lit(no)), F.lit(_WORD_BITS)) for no in range(_BITS_PER_KEY))
+    one = F.lit(1).cast("bigint")
+    mask = reduce(
+        lambda bits, more: bits.bitwiseOR(more),
+        (F.call_function("shiftleft", one, place) for place in places),
     )
-    return joined.drop("_fact_slice", "_lookup_slice")
+    words = lookup.groupBy(word_no.alias("_word_no")).agg(F.bit_or(mask).alias("_word"))
+    is_listed = (word_no == F.col("_word_no")) & (F.col("_word").bitwiseAND(mask) == mask)
+    return facts.join(F.broadcast(words), is_listed, "left_semi")
 
 
 def attach(
@@ -86,6 +121,17 @@ def _is_within(frame: DataFrame, limit: int) -> bool:
     return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+def _sliced_join(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    fact_slices, lookup_slices = _slice_count(facts, key), _slice_count(lookup, key)
+    sliced_facts = _deal(facts, "_fact_slice", fact_slices)
+    sliced_lookup = _deal(lookup, "_lookup_slice", lookup_slices)
+    joined = _copy(sliced_facts, "_lookup_slice", lookup_slices).join(
+        _copy(sliced_lookup, "_fact_slice", fact_slices).hint("merge"),
+        [key, "_fact_slice", "_lookup_slice"],
+    )
+    return joined.drop("_fact_slice", "_lookup_slice")
+
+
 def _slice_count(frame: DataFrame, key: str) -> Column:
     """Into how many slices a row's key is dealt: one, unless it fills a quarter of a partition.
 

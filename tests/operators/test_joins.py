@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import attach, balanced_join
+from millrace.operators.joins import attach, balanced_join, possible_matches, sparse_join
 from millrace.operators.layout import estimated_bytes
 from millrace.session import session_options
 from millrace.workspace import materialize
@@ -58,5 +58,21 @@ def test_attaching_keeps_rows_without_a_partner_or_a_key(skewed, even, limit):
     assert_rows(attach(skewed, lookup, "key", limit), skewed.join(lookup, "key", "left"))
 
 
-def test_an_empty_side_gives_no_rows(skewed, even):
-    assert balanced_join(skewed.where("fact < 0"), even, "key", broadcast_limit=0).isEmpty()
+@pytest.mark.parametrize("join", [balanced_join, sparse_join])
+def test_an_empty_side_gives_no_rows(skewed, even, join):
+    assert join(skewed.where("fact < 0"), even, "key", broadcast_limit=0).isEmpty()
+    assert join(skewed, even.where("name < 0"), "key", broadcast_limit=0).isEmpty()
+
+
+@pytest.mark.parametrize("limit", [0, 10**6], ids=["filtered", "broadcast"])
+def test_a_sparse_join_loses_no_row_although_the_key_types_differ(skewed, even, limit):
+    lookup = even.where("name % 10 = 0").withColumn("key", F.col("key").cast("int"))
+    assert_rows(sparse_join(skewed, lookup, "key", limit), skewed.join(lookup, "key"))
+
+
+@pytest.mark.parametrize(("filter_words", "most_others"), [(200, 2500), (1, 99_000)])
+def test_a_filter_keeps_every_match_even_when_it_is_full(spark, filter_words, most_others):
+    facts, lookup = spark.range(100_000), spark.range(0, 100_000, 100)
+    passed = {row.id for row in possible_matches(facts, lookup, "id", filter_words).collect()}
+    assert passed >= set(range(0, 100_000, 100))
+    assert len(passed) <= 1000 + most_others
