@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.tables import text_or_empty, texts_by_id
 from millrace.llm.words import exact_share
-from millrace.operators.joins import attach, balanced_join
+from millrace.operators.joins import attach, possible_matches, sparse_join
 from millrace.operators.layout import evaluate_once, spread
 from millrace.workspace import Scratch, materialize
 
@@ -81,7 +81,7 @@ def _occurrences(
         with_single_words = not shingles.where(F.size("window") == 1).isEmpty()
         corpus = _corpus_shingles(spread(texts), window_words, with_single_words)
         prefixes = scratch.table(_rarest(shingles, corpus, scratch))
-        return materialize(_verify(balanced_join(corpus, prefixes, "shingle")), "occurrences")
+        return materialize(_verify(sparse_join(corpus, prefixes, "shingle")), "occurrences")
 
 
 def _window_shingles(benchmark: DataFrame, window_words: int, containment: Fraction) -> DataFrame:
@@ -128,8 +128,8 @@ def _rarest(shingles: DataFrame, corpus: DataFrame, scratch: Scratch) -> DataFra
 
     Rarity is the count in the whole corpus. A shingle that never occurs need not be looked for.
     """
-    wanted = scratch.table(shingles.select("shingle").distinct())
-    counts = balanced_join(corpus.select("shingle"), wanted, "shingle").groupBy("shingle").count()
+    wanted = possible_matches(corpus.select("shingle"), shingles, "shingle")
+    counts = wanted.groupBy("shingle").count()
     by_rarity = Window.partitionBy("item_id", "window").orderBy(F.zeroifnull("count"), "offset")
     ranked = attach(shingles, scratch.table(counts), "shingle").withColumn(
         "rank", F.row_number().over(by_rarity)

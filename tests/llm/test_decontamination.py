@@ -9,7 +9,7 @@ import pytest
 from millrace.llm import decontamination, duckdb_sql, queries
 from millrace.llm.decontamination import benchmark_occurrences, contamination_report
 from millrace.llm.tables import read_table
-from millrace.operators.joins import balanced_join
+from millrace.operators.joins import sparse_join
 from millrace.operators.layout import small_frame
 from tests.llm import corpus
 from tests.support import assert_rows, by_key, physical_plan
@@ -39,7 +39,7 @@ def test_the_sample_matches_sql(spark, data_dir):
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_awkward_texts_and_items_match_sql(spark, monkeypatch, broadcast):
     if not broadcast:
-        monkeypatch.setattr(decontamination, "balanced_join", lambda *a: balanced_join(*a, -1))
+        monkeypatch.setattr(decontamination, "sparse_join", lambda *a: sparse_join(*a, -1))
     generator = random.Random(1)
     few_words = [" ".join(generator.choices("aAb", k=generator.randint(1, 60))) for _ in range(60)]
     texts = [*corpus.AWKWARD_TEXTS, *few_words, f"{corpus.prose(generator, 30_000)} {ITEM}", ITEM]
