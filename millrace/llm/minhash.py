@@ -21,7 +21,7 @@ from millrace.llm.components import connected_components, local_roots
 from millrace.llm.ragged import Ragged
 from millrace.llm.tables import texts_by_id
 from millrace.llm.words import exact_share, scramble, shingle_sets, similar_sets
-from millrace.operators.joins import balanced_join, broadcast_if_small
+from millrace.operators.joins import balanced_join, broadcast_if_small, sparse_join
 from millrace.workspace import Scratch, materialize
 
 _SIGNATURES = "doc_id bigint, n_shingles bigint, fingerprint string, buckets array<bigint>"
@@ -105,7 +105,7 @@ def near_duplicates(
         copies = scratch.table(_equal_sets(worded, scratch))
         distinct = worded.join(broadcast_if_small(copies), "doc_id", "left_anti")
 
-        pooled = texts.join(broadcast_if_small(_pools(distinct, scratch)), "doc_id")
+        pooled = sparse_join(texts, _pools(distinct, scratch), "doc_id")
         members = scratch.table(pooled.withColumn("load", tiles.text_load(tile_rows)))
         links = _confirmed_links(members, similarity, scratch).union(copies)
         components = connected_components(links, scratch).withColumnRenamed("member", "doc_id")
