@@ -17,7 +17,7 @@ from millrace.llm import prefix_join, tiles
 from millrace.llm.batches import Columns, map_texts, numpy_columns
 from millrace.llm.tables import one_row_per_id
 from millrace.llm.words import exact_share, shingle_sets, similar_sets
-from millrace.operators.joins import balanced_join, broadcast_if_small
+from millrace.operators.joins import balanced_join, broadcast_if_small, sparse_join
 from millrace.operators.layout import evaluate_once
 from millrace.workspace import Scratch, materialize
 
@@ -58,8 +58,10 @@ def without_repeated_lines(documents: DataFrame, threshold: float = 0.8) -> Data
 
 
 def _clean(documents: DataFrame, threshold: float, limits: prefix_join.Limits) -> DataFrame:
+    # The text travels beside the row. Left inside it too, it would be shuffled twice.
+    row = F.struct("*").withField("text", F.lit("")).alias("row")
     rows = one_row_per_id(documents).select(
-        F.col("doc_id").cast("bigint"), F.col("text").cast("string"), F.struct("*").alias("row")
+        F.col("doc_id").cast("bigint"), F.col("text").cast("string"), row
     )
     with Scratch(rows.sparkSession, "lines") as scratch:
         lines = scratch.table(_first_spellings(rows.drop("row"), scratch), compression="zstd")
@@ -113,7 +115,7 @@ def _verify_pairs(pairs: DataFrame, lines: DataFrame, threshold: Fraction) -> Da
 def _with_text(wanted: DataFrame, lines: DataFrame) -> DataFrame:
     """Put its ``text`` for the key ``line``. One early line may be wanted very often."""
     keyed = lines.select(_line_key(*_LINE).alias("line"), "text")
-    return balanced_join(keyed, wanted, "line").drop("line")
+    return sparse_join(keyed, wanted, "line").drop("line")
 
 
 def _line_key(doc_id: str, line_no: str) -> Column:
