@@ -28,8 +28,8 @@ from millrace.workspace import Scratch, materialize
 
 TILE_ROWS = 1024
 
-# Cells cost copies of every vector, so they are made only a few tiles small.
-_TILES_PER_CELL, _TILES_PER_CROWD = 4, 16
+# A group of n tiles copies each vector 2n - 1 times, and cells of one tile a dozen times or more.
+_MOST_UNDIVIDED_TILES = 8
 
 
 def near_duplicate_vectors(
@@ -87,9 +87,13 @@ def _usable(rows: DataFrame) -> DataFrame:
 def _with_cells(
     vectors: DataFrame, search: CollisionSearch, tile_rows: int, scratch: Scratch
 ) -> DataFrame:
-    """Add ``cells``, one per table. A small label has one table, and a single cell in it."""
-    halvings = F.floor(F.log2(F.count("*") / (tile_rows * _TILES_PER_CELL)))
-    bits = vectors.groupBy("space").agg(F.greatest(halvings, F.lit(0)).alias("bits"))
+    """Add ``cells``, one per table. A small label has one table, and a single cell in it.
+
+    Other labels get cells of at most half a tile on average, so that nearly all fit into one.
+    """
+    label_tiles = F.count("*") / tile_rows
+    halvings = F.when(label_tiles > _MOST_UNDIVIDED_TILES, F.ceil(F.log2(2 * label_tiles)))
+    bits = vectors.groupBy("space").agg(F.zeroifnull(halvings).alias("bits"))
     sized = balanced_join(vectors, scratch.table(bits), "space")
     schema = f"{sized.schema.toDDL()}, cells array<bigint>"
     return scratch.table(map_partitions(sized, partial(_add_cells, search), schema))
@@ -114,7 +118,7 @@ def _with_balls(
     picks = crowds.groupBy("crowd").agg(
         F.count("*").alias("count"), F.min_by("first", F.xxhash64("first")).alias("first")
     )
-    picks = picks.where(F.col("count") > tile_rows * _TILES_PER_CROWD)
+    picks = picks.where(F.col("count") > tile_rows * _MOST_UNDIVIDED_TILES)
     if picks.count() == 0:
         return vectors.withColumn("ball", F.lit(None).cast("bigint"))
     centres = crowds.join(picks, "first", "left_semi").select("crowd", "first", "embedding")
