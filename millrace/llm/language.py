@@ -4,8 +4,6 @@ Each language gets a Zstandard raw-content dictionary of its commonest words. A
 best with the dictionary of its own language, because its words and their parts are found there.
 """
 
-import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,14 +14,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.batches import Columns, map_groups, map_partitions, text_batches
+from millrace.llm.batches import Columns, map_partitions, text_batches
 from millrace.llm.ragged import Ragged
 from millrace.llm.tables import one_row_per_id, texts_by_id
 from millrace.operators.fitted import Fitted
-from millrace.operators.joins import broadcast_if_small
+from millrace.operators.joins import sparse_join
 from millrace.operators.layout import spread
 from millrace.workspace import Scratch
 
@@ -32,6 +30,10 @@ SAMPLE_DOCUMENTS = 1024
 DICTIONARY_BYTES = 128 * 1024
 MODEL_BYTES = 32 * 1024 * 1024
 
+# Letters as ``_plain`` leaves them. Scripts without spaces are cut into words of 32 characters.
+_WORD = r"[a-z\x{80}-\x{10FFFF}]{1,32}"
+_VOCABULARY_SLICES = 64
+
 # A text is compressed block by block. Else a long one would soon be its own best dictionary.
 _BLOCK_BYTES = 4096
 _LEVEL, _SHORTEST_MATCH = 5, 4
@@ -53,9 +55,9 @@ class LanguageModel(Fitted):
     def fit(cls, documents: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Self:
         """Learn from the ``text`` and ``lang`` of the documents that have a language and a letter.
 
-        Per language, one block each of at most ``sample_documents`` different texts is read. They
-        are picked by a hash of the text, so copies weigh no more than one. Very many languages get
-        smaller dictionaries, so that all together stay within ``MODEL_BYTES``.
+        Per language, at most ``sample_documents`` different texts are read, each of them whole.
+        They are picked by a hash of the text, so copies weigh no more than one. Very many languages
+        get smaller dictionaries, so that all together stay within ``MODEL_BYTES``.
         """
         rows = one_row_per_id(documents.select("doc_id", "text", F.col("lang").cast("string")))
         labelled = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -66,14 +68,12 @@ class LanguageModel(Fitted):
                     F.min_by("doc_id", draw).alias("doc_id"), F.count("*").alias("documents")
                 )
             )
-            languages = picks.select("lang").distinct().count()
-            size = min(DICTIONARY_BYTES, MODEL_BYTES // max(languages, 1))
-            sample = labelled.join(broadcast_if_small(picks.drop("lang", "slot")), "doc_id")
-            blocks = sample.select("lang", "documents", _middle_block().alias("text"))
-            schema = "documents bigint, lang string, words string"
-            learned = map_groups(blocks, ["lang"], partial(_dictionary, size), schema).collect()
-        learned.sort(key=lambda row: (-row.documents, row.lang))
-        return cls({row.lang: row.words for row in learned})
+            totals = dict(picks.groupBy("lang").agg(F.sum("documents")).collect())
+            size = min(DICTIONARY_BYTES, MODEL_BYTES // max(len(totals), 1))
+            sample = sparse_join(labelled, picks.select("doc_id"), "doc_id")
+            learned = dict(_dictionaries(sample, size).collect())
+        commonest_first = sorted(totals, key=lambda lang: (-totals[lang], lang))
+        return cls({lang: learned.get(lang, "") for lang in commonest_first})
 
     def predict(self, documents: DataFrame, least_margin: float = 0.01) -> DataFrame:
         """Per document: ``doc_id``, ``lang_pred``, ``score``, ``margin`` and ``rejected``.
@@ -98,21 +98,24 @@ class LanguageModel(Fitted):
         )
 
 
-def _middle_block() -> Column:
-    """The start and end of a text are where boilerplate stands."""
-    skipped = F.greatest(F.lit(0), ((F.length("text") - _BLOCK_BYTES) / 2).cast("int"))
-    return F.substring("text", skipped + 1, _BLOCK_BYTES)
+def _dictionaries(sample: DataFrame, size: int) -> DataFrame:
+    """Per language, the words that most texts have. The commonest come last, cheapest to cite.
+
+    Words are first ranked in slices, so that no task sorts the whole vocabulary of a language.
+    """
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
+    counts = sample.select("lang", F.explode(words).alias("word")).groupBy("lang", "word").count()
+    ranked = counts.withColumn("order", F.struct("count", F.xxhash64("word"), "word"))
+    likely = _commonest(ranked, size, F.pmod(F.hash("word"), F.lit(_VOCABULARY_SLICES)))
+    listed = F.array_join(F.sort_array(F.collect_list("order"))["word"], " ")
+    return _commonest(likely, size).groupBy("lang").agg(F.concat(listed, F.lit(" ")))
 
 
-def _dictionary(size: int, sample: pa.RecordBatch) -> Columns:
-    """The words that most texts have. The commonest come last, where they are cheapest to cite."""
-    counts = Counter(word for text in _plain(sample["text"]) for word in set(text.split()))
-    ordered = sorted(counts, key=lambda word: (counts[word], zlib.crc32(word), word))
-    return {
-        "documents": [pc.sum(sample["documents"]).as_py()],
-        "lang": sample["lang"][:1],
-        "words": [b" ".join([b"", *ordered, b""])[-size:].decode(errors="ignore")],
-    }
+def _commonest(words: DataFrame, size: int, *within: Column) -> DataFrame:
+    """The words of each language, or of each slice of one, that fill at most ``size`` bytes."""
+    commoner = Window.partitionBy("lang", *within).orderBy(F.desc("order"))
+    filled = words.withColumn("filled", F.sum(F.octet_length("word") + 1).over(commoner))
+    return filled.where(F.col("filled") <= size)
 
 
 def _classify(dictionaries: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

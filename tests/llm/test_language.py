@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from millrace.llm import queries
-from millrace.llm.language import LanguageModel
+from millrace.llm.language import DICTIONARY_BYTES, LanguageModel
 from tests.llm import corpus
 from tests.support import by_key
 
@@ -55,6 +55,19 @@ def test_the_whole_text_decides(spark, model):
     assert model.predict(corpus.documents(spark, [text])).first().lang_pred == "south"
 
 
+def test_a_long_text_is_learned_from_end_to_end(spark):
+    documents = corpus.documents(spark, [f"First {'la ' * 20_000}last!", "la"], ["north"] * 2)
+    *rare, commonest = LanguageModel.fit(documents).dictionaries["north"].split()
+    assert (sorted(rare), commonest) == (["first", "last"], "la")
+
+
+def test_a_script_without_spaces_fills_a_dictionary_of_bounded_size(spark):
+    text = "".join(map(chr, random.Random(21).choices(range(0x4E00, 0x5000), k=100_000)))
+    model = LanguageModel.fit(corpus.documents(spark, [text, "some words"], ["dense", "north"]))
+    assert DICTIONARY_BYTES - 100 < len(model.dictionaries["dense"].encode()) <= DICTIONARY_BYTES
+    assert model.predict(corpus.documents(spark, [text[-900:]])).first().lang_pred == "dense"
+
+
 def test_only_texts_without_letters_are_undetermined(spark, model):
     found = by_key(model.predict(corpus.documents(spark, corpus.AWKWARD_TEXTS)))
     for doc_id, text in enumerate(corpus.AWKWARD_TEXTS):
