@@ -4,12 +4,13 @@ Trees see the speed only as one of a few dozen bands, and the other features are
 fall into cells that no tree can tell apart. Under squared error, a cell's mean volume weighted by
 its size gives the same splits and leaves as its rows would, and one aggregation stands in for the
 hundreds of passes that boosting makes. Trees that see only a share of the readings must draw them
-one by one, and learn from the readings themselves.
+one by one, so for stochastic boosting each cell keeps the volumes of its readings.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
+from threading import Lock
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,7 @@ from millrace.operators.categories import index_by_frequency
 from millrace.operators.fitted import Fitted
 from millrace.operators.joins import attach
 from millrace.operators.layout import small_frame
+from millrace.operators.stochastic_boosting import PackedRows
 from millrace.plans.traffic.cleaning import CleanReadings
 from millrace.plans.traffic.training_sets import TARGET, split_sets
 from millrace.workspace import cached
@@ -29,6 +31,9 @@ from millrace.workspace import cached
 # Each level of each tree is a Spark job, so the untuned model takes long steps with shallow trees.
 DEFAULT_SETTINGS = BoostingSettings(max_depth=2, learning_rate=0.4)
 
+# Spark ML boosts on the cells' means if nothing is drawn and the trees have at most so many levels.
+_SHALLOW_DEPTH = 3
+
 _SPEED_BANDS = 32
 _DIGIT_BITS = 5
 _DIGIT_VALUES = 2**_DIGIT_BITS
@@ -72,9 +77,14 @@ class VolumeEncoding(Fitted):
         """All that the trees see of an encoded row."""
         return [*_ORDERED_FEATURES, *self.road_digits]
 
+    @property
+    def levels(self) -> dict[str, int]:
+        """The number of categories in each of those columns that has no order."""
+        return dict.fromkeys(self.road_digits, _DIGIT_VALUES)
+
     def vector(self) -> Column:
         """Those columns as ``features``."""
-        return feature_vector(self.columns, dict.fromkeys(self.road_digits, _DIGIT_VALUES))
+        return feature_vector(self.columns, self.levels)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add ``speed_band`` and the digits of the road type."""
@@ -103,6 +113,7 @@ class Cells:
     row_count: int
     mean_volume: float
     variance_within: float
+    _packing: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     @classmethod
     def of(cls, rows: DataFrame, encoding: VolumeEncoding) -> "Cells":
@@ -120,11 +131,16 @@ class Cells:
             frame = _examples(grouped, encoding, cell_count)
         return cls(rows, encoding, frame, row_count, mean_volume, variance)
 
+    @property
+    def single_readings(self) -> PackedRows:
+        """The cells with every reading's volume. Models that train side by side share them."""
+        with self._packing:
+            return self._packed
+
     @cached_property
-    def single_readings(self) -> DataFrame:
-        """Like ``frame``, with every reading as an example of its own."""
-        labelled = self.rows.withColumns({"label": F.col(TARGET), "weight": F.lit(1)})
-        return _examples(self.encoding.apply(labelled), self.encoding, self.row_count)
+    def _packed(self) -> PackedRows:
+        encoded = self.encoding.apply(self.rows)
+        return PackedRows.of(encoded, self.encoding.columns, TARGET, self.encoding.levels)
 
     def rmse_by_trees(self, trees: GBTRegressionModel) -> list[float]:
         """The error on the readings of the model cut to its first 1, 2, ... trees, in one pass."""
@@ -147,17 +163,19 @@ class VolumeModel:
     @classmethod
     def train(cls, cells: Cells, settings: BoostingSettings = DEFAULT_SETTINGS) -> "VolumeModel":
         """Boost on a train set. Leaf sizes and the share that a tree sees count readings."""
+        columns = {"weightCol": "weight", "predictionCol": "predicted_volume"}
+        if min(settings.subsample, settings.colsample) < 1 or settings.max_depth > _SHALLOW_DEPTH:
+            spark = cells.rows.sparkSession
+            return cls(cells.encoding, cells.single_readings.boost(spark, settings, **columns))
         least_share = (settings.min_child_weight - 0.5) / cells.row_count
         regressor = GBTRegressor(
             lossType="squared",
-            weightCol="weight",
-            predictionCol="predicted_volume",
             minWeightFractionPerNode=min(least_share, math.nextafter(0.5, 0)),
             maxBins=max(_SPEED_BANDS, _DIGIT_VALUES),
+            **columns,
             **settings.estimator_params(),
         )
-        examples = cells.frame if settings.subsample >= 1 else cells.single_readings
-        return cls(cells.encoding, regressor.fit(examples))
+        return cls(cells.encoding, regressor.fit(cells.frame))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write everything that prediction needs to the folder ``path``."""

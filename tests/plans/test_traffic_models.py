@@ -1,6 +1,7 @@
 """The volume regressor and its tuning, with few trees on readings that are easy to learn."""
 
 import statistics
+import uuid
 from dataclasses import replace
 
 import pytest
@@ -89,6 +90,23 @@ def test_half_of_the_rows_still_shows_every_heavy_cell(spark):
     assert error_of(model.predict(rows)) == pytest.approx(0)
 
 
+def jobs_of(spark, work) -> int:
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+@pytest.mark.parametrize("subsample", [0.7, 1.0])
+def test_a_tree_takes_fewer_jobs_than_it_has_levels(spark, sets, subsample):
+    cells = Cells.of(sets[0], VolumeEncoding.fit(sets[0]))
+    settings = BoostingSettings(max_depth=5, subsample=subsample, trees=40)
+    assert 40 <= jobs_of(spark, lambda: VolumeModel.train(cells, settings)) < 3 * 40
+
+
 def test_twelve_thousand_road_types_each_have_a_code(spark, tmp_path):
     rows = readings_of(spark, 24_000, "if(id % 2 = 0, 'highway', string(id))", "900 - id % 2 * 800")
     encoding = VolumeEncoding.fit(rows)
