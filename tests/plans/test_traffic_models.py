@@ -3,6 +3,7 @@
 import statistics
 import uuid
 from dataclasses import replace
+from unittest import mock
 
 import pytest
 from pyspark.ml.regression import GBTRegressor
@@ -155,3 +156,18 @@ def test_the_registered_model_reproduces_the_best_trials_error(spark, set_paths,
     registry.register(search.MODEL_NAME, f"{tmp_path}/best", {"validation_rmse": 1.0})
     newer = serving.answer_requests(spark, f"{tmp_path}/registry", *served)
     assert newer.first().registered_rmse == 1
+
+
+def test_a_search_prepares_its_readings_once_and_takes_few_jobs(spark, set_paths, tmp_path):
+    paths, fixed = (*set_paths, f"{tmp_path}/best", f"{tmp_path}/registry"), BoostingSettings()
+
+    def two_trials():
+        search.tune_and_register(spark, *paths, trial_count=2, fixed=fixed)
+
+    with mock.patch.object(
+        VolumeEncoding, "apply", autospec=True, side_effect=VolumeEncoding.apply
+    ) as encoded:
+        jobs_per_tree = jobs_of(spark, two_trials) / (2 * fixed.trees)
+    assert 1 <= jobs_per_tree < 2
+    # The cells of both sets, and the single readings of the train set.
+    assert encoded.call_count == 3
