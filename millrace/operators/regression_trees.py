@@ -4,8 +4,7 @@ A histogram of one feature finds a node's best split. The joint histograms of al
 also hold the histograms of both children, whichever split wins, and those of all triples hold the
 grandchildren's. The splits are the same as with one pass per level.
 
-Thousands of short tasks run this module, and a Python worker collects its garbage after each. It
-imports only numpy, because every further library makes that slower.
+Thousands of short tasks run this module, so it imports only numpy.
 """
 
 import math
@@ -15,7 +14,7 @@ from itertools import combinations, groupby
 
 import numpy as np
 
-# What a task returns from a pass over several levels: 2 MB. It has no bearing on the splits.
+# What a task counts in a pass over several levels: 2 MB. It has no bearing on the splits.
 _MOST_SLOTS = 2**17
 
 # By feature numbers: row counts and residual sums, by open node and by the bin of each feature.
@@ -29,6 +28,72 @@ class Feature:
     values: list[float]
     categories: int | None = None
 
+    def bins_of(self, found: np.ndarray) -> np.ndarray:
+        """The bin of the nearest value, or -1 for an unknown category."""
+        values = np.array(self.values, float)
+        bins = np.searchsorted((values[:-1] + values[1:]) / 2, found)
+        return np.where(values[bins] == found, bins, -1) if self.categories else bins
+
+
+@dataclass(frozen=True)
+class Tally:
+    """Histograms laid end to end. Deep nodes leave most slots empty, and those take only a bit."""
+
+    filled: np.ndarray
+    counts: np.ndarray
+    sums: np.ndarray
+
+    @classmethod
+    def of(cls, counts: np.ndarray, sums: np.ndarray) -> "Tally":
+        """Keep the slots that have rows."""
+        is_filled = counts > 0
+        slots = np.flatnonzero(is_filled)
+        return cls(np.packbits(is_filled), narrowed(counts[slots].astype(int)), sums[slots])
+
+    def totals(self, *others: "Tally") -> np.ndarray:
+        """The row counts and residual sums of all slots, together with those of ``others``."""
+        totals = np.zeros((2, 8 * len(self.filled)))
+        for tally in self, *others:
+            slots = np.flatnonzero(np.unpackbits(tally.filled).view(bool))
+            np.add.at(totals[0], slots, tally.counts.astype(float))
+            np.add.at(totals[1], slots, tally.sums)
+        return totals
+
+    def __add__(self, other: "Tally") -> "Tally":
+        return Tally.of(*self.totals(other))
+
+
+@dataclass(frozen=True)
+class Routes:
+    """All that tasks need of a tree, in a quarter of its size. ``goes_right`` has a bit per bin."""
+
+    depth: int
+    feature: np.ndarray
+    left: np.ndarray
+    goes_right: np.ndarray
+    means: np.ndarray
+
+    def predict(self, bins: np.ndarray) -> np.ndarray:
+        """The mean of the leaf that each cell ends in. ``bins`` has a row for each feature."""
+        return self.means.take(self.nodes_of(bins))
+
+    def nodes_of(self, bins: np.ndarray) -> np.ndarray:
+        """The node that each cell ends in. As in Spark ML, an unknown category goes right."""
+        cell_count, left = bins.shape[1], self.left.astype(int)
+        steps = np.empty((len(left), 8 * self.goes_right.shape[1] + 1), int)
+        steps[:, :-1] = left[:, None] + np.unpackbits(self.goes_right, axis=1)
+        # A node's bin -1 is the last of the row before.
+        steps[:, -1] = np.roll(left + (left != np.arange(len(left))), -1)
+        cells, feature_starts = np.arange(cell_count), self.feature.astype(int) * cell_count
+        at = steps.take(bins[self.feature[0]])
+        for _ in range(1, self.depth):
+            places = feature_starts.take(at, mode="wrap")
+            places += cells
+            at *= steps.shape[1]
+            at += bins.take(places, mode="wrap")
+            at = steps.take(at, mode="wrap", out=places)
+        return at
+
 
 class Tree:
     """Nodes are numbered level by level, and those from ``first_open`` on may still be split.
@@ -56,36 +121,27 @@ class Tree:
             levels -= 1
         return levels
 
-    def predict(self, bins: np.ndarray) -> np.ndarray:
-        """The mean of the leaf that each cell ends in. ``bins`` has a row for each feature."""
-        return self.nodes["mean"].take(self._nodes_of(bins))
-
-    def tally(self, bins: np.ndarray, totals: np.ndarray, levels: int) -> np.ndarray:
-        """The histograms of some cells' row counts and residual sums, as one array to add up."""
-        nodes = self._nodes_of(bins) - self.first_open
-        counted = np.flatnonzero((nodes >= 0) & (totals[0] > 0))
-        nodes, bins, totals = (array.take(counted, axis=-1) for array in (nodes, bins, totals))
-        shapes, parts = self._shapes(levels), []
-        for leading, groups in groupby(shapes, key=lambda group: group[:-1]):
-            outer = nodes
-            for feature in leading:
-                outer = outer * self.sizes[feature] + bins[feature]
-            for group in groups:
-                slots = outer * self.sizes[group[-1]] + bins[group[-1]]
-                parts.append([np.bincount(slots, row, math.prod(shapes[group])) for row in totals])
-        return np.concatenate(parts, axis=1)
+    def routes(self) -> Routes:
+        """The tree as it stands, to be sent to tasks."""
+        feature, left = narrowed(self.nodes["feature"]), narrowed(self.nodes["left"])
+        goes_right = np.packbits(self.nodes["goes_right"], axis=1)
+        return Routes(self.depth, feature, left, goes_right, self.nodes["mean"].copy())
+
+    def next_pass(self, levels: int) -> "Pass":
+        """What tasks must count for the tree to grow by so many levels."""
+        return Pass(self.routes(), self.first_open, self.sizes, self._shapes(levels))
 
     def grow(
         self,
-        tally: np.ndarray,
+        totals: np.ndarray,
         levels: int,
         least_rows: int,
         feature_share: float,
         draws: np.random.Generator,
     ) -> None:
-        """Add levels from the tally of all cells. Each split chooses among a share of features."""
+        """Add levels from all tallies' totals. Each split chooses among a share of features."""
         shapes = self._shapes(levels)
-        parts = np.split(tally, np.cumsum([math.prod(shape) for shape in shapes.values()]), axis=1)
+        parts = np.split(totals, np.cumsum([math.prod(shape) for shape in shapes.values()]), axis=1)
         histograms = {group: part.reshape(2, *shapes[group]) for group, part in zip(shapes, parts)}
         for remaining in reversed(range(levels)):
             ranks = draws.random((self.open_count, len(self.sizes))).argsort(axis=1)
@@ -115,15 +171,6 @@ class Tree:
         groups = combinations(range(len(self.sizes)), levels)
         return {group: (self.open_count, *(self.sizes[at] for at in group)) for group in groups}
 
-    def _nodes_of(self, bins: np.ndarray) -> np.ndarray:
-        cell_count = bins.shape[1]
-        steps = self.nodes["left"][:, None] + self.nodes["goes_right"]
-        cells, feature_starts = np.arange(cell_count), self.nodes["feature"] * cell_count
-        at = steps[0].take(bins[self.nodes["feature"][0]])
-        for _ in range(1, self.depth):
-            at = steps.take(at * steps.shape[1] + bins.take(feature_starts.take(at) + cells))
-        return at
-
     def _split_open_nodes(
         self, histograms: Histograms, allowed: np.ndarray, least_rows: int
     ) -> np.ndarray:
@@ -133,23 +180,23 @@ class Tree:
         for number, feature in enumerate(self.features):
             group = _covering(histograms, number)
             totals = np.einsum(histograms[group], [..., *group], [..., number])
-            order = np.broadcast_to(np.arange(self.sizes[number]), totals[0].shape)
+            ranks = np.arange(self.sizes[number])
             if feature.categories:
                 order = np.where(totals[0] > 0, _mean(totals), np.inf).argsort(kind="stable")
-            left = totals[:, each[:, None], order].cumsum(axis=2)
+                totals, ranks = totals[:, each[:, None], order], order.argsort()
+            left = totals.cumsum(axis=2)
+            right, rows = left[:, :, -1:] - left, np.maximum(left[0, :, -1:], 1)
             nodes["rows"], nodes["mean"] = left[0, :, -1], _mean(left[:, :, -1])
 
-            sides = np.stack([left, left[:, :, -1:] - left], axis=3)
-            shares, means = sides[0] / np.maximum(nodes["rows"], 1)[:, None, None], _mean(sides)
-            gains = shares.prod(axis=2) * (means[..., 0] - means[..., 1]) ** 2
-            gains[sides[0].min(axis=2) < least_rows] = 0
+            gains = (left[0] / rows) * (right[0] / rows) * (_mean(left) - _mean(right)) ** 2
+            gains[np.minimum(left[0], right[0]) < least_rows] = 0
             cuts = gains.argmax(axis=1)
 
-            wins = allowed[:, number] & (gains[each, cuts] > nodes["gain"])
-            nodes["gain"][wins], nodes["feature"][wins] = gains[each, cuts][wins], number
-            goes_right = order.argsort() > cuts[:, None]
-            nodes["goes_right"][wins, : self.sizes[number]] = goes_right[wins]
-            best_sides[:, wins] = sides[:, each, cuts][:, wins]
+            wins = np.flatnonzero(allowed[:, number] & (gains[each, cuts] > nodes["gain"]))
+            nodes["gain"][wins], nodes["feature"][wins] = gains[wins, cuts[wins]], number
+            nodes["goes_right"][wins, : self.sizes[number]] = (ranks > cuts[:, None])[wins]
+            for side, found in enumerate((left, right)):
+                best_sides[:, wins, side] = found[:, wins, cuts[wins]]
 
         is_split = nodes["gain"] > 0
         totals = best_sides[:, is_split].reshape(2, -1)
@@ -181,7 +228,49 @@ class Tree:
         return children.reshape(2, -1, *shape)
 
 
-WeightedTrees = Sequence[tuple[float, Tree]]
+@dataclass(frozen=True)
+class Sample:
+    """The cells of a block that one tree sees: their bins, row counts and residual sums."""
+
+    bins: np.ndarray
+    counts: np.ndarray
+    sums: np.ndarray
+
+
+@dataclass(frozen=True)
+class Pass:
+    """The histograms that a tree asks for: their shapes, by feature numbers."""
+
+    routes: Routes
+    first_open: int
+    sizes: list[int]
+    shapes: dict[tuple[int, ...], tuple[int, ...]]
+
+    def tally(self, sample: Sample) -> Tally:
+        """Count the sample's cells that lie in open nodes."""
+        nodes = self.routes.nodes_of(sample.bins) - self.first_open
+        arrays = nodes, sample.bins, sample.counts.astype(float), sample.sums
+        if nodes.min(initial=0) < 0:
+            counted = np.flatnonzero(nodes >= 0)
+            arrays = [array.take(counted, axis=-1) for array in arrays]
+        nodes, bins, counts, sums = arrays
+
+        # As the two parts of a complex number, a count and a sum are added in one step.
+        pairs = np.stack([counts, sums], axis=1).ravel().view(complex)
+        totals, start = np.zeros(sum(map(math.prod, self.shapes.values())), complex), 0
+        nodes = nodes.astype(np.min_scalar_type(len(totals)))
+        for leading, groups in groupby(self.shapes, key=lambda group: group[:-1]):
+            outer = nodes
+            for feature in leading:
+                outer = outer * self.sizes[feature] + bins[feature]
+            for group in groups:
+                slots = outer * self.sizes[group[-1]] + bins[group[-1]]
+                np.add.at(totals[start:], slots.astype(int), pairs)
+                start += math.prod(self.shapes[group])
+        return Tally.of(totals.real, totals.imag)
+
+
+WeightedRoutes = Sequence[tuple[float, Routes]]
 
 
 @dataclass(frozen=True)
@@ -194,7 +283,7 @@ class Block:
     labels: np.ndarray
     predictions: np.ndarray | float = 0.0
 
-    def after(self, trees: WeightedTrees) -> "Block":
+    def after(self, trees: WeightedRoutes) -> "Block":
         """The block with these trees added to its predictions."""
         steps = (weight * tree.predict(self.bins) for weight, tree in trees)
         return replace(self, predictions=sum(steps, self.predictions))
@@ -207,6 +296,18 @@ class Block:
         sums = np.add.reduceat(self.labels * is_drawn, self.starts, dtype=float)
         return np.stack([counts, sums - counts * self.predictions])
 
+    def sample(self, trees: WeightedRoutes, share: float, seed: int) -> Sample:
+        """The cells with drawn rows, and what is left to explain after these further trees."""
+        counts, sums = self.after(trees).draw(share, seed)
+        seen = np.flatnonzero(counts > 0)
+        return Sample(self.bins.take(seen, axis=1), narrowed(counts[seen].astype(int)), sums[seen])
+
+
+def narrowed(numbers: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 up in the smallest type that holds them, since every pass reads them."""
+    is_natural = numbers.dtype.kind == "i" and numbers.min(initial=0) >= 0
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0))) if is_natural else numbers
+
 
 def _covering(histograms: Histograms, *features: int) -> tuple[int, ...]:
     return next(filter(set(features).issubset, histograms))

@@ -1,32 +1,41 @@
 """Boosting under squared error where each tree draws its own rows, for features of few values.
 
-Rows with equal features form a cell, which keeps all their labels. In each pass, tasks draw the
-rows one by one, add them up per cell, and return histograms of bounded size. Only the draw is work
-per row, and one pass grows several levels of a tree. The result is an ordinary Spark ML model, the
-one that ``GBTRegressor`` would fit from the same draws.
+Rows with equal features form a cell, which keeps all their labels. Once for each tree, tasks draw
+the rows one by one and add them up per cell. Only that is work per row. Each pass over these sums
+returns histograms of bounded size and grows several levels of the tree. The result becomes an
+ordinary Spark ML model, the one that ``GBTRegressor`` would fit from the same draws.
 """
 
 import json
 import math
+import operator
 import pickle
 import time
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.boosting import BoostingSettings
 from millrace.operators.layout import small_frame
-from millrace.operators.regression_trees import Block, Feature, Tree, WeightedTrees
-from millrace.sources import files
+from millrace.operators.regression_trees import (
+    Block,
+    Feature,
+    Tally,
+    Tree,
+    WeightedRoutes,
+    narrowed,
+)
+from millrace.operators.short_tasks import short_task
 from millrace.workspace import cached, checkpoint, scratch_folder, ship_package
 
 # A row costs a pass only nanoseconds, so a task needs many to be worth starting.
@@ -34,10 +43,11 @@ _LEAST_ROWS_PER_TASK = 400_000
 _MOST_ROWS_PER_TASK = 2_000_000
 _ROWS_PER_SLICE = 20_000
 
-# Tasks walk the newest trees again in every pass, which is cheaper than caching after each one.
+# Tasks walk the newest trees again for every draw, which is cheaper than caching after each one.
 _TREES_PER_CACHE = 8
 _TREES_PER_CHECKPOINT = 16 * _TREES_PER_CACHE
 _TALLIES_PER_SUM = 32
+_UNCOMPRESSED = StorageLevel.MEMORY_AND_DISK_DESER
 
 _WEIGHT_SCHEMA = "treeID int, metadata string, weights double"
 _NODE_SCHEMA = (
@@ -47,6 +57,35 @@ _NODE_SCHEMA = (
     "numCategories: int>>"
 )
 
+WeightedTrees = Sequence[tuple[float, Tree]]
+
+
+@dataclass(frozen=True)
+class BoostedTrees:
+    """Finished trees, measured and saved without the time and memory of a Spark ML model."""
+
+    features: list[Feature]
+    trees: WeightedTrees
+    params: dict
+
+    def squared_errors(self, examples: DataFrame) -> list[float]:
+        """The mean squared error after each tree, on ``features``, ``label`` and ``weight``."""
+        numbers = examples.select(vector_to_array("features"), "label", "weight")
+        measure = partial(_squares, self.features, _routes_of(self.trees))
+        sums = numbers.mapInArrow(measure, "tree_no long, squares double, weight double")
+        means = sums.groupBy("tree_no").agg(F.sum("squares") / F.sum("weight"))
+        return [error for _, error in sorted(means.collect())]
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the trees as a saved ``GBTRegressionModel``."""
+        _write_model(spark, folder, self.trees, len(self.features), self.params)
+
+    def as_model(self, spark: SparkSession) -> GBTRegressionModel:
+        """The same trees to predict with. Spark ML takes finished trees only as a saved model."""
+        folder = scratch_folder(spark, "boosted-trees")
+        self.save(spark, folder)
+        return GBTRegressionModel.load(folder)
+
 
 @dataclass(frozen=True)
 class PackedRows:
@@ -82,19 +121,23 @@ class PackedRows:
         self, spark: SparkSession, settings: BoostingSettings, **params: str
     ) -> GBTRegressionModel:
         """Fit a model, and give it the further Spark ML ``params``, such as its column names."""
+        return self.grow(settings, **params).as_model(spark)
+
+    def grow(self, settings: BoostingSettings, **params: str) -> BoostedTrees:
+        """Like ``boost``, for trees that may never be needed as a Spark ML model."""
         params = {**settings.estimator_params(), **params}
-        return _as_model(spark, self._grow_trees(settings), len(self.features), params)
+        return BoostedTrees(self.features, self._grow_trees(settings), params)
 
     def _grow_trees(self, settings: BoostingSettings) -> WeightedTrees:
         draws = np.random.default_rng(settings.seed % 2**64)
         trees, earlier = [], None
         with ExitStack() as cleanup:
             for first in range(0, settings.trees, _TREES_PER_CACHE):
-                newest = self.blocks.context.broadcast(trees[-_TREES_PER_CACHE:])
+                newest = self.blocks.context.broadcast(_routes_of(trees[-_TREES_PER_CACHE:]))
                 cleanup.callback(newest.destroy)
                 source = earlier or self.blocks
-                blocks = source.map(lambda block, added=newest: block.after(added.value))
-                cleanup.callback(blocks.persist(StorageLevel.MEMORY_AND_DISK).unpersist)
+                blocks = source.map(short_task(lambda block, new=newest: block.after(new.value)))
+                cleanup.callback(blocks.persist(_UNCOMPRESSED).unpersist)
                 if first and first % _TREES_PER_CHECKPOINT == 0:
                     blocks.checkpoint()
 
@@ -117,15 +160,20 @@ class PackedRows:
     ) -> Tree:
         """Fit a tree to what the blocks' predictions and the ``newest`` trees leave unexplained."""
         tree, seed = Tree(self.features), int(draws.integers(2**63))
-        share = settings.subsample
+        draw = partial(Block.sample, trees=_routes_of(newest), share=settings.subsample, seed=seed)
+        samples = blocks.map(short_task(draw))
+        with ExitStack() as cleanup:
+            # A tree of several passes keeps its sample, so that the rows are drawn only once.
+            if tree.levels_of_next_pass(settings.max_depth) < settings.max_depth:
+                cleanup.callback(samples.persist(_UNCOMPRESSED).unpersist)
+            while levels := tree.levels_of_next_pass(settings.max_depth):
+                totals = _added_up(samples.map(short_task(tree.next_pass(levels).tally)))
+                tree.grow(totals, levels, settings.min_child_weight, settings.colsample, draws)
+        return tree
 
-        def tally_of(block: Block) -> np.ndarray:
-            return tree.tally(block.bins, block.after(newest).draw(share, seed), levels)
 
-        while levels := tree.levels_of_next_pass(settings.max_depth):
-            tally = _added_up(blocks.map(tally_of))
-            tree.grow(tally, levels, settings.min_child_weight, settings.colsample, draws)
-        return tree
+def _routes_of(trees: WeightedTrees) -> WeightedRoutes:
+    return [(weight, tree.routes()) for weight, tree in trees]
 
 
 def _labels_by_cell(
@@ -147,27 +195,36 @@ def _pack(features: list[Feature], batches: Iterator[pa.RecordBatch]) -> Iterato
     bins = [np.searchsorted(one.values, found.to_numpy()) for one, found in zip(features, columns)]
     lists = lists.combine_chunks()
     arrays = np.stack(bins), lists.offsets.to_numpy()[:-1], lists.values.to_numpy()
-    block = Block(partition[0].as_py(), *map(_narrowed, arrays))
+    block = Block(partition[0].as_py(), *map(narrowed, arrays))
     yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
-def _narrowed(numbers: np.ndarray) -> np.ndarray:
-    """Whole numbers from 0 up in the smallest type that holds them, since every pass reads them."""
-    is_natural = numbers.dtype.kind == "i" and numbers.min() >= 0
-    return numbers.astype(np.min_scalar_type(numbers.max())) if is_natural else numbers
+def _squares(
+    features: list[Feature], trees: WeightedRoutes, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    squares, total = np.zeros(len(trees)), np.zeros(len(trees))
+    for vectors, *numbers in (batch.columns for batch in batches):
+        labels, weights = (column.to_numpy() for column in numbers)
+        columns = vectors.flatten().to_numpy().reshape(-1, len(features)).T
+        bins = np.stack([one.bins_of(found) for one, found in zip(features, columns)])
+        predictions = np.zeros(len(labels))
+        for number, (weight, tree) in enumerate(trees):
+            predictions += weight * tree.predict(bins)
+            squares[number] += np.sum(weights * (labels - predictions) ** 2)
+        total += weights.sum()
+    yield pa.record_batch({"tree_no": np.arange(len(trees)), "squares": squares, "weight": total})
 
 
 def _added_up(tallies: RDD) -> np.ndarray:
     """The driver adds a few tallies itself. Those of many tasks are first added by executors."""
     stages = math.ceil(math.log(tallies.getNumPartitions(), _TALLIES_PER_SUM))
-    return tallies.treeReduce(np.add, stages) if stages > 1 else sum(tallies.collect())
-
+    few = [tallies.treeReduce(operator.add, stages)] if stages > 1 else tallies.collect()
+    return Tally.totals(*few)
 
-def _as_model(
-    spark: SparkSession, trees: WeightedTrees, feature_count: int, params: dict
-) -> GBTRegressionModel:
-    """Spark ML takes finished trees only as a saved model, so they are written as one."""
 
+def _write_model(
+    spark: SparkSession, folder: str, trees: WeightedTrees, feature_count: int, params: dict
+) -> None:
     def metadata(kind: str, own_params: dict, **sizes: int) -> str:
         header = {
             "class": f"org.apache.spark.ml.regression.{kind}",
@@ -179,13 +236,14 @@ def _as_model(
         }
         return json.dumps({**header, **sizes})
 
-    folder = scratch_folder(spark, "boosted-trees")
     whole = metadata("GBTRegressionModel", params, numFeatures=feature_count, numTrees=len(trees))
-    files.write_bytes(spark, f"{folder}/metadata/part-00000", whole.encode())
+    line = small_frame(spark, [(whole,)], "value string").coalesce(1)
+    line.write.mode("overwrite").text(f"{folder}/metadata")
     of_tree = metadata("DecisionTreeRegressionModel", {})
     weights = [(number, of_tree, weight) for number, (weight, _) in enumerate(trees)]
-    small_frame(spark, weights, _WEIGHT_SCHEMA).coalesce(1).write.parquet(f"{folder}/treesMetadata")
+    by_tree = small_frame(spark, weights, _WEIGHT_SCHEMA).coalesce(1)
+    by_tree.write.mode("overwrite").parquet(f"{folder}/treesMetadata")
     numbered = spark.sparkContext.parallelize(enumerate(tree for _, tree in trees))
     nodes = numbered.flatMapValues(Tree.saved_nodes)
-    spark.createDataFrame(nodes, _NODE_SCHEMA, verifySchema=False).write.parquet(f"{folder}/data")
-    return GBTRegressionModel.load(folder)
+    by_node = spark.createDataFrame(nodes, _NODE_SCHEMA, verifySchema=False)
+    by_node.write.mode("overwrite").parquet(f"{folder}/data")

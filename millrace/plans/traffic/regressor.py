@@ -23,7 +23,7 @@ from millrace.operators.categories import index_by_frequency
 from millrace.operators.fitted import Fitted
 from millrace.operators.joins import attach
 from millrace.operators.layout import small_frame
-from millrace.operators.stochastic_boosting import PackedRows
+from millrace.operators.stochastic_boosting import BoostedTrees, PackedRows
 from millrace.plans.traffic.cleaning import CleanReadings
 from millrace.plans.traffic.training_sets import TARGET, split_sets
 from millrace.workspace import cached
@@ -89,7 +89,7 @@ class VolumeEncoding(Fitted):
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add ``speed_band`` and the digits of the road type."""
         speed = f"coalesce(double(speed), double('{self.median_speed!r}'))"
-        band = " + ".join(f"int({speed} > double('{edge!r}'))" for edge in self.speed_edges)
+        band = _edges_below(speed, self.speed_edges)
         code = F.zeroifnull(F.col("road_rank") + 1)
         digits = {
             name: F.shiftright(code, number * _DIGIT_BITS) % _DIGIT_VALUES
@@ -142,9 +142,12 @@ class Cells:
         encoded = self.encoding.apply(self.rows)
         return PackedRows.of(encoded, self.encoding.columns, TARGET, self.encoding.levels)
 
-    def rmse_by_trees(self, trees: GBTRegressionModel) -> list[float]:
+    def rmse_by_trees(self, trees: GBTRegressionModel | BoostedTrees) -> list[float]:
         """The error on the readings of the model cut to its first 1, 2, ... trees, in one pass."""
-        errors = trees.evaluateEachIteration(self.frame, "squared")
+        if isinstance(trees, BoostedTrees):
+            errors = trees.squared_errors(self.frame)
+        else:
+            errors = trees.evaluateEachIteration(self.frame, "squared")
         return [math.sqrt(error + self.variance_within) for error in errors]
 
     def rmse_of_constant(self, volume: float) -> float:
@@ -158,15 +161,21 @@ class VolumeModel:
     """Boosted trees together with the encoding of their inputs."""
 
     encoding: VolumeEncoding
-    trees: GBTRegressionModel
+    fitted: GBTRegressionModel | BoostedTrees
+
+    @cached_property
+    def trees(self) -> GBTRegressionModel:
+        """The trees as a Spark ML model, made only once they are to predict."""
+        if isinstance(self.fitted, BoostedTrees):
+            return self.fitted.as_model(self.encoding.road_types.sparkSession)
+        return self.fitted
 
     @classmethod
     def train(cls, cells: Cells, settings: BoostingSettings = DEFAULT_SETTINGS) -> "VolumeModel":
         """Boost on a train set. Leaf sizes and the share that a tree sees count readings."""
         columns = {"weightCol": "weight", "predictionCol": "predicted_volume"}
         if min(settings.subsample, settings.colsample) < 1 or settings.max_depth > _SHALLOW_DEPTH:
-            spark = cells.rows.sparkSession
-            return cls(cells.encoding, cells.single_readings.boost(spark, settings, **columns))
+            return cls(cells.encoding, cells.single_readings.grow(settings, **columns))
         least_share = (settings.min_child_weight - 0.5) / cells.row_count
         regressor = GBTRegressor(
             lossType="squared",
@@ -179,7 +188,10 @@ class VolumeModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write everything that prediction needs to the folder ``path``."""
-        self.trees.write().overwrite().save(f"{path}/trees")
+        if isinstance(self.fitted, BoostedTrees):
+            self.fitted.save(spark, f"{path}/trees")
+        else:
+            self.fitted.write().overwrite().save(f"{path}/trees")
         self.encoding.save(spark, f"{path}/encoding.json")
 
     @classmethod
@@ -226,6 +238,16 @@ def boosting_curve(
     return small_frame(train.sparkSession, rows, schema)
 
 
+def _edges_below(value: str, edges: list[float], passed: int = 0) -> str:
+    """SQL that counts by bisection how many of the ascending edges lie below a value."""
+    if not edges:
+        return str(passed)
+    middle = len(edges) // 2
+    above = _edges_below(value, edges[middle + 1 :], passed + middle + 1)
+    below = _edges_below(value, edges[:middle], passed)
+    return f"if({value} > double('{edges[middle]!r}'), {above}, {below})"
+
+
 def _examples(encoded: DataFrame, encoding: VolumeEncoding, count: int) -> DataFrame:
     """Spark ML wants as many examples as a category has values, so weightless ones are added."""
     columns = [*encoding.columns, "label", "weight"]

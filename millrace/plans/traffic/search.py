@@ -9,6 +9,7 @@ from millrace.operators.layout import small_frame
 from millrace.operators.search import Range, Settings, minimize
 from millrace.plans.traffic.regressor import DEFAULT_SETTINGS, Cells, VolumeEncoding, VolumeModel
 from millrace.plans.traffic.training_sets import read_median_speed
+from millrace.session import context_options
 from millrace.sinks.registry import ModelRegistry
 from millrace.sources import files
 
@@ -24,6 +25,10 @@ SEARCH_RANGES = {
     "colsample": Range(0.5, 1.0),
 }
 
+# Every job takes a whole block to broadcast its code. Over thousands of jobs, the default blocks of
+# 4 MB make the JVM grow its heap to the limit, although they are garbage at once.
+_MANY_JOBS_OPTIONS = {"spark.broadcast.blockSize": "256k"}
+
 _REPORT_SCHEMA = (
     "trial_no int, max_depth int, learning_rate double, min_child_weight int, subsample double, "
     "colsample double, train_rows bigint, validation_rows bigint, validation_rmse double, "
@@ -52,9 +57,10 @@ def tune_and_register(
 
     def fit(settings: Settings) -> tuple[VolumeModel, float]:
         model = VolumeModel.train(train, replace(fixed, **settings))
-        return model, validation.rmse_by_trees(model.trees)[-1]
+        return model, validation.rmse_by_trees(model.fitted)[-1]
 
-    trials = minimize(spark, fit, SEARCH_RANGES, trial_count, fixed.seed)
+    with context_options(spark, _MANY_JOBS_OPTIONS):
+        trials = minimize(spark, fit, SEARCH_RANGES, trial_count, fixed.seed)
     best = min(trials, key=lambda trial: trial.error)
     baseline_rmse = validation.rmse_of_constant(train.mean_volume)
     report = [

@@ -39,3 +39,17 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
     finally:
         for key in applied:
             spark.conf.unset(key)
+
+
+@contextmanager
+def context_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Like ``session_options``, for those options of the Spark context that each job reads anew."""
+    settings = spark.sparkContext._jsc.sc().conf()
+    applied = [key for key in options if not settings.contains(key)]
+    for key in applied:
+        settings.set(key, options[key])
+    try:
+        yield
+    finally:
+        for key in applied:
+            settings.remove(key)

@@ -1,15 +1,18 @@
 """Stochastic boosting, against Spark ML and against growing one level at a time."""
 
+import pickle
 import random
 from dataclasses import replace
 from unittest import mock
 
+import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor
 
 from millrace.operators import regression_trees, stochastic_boosting
 from millrace.operators.boosting import BoostingSettings, feature_vector
 from millrace.operators.layout import small_frame
+from millrace.operators.regression_trees import Block, Feature, Tree
 from millrace.operators.stochastic_boosting import PackedRows
 
 COLUMNS, LEVELS = ["a", "b", "c", "kind"], {"kind": 8}
@@ -77,3 +80,33 @@ def test_tasks_share_a_large_cell_and_draw_its_rows_singly(spark, monkeypatch):
 
     count, total = sum(block.draw(0.6, seed=1).sum(axis=1) for block in blocks)
     assert (count, total / count) == pytest.approx((240_000, 150), rel=0.01)
+
+
+def test_a_deep_tree_draws_its_rows_once(spark, packed, tmp_path, monkeypatch):
+    class LoggedBlock(Block):
+        def draw(self, share, seed):
+            with (tmp_path / f"block-{self.number}").open("a") as log:
+                print(seed, file=log)
+            return super().draw(share, seed)
+
+    monkeypatch.setattr(regression_trees, "_MOST_SLOTS", 0)
+    logged = replace(packed, blocks=packed.blocks.map(lambda block: LoggedBlock(**vars(block))))
+    logged.boost(spark, BoostingSettings(max_depth=4, subsample=0.6, trees=3))
+    assert {len(log.read_text().split()) for log in tmp_path.glob("block-*")} == {3}
+
+
+def test_errors_are_those_of_spark_ml_also_for_unseen_values(spark, rows, packed):
+    others = rows.selectExpr("id", "a * 2 - 3 a", "b + id % 11 b", "c", "id % 8 kind", "label")
+    examples = with_vector(rows.union(others)).selectExpr("*", "id % 4 AS weight")
+    trees = packed.grow(BoostingSettings(max_depth=9, subsample=0.6, trees=3), weightCol="weight")
+    expected = trees.as_model(spark).evaluateEachIteration(examples, "squared")
+    assert trees.squared_errors(examples) == pytest.approx(list(expected), rel=1e-12)
+
+
+@pytest.mark.parametrize(("share", "expected"), [(1.0, [3, 12]), (0.0, [0, 0])])
+def test_empty_slots_of_a_tally_take_little_room(share, expected):
+    tree = Tree([Feature(list(range(200)))] * 2)
+    block = Block(0, np.array([[0, 199], [7, 199]], np.uint8), np.array([0, 2]), np.arange(3, 6))
+    tally = tree.next_pass(2).tally(block.sample([], share, seed=1))
+    assert tally.totals().sum(axis=1).tolist() == expected
+    assert len(pickle.dumps(tally)) < 200 * 200 / 4

@@ -6,7 +6,7 @@ from dataclasses import replace
 from unittest import mock
 
 import pytest
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import functions as F
 
 from millrace.operators.boosting import BoostingSettings, feature_vector
@@ -171,3 +171,40 @@ def test_a_search_prepares_its_readings_once_and_takes_few_jobs(spark, set_paths
     assert 1 <= jobs_per_tree < 2
     # The cells of both sets, and the single readings of the train set.
     assert encoded.call_count == 3
+
+
+def test_a_search_keeps_its_memory_small(spark, set_paths, tmp_path):
+    paths, block_sizes = (*set_paths, f"{tmp_path}/best", f"{tmp_path}/registry"), []
+
+    def block_size() -> str | None:
+        return spark.sparkContext.getConf().get("spark.broadcast.blockSize")
+
+    def train(cells, settings, original=VolumeModel.train):
+        block_sizes.append(block_size())
+        return original(cells, settings)
+
+    with (
+        mock.patch.object(VolumeModel, "train", train),
+        mock.patch.object(GBTRegressionModel, "load", wraps=GBTRegressionModel.load) as loaded,
+    ):
+        search.tune_and_register(spark, *paths, trial_count=3, fixed=SETTINGS)
+    loaded.assert_not_called()
+    assert (block_sizes, block_size()) == (["256k"] * 3, None)
+
+
+def test_either_kind_of_trees_can_be_saved_over_the_other(spark, sets, tmp_path):
+    cells = Cells.of(sets[0], VolumeEncoding.fit(sets[0]))
+    for subsample in 1.0, 0.5, 1.0:
+        model = VolumeModel.train(cells, replace(SETTINGS, subsample=subsample))
+        model.save(spark, str(tmp_path))
+        loaded = VolumeModel.load(spark, str(tmp_path))
+        assert cells.rmse_by_trees(loaded.trees) == pytest.approx(cells.rmse_by_trees(model.fitted))
+        assert loaded.trees.getSubsamplingRate() == subsample
+
+
+def test_a_speed_band_counts_the_edges_below_the_speed(spark):
+    rows = readings_of(spark, 70, "'highway'", "id")
+    encoding = replace(VolumeEncoding.fit(rows), speed_edges=[float(edge) for edge in range(31)])
+    bands = encoding.apply(rows.withColumn("speed", F.col("traffic_volume") / 2 - 2)).collect()
+    expected = [sum(edge < row.speed for edge in encoding.speed_edges) for row in bands]
+    assert [row.speed_band for row in bands] == expected and set(expected) == set(range(32))
